@@ -78,7 +78,7 @@ def add_micros(time: Column | str, micros: Column) -> Column:
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Microseconds on the wall clock from ``start`` to ``end``."""
-    return ((as_column(end) - as_column(start)).cast("decimal(18, 6)") * 1_000_000).cast("bigint")
+    return F.call_function("div", as_column(end) - as_column(start), F.expr("INTERVAL 1 MICROSECOND"))
 
 
 def epoch_micros(time: Column | str) -> Column:

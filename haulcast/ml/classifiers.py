@@ -9,8 +9,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields, replace
 from typing import Literal, Self
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,9 @@ from haulcast.runtime import checkpoint
 # Spark numbers the nodes of a tree with 32-bit integers.
 MAX_DEPTH = 30
 
+# A Newton step gathers a square matrix of this side, and Spark allows no larger.
+_MAX_NEWTON_FEATURES = 4096
+_MAX_NEWTON_FITS = 20
 _FEWEST_ROWS_PER_TASK = 2500
 _MOST_ROWS_PER_TASK = 250_000
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -78,40 +82,67 @@ class Setting(ABC):
             F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES),
             class_weight("label", weights).alias("weight"),
         )
-        return self._estimator(total_weight).setWeightCol("weight").fit(rows)
+        return self._fit(rows, total_weight)
 
     @abstractmethod
-    def _estimator(self, total_weight: float) -> Estimator:
-        """The Spark ML estimator for rows whose weights sum to ``total_weight``."""
+    def _fit(self, rows: DataFrame, total_weight: float) -> Model:
+        """Fit on ``features``, ``label`` and a ``weight`` that sums to ``total_weight``."""
 
 
 @dataclass(frozen=True, kw_only=True)
 class Logistic(Setting):
-    """Minimises ``c`` times the summed log loss plus an L1 or L2 penalty. The intercept is not penalised."""
+    """Minimises ``c`` times the summed log loss plus an L1 or L2 penalty. The intercept is not penalised.
+
+    Without ``converge``, the fit stops once the predicted classes have settled, which is long
+    before the coefficients of rare inputs have.
+    """
 
     c: float = 1.0
     penalty: Literal["l1", "l2"] = "l2"
     max_iterations: int = 1000
-    tolerance: float = 1e-10
+    converge: bool = True
 
     def __post_init__(self) -> None:
         _require(self.c > 0, "c must be positive")
         _require(self.penalty in ("l1", "l2"), "penalty must be 'l1' or 'l2'")
 
     def for_comparison(self) -> Self:
-        # Predicted classes settle long before the coefficients of rare inputs do.
-        return replace(self, tolerance=max(self.tolerance, 1e-4))
+        return replace(self, converge=False)
+
+    def fit(self, train: TrainingSet) -> Model:
+        # With one class all coefficients are 0 under any penalty, but L-BFGS would always predict 1.
+        return Setting.fit(self if len(train.class_sizes) > 1 else Logistic(), train)
 
-    def _estimator(self, total_weight: float) -> Estimator:
+    def _fit(self, rows: DataFrame, total_weight: float) -> Model:
+        if self.converge and self.penalty == "l2" and len(rows.first().features) <= _MAX_NEWTON_FEATURES:
+            return self._fit_by_newton_steps(rows, total_weight)
         # Spark averages the loss, so its penalty strength is 1 / c spread over the total weight.
         return LogisticRegression(
-            family="binomial",
+            weightCol="weight",
             regParam=1 / (self.c * total_weight),
             elasticNetParam=float(self.penalty == "l1"),
             standardization=False,
             maxIter=self.max_iterations,
-            tol=self.tolerance,
+            tol=1e-6 if self.converge else 1e-3,
+        ).fit(rows)
+
+    def _fit_by_newton_steps(self, rows: DataFrame, total_weight: float) -> Model:
+        """Reach the optimum in about twenty passes. L-BFGS needs over a hundred, and more as rows are added.
+
+        Spark's Newton solver averages the loss over the sum of ``weight * p * (1 - p)``, which is
+        known only after a fit. The fit is therefore repeated until that sum has settled.
+        """
+        solver = GeneralizedLinearRegression(
+            family="binomial", weightCol="weight", predictionCol="probability", tol=1e-3
         )
+        curvature = total_weight / 6
+        for _ in range(_MAX_NEWTON_FITS):
+            model = solver.setRegParam(1 / (self.c * curvature)).fit(rows)
+            measured = model.transform(rows).selectExpr("sum(weight * probability * (1 - probability))").collect()[0][0]
+            if math.isclose(measured, curvature, rel_tol=1e-3):
+                break
+            curvature = measured
+        return model
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -133,14 +164,15 @@ class Forest(_Trees):
     trees: int = 100
     depth: int = 15
 
-    def _estimator(self, total_weight: float) -> Estimator:
+    def _fit(self, rows: DataFrame, total_weight: float) -> Model:
         return RandomForestClassifier(
+            weightCol="weight",
             numTrees=self.trees,
             maxDepth=self.depth,
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy="sqrt",
             seed=self.seed,
-        )
+        ).fit(rows)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -158,8 +190,9 @@ class Boosting(_Trees):
         for name in ("rate", "row_share", "feature_share"):
             _require(0 < getattr(self, name) <= 1, f"{name} must be above 0 and at most 1")
 
-    def _estimator(self, total_weight: float) -> Estimator:
+    def _fit(self, rows: DataFrame, total_weight: float) -> Model:
         return GBTClassifier(
+            weightCol="weight",
             maxIter=self.trees,
             maxDepth=self.depth,
             minInstancesPerNode=self.min_leaf_rows,
@@ -167,7 +200,7 @@ class Boosting(_Trees):
             subsamplingRate=self.row_share,
             featureSubsetStrategy="all" if self.feature_share == 1 else str(self.feature_share),
             seed=self.seed,
-        )
+        ).fit(rows)
 
 
 def _require(condition: bool, message: str) -> None:

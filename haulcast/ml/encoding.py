@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.functions.values import as_column, constant, quoted
+from haulcast.operators.columns import numeric_names
 from haulcast.operators.joins import equi_join
 from haulcast.operators.numbering import number_rows
 from haulcast.runtime import checkpoint, collect_bounded
@@ -24,10 +25,12 @@ Categories = Mapping[str, Sequence[str]]
 
 
 def fit_categories(df: DataFrame, columns: Sequence[str]) -> Categories:
-    """The distinct non-null values of each column, found in one pass."""
+    """The distinct non-null values of each column as text, found in one pass. Numbers sort by size."""
     if not columns:
         return {}
-    return _listed(collect_bounded(_distinct_values(df, columns), MAX_INDICATORS, "values to one-hot encode"), columns)
+    found = _listed(collect_bounded(_distinct_values(df, columns), MAX_INDICATORS, "values to one-hot encode"), columns)
+    numeric = numeric_names(df)
+    return {name: sorted(values, key=float) if name in numeric else values for name, values in found.items()}
 
 
 def category_position(column: str, values: Sequence[str]) -> Column:
@@ -83,7 +86,8 @@ class Vocabulary:
     def label_encode(self, df: DataFrame) -> DataFrame:
         """Add ``<column>_code``, a value's rank in its column's vocabulary. Null and unseen values give null."""
         if self._table is None:
-            return df.withColumns({f"{name}_code": category_position(name, self._listed[name]) for name in self.columns})
+            codes = {f"{name}_code": category_position(name, values) for name, values in self._listed.items()}
+            return df.withColumns(codes)
         encoded = df
         for position, name in enumerate(self.columns):
             codes = self._table.where(f"pos = {position}").selectExpr("col", f"int(code) AS {quoted(name + '_code')}")

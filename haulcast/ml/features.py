@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulcast.functions.values import quoted
-from haulcast.ml.encoding import category_position, fit_categories
-from haulcast.ml.scaling import fit_scales, standardize
+from haulcast.functions.values import constant, quoted
+from haulcast.ml.encoding import fit_categories
+from haulcast.ml.scaling import fit_scales
 from haulcast.ml.signature import conform, input_signature
-from haulcast.runtime import concurrently
+from haulcast.runtime import together
 
 FEATURES = "features"
 
@@ -41,8 +43,9 @@ class FeatureEncoder(Estimator, DefaultParamsReadable, DefaultParamsWritable):
     def _fit(self, dataset: DataFrame) -> FeatureEncoderModel:
         continuous, plain, text = map(self.getOrDefault, (self.continuous, self.plain, self.text))
         signature = input_signature(dataset, [*continuous, *plain, *text])
-        fits = (lambda: fit_scales(dataset, continuous), lambda: fit_categories(dataset, text))
-        scales, categories = concurrently(dataset.sparkSession, lambda fit: fit(), fits)
+        scales, categories = together(
+            dataset.sparkSession, lambda: fit_scales(dataset, continuous), lambda: fit_categories(dataset, text)
+        )
         skipped = int(self.getOrDefault(self.drop_first))
         categories = {name: values[skipped:] for name, values in categories.items()}
         return FeatureEncoderModel()._set(signature=signature, scales=scales, plain=plain, categories=categories)
@@ -72,25 +75,32 @@ class FeatureEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         return [*scales, *plain, *(f"{name}_{value}" for name, values in categories.items() for value in values)]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        # Numbers and text are each handled as one array. With an expression for every column, the
+        # generated method grows too long for the JVM to compile and runs three times slower.
         scales, plain, categories = map(self.getOrDefault, (self.scales, self.plain, self.categories))
-        encoded = standardize(conform(dataset, self.input_types), scales, prefix="_scaled_")
+        encoded, parts = conform(dataset, self.input_types), []
 
-        # Unseen values take an extra last place, for which OneHotEncoder sets no indicator. As the
-        # metadata states the number of places, fitting it reads no rows.
-        places = {
-            f"_place_{number}": F.coalesce(category_position(name, values), F.lit(len(values))).alias(
-                f"_place_{number}", metadata={"ml_attr": {"type": "nominal", "num_vals": len(values) + 1}}
+        if numeric := {**scales, **dict.fromkeys(plain, (0.0, 1.0))}:
+            numbers = F.zip_with(
+                F.expr(f"array({', '.join(f'double({quoted(name)})' for name in numeric)})"),
+                constant(list(numeric.values()), "array<array<double>>"),
+                lambda value, scale: F.coalesce((value - scale[0]) / scale[1], F.lit(math.nan)),
             )
-            for number, (name, values) in enumerate(categories.items())
-            if values
-        }
-        indicators = [f"{place}_indicators" for place in places]
-        if places:
-            encoded = encoded.select("*", *places.values())
-            encoded = OneHotEncoder(inputCols=list(places), outputCols=indicators).fit(encoded).transform(encoded)
-
-        parts = [*(f"_scaled_{name}" for name in scales), *plain, *indicators]
+            encoded = encoded.select("*", _sized(array_to_vector(numbers), "_numbers", len(numeric)))
+            parts.append("_numbers")
+
+        # A value is tagged with its column's number, so that one vocabulary serves all text inputs.
+        if vocabulary := [f"{tag}:{value}" for tag, values in enumerate(categories.values()) for value in values]:
+            tagged = ", ".join(f"concat('{tag}:', string({quoted(name)}))" for tag, name in enumerate(categories))
+            indicators = CountVectorizerModel.from_vocabulary(vocabulary, "_tagged", "_indicators")
+            encoded = indicators.transform(encoded.selectExpr("*", f"array({tagged}) AS _tagged"))
+            parts.append("_indicators")
+
         assembled = VectorAssembler(inputCols=parts, outputCol="_vector", handleInvalid="keep").transform(encoded)
-        # Only the length is kept as metadata: names for every place would travel with each training task.
-        vector = F.col("_vector").alias(FEATURES, metadata={"ml_attr": {"num_attrs": len(self.feature_names)}})
-        return assembled.select("*", vector).selectExpr(*map(quoted, dataset.columns), FEATURES)
+        features = _sized(F.col("_vector"), FEATURES, len(self.feature_names))
+        return assembled.select("*", features).selectExpr(*map(quoted, dataset.columns), FEATURES)
+
+
+def _sized(vector: Column, name: str, length: int) -> Column:
+    """Name a vector column and state its length, which Spark ML would otherwise read a row to find."""
+    return vector.alias(name, metadata={"ml_attr": {"num_attrs": length}})

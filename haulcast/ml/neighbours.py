@@ -64,9 +64,9 @@ def _search_until_close(points: DataFrame, size: int, blocks: int, k: int, seed:
     while done < MAX_SORTINGS:
         sortings = range(done, max(2, 2 * done))
         planes = {number: _hyperplanes(_matrix(sample), blocks, [seed % 2**64, number]) for number in sortings}
-        keys = checkpoint(points.mapInArrow(partial(_sort_keys, planes=planes), "sorting int, point bigint, sides bigint"))
+        sides = points.mapInArrow(partial(_sort_keys, planes=planes), "sorting int, point bigint, sides bigint")
         # The fraction shuffles points that lie on the same sides, and makes the key nearly unique.
-        keys = keys.withColumn("key", F.expr("sides + pmod(xxhash64(sorting, point), 1048576) / 1048576"))
+        keys = checkpoint(sides).withColumn("key", F.expr("sides + pmod(xxhash64(sorting, point), 1048576) / 1048576"))
         members = number_rows(keys, ["key", "point"], "place", within=["sorting"]).selectExpr(
             "point", "sorting", f"place * {blocks} DIV {size} AS block"
         )
@@ -132,7 +132,9 @@ def _search_block(block: pa.Table, k: int) -> pa.Table:
     return pa.table({"point": block["point"], "nearest": pa.ListArray.from_arrays(starts, pairs)})
 
 
-def _closest(queries: np.ndarray, vectors: np.ndarray, k: int, skip_self: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def _closest(
+    queries: np.ndarray, vectors: np.ndarray, k: int, skip_self: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
     """For each query, the rows of its ``k`` closest vectors and their distances, the nearest first."""
     k = min(k, len(vectors) - skip_self)
     centre = vectors.mean(axis=0)

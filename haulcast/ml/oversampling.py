@@ -30,8 +30,8 @@ def synthetic_points(
     if not missing:
         return small_table(spark, [], _SCHEMA)
 
-    minority = train.rows.where(F.col("label") == label).select("id", vector_to_array(F.col("features")).alias("vector"))
-    points = checkpoint(number_rows(minority, ["id"], "point"))
+    minority = number_rows(train.rows.where(F.col("label") == label), ["id"], "point")
+    points = checkpoint(minority.select("id", "point", vector_to_array(F.col("features")).alias("vector")))
     bases = points.join(nearest_neighbours(points, size, neighbours, seed, block_rows=block_rows), "point")
 
     def uniform(draw: int) -> str:

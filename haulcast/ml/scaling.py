@@ -6,6 +6,7 @@ import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from haulcast.functions.values import quoted
 from haulcast.operators.series import Series
@@ -18,20 +19,17 @@ def fit_scales(df: DataFrame, columns: Sequence[str]) -> Scales:
     """Fit all columns in one pass, skipping missing values. A constant column is divided by 1."""
     if not columns:
         return {}
+    figures = map(F.expr, ("avg(value)", "stddev_pop(value)", "min(value)", "max(value)"))
+    moments = Series({"fitted": df.selectExpr(*map(quoted, columns))}).aggregate(*figures)
     scales = {}
-    for name, summary in zip(columns, Series({"fitted": df.select(*map(quoted, columns))}).summaries):
-        if summary.n and not math.isfinite(summary.mean):
+    for name, (_, mean, std, lowest, highest) in zip(columns, sorted(moments.collect())):
+        if mean is not None and not math.isfinite(mean):
             raise ValueError(f"cannot standardise {name}, which holds infinite values")
-        if summary.min == summary.max:
-            scales[name] = (summary.min or 0.0, 1.0)
-        else:
-            scales[name] = (summary.mean, summary.std * math.sqrt(1 - 1 / summary.n))
+        scales[name] = (lowest or 0.0, 1.0) if lowest == highest else (mean, std)
     return scales
 
 
-def standardize(df: DataFrame, scales: Scales, prefix: str = "") -> DataFrame:
-    """Standardise columns in place, or into new columns whose names start with ``prefix``. Nulls stay."""
-    columns = {name: quoted(name) for name in df.columns}
-    for name, (mean, deviation) in scales.items():
-        columns[prefix + name] = f"({quoted(name)} - {mean!r}D) / {deviation!r}D"
-    return df.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in columns.items()))
+def standardize(df: DataFrame, scales: Scales) -> DataFrame:
+    """Standardise columns in place. Nulls stay."""
+    scaled = {name: F.expr(f"({quoted(name)} - {mean!r}D) / {std!r}D") for name, (mean, std) in scales.items()}
+    return df.withColumns(scaled)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.functions.values import quoted
 from haulcast.ml.features import FeatureEncoderModel
-from haulcast.ml.signature import has_all_inputs
+from haulcast.ml.signature import missing_inputs
 from haulcast.sources.versions import VersionedFolder
 
 THRESHOLD = 0.5
@@ -34,10 +35,15 @@ def encoder_of(model: PipelineModel) -> FeatureEncoderModel:
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Add ``scored``, the ``probability`` of label 1 and the ``prediction`` to a table or a stream.
 
-    A row with a missing input stays, unscored, with null for the other two.
+    A row with a null or NaN input stays, unscored, with null for the other two.
     """
-    scored = model.transform(df).withColumn("scored", has_all_inputs(encoder_of(model).input_types))
-    scored = scored.withColumn("probability", F.when(F.col("scored"), vector_to_array(F.col("probability"))[1]))
+    missing = missing_inputs(encoder_of(model).input_types, finite_only=False)
+    scored = model.transform(df).withColumn("scored", F.size(missing) == 0)
+    probability = F.col("probability")
+    # Classifiers give one probability per class, and a generalised linear model only that of label 1.
+    if isinstance(scored.schema["probability"].dataType, VectorUDT):
+        probability = vector_to_array(probability)[1]
+    scored = scored.withColumn("probability", F.when(F.col("scored"), probability))
     return scored.selectExpr(
         *map(quoted, df.columns), "scored", "probability", f"int(probability > {THRESHOLD}) AS prediction"
     )

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulcast.functions.values import constant, quoted
+from haulcast.functions.values import as_column, constant, quoted
 from haulcast.operators.columns import require_columns
 from haulcast.sources import files
 from haulcast.sources.versions import VersionedFolder
@@ -51,31 +51,33 @@ def conform(df: DataFrame, signature: Mapping[str, str]) -> DataFrame:
     ]
     if wrong:
         raise ValueError(f"wrongly typed inputs: {'; '.join(wrong)}")
-    widened = {name: F.expr(f"CAST({quoted(name)} AS {kind})") for name, kind in signature.items() if found[name] != kind}
+    widened = {name: as_column(name).cast(kind) for name, kind in signature.items() if found[name] != kind}
     return df.withColumns(widened) if widened else df
 
 
-def has_all_inputs(signature: Mapping[str, str]) -> Column:
-    """Whether no input of a row is null, NaN or infinite."""
-    return F.expr(f"NOT ({' OR '.join(_is_missing(name, kind) for name, kind in signature.items())})")
+def missing_inputs(signature: Mapping[str, str], finite_only: bool) -> Column:
+    """The sorted names of a row's inputs that are null or NaN, and with ``finite_only`` the infinite ones too."""
+    names = sorted(signature)
+    flags = F.expr(f"array({', '.join(_is_missing(name, signature[name], finite_only) for name in names)})")
+    return F.array_compact(F.zip_with(flags, constant(names, "array<string>"), lambda flag, name: F.when(flag, name)))
 
 
 def check_inputs(df: DataFrame, signature: Mapping[str, str]) -> DataFrame:
-    """Conform a table, and add ``n_missing``, the sorted ``missing_inputs`` and ``can_score`` to each row."""
-    names = sorted(signature)
-    tests = [_is_missing(name, signature[name]) for name in names]
-    count = " + ".join(f"int({test})" for test in tests)
-    listed = ", ".join(f"if({test}, _names[{position}], NULL)" for position, test in enumerate(tests))
+    """Conform a table, and add ``n_missing``, the listed ``missing_inputs`` and ``can_score`` to each row."""
     return (
         conform(df, signature)
-        .withColumns({"_names": constant(names, "array<string>"), "n_missing": F.expr(count)})
-        .withColumns({"missing_inputs": F.expr(f"concat_ws(',', {listed})"), "can_score": F.expr("n_missing = 0")})
-        .drop("_names")
+        .withColumn("_missing", missing_inputs(signature, finite_only=True))
+        .selectExpr(
+            *map(quoted, df.columns),
+            "size(_missing) AS n_missing",
+            "array_join(_missing, ',') AS missing_inputs",
+            "size(_missing) = 0 AS can_score",
+        )
     )
 
 
-def _is_missing(name: str, kind: str) -> str:
-    if kind in ("float", "double"):
-        # Spark orders NaN above infinity, so one comparison finds both.
-        return f"coalesce(abs({quoted(name)}) >= double('Infinity'), true)"
-    return f"({quoted(name)} IS NULL)"
+def _is_missing(name: str, kind: str, finite_only: bool) -> str:
+    if kind not in ("float", "double"):
+        return f"({quoted(name)} IS NULL)"
+    # Spark orders NaN above infinity, so one comparison is enough.
+    return f"coalesce(abs({quoted(name)}) >= double('{'Infinity' if finite_only else 'NaN'}'), true)"

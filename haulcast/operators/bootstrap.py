@@ -1,13 +1,17 @@
 """Bootstrap intervals for group means.
 
-Values are counted first, which shrinks a busy group to its distinct values. A small group is then
-resampled whole in one call. A large one is cut into shards that are resampled independently with
-Poisson weights (Hanley and MacGibbon, 2006), and the shards' sums are added for each resample.
+A resample gives each value a Poisson weight (Hanley and MacGibbon, 2006), so parts of a group can be
+resampled apart. Values are counted first, which shrinks a busy group to its distinct values. A small
+group is then finished in one piece. A large one is cut into shards, whose sums Spark adds up for
+each resample.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +22,15 @@ from pyspark.sql.types import StructType
 from haulcast.functions.values import measure, quoted
 from haulcast.operators.columns import drop_incomplete
 from haulcast.operators.joins import equi_join
-from haulcast.runtime import ship_with_tasks, shuffle_partitions
+from haulcast.runtime import materialize, ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
 SHARD_VALUES = 2048
 
-_SHARD_FIELDS = (
-    "n bigint, total double, lowest double, highest double, ends array<double>,"
-    " sums array<double>, sizes array<double>"
-)
+# Poisson weights let a resample's size vary, which would widen the intervals of very small groups.
+_EXACT_DRAWS_UP_TO = 30
+_DRAWN = ("ends", "sums", "sizes")
 
 
 def bootstrap_mean(
@@ -45,69 +48,103 @@ def bootstrap_mean(
     """
     names = [f"_group_{position}" for position in range(len(keys))]
     values = drop_incomplete(df, [*keys, column]).select(*map(quoted, keys), measure(column)).toDF(*names, "value")
-    counts = values.groupBy(*names, "value").agg(F.count("*").alias("copies"))
-    large = (
-        counts.groupBy(*names)
-        .agg(F.sum("copies").alias("n"), F.ceil(F.count("*") / shard_values).alias("shards"))
-        .where(F.col("n") > shard_values)
-        .drop("n")
-    )
-    sharded = (
-        equi_join(counts, large, names, "left", skew_probe=values)
-        .selectExpr(*names, "value", "copies", "pmod(xxhash64(value), shards) AS shard")
-        # Resampling costs far more than the rows' size suggests, so the tasks must not be merged.
-        .repartition(shuffle_partitions(df.sparkSession), *names, "shard")
-        .withColumn("seed", F.xxhash64(F.lit(seed), *names, "shard"))
-    )
+    pieces = _pieces(values, names, shard_values).withColumn("seed", F.xxhash64(F.lit(seed), *names, "shard"))
 
     tails = [(1 - confidence) / 2, (1 + confidence) / 2]
-    schema = StructType([*(values.schema[name] for name in names), *StructType.fromDDL(_SHARD_FIELDS)])
-    shards = sharded.groupBy(*names, "shard").applyInArrow(
-        lambda shard: _resample(shard, names, resamples, tails), schema
+    added = StructType.fromDDL(", ".join(f"{name} array<double>" for name in _DRAWN))
+    schema = StructType([*pieces.drop("counted").schema, *added])
+    resampled = pieces.mapInArrow(_Resampler(resamples, tails, seed, shard_values).resample, schema)
+
+    # A group finished in one piece has no partial sums, and passes through both steps as a single row.
+    per_resample = (
+        "sum(n) AS n",
+        "sum(total) AS total",
+        "min(lowest) AS lowest",
+        "max(highest) AS highest",
+        "min(ends[0]) AS low",
+        "min(ends[1]) AS high",
+        "try_divide(sum(part.sums), sum(part.sizes)) AS drawn_mean",
     )
-
-    # A group resampled whole has no partial sums, and passes through both steps as a single row.
-    draws = (
-        shards.selectExpr("*", "posexplode_outer(arrays_zip(sums, sizes)) AS (resample, part)")
+    ends = (
+        f"least(max(highest), greatest(min(lowest), coalesce(min({end}), percentile(drawn_mean, {tail}D)))) AS ci_{end}"
+        for end, tail in zip(("low", "high"), tails)
+    )
+    return (
+        resampled.selectExpr("*", "posexplode_outer(arrays_zip(sums, sizes)) AS (resample, part)")
         .groupBy(*names, "resample")
-        .agg(
-            *map(F.expr, ("sum(n) AS n", "sum(total) AS total", "min(lowest) AS lowest", "max(highest) AS highest")),
-            *map(F.expr, ("min(ends[0]) AS low", "min(ends[1]) AS high")),
-            F.expr("try_divide(sum(part.sums), sum(part.sizes)) AS drawn_mean"),
-        )
+        .agg(*map(F.expr, per_resample))
+        .groupBy(*names)
+        .agg(*map(F.expr, ("max(n) AS n", "max(total) / max(n) AS mean", *ends)))
+        .withColumnsRenamed(dict(zip(names, keys)))
     )
-    ends = [
-        F.expr(
-            f"least(max(highest), greatest(min(lowest), coalesce(min({end}), percentile(drawn_mean, {tail}D))))"
-            f" AS ci_{end}"
-        )
-        for end, tail in zip(("low", "high"), tails)
-    ]
-    intervals = draws.groupBy(*names).agg(F.expr("max(n) AS n"), F.expr("max(total) / max(n) AS mean"), *ends)
-    return intervals.withColumnsRenamed(dict(zip(names, keys)))
-
-
-def _resample(shard: pa.Table, keys: list[str], resamples: int, tails: list[float]) -> pa.Table:
-    values, copies = shard["value"].to_numpy(), shard["copies"].to_numpy()
-    order = np.argsort(values)
-    values, copies = values[order], copies[order]
-    random = np.random.default_rng(shard["seed"][0].as_py() % 2**64)
-
-    ends = sums = sizes = None
-    if shard["shard"][0].is_valid:
-        weights = random.poisson(copies, (resamples, len(copies))).astype(float)
-        sums, sizes = (weights * values).sum(axis=1), weights.sum(axis=1)
-    else:
-        whole = np.repeat(values, copies)
-        drawn = whole.take(random.integers(len(whole), size=(resamples, len(whole))))
-        ends = np.quantile(drawn.mean(axis=1), tails)
-
-    figures = {"n": copies.sum(), "total": (values * copies).sum(), "lowest": values[0], "highest": values[-1]}
-    arrays = {"ends": ends, "sums": sums, "sizes": sizes}
-    return pa.table(
-        {
-            **{key: shard[key][:1] for key in keys},
-            **{name: [figure] for name, figure in figures.items()},
-            **{name: pa.array([array], pa.list_(pa.float64())) for name, array in arrays.items()},
-        }
+
+
+def _pieces(values: DataFrame, keys: list[str], shard_values: int) -> DataFrame:
+    """One row per small group or shard, with about ``shard_values`` distinct values at most in ``counted``."""
+    large = (
+        values.groupBy(*keys)
+        .agg(F.expr("count(*) AS n"), F.expr("approx_count_distinct(value, 0.2) AS n_distinct"))
+        .where(f"n > {shard_values}")
+        .selectExpr(*keys, f"ceil(n_distinct / {shard_values}) AS shards")
+    )
+    counts = values.groupBy(*keys, "value").agg(F.count("*").alias("copies"))
+    figures = (
+        "sum(copies) AS n",
+        "sum(value * copies) AS total",
+        "min(value) AS lowest",
+        "max(value) AS highest",
+        "collect_list(struct(value, copies)) AS counted",
     )
+    return (
+        equi_join(counts, materialize(large), keys, "left", skew_probe=values)
+        .withColumn("shard", F.expr("pmod(xxhash64(value), shards)"))
+        # Resampling costs far more than the rows' size suggests, so the tasks must not be merged.
+        .repartition(shuffle_partitions(values.sparkSession), *keys, "shard")
+        .groupBy(*keys, "shard")
+        .agg(*map(F.expr, figures))
+    )
+
+
+@dataclass
+class _Resampler:
+    """Inside a task, gives whole groups the ``ends`` of their interval, and shards their ``sums`` and ``sizes``."""
+
+    resamples: int
+    tails: list[float]
+    seed: int
+    shard_values: int
+
+    def resample(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, copies = (field.to_numpy() for field in batch["counted"].values.flatten())
+            bounds = pairwise(batch["counted"].offsets.to_pylist())
+            drawn = []
+            for (start, end), shard, seed in zip(bounds, batch["shard"].to_pylist(), batch["seed"].to_pylist()):
+                order = start + np.argsort(values[start:end])
+                sums, sizes = self._draw(values[order], copies[order], seed % 2**64, is_whole=shard is None)
+                if shard is None:
+                    drawn.append((np.quantile(sums / sizes, self.tails), None, None))
+                else:
+                    drawn.append((None, sums, sizes))
+            result = batch.drop_columns("counted")
+            for name, column in zip(_DRAWN, zip(*drawn)):
+                result = result.append_column(name, pa.array(column, pa.list_(pa.float64())))
+            yield result
+
+    def _draw(self, values: np.ndarray, copies: np.ndarray, seed: int, is_whole: bool) -> np.ndarray:
+        """The sum and the size of each resample."""
+        n = int(copies.sum())
+        if not is_whole:
+            weights = np.random.default_rng(seed).poisson(copies[:, None], (len(copies), self.resamples))
+        elif n <= _EXACT_DRAWS_UP_TO:
+            weights = np.random.default_rng(seed).multinomial(n, copies / n, self.resamples).T
+        else:
+            start = seed % (self.shard_values - n + 1)
+            values, weights = np.repeat(values, copies), self._stock[start : start + n]
+        return np.stack([values, np.ones(len(values))]) @ weights
+
+    @cached_property
+    def _stock(self) -> np.ndarray:
+        """Weights drawn once per task. Drawing costs far more than applying them, so whole groups share them."""
+        random = np.random.default_rng(self.seed % 2**64)
+        return random.poisson(1.0, (self.shard_values, self.resamples)).astype(float)

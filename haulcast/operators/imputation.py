@@ -1,31 +1,35 @@
 """Filling missing values and repairing impossible ones.
 
-The replacement is a scalar subquery, so these operators stay lazy and need no join.
+The replacement is found once and enters the plan as a literal. Later passes over the result then
+need no join, and all see exactly the same value.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.functions.values import as_column, measure
 from haulcast.operators.columns import drop_incomplete, nan_to_null
+from haulcast.runtime import concurrently
 
 
 def impute_mode(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill null and NaN with the column's most frequent value, the smallest on ties. Text works too."""
-    filled = {}
-    for name in columns:
+
+    def filled(name: str) -> Column:
         counts = drop_incomplete(df, [name]).groupBy(as_column(name).alias("value")).count()
-        mode = counts.orderBy(F.desc("count"), "value").limit(1).select("value")
-        filled[name] = F.coalesce(as_column(name), mode.scalar())
-    return nan_to_null(df).withColumns(filled)
+        # The value travels as text, so that Python's time zone cannot move a timestamp.
+        top = counts.orderBy(F.desc("count"), "value").selectExpr("string(value)").first()
+        return F.coalesce(as_column(name), F.lit(top[0] if top else None).cast(df.schema[name].dataType))
+
+    return nan_to_null(df).withColumns(dict(zip(columns, concurrently(df.sparkSession, filled, columns))))
 
 
 def repair_negative(df: DataFrame, column: str) -> DataFrame:
     """Replace negative values by the mean of the others. Missing values stay missing."""
     value = measure(column)
-    mean = df.where(value >= 0).agg(F.avg(value))
-    return df.withColumn(column, F.when(value < 0, mean.scalar()).otherwise(value))
+    mean = df.where(value >= 0).agg(F.avg(value)).collect()[0][0]
+    return df.withColumn(column, F.when(value < 0, mean).otherwise(value))

@@ -53,7 +53,8 @@ def equi_join(
             if name not in pairs.values()
         ),
     )
-    hot = skew.hot_keys(left if skew_probe is None else skew_probe, left_keys, rows_per_task)
+    probe = left if skew_probe is None else skew_probe
+    hot = skew.hot_keys(probe, left_keys, rows_per_task) if skew.may_overload(probe, right, rows_per_task) else None
     if hot is not None:
         left = skew.scatter(left, left_keys, hot)
         right = skew.replicate(right, right_keys, hot).withColumnRenamed(skew.SALT, "_key_salt")

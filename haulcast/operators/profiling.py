@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.functions.timestamps import WEEKDAYS
@@ -16,10 +16,16 @@ from haulcast.operators.series import Series
 from haulcast.runtime import union_all
 
 
-def first_rows(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
-    """The first ``n`` rows with their ``position`` from 1. Each task passes on only its own first ``n``."""
-    order = [quoted(name) for name in order_by]
-    return df.orderBy(*order).limit(n).select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
+def first_rows(df: DataFrame, id_column: str, n: int = 5) -> DataFrame:
+    """The ``n`` rows with the lowest values of a unique integer column, with their ``position`` from 1.
+
+    The ids are found first, from that column alone. The other columns are then read only from the
+    files and row groups that can hold those ids.
+    """
+    own = as_column(id_column)
+    ids = df.select(own).where(own.isNotNull()).orderBy(own).limit(n).toArrow()[0].to_pylist()
+    position = F.array_position(constant(ids, "array<bigint>"), own).cast("int")
+    return df.where(own <= F.lit(max(ids, default=None))).select(position.alias("position"), "*")
 
 
 def null_profile(df: DataFrame) -> DataFrame:
@@ -30,10 +36,8 @@ def null_profile(df: DataFrame) -> DataFrame:
         nan_to_null(df)
         .selectExpr("count(*) AS n_rows", f"array({present}) AS present")
         .selectExpr("n_rows", "posexplode(present) AS (pos, n_present)")
-        .withColumns({"column_name": names, "data_type": kinds})
-        .selectExpr(
-            "column_name", "data_type", "n_rows - n_present AS n_missing", "n_present", "n_rows > n_present AS has_missing"
-        )
+        .withColumns({"column_name": names, "data_type": kinds, "n_missing": F.expr("n_rows - n_present")})
+        .selectExpr("column_name", "data_type", "n_missing", "n_present", "n_missing > 0 AS has_missing")
     )
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.functions.values import quoted
-from haulcast.runtime import input_bytes, shuffle_partitions
+from haulcast.runtime import input_bytes, shuffle_partitions, will_be_broadcast
 
 SALT = "_salt"
-ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 500_000
 # Bounds the broadcast. A key outside the busiest 10,000 holds under a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
 
@@ -19,14 +19,16 @@ _SAMPLED_PER_TASK = 200
 _MIN_BYTES_PER_ROW = 8
 
 
+def may_overload(left: DataFrame, right: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> bool:
+    """Whether a join is worth checking for hot keys: its left side is large and has to be shuffled."""
+    return input_bytes(left) >= rows_per_task * _MIN_BYTES_PER_ROW and not will_be_broadcast(right)
+
+
 def hot_keys(df: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame | None:
     """The keys with more than ``rows_per_task`` rows and how many parts each needs, or None.
 
     The counts come from a sample. They only decide where rows are sent, never which rows match.
-    An input too small to overload a task is not scanned at all.
     """
-    if input_bytes(df) < rows_per_task * _MIN_BYTES_PER_ROW:
-        return None
     spark = df.sparkSession
     fraction = min(1.0, _SAMPLED_PER_TASK / rows_per_task)
     tasks_worth = F.col("_rows") / (fraction * rows_per_task)

@@ -2,10 +2,12 @@
 
 Each turns the time condition into part of an equality key, so a span meets only the readings near
 it instead of its key's whole history, and a busy key is spread over its hours or days.
+``skew_probe`` has the same meaning as in ``equi_join``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -75,28 +77,32 @@ def nearest_hour_join(
 ) -> DataFrame:
     """Add ``<at>_nearest_hour`` and match the readings of exactly that hour; no other hour stands in."""
     hour, nearest = f"{at}_nearest_hour", round_time(at, HOUR)
-    probe = None if skew_probe is None else skew_probe.withColumn(hour, nearest)
-    return equi_join(events.withColumn(hour, nearest), readings, {**key_pairs(on), hour: time}, how, skew_probe=probe)
+    keys = {**key_pairs(on), hour: time}
+    return _join_keyed(lambda df: df.withColumn(hour, nearest), events, readings, keys, skew_probe, how)
 
 
-def same_day_join(events: DataFrame, readings: DataFrame, on: JoinKeys, at: str, time: str) -> DataFrame:
+def same_day_join(
+    events: DataFrame, readings: DataFrame, on: JoinKeys, at: str, time: str, *, skew_probe: DataFrame | None = None
+) -> DataFrame:
     """Match the readings taken on the calendar day of ``at``."""
-    return equi_join(
-        events.withColumn("_day", F.to_date(as_column(at))),
-        readings.withColumn("_day", F.to_date(as_column(time))),
-        {**key_pairs(on), "_day": "_day"},
-    ).drop("_day")
+    day, keys = F.to_date(as_column(at)), {**key_pairs(on), "_day": "_day"}
+    dated = readings.withColumn("_day", F.to_date(as_column(time)))
+    return _join_keyed(lambda df: df.withColumn("_day", day), events, dated, keys, skew_probe).drop("_day")
 
 
-def time_of_day_join(spans: DataFrame, readings: DataFrame, on: JoinKeys, span: Span, time: str) -> DataFrame:
+def time_of_day_join(
+    spans: DataFrame, readings: DataFrame, on: JoinKeys, span: Span, time: str, *, skew_probe: DataFrame | None = None
+) -> DataFrame:
     """Match the readings of a span's first day whose clock time lies between its two clock times.
 
     The end's date plays no part, so a span from 22:00 to 03:00 matches nothing. To follow a span
     past midnight, use ``interval_join``.
     """
     start, end = span
-    first_day = spans.withColumn("_until", add_micros(start, time_of_day(end) - time_of_day(start)))
-    return interval_join(first_day, readings, on, (start, "_until"), time, closed=True).drop("_until")
+    that_day = same_day_join(
+        spans, readings.withColumn("_clock", time_of_day(time)), on, start, time, skew_probe=skew_probe
+    )
+    return that_day.where(F.col("_clock").between(time_of_day(start), time_of_day(end))).drop("_clock")
 
 
 def interval_join(
@@ -108,6 +114,7 @@ def interval_join(
     *,
     closed: bool,
     bucket: timedelta = 6 * HOUR,
+    skew_probe: DataFrame | None = None,
 ) -> DataFrame:
     """Match the readings taken during a span. ``closed`` includes those exactly at its two ends.
 
@@ -115,13 +122,22 @@ def interval_join(
     match is found once. ``bucket`` only affects speed; about half a typical span works well.
     """
     start, end = map(as_column, span)
-    width = step_micros(bucket)
-    first, last, own = (F.floor(epoch_micros(column) / width) for column in (start, end, time))
-    nearby = equi_join(
-        explode_range(spans, first, last, "_bucket"),
-        readings.withColumns({"_bucket": own, "_time": as_column(time)}),
-        {**key_pairs(on), "_bucket": "_bucket"},
-    )
+    first, last, own = (F.floor(epoch_micros(column) / step_micros(bucket)) for column in (start, end, time))
+    bucketed = readings.withColumns({"_bucket": own, "_time": as_column(time)})
+    keys = {**key_pairs(on), "_bucket": "_bucket"}
+    nearby = _join_keyed(lambda df: explode_range(df, first, last, "_bucket"), spans, bucketed, keys, skew_probe)
     taken = F.col("_time")
     during = taken.between(start, end) if closed else (taken > start) & (taken < end)
     return nearby.where(during).drop("_bucket", "_time")
+
+
+def _join_keyed(
+    add_time_key: Callable[[DataFrame], DataFrame],
+    left: DataFrame,
+    readings: DataFrame,
+    on: JoinKeys,
+    skew_probe: DataFrame | None,
+    how: str = "inner",
+) -> DataFrame:
+    probe = None if skew_probe is None else add_time_key(skew_probe)
+    return equi_join(add_time_key(left), readings, on, how, skew_probe=probe)

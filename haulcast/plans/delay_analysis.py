@@ -66,7 +66,8 @@ def delay_rate_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_shares_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each kind of weather, the percentages of its sightings that were on punctual and on late trips."""
-    return aggregates.crosstab_percent(weather_under_way(spark, data_dir), "description", LABEL, dict(enumerate(OUTCOMES)))
+    sightings = weather_under_way(spark, data_dir)
+    return aggregates.crosstab_percent(sightings, "description", LABEL, dict(enumerate(OUTCOMES)))
 
 
 def weather_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,9 +20,9 @@ from haulcast.ml.scoring import load_model, save_model
 from haulcast.ml.splits import SPLIT, TRAIN
 from haulcast.operators.columns import drop_incomplete
 from haulcast.operators.numbering import number_rows
-from haulcast.runtime import concurrently, output_folder
+from haulcast.runtime import output_folder, together
 from haulcast.schemas import CONTINUOUS_INPUTS, LABEL, PLAIN_INPUTS, TABLE_COLUMNS, TEXT_INPUTS, TRIP_ID
-from haulcast.sources.tables import read_table, table_path
+from haulcast.sources.tables import read_table, scan_table, table_path
 
 # The last arrival that belongs to the train split, and to the validation split.
 Cutoffs = tuple[datetime, datetime]
@@ -53,8 +53,11 @@ class ModelInputs:
         """Prepare any table that has the 36 inputs, a unique id, the arrival and the label."""
         labelled = labelled_trips(trips, cutoffs)
         train = train_part(labelled)
-        fits = (FeatureEncoder(CONTINUOUS_INPUTS, PLAIN_INPUTS, TEXT_INPUTS).fit, lambda df: splits.class_sizes(df, LABEL))
-        encoder, sizes = concurrently(trips.sparkSession, lambda fit: fit(train), fits)
+        encoder, sizes = together(
+            trips.sparkSession,
+            lambda: FeatureEncoder(CONTINUOUS_INPUTS, PLAIN_INPUTS, TEXT_INPUTS).fit(train),
+            lambda: splits.class_sizes(train, LABEL),
+        )
         rows = encoder.transform(train).selectExpr(f"{TRIP_ID} AS id", f"{LABEL} AS label", FEATURES)
         return cls(labelled, encoder, TrainingSet(rows, sizes))
 
@@ -157,4 +160,4 @@ def scoring_input_check(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "training_trips")
+    return scan_table(spark, data_dir, "training_trips")

@@ -13,6 +13,10 @@ def _standardized(column: str) -> str:
     return f"({column} - avg({column}) {in_train}) / {deviation}"
 
 
+def _train_values(column: str) -> str:
+    return f"(SELECT list_sort(list(DISTINCT {column})) FROM {_TRAIN}) AS {column}_values"
+
+
 def _indicators(column: str) -> str:
     return f"list_transform({column}_values, lambda value: (value = {column})::DOUBLE)"
 
@@ -66,10 +70,7 @@ FROM (
     SELECT unique_id, split, delay,
         [{", ".join([*map(_standardized, CONTINUOUS_INPUTS), *PLAIN_INPUTS])}]
             || {" || ".join(map(_indicators, TEXT_INPUTS))} AS features
-    FROM (
-        SELECT *, {", ".join(f"(SELECT list_sort(list(DISTINCT {c})) FROM {_TRAIN}) AS {c}_values" for c in TEXT_INPUTS)}
-        FROM {tables.LABELLED_TRIPS}
-    )
+    FROM (SELECT *, {", ".join(map(_train_values, TEXT_INPUTS))} FROM {tables.LABELLED_TRIPS})
 )
 """
 

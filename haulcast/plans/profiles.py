@@ -38,12 +38,13 @@ HISTOGRAMS = {
 
 def first_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """A preview of traffic: its first ``n`` rows in load order."""
-    return profiling.first_rows(read_table(spark, data_dir, "traffic"), [ROW_ID], n)
+    return profiling.first_rows(read_table(spark, data_dir, "traffic"), ROW_ID, n)
 
 
 def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every column of the raw tables, and how many of its values are missing."""
-    return union_all(_of_table(table, profiling.null_profile(read_table(spark, data_dir, table))) for table in RAW_COLUMNS)
+    tables = {table: read_table(spark, data_dir, table) for table in RAW_COLUMNS}
+    return union_all(_of_table(table, profiling.null_profile(rows)) for table, rows in tables.items())
 
 
 def natural_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:

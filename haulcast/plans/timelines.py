@@ -49,8 +49,8 @@ def trip_clock_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_weather_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip widened to the 6-hour marks at which route weather is reported."""
     departure, arrival = TRIP_SPAN
-    window = {"first_mark": times.floor_time(departure, WEATHER_STEP), "last_mark": times.ceil_time(arrival, WEATHER_STEP)}
-    return _trip_times(spark, data_dir).withColumns(window)
+    first, last = times.floor_time(departure, WEATHER_STEP), times.ceil_time(arrival, WEATHER_STEP)
+    return _trip_times(spark, data_dir).withColumns({"first_mark": first, "last_mark": last})
 
 
 def trip_nearest_hours(spark: SparkSession, data_dir: str) -> DataFrame:

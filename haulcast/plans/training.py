@@ -19,9 +19,9 @@ from haulcast.ml.tracking import Run, RunLog, now_millis
 from haulcast.ml.tuning import CrossValidation, Search
 from haulcast.plans.model_inputs import ModelInputs, labelled_trips, model_inputs
 from haulcast.plans.trip_features import single_trip_features
-from haulcast.runtime import concurrently, output_folder, small_table, union_all
+from haulcast.runtime import concurrently, output_folder, small_table, together, union_all, use_all_cores
 from haulcast.schemas import LABEL, TRIP_ID, ddl
-from haulcast.sources.tables import read_table, table_path
+from haulcast.sources.tables import scan_table, table_path
 from haulcast.sources.versions import publish_table
 from haulcast.streaming.scoring import score_trips, stored_predictions
 
@@ -29,13 +29,14 @@ BALANCED_LOGISTIC = Logistic(c=1.0, class_weight="balanced")
 SPARSE_LOGISTIC = Logistic(c=0.1, penalty="l1")
 STREAMING_LOGISTIC = Logistic(c=0.1)
 SMALL_FOREST = Forest(trees=50, depth=10, class_weight="balanced")
-SCORING_FOREST = Forest(trees=100, depth=15, class_weight="balanced")
+# In deep forests, leaves of five rows predict as well as leaves of one, with half as many nodes.
+SCORING_FOREST = Forest(trees=100, depth=15, min_leaf_rows=5, class_weight="balanced")
 BOOSTING = Boosting(trees=100, depth=3, rate=0.1, row_share=0.8, feature_share=0.8)
 
 LOGISTIC_GRID = Logistic().grid(c=(0.01, 0.1, 1.0, 10.0, 100.0), penalty=("l1", "l2"))
 BOOSTING_GRID = Boosting(trees=100, rate=0.1).grid(depth=(3, 5))
 CANDIDATE_GRIDS = {
-    "forest": Forest(trees=50).grid(depth=(10, 15)),
+    "forest": Forest(trees=50, min_leaf_rows=5).grid(depth=(10, 15)),
     "logistic": Logistic().grid(c=(0.1, 1.0)),
     "boosting": Boosting(trees=50, row_share=0.8, feature_share=0.8).grid(rate=(0.05, 0.1)),
 }
@@ -66,7 +67,7 @@ def logistic_l1_coefficients(spark: SparkSession, data_dir: str, setting: Logist
 
 def classification_report(spark: SparkSession, data_dir: str, long_route_hours: float = 24) -> DataFrame:
     """The scores, per split, of the rule that trips on long routes are late. Any model should beat them."""
-    trips = labelled_trips(read_table(spark, data_dir, "training_trips"))
+    trips = labelled_trips(scan_table(spark, data_dir, "training_trips"))
     guessed = trips.withColumn("prediction", (F.col("average_hours") > long_route_hours).cast("int"))
     return evaluation.classification_report(guessed, LABEL, "prediction", by=[SPLIT])
 
@@ -120,8 +121,11 @@ def select_model(inputs: ModelInputs, grids: Mapping[str, Sequence[Setting]], fo
         started = now_millis()
         search = validation.search([replace(setting, seed=seed) for setting in grids[name]])
         model = inputs.with_encoder(search.model)
-        save_model(spark, model, f"{folder}/{name}/model")
-        predictions, report = _store_search(inputs, search, f"{folder}/{name}")
+        (predictions, report), _ = together(
+            spark,
+            lambda: _store_search(inputs, search, f"{folder}/{name}"),
+            lambda: save_model(spark, model, f"{folder}/{name}/model"),
+        )
         return Run(session_id, name, asdict(search.best), report.collect(), started), model, predictions
 
     runs, models, predictions = zip(*concurrently(spark, tune, grids))
@@ -149,7 +153,7 @@ def train_and_select(
 
 def score_table(trips: DataFrame, model_dir: str, predictions_dir: str) -> DataFrame:
     """Score trips with a saved model, fitting nothing, and store the predictions."""
-    scored = score(load_model(trips.sparkSession, model_dir), trips)
+    scored = score(load_model(trips.sparkSession, model_dir), use_all_cores(trips, TRIP_ID))
     return publish_table(scored.select(TRIP_ID, "scored", "probability", "prediction"), predictions_dir)
 
 
@@ -186,17 +190,17 @@ def forecast_schedule(
     known ``delay`` is shown beside the forecast.
     """
     folder = f"{output_folder(spark, output_dir)}/forecast_model"
-    steps = (
+    model_dir, trips = together(
+        spark,
         lambda: _fit_and_save(model_inputs(spark, data_dir), setting, folder),
         lambda: single_trip_features(spark, data_dir),
     )
-    model_dir, trips = concurrently(spark, lambda step: step(), steps)
     shown = TRIP_ID, "truck_id", "route_id", "driver_id", "departure_date", LABEL, "probability", "prediction"
     return score(load_model(spark, model_dir), trips).select(*shown)
 
 
 def _predict(inputs: ModelInputs, model: PipelineModel) -> DataFrame:
-    return score(model, inputs.trips).select(TRIP_ID, SPLIT, LABEL, "probability", "prediction")
+    return score(model, use_all_cores(inputs.trips, TRIP_ID)).select(TRIP_ID, SPLIT, LABEL, "probability", "prediction")
 
 
 def _fit(inputs: ModelInputs, setting: Setting) -> PipelineModel:
@@ -215,7 +219,8 @@ def _fit_and_save(inputs: ModelInputs, setting: Setting, folder: str) -> str:
 def _store_search(inputs: ModelInputs, search: Search, folder: str) -> tuple[DataFrame, DataFrame]:
     """Store every setting's fold accuracy, and store and return the refit's predictions and report."""
     scores = [(json.dumps(asdict(setting)), accuracy) for setting, accuracy in zip(search.settings, search.accuracies)]
-    publish_table(small_table(inputs.trips.sparkSession, scores, "setting string, cv_accuracy double"), f"{folder}/search")
+    tried = small_table(inputs.trips.sparkSession, scores, "setting string, cv_accuracy double")
+    publish_table(tried.coalesce(1), f"{folder}/search")
     predictions = publish_table(_predict(inputs, inputs.with_encoder(search.model)), f"{folder}/predictions")
     report = evaluation.classification_report(predictions, LABEL, "prediction", by=[SPLIT])
     return predictions, publish_table(report, f"{folder}/report")

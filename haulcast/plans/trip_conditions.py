@@ -20,7 +20,7 @@ from haulcast.operators.imputation import impute_mode
 from haulcast.operators.joins import equi_join
 from haulcast.operators.time_joins import interval_join
 from haulcast.plans.recipes import TRIP_SPAN, cleaned_tables
-from haulcast.runtime import checkpoint
+from haulcast.runtime import materialize
 from haulcast.schemas import LABEL, RAW_COLUMNS, ROW_ID
 from haulcast.sources.tables import read_table
 
@@ -63,7 +63,7 @@ def weather_categories_met(trips: DataFrame, weather: DataFrame, categories: Dat
 
 def conditions_by_reading(trips: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each distinct trip, accident value and weather time: the mean traffic and one weather category."""
-    traffic = mean_distinct_traffic(trips, tables["traffic"])
+    traffic = materialize(mean_distinct_traffic(trips, tables["traffic"]))
     met = weather_categories_met(traffic, tables["routes_weather"], tables["weather_categories"])
     return mean_then_mode(met, [*trips.columns, "accident", "date"], "no_of_vehicles", "weather_category")
 
@@ -78,11 +78,12 @@ def build_trip_conditions(tables: Mapping[str, DataFrame]) -> DataFrame:
     trucks = standardize(tables["trucks"].select("truck_id", load), fit_scales(tables["trucks"], [load]))
     trips = impute_mode(equi_join(_distinct_trips(tables), trucks.distinct(), ["truck_id"]), [load])
 
-    readings = checkpoint(conditions_by_reading(trips, tables))
+    readings = materialize(conditions_by_reading(trips, tables))
     classed = quantile_bands(readings, "no_of_vehicles", "traffic_class", TRAFFIC_CUTS, TRAFFIC_CLASSES)
     decided = _decisive_weather(classed).drop("date", "no_of_vehicles").distinct()
 
-    routed = checkpoint(equi_join(decided, tables["routes"].drop(ROW_ID).distinct(), ["route_id"], skew_probe=readings))
+    routes = tables["routes"].drop(ROW_ID).distinct()
+    routed = materialize(equi_join(decided, routes, ["route_id"], skew_probe=readings))
     genders = tables["drivers"].select("vehicle_no", "gender").distinct()
     rows = equi_join(standardize(routed, fit_scales(routed, ["distance"])), genders, {"truck_id": "vehicle_no"})
     coded = Vocabulary(rows, ["traffic_class", "weather_category"]).label_encode(rows)

@@ -103,8 +103,9 @@ def build_departure_day_conditions(tables: Mapping[str, DataFrame]) -> DataFrame
     for table, on in (("routes", ["route_id"]), ("trucks", ["truck_id"]), ("drivers", {"truck_id": "vehicle_no"})):
         rows = equi_join(rows, first_per_key(tables[table], table).drop(ROW_ID), on, skew_probe=trips)
     weather = first_per_key(tables["routes_weather"], "routes_weather").drop(ROW_ID)
-    rows = time_joins.same_day_join(rows, weather, ["route_id"], "departure_date", "date")
-    return time_joins.time_of_day_join(rows, pooled_traffic(tables["traffic"]), ["route_id"], TRIP_SPAN, "datetime")
+    rows = time_joins.same_day_join(rows, weather, ["route_id"], "departure_date", "date", skew_probe=trips)
+    traffic = pooled_traffic(tables["traffic"])
+    return time_joins.time_of_day_join(rows, traffic, ["route_id"], TRIP_SPAN, "datetime", skew_probe=trips)
 
 
 def departure_day_conditions(spark: SparkSession, data_dir: str) -> DataFrame:

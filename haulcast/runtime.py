@@ -22,6 +22,10 @@ Result = TypeVar("Result")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 12
 
+_SMALLEST_PIECE_BYTES = 256 << 10
+# Spark gives a part of a file its own task only from about this size.
+_OWN_TASK_BYTES = 2 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, which is also made the checkpoint folder.
@@ -46,11 +50,21 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it outlives any executor."""
+    """Compute ``df`` once into the shared folder, where it outlives any executor, keeping its partitions."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared folder.
+
+    Unlike a checkpoint, the table can be read column by column, and the optimizer knows its true size.
+    """
+    path = output_folder(df.sparkSession)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply ``action`` to independent items so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
@@ -59,6 +73,11 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
         return [future.result() for future in futures]
 
 
+def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run different independent actions side by side, and return their results in order."""
+    return concurrently(spark, lambda action: action(), actions)
+
+
 def collect_bounded(df: DataFrame, limit: int, what: str) -> pa.Table:
     """Fetch a result that must be small. A larger one is an error and is never cut short."""
     table = df.limit(limit + 1).toArrow()
@@ -85,6 +104,22 @@ def input_bytes(df: DataFrame) -> int:
     return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
 
 
+def will_be_broadcast(df: DataFrame) -> bool:
+    """Whether ``df`` passes Spark's own size check for the small side of a join."""
+    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+
+
+def use_all_cores(df: DataFrame, key: str) -> DataFrame:
+    """Spread a table that is stored in too few pieces for the costly row work that follows.
+
+    Large tables, which come in enough pieces, and tiny ones, which gain nothing, are left alone.
+    """
+    cores, size = df.sparkSession.sparkContext.defaultParallelism, input_bytes(df)
+    parts = min(cores, size // _SMALLEST_PIECE_BYTES)
+    return df.repartition(parts, key) if parts > 1 and size < cores * _OWN_TASK_BYTES else df
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session gives to one shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -13,6 +13,11 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
+def scan_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read a table with its declared schema and its values as stored, for jobs that handle NaN themselves."""
+    return spark.read.schema(ddl(TABLE_COLUMNS[table])).parquet(table_path(data_dir, table))
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table with its declared schema, and with NaN turned into null."""
-    return nan_to_null(spark.read.schema(ddl(TABLE_COLUMNS[table])).parquet(table_path(data_dir, table)))
+    return nan_to_null(scan_table(spark, data_dir, table))
