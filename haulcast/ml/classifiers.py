@@ -24,7 +24,7 @@ MAX_DEPTH = 30
 # A Newton step gathers a square matrix of this side, and Spark allows no larger.
 _MAX_NEWTON_FEATURES = 4096
 _MAX_NEWTON_FITS = 20
-_FEWEST_ROWS_PER_TASK = 2500
+_FEWEST_ROWS_PER_TASK = 5000
 _MOST_ROWS_PER_TASK = 250_000
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 

@@ -8,6 +8,7 @@ for all settings and model families, and all fits may run side by side.
 from __future__ import annotations
 
 import itertools
+import math
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -72,12 +73,17 @@ class CrossValidation:
         if not settings:
             raise ValueError("the grid is empty")
         trials = itertools.product(settings, self.folds)
-        scores = iter(concurrently(self.spark, lambda trial: _held_out_accuracy(*trial), trials))
+        scores = concurrently(self.spark, lambda trial: _held_out_accuracy(*trial), trials, self._fits_at_once())
         # Exact fractions, so that equal accuracies tie whatever the order of summing.
-        means = [mean(itertools.islice(scores, len(self.folds))) for _ in settings]
+        means = [mean(of_setting) for of_setting in itertools.batched(scores, len(self.folds))]
         best = settings[means.index(max(means))]
         return Search(settings, [float(accuracy) for accuracy in means], best, best.fit(self.train))
 
+    def _fits_at_once(self) -> int:
+        """Enough fits to keep the cores busy and no more, since each caches its own copy of its rows."""
+        tasks_per_fit = max(1, self.folds[0].train.rows.rdd.getNumPartitions())
+        return min(CONCURRENT_ACTIONS, math.ceil(2 * self.spark.sparkContext.defaultParallelism / tasks_per_fit))
+
 
 def _held_out_accuracy(setting: Setting, fold: Fold) -> Fraction:
     predictions = setting.for_comparison().fit(fold.train).transform(fold.held_out)

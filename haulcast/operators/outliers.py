@@ -1,4 +1,4 @@
-"""Outlier removal by interquartile fences."""
+"""Finding and removing extreme values, by interquartile fences or by a quantile."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulcast.functions.values import as_column
+from haulcast.functions.values import as_column, measure
 from haulcast.operators.quantiles import estimated_quantiles, exact_quantiles
 
 # How many interquartile ranges the fences stand outside the quartiles (Tukey's rule).
@@ -36,15 +36,17 @@ class Fence:
         return F.lit(False) if self.q1 is None else as_column(self.column).between(self.low, self.high)
 
 
-def fit_fences(df: DataFrame, columns: Sequence[str], rank_error: float | None = None) -> list[Fence]:
-    """Fit one fence per column, each on the rows that passed the fences before it.
+def fit_fences(
+    df: DataFrame, columns: Sequence[str], rank_error: float | None = None, in_turn: bool = True
+) -> list[Fence]:
+    """Fit one fence per column: ``in_turn`` on the rows that passed the fences before it, or else on all rows.
 
     The quartiles are exact unless a ``rank_error`` is allowed. Earlier fences enter each pass as
     literals, so every pass is a plain filtered scan.
     """
     fences: list[Fence] = []
     for column in columns:
-        survivors = apply_fences(df, fences)
+        survivors = apply_fences(df, fences) if in_turn else df
         if rank_error is None:
             quartiles = exact_quantiles(survivors, column, (0.25, 0.75)).values
         else:
@@ -66,6 +68,12 @@ def remove_outliers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return apply_fences(df, fit_fences(df, columns))
 
 
+def above_quantile(df: DataFrame, column: str, fraction: float) -> DataFrame:
+    """The rows strictly above a column's exact quantile, which is added as ``threshold``."""
+    threshold = F.lit(exact_quantiles(df, column, [fraction]).values[0]).cast("double")
+    return df.where(measure(column) > threshold).withColumn("threshold", threshold)
+
+
 def first_failed(fences: Sequence[Fence]) -> Column:
     """The column of the first fence that a row fails, or null if it passes them all."""
     return F.coalesce(*(F.when(fence.accepts(), None).otherwise(fence.column) for fence in fences))

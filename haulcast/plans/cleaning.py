@@ -10,7 +10,7 @@ from haulcast.operators.dedupe import flag_duplicates
 from haulcast.operators.numbering import number_rows
 from haulcast.operators.outliers import apply_fences, fence_report, first_failed, fit_fences
 from haulcast.plans import recipes
-from haulcast.runtime import concurrently, output_folder, union_all
+from haulcast.runtime import concurrently, output_folder, union_all, use_all_cores
 from haulcast.schemas import ROW_ID, SENSOR_MEASURES, WEATHER_CHANCES
 from haulcast.sources.csv_files import export_csv
 from haulcast.sources.tables import read_table
@@ -46,7 +46,7 @@ def clean_routes_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_traffic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Traffic with its gaps filled and one timestamp. It is also exported as CSV."""
     cleaned = recipes.tidy_traffic(read_table(spark, data_dir, "traffic"))
-    export_csv(cleaned, f"{output_folder(spark, output_dir)}/traffic_csv")
+    export_csv(use_all_cores(cleaned, ROW_ID), f"{output_folder(spark, output_dir)}/traffic_csv")
     return cleaned
 
 
@@ -67,6 +67,12 @@ def clean_trucks(spark: SparkSession, data_dir: str) -> DataFrame:
     return recipes.tidy_trucks(read_table(spark, data_dir, "trucks"))
 
 
+def route_weather_fences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact fences that clean route weather, and how many readings each of them removes."""
+    readings = read_table(spark, data_dir, "routes_weather")
+    return fence_report(readings, fit_fences(readings, SENSOR_MEASURES))
+
+
 def approx_outlier_filter(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rank_error: float = 0.001
 ) -> DataFrame:

@@ -16,6 +16,15 @@ _FAILED_STEPS = " ".join(
 )
 CLEAN_ROUTES_WEATHER = f"SELECT *, CASE {_FAILED_STEPS} END AS removed_by FROM {tables.ROUTES_WEATHER}"
 
+ROUTE_WEATHER_FENCES = " UNION ALL ".join(
+    f"""SELECT {step} AS step, '{column}' AS column_name, count(*) AS rows_in,
+        quantile_cont({column}, 0.25) AS q1, quantile_cont({column}, 0.75) AS q3,
+        q1 - 1.5 * (q3 - q1) AS low_fence, q3 + 1.5 * (q3 - q1) AS high_fence,
+        (SELECT count(*) FROM {tables.fenced(tables.ROUTES_WEATHER, SENSOR_MEASURES[:step])}) AS rows_out
+    FROM {tables.fenced(tables.ROUTES_WEATHER, SENSOR_MEASURES[: step - 1])}"""
+    for step, column in enumerate(SENSOR_MEASURES, start=1)
+)
+
 CLEAN_TABLES = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, *, rows_in - rows_out AS rows_removed
     FROM (SELECT (SELECT count(*) FROM {table}) AS rows_in, (SELECT count(*) FROM {cleaned}) AS rows_out)"""

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from haulcast.functions.timestamps import WEEKDAYS, weekday_name
 from haulcast.functions.values import three_bands
 from haulcast.operators import aggregates
+from haulcast.operators.bootstrap import bootstrap_mean
 from haulcast.operators.categories import in_category_order, quantile_bands
 from haulcast.operators.joins import equi_join
-from haulcast.operators.quantiles import exact_quantiles
+from haulcast.operators.outliers import above_quantile
 from haulcast.plans.recipes import with_reading_time
+from haulcast.plans.timelines import trip_durations
 from haulcast.plans.trip_conditions import TRAFFIC_CLASSES, TRAFFIC_CUTS
-from haulcast.plans.trip_joins import trips_with_trucks, weather_under_way
+from haulcast.plans.trip_joins import complete_trips_with_routes, trips_with_trucks, weather_under_way
 from haulcast.schemas import LABEL, ROW_ID
 from haulcast.sources.tables import read_table
 
@@ -34,6 +36,28 @@ def low_efficiency_by_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.group_count(thirsty, ["fuel_type"], "truck_id")
 
 
+def mileage_by_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of trucks and their mean mileage for each fuel."""
+    return aggregates.group_mean(read_table(spark, data_dir, "trucks"), ["fuel_type"], ["mileage_mpg"])
+
+
+def efficiency_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trucks of each age are of low, medium and high efficiency."""
+    headings = dict(zip(EFFICIENCY_BANDS[2], ("low", "medium", "high")))
+    return aggregates.crosstab(truck_efficiency(spark, data_dir), "truck_age", "efficiency_category", headings)
+
+
+def route_length_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean distance and usual hours of the routes of punctual and of late trips."""
+    return aggregates.group_mean(complete_trips_with_routes(spark, data_dir), [LABEL], ["distance", "average_hours"])
+
+
+def truck_delay_intervals(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Each truck's share of late trips with a 95% bootstrap interval, to tell bad trucks from unlucky ones."""
+    intervals = bootstrap_mean(read_table(spark, data_dir, "truck_schedule"), ["truck_id"], LABEL, seed=seed)
+    return intervals.withColumnRenamed("mean", "late_share")
+
+
 def delay_rate_by_truck_trait(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of trips and the share that is late, by load, fuel, age and efficiency of the truck."""
     traits = ["load_capacity_pounds", "fuel_type", "truck_age", "efficiency_category"]
@@ -100,10 +124,13 @@ def traffic_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_traffic_readings(spark: SparkSession, data_dir: str, fraction: float = 0.75) -> DataFrame:
     """The times and routes whose vehicle count is above the exact quantile at ``fraction``."""
-    readings = read_table(spark, data_dir, "traffic")
-    threshold = F.lit(exact_quantiles(readings, "no_of_vehicles", [fraction]).values[0]).cast("double")
-    busy = with_reading_time(readings.where(F.col("no_of_vehicles") > threshold))
-    return busy.select(ROW_ID, "route_id", "datetime", "no_of_vehicles", threshold.alias("threshold"))
+    readings = with_reading_time(read_table(spark, data_dir, "traffic")).drop("accident")
+    return above_quantile(readings, "no_of_vehicles", fraction)
+
+
+def longest_trips(spark: SparkSession, data_dir: str, fraction: float = 0.75) -> DataFrame:
+    """The trips whose planned hours are above the exact quantile at ``fraction``."""
+    return above_quantile(trip_durations(spark, data_dir), "duration_hours", fraction)
 
 
 def _with_efficiency(trucks: DataFrame) -> DataFrame:

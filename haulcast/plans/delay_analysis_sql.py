@@ -1,7 +1,7 @@
 """DuckDB SQL for the results of the jobs in ``delay_analysis``."""
 
 from haulcast.plans import recipes_sql as tables
-from haulcast.plans import trip_joins_sql
+from haulcast.plans import timelines_sql, trip_joins_sql
 
 _EFFICIENCY = """CASE
     WHEN mileage_mpg > 20 THEN 'High Efficiency' WHEN mileage_mpg >= 15 THEN 'Medium Efficiency' ELSE 'Low Efficiency'
@@ -15,6 +15,22 @@ SELECT fuel_type, count(truck_id) AS n FROM trucks
 WHERE coalesce(mileage_mpg, 0) < 15 AND fuel_type IS NOT NULL GROUP BY ALL
 """
 
+MILEAGE_BY_FUEL = """
+SELECT fuel_type, count(*) AS n, avg(mileage_mpg) AS mean_mileage_mpg FROM trucks
+WHERE fuel_type IS NOT NULL GROUP BY ALL
+"""
+
+EFFICIENCY_BY_AGE = """
+SELECT truck_age, count(*) FILTER (coalesce(mileage_mpg, 0) < 15) AS low,
+    count(*) FILTER (mileage_mpg BETWEEN 15 AND 20) AS medium, count(*) FILTER (mileage_mpg > 20) AS high
+FROM trucks WHERE truck_age IS NOT NULL GROUP BY ALL
+"""
+
+ROUTE_LENGTH_BY_OUTCOME = f"""
+SELECT delay, count(*) AS n, avg(distance) AS mean_distance, avg(average_hours) AS mean_average_hours
+FROM ({trip_joins_sql.COMPLETE_TRIPS_WITH_ROUTES}) GROUP BY ALL
+"""
+
 DELAY_RATE_BY_TRUCK_TRAIT = " UNION ALL ".join(
     f"""SELECT '{trait}' AS trait, {trait}::VARCHAR AS value, count(*) AS n, avg(delay) AS mean_delay
     FROM (SELECT *, {_EFFICIENCY} AS efficiency_category FROM ({trip_joins_sql.TRIPS_WITH_TRUCKS}))
@@ -82,3 +98,8 @@ HIGH_TRAFFIC_READINGS = f"""
 SELECT row_id, route_id, datetime, no_of_vehicles, quantile_cont(no_of_vehicles, 0.75) OVER () AS threshold
 FROM {tables.TIMED_TRAFFIC} QUALIFY no_of_vehicles > threshold
 """
+
+LONGEST_TRIPS = f"""
+SELECT *, quantile_cont(duration_hours, 0.75) OVER () AS threshold
+FROM ({timelines_sql.TRIP_DURATIONS}) QUALIFY duration_hours > threshold
+"""

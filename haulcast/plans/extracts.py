@@ -75,3 +75,9 @@ def drivers_csv_export(
     drivers = read_table(spark, data_dir, "drivers")
     folder = f"{output_folder(spark, output_dir)}/drivers_export"
     return export_csv(drivers, folder, index_by=[ROW_ID]) if row_index else export_csv(drivers.drop(ROW_ID), folder)
+
+
+def schedule_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the schedule as CSV with its times to the microsecond, and return the rows as read from the files."""
+    schedule = read_table(spark, data_dir, "truck_schedule")
+    return export_csv(schedule, f"{output_folder(spark, output_dir)}/schedule_export")

@@ -43,3 +43,5 @@ SELECT row_number() OVER (ORDER BY row_id) - 1 AS row_index, * EXCLUDE (row_id)
     nullif(driving_style, '') AS driving_style
 ) FROM {tables.DRIVERS}
 """
+
+SCHEDULE_CSV_EXPORT = "SELECT * FROM truck_schedule"

@@ -20,8 +20,10 @@ from haulcast.ml.scoring import load_model, save_model
 from haulcast.ml.splits import SPLIT, TRAIN
 from haulcast.operators.columns import drop_incomplete
 from haulcast.operators.numbering import number_rows
+from haulcast.plans.recipes import cleaned_tables
+from haulcast.plans.trip_features import build_trip_features
 from haulcast.runtime import output_folder, together
-from haulcast.schemas import CONTINUOUS_INPUTS, LABEL, PLAIN_INPUTS, TABLE_COLUMNS, TEXT_INPUTS, TRIP_ID
+from haulcast.schemas import CONTINUOUS_INPUTS, INPUT_TYPES, LABEL, PLAIN_INPUTS, TEXT_INPUTS, TRIP_ID
 from haulcast.sources.tables import read_table, scan_table, table_path
 
 # The last arrival that belongs to the train split, and to the validation split.
@@ -40,6 +42,11 @@ def train_part(trips: DataFrame) -> DataFrame:
     return trips.where(f"{SPLIT} = '{TRAIN}'")
 
 
+def fit_encoder(train: DataFrame) -> FeatureEncoderModel:
+    """Learn the scales and text values of the 36 inputs."""
+    return FeatureEncoder(CONTINUOUS_INPUTS, PLAIN_INPUTS, TEXT_INPUTS).fit(train)
+
+
 @dataclass(frozen=True)
 class ModelInputs:
     """Labelled trips of all splits, the encoder fitted on train, and the encoded train rows."""
@@ -54,9 +61,7 @@ class ModelInputs:
         labelled = labelled_trips(trips, cutoffs)
         train = train_part(labelled)
         encoder, sizes = together(
-            trips.sparkSession,
-            lambda: FeatureEncoder(CONTINUOUS_INPUTS, PLAIN_INPUTS, TEXT_INPUTS).fit(train),
-            lambda: splits.class_sizes(train, LABEL),
+            trips.sparkSession, lambda: fit_encoder(train), lambda: splits.class_sizes(train, LABEL)
         )
         rows = encoder.transform(train).selectExpr(f"{TRIP_ID} AS id", f"{LABEL} AS label", FEATURES)
         return cls(labelled, encoder, TrainingSet(rows, sizes))
@@ -121,9 +126,9 @@ def standardized_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save the encoder, then build every trip's feature array from the saved copy."""
-    inputs, folder = model_inputs(spark, data_dir), f"{output_folder(spark, output_dir)}/encoder"
-    save_model(spark, PipelineModel([inputs.encoder]), folder)
-    encoded = load_model(spark, folder).transform(inputs.trips).withColumn(FEATURES, vector_to_array(F.col(FEATURES)))
+    trips, folder = labelled_trips(_trips(spark, data_dir)), f"{output_folder(spark, output_dir)}/encoder"
+    save_model(spark, PipelineModel([fit_encoder(train_part(trips))]), folder)
+    encoded = load_model(spark, folder).transform(trips).withColumn(FEATURES, vector_to_array(F.col(FEATURES)))
     return encoded.selectExpr(TRIP_ID, SPLIT, LABEL, f"size({FEATURES}) AS n_features", FEATURES)
 
 
@@ -148,16 +153,44 @@ def oversample_minority(spark: SparkSession, data_dir: str, seed: int = 0) -> Da
     return synthetic_points(model_inputs(spark, data_dir).train, seed=seed).withColumnRenamed("label", LABEL)
 
 
+def balanced_training_set(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """The feature arrays that an oversampled model is fitted on. Synthetic trips have a null ``unique_id``."""
+    train = model_inputs(spark, data_dir).train
+    real = train.rows.select("id", "label", vector_to_array(F.col(FEATURES)))
+    added = synthetic_points(train, seed=seed).selectExpr("NULL", "label", FEATURES)
+    return real.union(added).toDF(TRIP_ID, LABEL, FEATURES)
+
+
+def encoded_trip_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The carrier's own trip features as numbers, for analysis, with the encoder saved.
+
+    Unlike the models' encoder, this one is fitted on all trips. It also gives ratings and flags
+    indicators, and leaves out each category's first value.
+    """
+    trips = build_trip_features(cleaned_tables(spark, data_dir))
+    encoder = FeatureEncoder(CONTINUOUS_INPUTS, text=(*TEXT_INPUTS, *PLAIN_INPUTS), drop_first=True).fit(trips)
+    save_model(spark, PipelineModel([encoder]), f"{output_folder(spark, output_dir)}/analysis_encoder")
+    return encoder.transform(trips).select(TRIP_ID, LABEL, vector_to_array(F.col(FEATURES)).alias(FEATURES))
+
+
+def scorable_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips that can be scored, with nothing but the model's inputs in the types that it expects."""
+    checked = signature.check_inputs(_trips_as_stored(spark, data_dir), INPUT_TYPES)
+    return checked.where("can_score").selectExpr(TRIP_ID, *INPUT_TYPES)
+
+
 def scoring_input_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Record the model's inputs, check the stored table against that record, and tell which trips can be scored."""
-    folder, declared = f"{output_folder(spark, output_dir)}/signature", TABLE_COLUMNS["training_trips"]
-    required = {name: declared[name] for name in (*CONTINUOUS_INPUTS, *TEXT_INPUTS, *PLAIN_INPUTS)}
-    signature.save_signature(spark, required, folder)
-    # The files' own schema is what is being checked, so the declared one is not imposed here.
-    stored = spark.read.parquet(table_path(data_dir, "training_trips"))
-    checked = signature.check_inputs(stored, signature.load_signature(spark, folder))
+    folder = f"{output_folder(spark, output_dir)}/signature"
+    signature.save_signature(spark, INPUT_TYPES, folder)
+    checked = signature.check_inputs(_trips_as_stored(spark, data_dir), signature.load_signature(spark, folder))
     return checked.select(TRIP_ID, "n_missing", "missing_inputs", "can_score")
 
 
 def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, data_dir, "training_trips")
+
+
+def _trips_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files' own columns and types. The declared schema would hide an absent column as nulls."""
+    return spark.read.parquet(table_path(data_dir, "training_trips"))

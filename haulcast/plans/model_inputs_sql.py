@@ -1,7 +1,7 @@
 """DuckDB SQL for the results of the jobs in ``model_inputs`` that have fixed columns and one exact answer."""
 
 from haulcast.plans import recipes_sql as tables
-from haulcast.schemas import CONTINUOUS_INPUTS, PLAIN_INPUTS, TEXT_INPUTS
+from haulcast.schemas import CONTINUOUS_INPUTS, INPUT_TYPES, PLAIN_INPUTS, TEXT_INPUTS
 
 _TEXT_CELLS = f"unnest({list(TEXT_INPUTS)}) AS column_name, unnest([{', '.join(TEXT_INPUTS)}]) AS value"
 _TRAIN = f"(FROM {tables.LABELLED_TRIPS} WHERE split = 'train')"
@@ -96,8 +96,13 @@ SELECT unique_id, len(names)::INTEGER AS n_missing, coalesce(array_to_string(nam
     len(names) = 0 AS can_score
 FROM (
     SELECT unique_id, list_sort(list_distinct(
-        [{", ".join(map(_name_if_missing, (*CONTINUOUS_INPUTS, *TEXT_INPUTS, *PLAIN_INPUTS)))}]
+        [{", ".join(map(_name_if_missing, INPUT_TYPES))}]
     )) AS names
     FROM training_trips
 )
 """
+
+SCORABLE_INPUTS = f"""
+SELECT unique_id, {", ".join(INPUT_TYPES)}
+FROM training_trips JOIN ({SCORING_INPUT_CHECK}) USING (unique_id) WHERE can_score
+"""

@@ -41,6 +41,11 @@ def first_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     return profiling.first_rows(read_table(spark, data_dir, "traffic"), ROW_ID, n)
 
 
+def first_training_trips(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """A preview of the training table: the ``n`` trips with the lowest ids."""
+    return profiling.first_rows(read_table(spark, data_dir, "training_trips"), TRIP_ID, n)
+
+
 def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every column of the raw tables, and how many of its values are missing."""
     tables = {table: read_table(spark, data_dir, table) for table in RAW_COLUMNS}
@@ -135,6 +140,12 @@ def speed_by_experience(spark: SparkSession, data_dir: str, bins: int = 20) -> D
     return distributions.joint_histogram(drivers, "experience", "average_speed_mph", bins, by=["driving_style"])
 
 
+def measure_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot figures of the fleet, traffic and weather measures, which show where outliers need removing."""
+    series = _series(spark, data_dir, {**FLEET_MEASURES, **READING_MEASURES})
+    return series.labelled(distributions.box_stats(series.values, "value", by=["series"]))
+
+
 def trip_length_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of planned hours, for punctual and for late trips."""
     return distributions.box_stats(_timed_trips(spark, data_dir), "duration_hours", by=[LABEL])

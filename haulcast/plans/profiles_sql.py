@@ -64,6 +64,11 @@ FIRST_ROWS = f"""
 SELECT row_number() OVER (ORDER BY row_id)::INTEGER AS position, * FROM {tables.TRAFFIC} ORDER BY row_id LIMIT 5
 """
 
+FIRST_TRAINING_TRIPS = f"""
+SELECT row_number() OVER (ORDER BY unique_id)::INTEGER AS position, *
+FROM {tables.raw("training_trips")} ORDER BY unique_id LIMIT 10
+"""
+
 MISSING_VALUES = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, '{column}' AS column_name, '{kind}' AS data_type,
         count(*) - count({column}) AS n_missing, count({column}) AS n_present, n_missing > 0 AS has_missing
@@ -163,6 +168,10 @@ FROM (
 GROUP BY ALL
 """
 
+MEASURE_BOXES = _boxes(
+    tables.complete(f"({_stacked(profiles.FLEET_MEASURES | profiles.READING_MEASURES)})"), "table_name, column_name"
+)
+
 TRIP_LENGTH_BOXES = _boxes(tables.complete(f"(SELECT delay, {_HOURS} AS x FROM truck_schedule)"), "delay")
 
 TRAFFIC_BOX_STATS = _boxes(

@@ -19,7 +19,7 @@ from haulcast.ml.tracking import Run, RunLog, now_millis
 from haulcast.ml.tuning import CrossValidation, Search
 from haulcast.plans.model_inputs import ModelInputs, labelled_trips, model_inputs
 from haulcast.plans.trip_features import single_trip_features
-from haulcast.runtime import concurrently, output_folder, small_table, together, union_all, use_all_cores
+from haulcast.runtime import concurrently, materialize, output_folder, small_table, together, union_all, use_all_cores
 from haulcast.schemas import LABEL, TRIP_ID, ddl
 from haulcast.sources.tables import scan_table, table_path
 from haulcast.sources.versions import publish_table
@@ -151,6 +151,19 @@ def train_and_select(
     return select_model(model_inputs(spark, data_dir), grids, output_folder(spark, output_dir), seed)
 
 
+def train_on_schedule(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    families: Sequence[str] = ("logistic",),
+    seed: int = 0,
+) -> DataFrame:
+    """Go from the raw tables to a saved model: clean, build each trip's own features, tune and select."""
+    inputs = ModelInputs.of(materialize(single_trip_features(spark, data_dir)))
+    grids = {family: CANDIDATE_GRIDS[family] for family in families}
+    return select_model(inputs, grids, output_folder(spark, output_dir), seed)
+
+
 def score_table(trips: DataFrame, model_dir: str, predictions_dir: str) -> DataFrame:
     """Score trips with a saved model, fitting nothing, and store the predictions."""
     scored = score(load_model(trips.sparkSession, model_dir), use_all_cores(trips, TRIP_ID))

@@ -65,9 +65,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = CONCURRENT_ACTIONS
+) -> list[Result]:
     """Apply ``action`` to independent items so that their Spark jobs share the cluster."""
-    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         # Each wrapper holds its own copy of the caller's job group and other local properties.
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

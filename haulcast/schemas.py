@@ -125,6 +125,13 @@ CONTINUOUS_INPUTS = (
 )
 TEXT_INPUTS = ("route_description", "origin_description", "dest_description", "fuel_type", "gender", "driving_style")
 PLAIN_INPUTS = ("accident", "ratings", "is_midnight")
+INPUT_TYPES = {
+    **dict.fromkeys(CONTINUOUS_INPUTS, "double"),
+    **dict.fromkeys(TEXT_INPUTS, "string"),
+    "accident": "int",
+    "ratings": "bigint",
+    "is_midnight": "int",
+}
 
 TABLE_COLUMNS = {
     **{table: {ROW_ID: "bigint", **columns} for table, columns in RAW_COLUMNS.items()},
@@ -133,11 +140,7 @@ TABLE_COLUMNS = {
         TRIP_ID: "bigint",
         "event_date": "date",
         "estimated_arrival": "timestamp_ntz",
-        **dict.fromkeys(CONTINUOUS_INPUTS, "double"),
-        **dict.fromkeys(TEXT_INPUTS, "string"),
-        "accident": "int",
-        "ratings": "bigint",
-        "is_midnight": "int",
+        **INPUT_TYPES,
         LABEL: "int",
     },
     "schedule_inserts": {

@@ -20,7 +20,7 @@ def start_session(checkpoint_dir: Path) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Chicago",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
         "spark.checkpoint.dir": str(checkpoint_dir),
     }
     spark = build_session("local[*]", settings)

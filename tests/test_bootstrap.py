@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from haulcast.operators.bootstrap import bootstrap_mean
+from haulcast.plans.delay_analysis import truck_delay_intervals
 from haulcast.plans.profiles import group_mean_interval
 from tests.support import rows
 
@@ -54,3 +55,14 @@ def test_route_intervals_are_close_to_the_normal_ones(spark, rough_data):
     error = counts.std(ddof=0) / np.sqrt(counts.count())
     for end, sign in (("ci_low", -1), ("ci_high", 1)):
         assert ((found[end] - counts.mean() - sign * 1.96 * error).abs() <= 0.5 * error)[found["n"] >= 100].all()
+
+
+def test_truck_intervals_are_binomial_percentiles(spark, rough_data):
+    trips = pd.read_parquet(f"{rough_data}/truck_schedule.parquet").dropna(subset=["truck_id", "delay"])
+    found = truck_delay_intervals(spark, rough_data).collect()
+    shares = trips.groupby("truck_id")["delay"].mean().to_dict()
+    assert {row.truck_id: row.late_share for row in found} == pytest.approx(shares)
+    for row in found:
+        draws = np.random.default_rng(0).binomial(row.n, row.late_share, 20_000) / row.n
+        bounds = np.quantile(draws, [0.005, 0.07, 0.93, 0.995])
+        assert bounds[0] <= row.ci_low <= bounds[1] and bounds[2] <= row.ci_high <= bounds[3]

@@ -6,7 +6,7 @@ import pytest
 from haulcast.operators.columns import drop_columns, drop_incomplete, nan_to_null, prefix_columns
 from haulcast.operators.dedupe import distinct_rows, flag_duplicates, keep_first
 from haulcast.operators.imputation import impute_mode, repair_negative
-from haulcast.operators.outliers import fence_report, first_failed, fit_fences, remove_outliers
+from haulcast.operators.outliers import apply_fences, fence_report, first_failed, fit_fences, remove_outliers
 from haulcast.plans import cleaning, extracts
 from haulcast.sources.csv_files import read_export
 from haulcast.sources.versions import read_published
@@ -40,6 +40,7 @@ def test_each_fence_sees_only_the_survivors_of_the_last(table):
     fences = fit_fences(df, ["a", "b"])
     assert [row[0] for row in df.select(first_failed(fences)).collect()] == [None, None, None, "b", "a", "a"]
     assert rows(fence_report(df, fences).select("step", "rows_in", "rows_out")) == [(1, 6, 4), (2, 4, 3)]
+    assert apply_fences(df, fit_fences(df, ["a", "b"], in_turn=False)).count() == 4
 
 
 @pytest.mark.parametrize("rank_error", [None, 0.01])

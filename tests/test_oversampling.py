@@ -1,11 +1,12 @@
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from haulcast.ml.classifiers import TrainingSet
 from haulcast.ml.neighbours import nearest_neighbours
 from haulcast.ml.oversampling import oversample, synthetic_points
-from haulcast.plans.model_inputs import oversample_minority
+from haulcast.plans.model_inputs import balanced_training_set, oversample_minority
 from tests import brute_force
 from tests.support import rows
 
@@ -72,3 +73,10 @@ def test_synthetic_trips_lie_between_late_neighbours(spark, rough_data):
     fifth = np.sort(distances(late.to_numpy()), axis=1)[late.index.get_indexer(points["base_id"]), 4]
     assert (points["base_id"] != points["neighbour_id"]).all()
     assert (np.linalg.norm(neighbour - base, axis=1) <= fifth + 1e-4).all()
+
+
+def test_the_balanced_set_keeps_every_real_trip(spark, rough_data):
+    train = brute_force.prepare(rough_data).trips.query("split == 'train'")
+    on_time, late = (train["delay"] == 0).sum(), (train["delay"] == 1).sum()
+    counts = balanced_training_set(spark, rough_data).groupBy("delay").agg(F.count("*"), F.count_distinct("unique_id"))
+    assert rows(counts) == [(0, on_time, on_time), (1, on_time, late)]

@@ -194,6 +194,13 @@ def test_every_trip_with_features_gets_a_forecast(spark):
     assert brute_force.roc_area(forecast["delay"], forecast["probability"]) > 0.6
 
 
+def test_a_model_trained_from_the_raw_tables_ranks_later_trips_better_than_chance(spark, tmp_path):
+    later = by_trip(training.train_on_schedule(spark, data_dir("sf0.01"), str(tmp_path))).query("split != 'train'")
+    assert later["selected"].all()
+    assert brute_force.roc_area(later["delay"], later["probability"]) > 0.6
+    assert len(load_model(spark, f"{tmp_path}/selected_model").stages) == 2
+
+
 @pytest.mark.parametrize("setting", [Logistic(), Logistic(penalty="l1"), QUICK_FOREST, QUICK_BOOSTING])
 def test_a_model_that_has_seen_no_late_trip_predicts_none(spark, setting):
     inputs = ModelInputs.of(scan_table(spark, data_dir("sf0.001"), "training_trips").where("delay = 0"))
