@@ -110,8 +110,10 @@ class Logistic(Setting):
         return replace(self, converge=False)
 
     def fit(self, train: TrainingSet) -> Model:
-        # With one class all coefficients are 0 under any penalty, but L-BFGS would always predict 1.
-        return Setting.fit(self if len(train.class_sizes) > 1 else Logistic(), train)
+        # With one class all settings have the same optimum, and only Newton steps get its sign right.
+        if len(train.class_sizes) == 1 and self != Logistic():
+            return Logistic().fit(train)
+        return super().fit(train)
 
     def _fit(self, rows: DataFrame, total_weight: float) -> Model:
         if self.converge and self.penalty == "l2" and len(rows.first().features) <= _MAX_NEWTON_FEATURES:

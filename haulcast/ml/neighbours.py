@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.operators.numbering import number_rows
-from haulcast.runtime import checkpoint, ship_with_tasks, shuffle_partitions
+from haulcast.runtime import checkpoint, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -48,7 +48,7 @@ def nearest_neighbours(
     points = points.selectExpr("point", "CAST(vector AS array<float>) AS vector")
     blocks = math.ceil(size / block_rows)
     if blocks <= 1:
-        found = _search_blocks(points.selectExpr("*", "0 AS sorting", "0 AS block"), k)
+        found = _search_blocks(points.selectExpr("*", f"int(point DIV {block_rows}) AS block"), 1, k)
     else:
         found = _search_until_close(points, size, blocks, k, seed, slack)
     return found.selectExpr("point", "nearest.neighbour AS neighbours")
@@ -68,9 +68,9 @@ def _search_until_close(points: DataFrame, size: int, blocks: int, k: int, seed:
         # The fraction shuffles points that lie on the same sides, and makes the key nearly unique.
         keys = checkpoint(sides).withColumn("key", F.expr("sides + pmod(xxhash64(sorting, point), 1048576) / 1048576"))
         members = number_rows(keys, ["key", "point"], "place", within=["sorting"]).selectExpr(
-            "point", "sorting", f"place * {blocks} DIV {size} AS block"
+            "point", f"int((sorting - {done}) * {blocks} + place * {blocks} DIV {size}) AS block"
         )
-        latest = _search_blocks(members.join(points, "point"), k)
+        latest = _search_blocks(members.join(points, "point"), len(sortings) * blocks, k)
         merged = f"slice(sort_array(array_distinct(flatten(collect_list(nearest)))), 1, {k}) AS nearest"
         found = checkpoint((latest if found is None else found.union(latest)).groupBy("point").agg(F.expr(merged)))
         done = sortings.stop
@@ -80,10 +80,10 @@ def _search_until_close(points: DataFrame, size: int, blocks: int, k: int, seed:
     return found
 
 
-def _search_blocks(members: DataFrame, k: int) -> DataFrame:
-    # Searching costs far more than the rows' size suggests, so the tasks must not be merged.
-    spread = members.repartition(4 * shuffle_partitions(members.sparkSession), "sorting", "block")
-    return spread.groupBy("sorting", "block").applyInArrow(
+def _search_blocks(members: DataFrame, count: int, k: int) -> DataFrame:
+    # Searching costs far more than the rows' size suggests, so each block gets a task of its own.
+    spread = members.repartitionById(count, "block")
+    return spread.groupBy("block").applyInArrow(
         lambda block: _search_block(block, k), "point bigint, nearest array<struct<distance: float, neighbour: bigint>>"
     )
 

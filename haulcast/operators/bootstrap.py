@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from haulcast.functions.values import measure, quoted
 from haulcast.operators.columns import drop_incomplete
 from haulcast.operators.joins import equi_join
-from haulcast.runtime import materialize, ship_with_tasks, shuffle_partitions
+from haulcast.runtime import input_bytes, materialize, ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
@@ -30,6 +30,7 @@ SHARD_VALUES = 2048
 
 # Poisson weights let a resample's size vary, which would widen the intervals of very small groups.
 _EXACT_DRAWS_UP_TO = 30
+_BYTES_PER_TASK = 4 << 20
 _DRAWN = ("ends", "sums", "sizes")
 
 
@@ -95,11 +96,13 @@ def _pieces(values: DataFrame, keys: list[str], shard_values: int) -> DataFrame:
         "max(value) AS highest",
         "collect_list(struct(value, copies)) AS counted",
     )
+    # Resampling costs far more than the rows' size suggests, so Spark must not merge these tasks.
+    cores, most = values.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(values.sparkSession)
+    tasks = max(cores, min(most, input_bytes(values) // _BYTES_PER_TASK))
     return (
         equi_join(counts, materialize(large), keys, "left", skew_probe=values)
         .withColumn("shard", F.expr("pmod(xxhash64(value), shards)"))
-        # Resampling costs far more than the rows' size suggests, so the tasks must not be merged.
-        .repartition(shuffle_partitions(values.sparkSession), *keys, "shard")
+        .repartition(tasks, *keys, "shard")
         .groupBy(*keys, "shard")
         .agg(*map(F.expr, figures))
     )

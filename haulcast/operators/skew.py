@@ -11,7 +11,7 @@ from haulcast.functions.values import quoted
 from haulcast.runtime import input_bytes, shuffle_partitions, will_be_broadcast
 
 SALT = "_salt"
-ROWS_PER_TASK = 500_000
+ROWS_PER_TASK = 100_000
 # Bounds the broadcast. A key outside the busiest 10,000 holds under a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
 
@@ -42,7 +42,7 @@ def hot_keys(df: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_T
         .where(tasks_worth > 1)
         .orderBy(F.desc("_rows"))
         .limit(MAX_HOT_KEYS)
-        .select(*names, F.least(F.ceil(4 * tasks_worth), F.lit(4 * shuffle_partitions(spark))).alias("_parts"))
+        .select(*names, F.least(F.ceil(2 * tasks_worth), F.lit(4 * shuffle_partitions(spark))).alias("_parts"))
     )
     found = busiest.toArrow()
     return spark.createDataFrame(found, busiest.schema) if found.num_rows else None
