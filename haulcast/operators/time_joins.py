@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.functions.timestamps import (
@@ -19,7 +19,6 @@ from haulcast.functions.timestamps import (
     ceil_time,
     epoch_micros,
     floor_time,
-    micros_between,
     round_time,
     step_micros,
     time_of_day,
@@ -32,6 +31,7 @@ from haulcast.operators.numbering import explode_range
 Span = tuple[str, str]
 
 SLOT = "slot"
+LONG_SPAN_STEPS = 20_000
 
 
 def explode_time_grid(spans: DataFrame, span: Span, step: timedelta, keep_empty: bool = False) -> DataFrame:
@@ -39,30 +39,35 @@ def explode_time_grid(spans: DataFrame, span: Span, step: timedelta, keep_empty:
 
     A reversed or incomplete span has no slots. With ``keep_empty`` it stays as one row with a null slot.
     """
-    start, end = span
-    width = step_micros(step)
-    length = micros_between(start, end)
-    steps = explode_range(spans, F.lit(0), F.floor(length / width), "_step", keep_empty)
-    return steps.withColumn(SLOT, add_micros(start, F.col("_step") * width)).drop("_step")
+    return _slots(spans, span[0], tuple(map(epoch_micros, span)), step, keep_empty)
 
 
 def anchored_grid_join(
-    spans: DataFrame, readings: DataFrame, on: JoinKeys, span: Span, time: str, step: timedelta, how: str = "inner"
+    spans: DataFrame,
+    readings: DataFrame,
+    on: JoinKeys,
+    span: Span,
+    time: str,
+    step: timedelta,
+    *,
+    skew_probe: DataFrame | None = None,
 ) -> DataFrame:
     """Match the readings taken a whole number of steps after a span's start, through its end."""
-    return equi_join(explode_time_grid(spans, span, step), readings, {**key_pairs(on), SLOT: time}, how)
+    reach = _reach(spans if skew_probe is None else skew_probe, readings, span, time, step)
+    keys = {**key_pairs(on), SLOT: time}
+    return _join_keyed(lambda df: _slots(df, span[0], reach, step), spans, readings, keys, skew_probe)
 
 
 def snapped_grid_join(
-    spans: DataFrame, readings: DataFrame, on: JoinKeys, span: Span, time: str, step: timedelta, how: str = "inner"
+    spans: DataFrame, readings: DataFrame, on: JoinKeys, span: Span, time: str, step: timedelta
 ) -> DataFrame:
     """Widen each span to multiples of ``step`` and match the readings taken on those marks.
 
     Rows that the widening makes equal count once.
     """
     start, end = span
-    snapped = spans.withColumns({start: floor_time(start, step), end: ceil_time(end, step)}).distinct()
-    return anchored_grid_join(snapped, readings, on, span, time, step, how)
+    snapped = spans.withColumns({start: floor_time(start, step), end: ceil_time(end, step)})
+    return anchored_grid_join(snapped.distinct(), readings, on, span, time, step, skew_probe=snapped)
 
 
 def nearest_hour_join(
@@ -99,10 +104,10 @@ def time_of_day_join(
     past midnight, use ``interval_join``.
     """
     start, end = span
-    that_day = same_day_join(
-        spans, readings.withColumn("_clock", time_of_day(time)), on, start, time, skew_probe=skew_probe
-    )
-    return that_day.where(F.col("_clock").between(time_of_day(start), time_of_day(end))).drop("_clock")
+    clocked = spans.withColumns({"_from": time_of_day(start), "_until": time_of_day(end)})
+    timed = readings.withColumn("_clock", time_of_day(time))
+    that_day = same_day_join(clocked, timed, on, start, time, skew_probe=skew_probe)
+    return that_day.where("_clock BETWEEN _from AND _until").drop("_from", "_until", "_clock")
 
 
 def interval_join(
@@ -121,16 +126,40 @@ def interval_join(
     A reading lies in one time bucket and a span is copied to each bucket that it touches, so every
     match is found once. ``bucket`` only affects speed; about half a typical span works well.
     """
-    start, end = map(as_column, span)
-    first, last, own = (F.floor(epoch_micros(column) / step_micros(bucket)) for column in (start, end, time))
+    reach = _reach(spans if skew_probe is None else skew_probe, readings, span, time, bucket)
+    first, last, own = (F.floor(micros / step_micros(bucket)) for micros in (*reach, epoch_micros(time)))
     bucketed = readings.withColumns({"_bucket": own, "_time": as_column(time)})
     keys = {**key_pairs(on), "_bucket": "_bucket"}
     nearby = _join_keyed(lambda df: explode_range(df, first, last, "_bucket"), spans, bucketed, keys, skew_probe)
-    taken = F.col("_time")
+    start, end, taken = map(as_column, (*span, "_time"))
     during = taken.between(start, end) if closed else (taken > start) & (taken < end)
     return nearby.where(during).drop("_bucket", "_time")
 
 
+def _reach(spans: DataFrame, readings: DataFrame, span: Span, time: str, step: timedelta) -> tuple[Column, Column]:
+    """The part of each span in which to look for readings, in epoch microseconds.
+
+    An end in the year 9999 would unfold into millions of steps that match nothing. If any span is
+    very long, spans are therefore trimmed to the period that the readings cover, which loses no match.
+    """
+    start, end = map(epoch_micros, span)
+    if spans.where(end - start > LONG_SPAN_STEPS * step_micros(step)).isEmpty():
+        return start, end
+    earliest, latest = readings.agg(*(epoch_micros(extreme(as_column(time))) for extreme in (F.min, F.max))).first()
+    earliest, latest = earliest or 0, latest or 0
+    return F.when(start < earliest, earliest).otherwise(start), F.when(end > latest, latest).otherwise(end)
+
+
+def _slots(
+    spans: DataFrame, start: str, reach: tuple[Column, Column], step: timedelta, keep_empty: bool = False
+) -> DataFrame:
+    """The slots within ``reach`` that lie a whole number of steps after ``start``."""
+    width, anchor = step_micros(step), epoch_micros(start)
+    first, last = ((micros - anchor) / width for micros in reach)
+    steps = explode_range(spans, F.ceil(first), F.floor(last), "_step", keep_empty)
+    return steps.withColumn(SLOT, add_micros(start, F.col("_step") * width)).drop("_step")
+
+
 def _join_keyed(
     add_time_key: Callable[[DataFrame], DataFrame],
     left: DataFrame,

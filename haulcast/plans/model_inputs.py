@@ -58,7 +58,7 @@ class ModelInputs:
     @classmethod
     def of(cls, trips: DataFrame, cutoffs: Cutoffs = CUTOFFS) -> ModelInputs:
         """Prepare any table that has the 36 inputs, a unique id, the arrival and the label."""
-        labelled = labelled_trips(trips, cutoffs)
+        labelled = labelled_trips(signature.conform(trips, INPUT_TYPES), cutoffs)
         train = train_part(labelled)
         encoder, sizes = together(
             trips.sparkSession, lambda: fit_encoder(train), lambda: splits.class_sizes(train, LABEL)

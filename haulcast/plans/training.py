@@ -34,6 +34,7 @@ SCORING_FOREST = Forest(trees=100, depth=15, min_leaf_rows=5, class_weight="bala
 BOOSTING = Boosting(trees=100, depth=3, rate=0.1, row_share=0.8, feature_share=0.8)
 
 LOGISTIC_GRID = Logistic().grid(c=(0.01, 0.1, 1.0, 10.0, 100.0), penalty=("l1", "l2"))
+FOREST_GRID = SMALL_FOREST.grid(min_leaf_rows=(1, 2))
 BOOSTING_GRID = Boosting(trees=100, rate=0.1).grid(depth=(3, 5))
 CANDIDATE_GRIDS = {
     "forest": Forest(trees=50, min_leaf_rows=5).grid(depth=(10, 15)),
@@ -82,12 +83,11 @@ def logistic_grid_search(
 
 
 def forest_grid_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: Sequence[Forest] | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: Sequence[Forest] = FOREST_GRID
 ) -> DataFrame:
     """Each forest setting's accuracy over three folds and, for the best, its refit's accuracy on each split."""
-    settings = grid or SMALL_FOREST.grid(min_leaf_rows=(1, 2))
     shown = dict.fromkeys(("trees", "depth", "min_leaf_rows"), "int")
-    return _leaderboard(model_inputs(spark, data_dir), settings, 3, f"{output_folder(spark, output_dir)}/forest", shown)
+    return _leaderboard(model_inputs(spark, data_dir), grid, 3, f"{output_folder(spark, output_dir)}/forest", shown)
 
 
 def boosted_grid_search(

@@ -5,7 +5,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from haulcast.functions.timestamps import HOUR
+from haulcast.functions.timestamps import HOUR, SECOND
 from haulcast.operators import skew, time_joins
 from haulcast.operators.joins import complete_case_join, equi_join
 from tests.support import at, physical_plan, rows
@@ -82,6 +82,14 @@ def test_an_anchored_grid_counts_from_the_exact_start(table, hourly):
     assert matched(time_joins.anchored_grid_join(spans, hourly, ["k"], SPAN, "time", HOUR)) == [10, 11]
 
 
+def test_a_span_of_millennia_matches_every_reading_without_unfolding_them(table, hourly):
+    spans = table([(1, "r", at("1900-01-01 00:00"), at("9999-12-31 00:00")), (2, "r", at("05:00"), None)], SPANS)
+    by_second = time_joins.anchored_grid_join(spans, hourly, ["k"], SPAN, "time", SECOND)
+    during = time_joins.interval_join(spans, hourly, ["k"], SPAN, "time", closed=False, bucket=SECOND)
+    assert matched(by_second) == matched(during) == list(range(48))
+    assert time_joins.anchored_grid_join(spans, hourly.where("v < 0"), ["k"], SPAN, "time", SECOND).count() == 0
+
+
 def test_clock_times_do_not_wrap_around_midnight(table, hourly):
     spans = table([(1, "r", at("22:00"), at("2019-01-02 03:00")), (2, "r", at("07:00"), at("2019-01-02 09:00"))], SPANS)
     assert matched(time_joins.time_of_day_join(spans, hourly, ["k"], SPAN, "time")) == [7, 8, 9]

@@ -198,7 +198,8 @@ def test_a_model_trained_from_the_raw_tables_ranks_later_trips_better_than_chanc
     later = by_trip(training.train_on_schedule(spark, data_dir("sf0.01"), str(tmp_path))).query("split != 'train'")
     assert later["selected"].all()
     assert brute_force.roc_area(later["delay"], later["probability"]) > 0.6
-    assert len(load_model(spark, f"{tmp_path}/selected_model").stages) == 2
+    other_fleet = training.batch_score(spark, data_dir("sf0.001"), model_dir=f"{tmp_path}/selected_model")
+    assert by_trip(other_fleet)["scored"].mean() > 0.9
 
 
 @pytest.mark.parametrize("setting", [Logistic(), Logistic(penalty="l1"), QUICK_FOREST, QUICK_BOOSTING])
