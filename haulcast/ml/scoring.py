@@ -32,6 +32,13 @@ def encoder_of(model: PipelineModel) -> FeatureEncoderModel:
     return model.stages[0]
 
 
+def probability_of_one(output: DataFrame) -> Column:
+    """The probability of label 1. Classifiers give one for each label, and a generalised linear model just this."""
+    probability = F.col("probability")
+    per_label = isinstance(output.schema["probability"].dataType, VectorUDT)
+    return vector_to_array(probability)[1] if per_label else probability
+
+
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Add ``scored``, the ``probability`` of label 1 and the ``prediction`` to a table or a stream.
 
@@ -39,11 +46,7 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     """
     missing = missing_inputs(encoder_of(model).input_types, finite_only=False)
     scored = model.transform(df).withColumn("scored", F.size(missing) == 0)
-    probability = F.col("probability")
-    # Classifiers give one probability per class, and a generalised linear model only that of label 1.
-    if isinstance(scored.schema["probability"].dataType, VectorUDT):
-        probability = vector_to_array(probability)[1]
-    scored = scored.withColumn("probability", F.when(F.col("scored"), probability))
+    scored = scored.withColumn("probability", F.when(F.col("scored"), probability_of_one(scored)))
     return scored.selectExpr(
         *map(quoted, df.columns), "scored", "probability", f"int(probability > {THRESHOLD}) AS prediction"
     )

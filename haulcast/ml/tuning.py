@@ -17,8 +17,10 @@ from statistics import mean
 
 from pyspark.ml import Model
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from haulcast.ml.classifiers import Setting, TrainingSet
+from haulcast.ml.scoring import THRESHOLD, probability_of_one
 from haulcast.ml.splits import rank_in_class, stratified_fold
 from haulcast.runtime import CONCURRENT_ACTIONS, checkpoint, concurrently
 
@@ -86,5 +88,6 @@ class CrossValidation:
 
 
 def _held_out_accuracy(setting: Setting, fold: Fold) -> Fraction:
-    predictions = setting.for_comparison().fit(fold.train).transform(fold.held_out)
-    return Fraction(*predictions.selectExpr("count_if(prediction = label)", "count(*)").collect()[0])
+    output = setting.for_comparison().fit(fold.train).transform(fold.held_out)
+    is_right = (probability_of_one(output) > THRESHOLD).cast("int") == F.col("label")
+    return Fraction(*output.agg(F.count_if(is_right), F.count("*")).collect()[0])

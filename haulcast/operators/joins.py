@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from haulcast.functions.values import quoted
 from haulcast.operators import skew
 from haulcast.operators.columns import drop_incomplete
+from haulcast.runtime import will_be_broadcast
 
 # Column names that both sides share, or a mapping from left names to right names.
 JoinKeys = Sequence[str] | Mapping[str, str]
@@ -29,6 +30,7 @@ def equi_join(
     suffix: str = "_right",
     nulls_match: bool = False,
     skew_probe: DataFrame | None = None,
+    unfolded: bool = False,
     rows_per_task: int = skew.ROWS_PER_TASK,
 ) -> DataFrame:
     """Join on equal keys, with the left side's hot keys split over many tasks.
@@ -38,6 +40,9 @@ def equi_join(
 
     ``skew_probe`` is a cheaper table in which the left keys are about as frequent as in ``left``.
     In a chain of joins, passing the first table saves running the earlier joins to count keys.
+
+    Pass ``unfolded`` if ``left`` comes from an explode. Spark estimates such a table at its size
+    before the explode and would broadcast far too much, so the join is made a sort-merge join.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
@@ -54,14 +59,15 @@ def equi_join(
         ),
     )
     probe = left if skew_probe is None else skew_probe
-    hot = skew.hot_keys(probe, left_keys, rows_per_task) if skew.may_overload(probe, right, rows_per_task) else None
+    at_risk = skew.may_overload(probe, rows_per_task) and (unfolded or not will_be_broadcast(right))
+    hot = skew.hot_keys(probe, left_keys, rows_per_task) if at_risk else None
     if hot is not None:
         left = skew.scatter(left, left_keys, hot)
         right = skew.replicate(right, right_keys, hot).withColumnRenamed(skew.SALT, "_key_salt")
         left_keys, right_keys = [*left_keys, skew.SALT], [*right_keys, "_key_salt"]
     equals = "<=>" if nulls_match else "="
     condition = " AND ".join(f"{quoted(name)} {equals} {key}" for name, key in zip(left_keys, right_keys))
-    return left.join(right, F.expr(condition), how).drop(skew.SALT, *right_keys)
+    return left.join(right.hint("merge") if unfolded else right, F.expr(condition), how).drop(skew.SALT, *right_keys)
 
 
 def complete_case_join(

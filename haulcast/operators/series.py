@@ -39,11 +39,10 @@ class Series:
             stacked.append(exploded.selectExpr(f"pos + {len(self.labels)} AS series", "col AS value"))
             self.labels += [(table, name) for name in df.columns]
         self.values = union_all(stacked).where("value IS NOT NULL AND NOT isnan(value)")
-        self.spark = self.values.sparkSession
 
     def each(self) -> DataFrame:
         """One row for each series, whether or not it has values."""
-        return self.spark.range(len(self.labels), numPartitions=1).selectExpr("int(id) AS series")
+        return self.values.sparkSession.range(len(self.labels), numPartitions=1).selectExpr("int(id) AS series")
 
     def aggregate(self, *aggregates: Column) -> DataFrame:
         """Aggregate ``value`` for each series, those without values included."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.functions.values import quoted
-from haulcast.runtime import input_bytes, shuffle_partitions, will_be_broadcast
+from haulcast.runtime import input_bytes, shuffle_partitions
 
 SALT = "_salt"
 ROWS_PER_TASK = 100_000
@@ -19,9 +19,9 @@ _SAMPLED_PER_TASK = 200
 _MIN_BYTES_PER_ROW = 8
 
 
-def may_overload(left: DataFrame, right: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> bool:
-    """Whether a join is worth checking for hot keys: its left side is large and has to be shuffled."""
-    return input_bytes(left) >= rows_per_task * _MIN_BYTES_PER_ROW and not will_be_broadcast(right)
+def may_overload(df: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> bool:
+    """Whether a table is large enough to be worth checking for hot keys."""
+    return input_bytes(df) >= rows_per_task * _MIN_BYTES_PER_ROW
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame | None:

@@ -55,7 +55,7 @@ def anchored_grid_join(
     """Match the readings taken a whole number of steps after a span's start, through its end."""
     reach = _reach(spans if skew_probe is None else skew_probe, readings, span, time, step)
     keys = {**key_pairs(on), SLOT: time}
-    return _join_keyed(lambda df: _slots(df, span[0], reach, step), spans, readings, keys, skew_probe)
+    return _join_keyed(lambda df: _slots(df, span[0], reach, step), spans, readings, keys, skew_probe, unfolded=True)
 
 
 def snapped_grid_join(
@@ -83,7 +83,7 @@ def nearest_hour_join(
     """Add ``<at>_nearest_hour`` and match the readings of exactly that hour; no other hour stands in."""
     hour, nearest = f"{at}_nearest_hour", round_time(at, HOUR)
     keys = {**key_pairs(on), hour: time}
-    return _join_keyed(lambda df: df.withColumn(hour, nearest), events, readings, keys, skew_probe, how)
+    return _join_keyed(lambda df: df.withColumn(hour, nearest), events, readings, keys, skew_probe, how=how)
 
 
 def same_day_join(
@@ -130,7 +130,9 @@ def interval_join(
     first, last, own = (F.floor(micros / step_micros(bucket)) for micros in (*reach, epoch_micros(time)))
     bucketed = readings.withColumns({"_bucket": own, "_time": as_column(time)})
     keys = {**key_pairs(on), "_bucket": "_bucket"}
-    nearby = _join_keyed(lambda df: explode_range(df, first, last, "_bucket"), spans, bucketed, keys, skew_probe)
+    nearby = _join_keyed(
+        lambda df: explode_range(df, first, last, "_bucket"), spans, bucketed, keys, skew_probe, unfolded=True
+    )
     start, end, taken = map(as_column, (*span, "_time"))
     during = taken.between(start, end) if closed else (taken > start) & (taken < end)
     return nearby.where(during).drop("_bucket", "_time")
@@ -166,7 +168,7 @@ def _join_keyed(
     readings: DataFrame,
     on: JoinKeys,
     skew_probe: DataFrame | None,
-    how: str = "inner",
+    **options,
 ) -> DataFrame:
     probe = None if skew_probe is None else add_time_key(skew_probe)
-    return equi_join(add_time_key(left), readings, on, how, skew_probe=probe)
+    return equi_join(add_time_key(left), readings, on, skew_probe=probe, **options)

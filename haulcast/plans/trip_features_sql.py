@@ -48,23 +48,28 @@ def _lookup(table: str) -> str:
 
 
 def _features(grain: str, start: str, end: str) -> str:
+    # Trips get their cities first. Otherwise DuckDB may pair each route with all hours of both its cities.
     return f"""
-    WITH city AS MATERIALIZED {_lookup("city_weather")}
-    SELECT t.* EXCLUDE (row_id), w.* EXCLUDE ({grain}),
-        dest.datetime AS estimated_arrival_nearest_hour, origin.datetime AS departure_date_nearest_hour,
-        r.* EXCLUDE (row_id, route_id),
+    WITH city AS MATERIALIZED {_lookup("city_weather")},
+    legs AS MATERIALIZED (
+        SELECT t.*, r.row_id AS routes_row, origin_id, destination_id, distance, average_hours,
+            {tables.nearest_hour("departure_date")} AS departure_date_nearest_hour,
+            {tables.nearest_hour("estimated_arrival")} AS estimated_arrival_nearest_hour
+        FROM {tables.complete(_TRIPS)} t JOIN {_lookup("routes")} r USING (route_id)
+    )
+    SELECT t.truck_id, t.route_id, departure_date, estimated_arrival, delay, w.* EXCLUDE ({grain}),
+        estimated_arrival_nearest_hour, departure_date_nearest_hour, origin_id, destination_id, distance, average_hours,
         {", ".join(f"{place}.{name} AS {place}_{name}" for place in ("origin", "dest") for name in WEATHER_MEASURES)},
         avg_no_of_vehicles, accident, k.* EXCLUDE (row_id, truck_id), d.* EXCLUDE (row_id),
         (departure_date::DATE != estimated_arrival::DATE)::INTEGER AS is_midnight,
-        row_number() OVER (ORDER BY t.row_id, r.row_id, d.row_id) - 1 AS unique_id
-    FROM {tables.complete(_TRIPS)} t
+        row_number() OVER (ORDER BY t.row_id, routes_row, d.row_id) - 1 AS unique_id
+    FROM legs t
     JOIN {tables.complete(f"({_route_weather(grain)})")} w USING ({grain})
     JOIN ({_route_traffic(grain, start, end)}) USING ({grain})
-    JOIN {_lookup("routes")} r ON r.route_id = t.route_id
     JOIN {_lookup("trucks")} k ON k.truck_id = t.truck_id
     JOIN {_lookup("drivers")} d ON d.vehicle_no = t.truck_id
-    JOIN city origin ON origin.city_id = r.origin_id AND origin.datetime = {tables.nearest_hour("departure_date")}
-    JOIN city dest ON dest.city_id = r.destination_id AND dest.datetime = {tables.nearest_hour("estimated_arrival")}
+    JOIN city origin ON origin.city_id = origin_id AND origin.datetime = departure_date_nearest_hour
+    JOIN city dest ON dest.city_id = destination_id AND dest.datetime = estimated_arrival_nearest_hour
     """
 
 

@@ -68,11 +68,17 @@ def materialize(df: DataFrame) -> DataFrame:
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = CONCURRENT_ACTIONS
 ) -> list[Result]:
-    """Apply ``action`` to independent items so that their Spark jobs share the cluster."""
-    with ThreadPoolExecutor(at_once) as pool:
+    """Apply ``action`` to independent items so that their Spark jobs share the cluster.
+
+    After a failure, the items that have not started are skipped.
+    """
+    pool = ThreadPoolExecutor(at_once)
+    try:
         # Each wrapper holds its own copy of the caller's job group and other local properties.
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:

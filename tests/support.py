@@ -43,8 +43,8 @@ def rows(df: DataFrame) -> list[tuple]:
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
-    """Run DuckDB SQL over the Parquet tables of a folder."""
-    with duckdb.connect() as connection:
+    """Run DuckDB SQL over the Parquet tables of a folder. A runaway query fails instead of filling the disk."""
+    with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as connection:
         for path in Path(folder).glob("*.parquet"):
             source = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{source}')")

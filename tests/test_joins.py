@@ -90,6 +90,12 @@ def test_a_span_of_millennia_matches_every_reading_without_unfolding_them(table,
     assert time_joins.anchored_grid_join(spans, hourly.where("v < 0"), ["k"], SPAN, "time", SECOND).count() == 0
 
 
+def test_unfolded_spans_are_never_broadcast(table, hourly):
+    spans = table([(1, "r", at("00:00"), at("2020-01-01 00:00"))], SPANS)
+    assert "Broadcast" not in physical_plan(time_joins.anchored_grid_join(spans, hourly, ["k"], SPAN, "time", HOUR))
+    assert "Broadcast" not in physical_plan(time_joins.interval_join(spans, hourly, ["k"], SPAN, "time", closed=True))
+
+
 def test_clock_times_do_not_wrap_around_midnight(table, hourly):
     spans = table([(1, "r", at("22:00"), at("2019-01-02 03:00")), (2, "r", at("07:00"), at("2019-01-02 09:00"))], SPANS)
     assert matched(time_joins.time_of_day_join(spans, hourly, ["k"], SPAN, "time")) == [7, 8, 9]

@@ -209,6 +209,14 @@ def test_a_model_that_has_seen_no_late_trip_predicts_none(spark, setting):
     assert rows(predictions.select("prediction").distinct()) == [(0,)]
 
 
+def test_a_fold_may_lack_the_only_late_trip(spark):
+    trips = scan_table(spark, data_dir("sf0.001"), "training_trips").dropna().where("estimated_arrival < '2019-01-20'")
+    only_late = trips.agg(F.min("unique_id")).first()[0]
+    inputs = ModelInputs.of(trips.withColumn("delay", F.expr(f"int(unique_id = {only_late})")))
+    [accuracy] = CrossValidation(inputs.train, 3).search([Logistic(c=0.1)]).accuracies
+    assert accuracy == pytest.approx(1 - 1 / len(inputs.train), abs=0.001)
+
+
 def test_unsupported_parameters_are_refused():
     assert len(Boosting().grid(trees=(1, 2), depth=(3,), rate=(0.1, 1), row_share=(0.8,), feature_share=(0.8, 1))) == 8
     with pytest.raises(ValueError, match="does not support leaf_penalty"):
