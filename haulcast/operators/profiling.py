@@ -68,6 +68,13 @@ def count_distinct(df: DataFrame) -> DataFrame:
     return union_all(flags).groupBy("column_name").agg(*counts)
 
 
+def estimate_distinct(df: DataFrame, relative_error: float = 0.02) -> DataFrame:
+    """Each column's number of distinct non-null values from a sketch, for when they are too many to shuffle."""
+    counts = F.array(*(F.approx_count_distinct(quoted(name), relative_error) for name in df.columns))
+    named = F.map_from_arrays(constant(df.columns, "array<string>"), counts)
+    return nan_to_null(df).agg(named.alias("counts")).selectExpr("explode(counts) AS (column_name, n_distinct)")
+
+
 def key_check(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row that tells whether ``keys`` identify the rows, and how many rows stand in the way."""
     incomplete = " OR ".join(f"{quoted(key)} IS NULL" for key in keys)

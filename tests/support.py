@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import math
 import os
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -56,9 +57,19 @@ def assert_matches_sql(df: DataFrame, sql: str, folder: str) -> None:
     actual, expected = df.toArrow(), run_sql(sql, folder)
     assert df.schema.simpleString() == from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
     assert actual.num_rows == expected.num_rows
-    ours, theirs = (sorted(zip(*table.to_pydict().values()), key=_sort_key) for table in (actual, expected))
-    for our_row, their_row in zip(ours, theirs):
-        assert our_row == their_row or _close(our_row, their_row), f"{our_row} != {their_row}"
+    actual, expected = _sorted(actual), _sorted(expected)
+    for name, kind in df.dtypes:
+        ours, theirs = actual[name], expected[name]
+        assert ours.is_null().equals(theirs.is_null()), f"{name} has nulls in other rows"
+        if kind == "array<double>":
+            assert pc.list_value_length(ours).equals(pc.list_value_length(theirs)), f"{name} has other lengths"
+            ours, theirs = pc.list_flatten(ours), pc.list_flatten(theirs)
+        if "double" in kind:
+            np.testing.assert_allclose(
+                ours.drop_null(), theirs.drop_null(), rtol=5e-10, atol=5e-10, equal_nan=False, err_msg=name
+            )
+        else:
+            assert ours.equals(theirs), f"{name} differs"
 
 
 def physical_plan(df: DataFrame) -> str:
@@ -69,9 +80,11 @@ def _sort_key(row: tuple) -> list:
     return [(0, 0) if value is None else (1, round(value, 5) if isinstance(value, float) else value) for value in row]
 
 
-def _close(ours, theirs) -> bool:
-    if isinstance(ours, (list, tuple)) and isinstance(theirs, (list, tuple)):
-        return len(ours) == len(theirs) and all(map(_close, ours, theirs))
-    if isinstance(ours, float) and isinstance(theirs, float):
-        return math.isclose(ours, theirs, rel_tol=1e-9, abs_tol=1e-9)
-    return ours == theirs
+def _sorted(table: pa.Table) -> pa.Table:
+    """Sort by all but the array columns. Doubles are rounded for this, so their last digits decide nothing."""
+    keys = {
+        name: pc.round(column, 5) if pa.types.is_floating(column.type) else column
+        for name, column in zip(table.column_names, table.columns)
+        if not pa.types.is_list(column.type)
+    }
+    return table.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))

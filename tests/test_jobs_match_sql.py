@@ -29,3 +29,10 @@ def test_job_matches_its_sql(spark, rough_data, name):
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
     assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
     assert_matches_sql(result, sql_of(JOBS[name]), rough_data)
+
+
+@pytest.mark.parametrize("other", ["2, 0.5", "1, 0.50001", "1, NULL", "1, 'NaN'"])
+def test_the_comparison_notices_a_difference(table, rough_data, other):
+    sql = f"SELECT id::INTEGER AS id, x::DOUBLE AS x FROM (VALUES ({other})) AS t(id, x)"
+    with pytest.raises(AssertionError):
+        assert_matches_sql(table([(1, 0.5)], "id int, x double"), sql, rough_data)

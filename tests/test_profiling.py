@@ -42,6 +42,13 @@ def test_null_and_nan_are_one_distinct_value(table):
     ]
 
 
+def test_estimated_distinct_counts_are_close_to_the_exact_ones(spark):
+    df = spark.range(20_000).selectExpr("id", "string(id % 7) AS few", "if(id > 0, double('NaN'), NULL) AS missing")
+    exact = {name: n for name, n, _ in profiling.count_distinct(df).collect()}
+    assert exact == {"id": 20_000, "few": 7, "missing": 0}
+    assert dict(profiling.estimate_distinct(df).collect()) == pytest.approx(exact, rel=0.06)
+
+
 def test_key_check_tells_repeats_from_missing_keys(table):
     df = table([(1, 1), (1, 1), (1, 2), (None, 2), (None, 2)], "a int, b int")
     assert rows(profiling.key_check(df, ["a", "b"])) == [(5, 2, 2, 1, False)]
@@ -110,6 +117,12 @@ def test_correlations_use_the_rows_that_have_both_values(table):
         assert coefficient == pytest.approx(data[x].corr(data[y]), abs=1e-6)
 
 
+def test_an_infinite_value_does_not_spoil_a_correlation(table):
+    df = table([(1.0, 3.0), (2.0, 1.0), (3.0, 2.0), (math.inf, 9.0)], "a double, b double")
+    [(n, coefficient)] = correlations(df, ["a", "b"]).where("column_name < other_column")["n", "correlation"].collect()
+    assert (n, coefficient) == (3, pytest.approx(-0.5))
+
+
 def test_statistics_of_constant_sparse_and_empty_columns(table):
     data = [(1.7, 0.3, 1.0, None), (1.7, 0.3, 2.0, None), (1.7, 0.3, 4.0, math.nan), (1.7, 7.0, None, None)]
     df = table(data, "constant double, partly double, varied double, empty double")

@@ -41,6 +41,18 @@ def test_concurrent_actions_keep_their_order_and_the_callers_properties(spark):
     assert found == [(3, "planning"), (1, "planning")]
 
 
+def test_a_failure_skips_the_actions_that_have_not_started(spark):
+    started = []
+
+    def fail_first(number):
+        started.append(number)
+        return spark.range(1).count() / number
+
+    with pytest.raises(ZeroDivisionError):
+        runtime.concurrently(spark, fail_first, range(200), at_once=1)
+    assert len(started) < 200
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr("haulcast.__main__.build_session", lambda: spark)
     main([])
