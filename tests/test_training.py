@@ -225,3 +225,11 @@ def test_unsupported_parameters_are_refused():
         Boosting().grid(depth=(100,))
     with pytest.raises(ValueError, match="penalty"):
         Logistic(penalty="elastic")
+
+
+def test_a_table_stored_as_a_folder_is_streamed_once(spark, saved_forest, tmp_path):
+    trips = scan_table(spark, data_dir("sf0.001"), "training_trips")
+    trips.repartition(3).write.parquet(f"{tmp_path}/tables/training_trips.parquet")
+    for _ in range(2):
+        stored = training.stream_score_trips(spark, f"{tmp_path}/tables", f"{tmp_path}/output", saved_forest[1])
+        assert rows(stored.select("unique_id")) == rows(trips.select("unique_id"))
