@@ -2,7 +2,7 @@
 
 Nearly all words of a toxic document are ordinary. Dictionaries taken from whole documents therefore differ
 mostly by chance, and over a long window that chance outweighs an insult. So the windows here are short, a word
-or the stem of a word, and the toxic dictionary is trained on the windows that set toxic documents apart.
+or a stem of a word, and the toxic dictionary is trained on the windows that set toxic documents apart.
 """
 
 from __future__ import annotations
@@ -26,15 +26,16 @@ from haulcast.llm.frames import document_key, store
 from haulcast.llm.sampling import SampleBound, text_keys
 from haulcast.llm.texts import WORD_CHUNK_BYTES, WordCache, Words, as_lists, map_texts, owners, rows_as_lists
 
-STEM_LETTERS = 5
+STEM_LETTERS = (5, 7)
 # A document is as toxic as its worst passage of this many words, so length neither hides nor adds evidence.
 PASSAGE_WORDS = 256
 # A window is toxic if it is this many times more common in toxic documents, and too common there for chance.
-TOXIC_LIFT = 50
+TOXIC_LIFT = 10
 CALIBRATE_ON_EVERY = 4
 # The thresholds that calibration chooses from: bytes saved at least, and bytes above a perfect match at most.
 THRESHOLDS = tuple(product((4, 3, 5, 2, 6), (0, 1, 2, 4)))
 
+_KINDS = 1 + len(STEM_LETTERS)
 _PUNCTUATION = string.punctuation + "¡¿«»‘’‚“”„…–—"
 # zstandard stores very short input as it is. A run of zeros after the window makes it compress every time.
 _FILLER = bytes(24)
@@ -84,7 +85,7 @@ class Contrast:
         passes = toxic_lengths <= self.toxic.matched_length + most_excess
         close = passes.any(axis=0)
         passes[:, close] &= self.ordinary.lengths(windows[close]) - toxic_lengths[close] >= least_saving
-        return passes[:, encoded.indices.to_numpy()].reshape(len(thresholds), 2, len(words)).any(axis=1)
+        return passes[:, encoded.indices.to_numpy()].reshape(len(thresholds), _KINDS, len(words)).any(axis=1)
 
 
 @dataclass(frozen=True)
@@ -160,9 +161,11 @@ def _train(counts: DataFrame, size: int) -> Contrast:
     toxic, ordinary = F.col("toxic"), F.col("ordinary")
     sums = counts.agg(F.sum(toxic), F.sum(ordinary), F.count_if(toxic + ordinary > 2)).first()
     in_toxic, in_ordinary, tested = (1 + (value or 0) for value in sums)
-    # Of all windows that were seen a few times, hardly one falls this often into toxic documents alone by chance.
-    enough = max(2, math.log(tested) / math.log(1 + in_ordinary / in_toxic) - 1)
-    telling = counts.where((toxic >= enough) & (toxic / in_toxic >= TOXIC_LIFT * ordinary / in_ordinary))
+    share, seen = in_toxic / (in_toxic + in_ordinary), toxic + ordinary
+    surprise = toxic * F.log(toxic / seen / share) + ordinary * F.log(F.greatest(ordinary, F.lit(1)) / seen / (1 - share))
+    # By chance alone, about one of the tested windows has a log-likelihood ratio this high.
+    significant = surprise >= max(math.log(tested) - 2, 2)
+    telling = counts.where(significant & (toxic > 2) & (toxic / in_toxic >= TOXIC_LIFT * ordinary / in_ordinary))
 
     def dictionary(windows: DataFrame, documents: str) -> Dictionary:
         best = windows.orderBy(F.desc(documents), "window").limit(size // 4)
@@ -227,17 +230,19 @@ def _plain_words(texts: pa.Array) -> Words:
 
 
 def _windows(words: pa.Array) -> pa.Array:
-    """All words between blanks, and then all their stems between brackets. A short word serves as its own stem."""
+    """All words between blanks, and then all stems of each length in brackets. A short word is its own stem."""
     words = words.cast(pa.string())
-    whole = pc.binary_join_element_wise(" ", words, " ", "")
-    stems = pc.binary_join_element_wise("[", pc.utf8_slice_codeunits(words, 0, STEM_LETTERS), "]", "")
-    return pa.concat_arrays([whole, pc.if_else(pc.greater(pc.utf8_length(words), STEM_LETTERS), stems, whole)])
+    kinds = [pc.binary_join_element_wise(" ", words, " ", "")]
+    for letters in STEM_LETTERS:
+        stems = pc.binary_join_element_wise("[", pc.utf8_slice_codeunits(words, 0, letters), "]", "")
+        kinds.append(pc.if_else(pc.greater(pc.utf8_length(words), letters), stems, kinds[0]))
+    return pa.concat_arrays(kinds)
 
 
 def _distinct_windows(texts: pa.Array) -> tuple:
     words = _plain_words(texts)
     windows = _windows(words.vocabulary).dictionary_encode()
-    codes = windows.indices.to_numpy().reshape(2, -1)[:, words.codes]
+    codes = windows.indices.to_numpy().reshape(_KINDS, -1)[:, words.codes]
     pairs, _ = np.unique(owners(words.counts) << 32 | codes, return_counts=True)
     return (as_lists(windows.dictionary.take(pairs & 0xFFFFFFFF), np.bincount(pairs >> 32, minlength=len(texts))),)
 
