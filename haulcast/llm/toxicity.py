@@ -161,8 +161,9 @@ def _train(counts: DataFrame, size: int) -> Contrast:
     toxic, ordinary = F.col("toxic"), F.col("ordinary")
     sums = counts.agg(F.sum(toxic), F.sum(ordinary), F.count_if(toxic + ordinary > 2)).first()
     in_toxic, in_ordinary, tested = (1 + (value or 0) for value in sums)
-    share, seen = in_toxic / (in_toxic + in_ordinary), toxic + ordinary
-    surprise = toxic * F.log(toxic / seen / share) + ordinary * F.log(F.greatest(ordinary, F.lit(1)) / seen / (1 - share))
+    share, seen = in_toxic / (in_toxic + in_ordinary), F.greatest(toxic + ordinary, F.lit(1))
+    expected = ((toxic, share * seen), (ordinary, (1 - share) * seen))
+    surprise = sum(found * F.log(F.greatest(found, F.lit(1)) / mean) for found, mean in expected)
     # By chance alone, about one of the tested windows has a log-likelihood ratio this high.
     significant = surprise >= max(math.log(tested) - 2, 2)
     telling = counts.where(significant & (toxic > 2) & (toxic / in_toxic >= TOXIC_LIFT * ordinary / in_ordinary))
