@@ -57,7 +57,7 @@ class FuzzyLineDedup:
         """Each ``row`` with its key ``doc``, the numbers of its ``removed`` lines and its ``remaining`` text."""
         key = document_key(self.id_col, self.text_col)
         repeats = self._repeats(docs.select(key, as_column(self.text_col).alias("text")))
-        removals = store(repeats.groupBy("doc").agg(F.sort_array(F.collect_list("line_no")).alias("removed")))
+        removals = store(repeats.groupBy("doc").agg(F.sort_array(F.collect_set("line_no")).alias("removed")))
         text = F.col("row")[self.text_col]
         staying = F.expr("transform(array_except(sequence(0, size(lines) - 1), removed), line_no -> lines[line_no])")
         return (
@@ -73,7 +73,7 @@ class FuzzyLineDedup:
         """``(doc, line_no)`` of every line but the first of its group."""
         lines = texts.select("doc.*", F.posexplode(_lines(F.col("text"))).alias("line_no", "line"))
         lines = lines.withColumn("words", _words(F.col("line"))).withColumn("digest", F.xxhash64("words"))
-        sketched = simhash(lines, ["id", "content", "line_no", "digest"], F.array_distinct("words"))
+        sketched = simhash(lines, ["id", "content", "line_no", "digest"], F.col("words"))
         place = F.struct(F.struct("id", "content").alias("doc"), "line_no")
         occurrences = store(sketched.select("digest", "sketch", place.alias("place")))
 
@@ -96,7 +96,7 @@ class FuzzyLineDedup:
         """The pairs whose edit distance is small enough."""
         for side, name in (("left", "a"), ("right", "b")):
             pairs = pairs.join(lines.select(F.col("id").alias(side), F.col("words").alias(name)), side)
-        share, whole = (1 - Fraction(str(self.similarity))).as_integer_ratio()
+        share, whole = (1 - Fraction(self.similarity).limit_denominator()).as_integer_ratio()
         a, b = "array_join(a, ' ')", "array_join(b, ' ')"
         allowed = f"int(greatest(length({a}), length({b})) * {share}L DIV {whole}L)"
         # Retyping the words that differ, place by place, is one way to edit. It takes linear time and often suffices.

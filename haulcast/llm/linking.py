@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulcast.llm.components import connected_components, contract, relabel
@@ -52,13 +52,14 @@ def shared_buckets(items: DataFrame, index: HammingIndex, compare_sketches: bool
     busy = sampled.groupBy("bucket").count().where(F.col("count") >= _SAMPLED_PER_HOT_BUCKET)
     hot = F.broadcast(store(busy.orderBy(F.desc("count")).limit(MAX_HOT_BUCKETS).select("bucket")))
 
-    entries = index.entries(items)
+    entries = index.entries(items).select("bucket", "id", "sketch")
     calm = entries.join(hot, "bucket", "anti")
-    company = F.expr("a.bucket = b.bucket AND a.id != b.id")
     if compare_sketches:
-        company &= index.are_close("a.sketch", "b.sketch")
-    accompanied = calm.alias("a").join(calm.alias("b"), company, "semi")
-    return store(accompanied.unionByName(entries.join(hot, "bucket", "semi")).select("bucket", "id"))
+        company = F.expr("a.bucket = b.bucket") & index.are_close("a.sketch", "b.sketch") & F.expr("a.id != b.id")
+        accompanied = calm.alias("a").join(calm.alias("b"), company, "semi")
+    else:
+        accompanied = calm.withColumn("size", F.count("*").over(Window.partitionBy("bucket"))).where("size > 1")
+    return store(accompanied.select("bucket", "id").union(entries.join(hot, "bucket", "semi").select("bucket", "id")))
 
 
 def linked_groups(

@@ -12,23 +12,35 @@ from pyspark.sql import functions as F
 BITS = 64
 # How many unrelated fingerprints may share a bucket on average before it pays to file each under more buckets.
 CHANCE_BUCKET_SIZE = 64
+# The votes for a bit are counted in one byte, whose top bit must stay free.
+MAX_VOTERS = 127
+
+
+def _signed(bits: int) -> str:
+    """SQL for the long that has these 64 bits."""
+    return f"({bits - (1 << BITS) * (bits >> (BITS - 1))}L)"
+
+
+_LOW_BITS, _HIGH_BITS = _signed(0x0101010101010101), _signed(0x8080808080808080)
 
 
 def simhash(df: DataFrame, keys: Sequence[str], features: Column) -> DataFrame:
-    """The ``keys`` and a 64-bit ``sketch``, each bit of which is set if it is set in the hashes of most features."""
-    # Every sum counts two bits of the hash at once, in its lower and its upper half.
-    half = BITS // 2
-    sums = [F.expr(f"sum(shiftrightunsigned(hash, {bit}) & {(1 << half) + 1}L) AS ones_{bit}") for bit in range(half)]
-    # Subtracting a count from half the votes borrows the top bit of its half exactly if it is the majority.
-    limits = f"(shiftright(votes, 1) * {(1 << half) + 1}L | {1 << (half - 1)}L)"
-    tops = _signed((1 << (BITS - 1)) | (1 << (half - 1)))
-    majorities = (
-        f"shiftrightunsigned((({limits} - ones_{bit}) ^ {1 << (half - 1)}L) & {tops}, {half - 1 - bit})"
-        for bit in range(half)
-    )
-    hashes = df.select(*keys, F.explode(features).alias("feature")).select(*keys, F.xxhash64("feature").alias("hash"))
-    counted = hashes.groupBy(*keys).agg(F.count("*").alias("votes"), *sums)
-    return counted.select(*keys, F.expr(" | ".join(majorities)).alias("sketch"))
+    """Each row's ``keys`` and a 64-bit ``sketch``, whose bits are those set in the hashes of most distinct features.
+
+    Of very many features, those with the lowest hashes vote. That choice does not depend on where features
+    stand, and is nearly the same for similar rows. A row without features is left out.
+    """
+    hashes = F.array_distinct(F.transform(features, lambda feature: F.xxhash64(feature)))
+    # The number keeps repeated rows apart. It never leaves its row, so it does no harm that a rerun may change it.
+    numbered = df.select(*keys, hashes.alias("hashes"), F.monotonically_increasing_id().alias("number"))
+    voters = f"explode(if(size(hashes) > {MAX_VOTERS}, slice(sort_array(hashes), 1, {MAX_VOTERS}), hashes)) AS hash"
+    # One sum counts a bit of each of the eight bytes. With the head start, just a majority sets a byte's top bit.
+    sums = (F.expr(f"sum(shiftright(hash, {bit}) & {_LOW_BITS}) AS ones_{bit}") for bit in range(8))
+    head_start = f"(({MAX_VOTERS} - shiftright(votes, 1)) * {_LOW_BITS} | {_signed(1 << 63)})"
+    tops = (f"(({head_start} + ones_{bit}) ^ {_signed(1 << 63)}) & {_HIGH_BITS}" for bit in range(8))
+    sketch = " | ".join(f"shiftrightunsigned({top}, {7 - bit})" for bit, top in enumerate(tops))
+    counted = numbered.selectExpr(*keys, "number", voters).groupBy(*keys, "number").agg(F.count("*").alias("votes"), *sums)
+    return counted.selectExpr(*keys, f"{sketch} AS sketch")
 
 
 @dataclass(frozen=True)
@@ -68,8 +80,3 @@ class BlockIndex:
 
 def _bucket(sketch: str, mask: str) -> str:
     return f"xxhash64({mask}, {sketch} & {mask})"
-
-
-def _signed(bits: int) -> str:
-    """SQL for the long that has these 64 bits."""
-    return f"({bits - (1 << BITS) * (bits >> (BITS - 1))}L)"
