@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import warnings
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields, replace
@@ -11,7 +12,6 @@ from typing import Literal, Self
 
 from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,11 +21,9 @@ from haulcast.runtime import checkpoint
 # Spark numbers the nodes of a tree with 32-bit integers.
 MAX_DEPTH = 30
 
-# A Newton step gathers a square matrix of this side, and Spark allows no larger.
-_MAX_NEWTON_FEATURES = 4096
-_MAX_NEWTON_FITS = 20
-_FEWEST_ROWS_PER_TASK = 5000
+_FEWEST_ROWS_PER_TASK = 10_000
 _MOST_ROWS_PER_TASK = 250_000
+_TASKS_BEFORE_THEY_GROW = 64
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -39,16 +37,15 @@ class TrainingSet:
     def __len__(self) -> int:
         return sum(self.class_sizes.values())
 
-    def laid_out(self, concurrent_fits: int = 1) -> TrainingSet:
-        """Checkpoint the rows in a fixed order, in as many parts as each fit can keep busy.
+    def laid_out(self) -> TrainingSet:
+        """Checkpoint the rows in a fixed order, in a number of parts that depends on their count alone.
 
         A fit makes hundreds of passes, and each would otherwise ship the whole preparation with its
-        tasks. The fixed order makes seeded draws repeat, also in a task that is run again.
+        tasks. The fixed layout makes seeded draws repeat, on any cluster and in a task that is run again.
         """
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        worth_using = min(math.ceil(cores / concurrent_fits), math.ceil(len(self) / _FEWEST_ROWS_PER_TASK))
+        worth_using = min(_TASKS_BEFORE_THEY_GROW, math.ceil(len(self) / _FEWEST_ROWS_PER_TASK))
         parts = max(1, worth_using, math.ceil(len(self) / _MOST_ROWS_PER_TASK))
-        ordered = self.rows.select("id", "label", "features").repartition(parts, "id").sortWithinPartitions("id")
+        ordered = self.rows.repartition(parts, "id").sortWithinPartitions("id")
         return replace(self, rows=checkpoint(ordered))
 
 
@@ -67,10 +64,6 @@ class Setting(ABC):
             raise ValueError(f"{type(self).__name__} does not support {', '.join(unknown)}; it has {', '.join(known)}")
         return [replace(self, **dict(zip(choices, values))) for values in itertools.product(*choices.values())]
 
-    def for_comparison(self) -> Self:
-        """The setting to use for a fit that only serves to measure accuracy."""
-        return self
-
     def fit(self, train: TrainingSet) -> Model:
         """Fit a Spark ML classifier, best on a set that is ``laid_out``."""
         if not len(train):
@@ -93,57 +86,32 @@ class Setting(ABC):
 class Logistic(Setting):
     """Minimises ``c`` times the summed log loss plus an L1 or L2 penalty. The intercept is not penalised.
 
-    Without ``converge``, the fit stops once the predicted classes have settled, which is long
-    before the coefficients of rare inputs have.
+    A fit that has not converged after ``max_iterations`` says so in a warning.
     """
 
     c: float = 1.0
     penalty: Literal["l1", "l2"] = "l2"
-    max_iterations: int = 1000
-    converge: bool = True
+    max_iterations: int = 2000
+    tolerance: float = 1e-6
 
     def __post_init__(self) -> None:
         _require(self.c > 0, "c must be positive")
         _require(self.penalty in ("l1", "l2"), "penalty must be 'l1' or 'l2'")
 
-    def for_comparison(self) -> Self:
-        return replace(self, converge=False)
-
-    def fit(self, train: TrainingSet) -> Model:
-        # With one class all settings have the same optimum, and only Newton steps get its sign right.
-        if len(train.class_sizes) == 1 and self != Logistic():
-            return Logistic().fit(train)
-        return super().fit(train)
-
     def _fit(self, rows: DataFrame, total_weight: float) -> Model:
-        if self.converge and self.penalty == "l2" and len(rows.first().features) <= _MAX_NEWTON_FEATURES:
-            return self._fit_by_newton_steps(rows, total_weight)
         # Spark averages the loss, so its penalty strength is 1 / c spread over the total weight.
-        return LogisticRegression(
+        solver = LogisticRegression(
             weightCol="weight",
             regParam=1 / (self.c * total_weight),
             elasticNetParam=float(self.penalty == "l1"),
             standardization=False,
             maxIter=self.max_iterations,
-            tol=1e-6 if self.converge else 1e-3,
-        ).fit(rows)
-
-    def _fit_by_newton_steps(self, rows: DataFrame, total_weight: float) -> Model:
-        """Reach the optimum in about twenty passes. L-BFGS needs over a hundred, and more as rows are added.
-
-        Spark's Newton solver averages the loss over the sum of ``weight * p * (1 - p)``, which is
-        known only after a fit. The fit is therefore repeated until that sum has settled.
-        """
-        solver = GeneralizedLinearRegression(
-            family="binomial", weightCol="weight", predictionCol="probability", tol=1e-3
+            tol=self.tolerance,
         )
-        curvature = total_weight / 6
-        for _ in range(_MAX_NEWTON_FITS):
-            model = solver.setRegParam(1 / (self.c * curvature)).fit(rows)
-            measured = model.transform(rows).selectExpr("sum(weight * probability * (1 - probability))").collect()[0][0]
-            if math.isclose(measured, curvature, rel_tol=1e-3):
-                break
-            curvature = measured
+        # Told of two classes, Spark would take a label that is always 0 for one that is always 1.
+        model = solver.fit(rows.withMetadata("label", {}))
+        if model.summary.totalIterations >= self.max_iterations:
+            warnings.warn(f"{self} has not converged", stacklevel=3)
         return model
 
 
@@ -173,6 +141,7 @@ class Forest(_Trees):
             maxDepth=self.depth,
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy="sqrt",
+            cacheNodeIds=True,
             seed=self.seed,
         ).fit(rows)
 

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
+from itertools import chain, count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,8 +15,8 @@ from haulcast.operators.joins import equi_join
 from haulcast.operators.numbering import number_rows
 from haulcast.runtime import checkpoint, collect_bounded
 
-# The most indicator columns, or model inputs, that one-hot encoding will produce.
-MAX_INDICATORS = 10_000
+# A model holds a weight for every indicator in one process, and the values are kept beside those weights.
+MAX_VALUES = 10_000_000
 # Up to this many values are looked up in literals. More than that stay in a table and are joined.
 MAX_LITERAL_VALUES = 1000
 
@@ -24,11 +24,14 @@ MAX_LITERAL_VALUES = 1000
 Categories = Mapping[str, Sequence[str]]
 
 
-def fit_categories(df: DataFrame, columns: Sequence[str]) -> Categories:
-    """The distinct non-null values of each column as text, found in one pass. Numbers sort by size."""
+def fit_categories(df: DataFrame, columns: Sequence[str], max_values: int = MAX_VALUES) -> Categories:
+    """The distinct non-null values of each column as text, found in one pass. Numbers sort by size.
+
+    ``max_values`` guards memory. ``Vocabulary`` encodes any number of values from a table instead.
+    """
     if not columns:
         return {}
-    found = _listed(collect_bounded(_distinct_values(df, columns), MAX_INDICATORS, "values to one-hot encode"), columns)
+    found = _listed(collect_bounded(_distinct_values(df, columns), max_values, "values to one-hot encode"), columns)
     numeric = numeric_names(df)
     return {name: sorted(values, key=float) if name in numeric else values for name, values in found.items()}
 
@@ -45,7 +48,8 @@ def one_hot_columns(
     """Replace each column by 0/1 columns named ``<column>_<value>``.
 
     A null or unseen value gives all zeros. With ``drop_first``, all zeros stand for the first value
-    instead, and ``unseen_is_error`` keeps unseen values from passing for it.
+    instead, and ``unseen_is_error`` keeps unseen values from passing for it. Spark ignores case in
+    names, so a name that an earlier column has taken gets the first free suffix of ``_2``, ``_3`` and so on.
     """
     kept = [name for name in df.columns if name not in categories]
     places, indicators = {}, []
@@ -57,13 +61,12 @@ def one_hot_columns(
         listed = list(enumerate(values))[int(drop_first) :]
         indicators += [(f"{name}_{value}", f"int(_place_{number} <=> {position})") for position, value in listed]
 
-    names = [*kept, *(name for name, _ in indicators)]
-    if df.sparkSession.conf.get("spark.sql.caseSensitive") == "false":
-        names = [name.lower() for name in names]
-    clashes = sorted(name for name, uses in Counter(names).items() if uses > 1)
-    if clashes:
-        raise ValueError(f"indicator names clash; normalise the text or use one_hot_rows: {', '.join(clashes)}")
-    tests = (f"{test} AS {quoted(name)}" for name, test in indicators)
+    taken, tests = {name.lower() for name in kept}, []
+    for wanted, test in indicators:
+        choices = chain([wanted], (f"{wanted}_{suffix}" for suffix in count(2)))
+        name = next(choice for choice in choices if choice.lower() not in taken)
+        taken.add(name.lower())
+        tests.append(f"{test} AS {quoted(name)}")
     return df.withColumns(places).selectExpr(*map(quoted, kept), *tests)
 
 

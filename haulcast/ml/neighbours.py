@@ -7,14 +7,15 @@ hyperplanes recovers neighbours that a cut has separated.
 
 How many sortings that takes depends on the data, so it is measured: a few probe points get their
 true neighbours from one full scan, and sortings are added until the probes' results come close.
+Each sorting shuffles every vector, so later ones use larger blocks, which cost only arithmetic.
 """
 
 from __future__ import annotations
 
 import math
-import warnings
 from collections.abc import Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.operators.numbering import number_rows
-from haulcast.runtime import checkpoint, ship_with_tasks
+from haulcast.runtime import checkpoint, ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
 BLOCK_ROWS = 8192
-MAX_SORTINGS = 64
 
+_MOST_BLOCK_GROWTH = 4
 _SAMPLE_ROWS = 2048
 _PROBE_ROWS = 256
 _FEWEST_DIRECTIONS = 12
@@ -40,49 +41,45 @@ def nearest_neighbours(
     """For each ``point``, up to ``k`` other points as ``neighbours``, the nearest first.
 
     ``points`` has ``size`` rows of a ``point`` number from 0 and a ``vector`` array, and should be
-    checkpointed. One block gives the exact answer. With more, the probes' mean distance to their
-    neighbours is at most ``slack`` times their mean distance to the true ``k``-th nearest.
+    checkpointed. The probes' mean distance to their neighbours is at most ``slack`` times their mean
+    distance to the true ``k``-th nearest. It is an error if doubling the sortings brings that no nearer.
     """
     if block_rows < 2 * (k + 1):
         raise ValueError("block_rows is too small to hold k neighbours")
-    points = points.selectExpr("point", "CAST(vector AS array<float>) AS vector")
-    blocks = math.ceil(size / block_rows)
-    if blocks <= 1:
-        found = _search_blocks(points.selectExpr("*", f"int(point DIV {block_rows}) AS block"), 1, k)
-    else:
-        found = _search_until_close(points, size, blocks, k, seed, slack)
-    return found.selectExpr("point", "nearest.neighbour AS neighbours")
-
-
-def _search_until_close(points: DataFrame, size: int, blocks: int, k: int, seed: int, slack: float) -> DataFrame:
+    points, k = points.selectExpr("point", "CAST(vector AS array<float>) AS vector"), min(k, size - 1)
     sample = points.orderBy(F.xxhash64(F.lit(seed), "point")).limit(_SAMPLE_ROWS).toArrow()
     probes = sample.slice(0, _PROBE_ROWS)
     is_probe = F.expr(f"point IN ({', '.join(map(str, probes['point'].to_pylist()))})")
     target = slack * _mean_kth_distance(points, _matrix(probes), k)
 
-    found, done = None, 0
-    while done < MAX_SORTINGS:
-        sortings = range(done, max(2, 2 * done))
-        planes = {number: _hyperplanes(_matrix(sample), blocks, [seed % 2**64, number]) for number in sortings}
-        sides = points.mapInArrow(partial(_sort_keys, planes=planes), "sorting int, point bigint, sides bigint")
-        # The fraction shuffles points that lie on the same sides, and makes the key nearly unique.
-        keys = checkpoint(sides).withColumn("key", F.expr("sides + pmod(xxhash64(sorting, point), 1048576) / 1048576"))
-        members = number_rows(keys, ["key", "point"], "place", within=["sorting"]).selectExpr(
-            "point", f"int((sorting - {done}) * {blocks} + place * {blocks} DIV {size}) AS block"
-        )
-        latest = _search_blocks(members.join(points, "point"), len(sortings) * blocks, k)
+    found, reached = None, math.inf
+    for step in count():
+        sortings = range(2**step - 1, 2 ** (step + 1) - 1)
+        blocks = math.ceil(size / (block_rows * min(2**step, _MOST_BLOCK_GROWTH)))
+        planes = [_hyperplanes(_matrix(sample), blocks, [seed % 2**64, number]) for number in sortings]
+        latest = _search_blocks(_deal_into_blocks(points, size, blocks, planes), len(planes) * blocks, k)
         merged = f"slice(sort_array(array_distinct(flatten(collect_list(nearest)))), 1, {k}) AS nearest"
-        found = checkpoint((latest if found is None else found.union(latest)).groupBy("point").agg(F.expr(merged)))
-        done = sortings.stop
-        if found.where(is_probe).selectExpr("inline(nearest)").agg(F.avg("distance")).collect()[0][0] <= target:
-            return found
-    warnings.warn(f"after {done} sortings, neighbours are still over {slack} times too far away", stacklevel=3)
-    return found
-
-
-def _search_blocks(members: DataFrame, count: int, k: int) -> DataFrame:
-    # Searching costs far more than the rows' size suggests, so each block gets a task of its own.
-    spread = members.repartitionById(count, "block")
+        found = checkpoint(latest if found is None else found.union(latest).groupBy("point").agg(F.expr(merged)))
+        before, reached = reached, found.where(is_probe).selectExpr("inline(nearest)").agg(F.avg("distance")).first()[0]
+        if reached <= target:
+            return found.selectExpr("point", "nearest.neighbour AS neighbours")
+        if not reached < before:
+            raise RuntimeError(f"after {sortings.stop} sortings, neighbours stay over {slack} times too far away")
+
+
+def _deal_into_blocks(points: DataFrame, size: int, blocks: int, planes: list) -> DataFrame:
+    """Each point once for every sorting, with its ``block``. No two sortings share a block number."""
+    sides = points.mapInArrow(partial(_sort_keys, planes=planes), "sorting int, point bigint, sides bigint")
+    # The fraction shuffles points that lie on the same sides, and makes the key nearly unique.
+    keys = checkpoint(sides).withColumn("key", F.expr("sides + pmod(xxhash64(sorting, point), 1048576) / 1048576"))
+    placed = number_rows(keys, ["key", "point"], "place", within=["sorting"])
+    members = placed.selectExpr("point", f"int(sorting * {blocks} + place * {blocks} DIV {size}) AS block")
+    return members.join(points, "point")
+
+
+def _search_blocks(members: DataFrame, blocks: int, k: int) -> DataFrame:
+    # Searching costs far more than the rows' size suggests, so the blocks are dealt evenly over a set number of tasks.
+    spread = members.repartitionById(min(blocks, shuffle_partitions(members.sparkSession)), "block")
     return spread.groupBy("block").applyInArrow(
         lambda block: _search_block(block, k), "point bigint, nearest array<struct<distance: float, neighbour: bigint>>"
     )
@@ -97,18 +94,18 @@ def _mean_kth_distance(points: DataFrame, probes: np.ndarray, k: int) -> float:
 
 def _hyperplanes(sample: np.ndarray, blocks: int, seed: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """Random planes across the sample's main directions, each through its median: normals and offsets."""
-    count = math.ceil(math.log2(blocks)) + 3
-    width = max(count, _FEWEST_DIRECTIONS)
+    cuts = math.ceil(math.log2(blocks)) + 3
+    width = max(cuts, _FEWEST_DIRECTIONS)
     directions = np.linalg.svd(sample - sample.mean(axis=0), full_matrices=False).Vh[:width]
     rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(width, width))).Q
-    normals = (directions.T @ rotation[: len(directions), :count]).astype(np.float32)
+    normals = (directions.T @ rotation[: len(directions), :cuts]).astype(np.float32)
     return normals, np.median(sample @ normals, axis=0)
 
 
-def _sort_keys(batches: Iterator[pa.RecordBatch], planes: dict) -> Iterator[pa.RecordBatch]:
+def _sort_keys(batches: Iterator[pa.RecordBatch], planes: list) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         vectors = _matrix(batch)
-        for number, (normals, offsets) in planes.items():
+        for number, (normals, offsets) in enumerate(planes):
             sides = (vectors @ normals > offsets) @ (1 << np.arange(len(offsets)))
             sorting = np.full(len(sides), number, np.int32)
             yield pa.record_batch({"sorting": sorting, "point": batch["point"], "sides": sides})

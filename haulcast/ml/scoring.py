@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.functions.values import quoted
@@ -27,16 +26,19 @@ def load_model(spark: SparkSession, folder: str) -> PipelineModel:
     return PipelineModel.load(VersionedFolder(spark, folder).latest())
 
 
+def has_model(spark: SparkSession, folder: str) -> bool:
+    """Whether a model has been saved to a folder."""
+    return bool(VersionedFolder(spark, folder).versions())
+
+
 def encoder_of(model: PipelineModel) -> FeatureEncoderModel:
     """The stage that prepares a model's inputs."""
     return model.stages[0]
 
 
-def probability_of_one(output: DataFrame) -> Column:
-    """The probability of label 1. Classifiers give one for each label, and a generalised linear model just this."""
-    probability = F.col("probability")
-    per_label = isinstance(output.schema["probability"].dataType, VectorUDT)
-    return vector_to_array(probability)[1] if per_label else probability
+def probability_of_one() -> Column:
+    """The probability of label 1 in a classifier's output."""
+    return vector_to_array(F.col("probability"))[1]
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -46,7 +48,7 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     """
     missing = missing_inputs(encoder_of(model).input_types, finite_only=False)
     scored = model.transform(df).withColumn("scored", F.size(missing) == 0)
-    scored = scored.withColumn("probability", F.when(F.col("scored"), probability_of_one(scored)))
+    scored = scored.withColumn("probability", F.when(F.col("scored"), probability_of_one()))
     return scored.selectExpr(
         *map(quoted, df.columns), "scored", "probability", f"int(probability > {THRESHOLD}) AS prediction"
     )

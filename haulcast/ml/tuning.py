@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from haulcast.ml.classifiers import Setting, TrainingSet
 from haulcast.ml.scoring import THRESHOLD, probability_of_one
 from haulcast.ml.splits import rank_in_class, stratified_fold
-from haulcast.runtime import CONCURRENT_ACTIONS, checkpoint, concurrently
+from haulcast.runtime import CONCURRENT_ACTIONS, concurrently
 
 
 @dataclass(frozen=True)
@@ -47,25 +47,23 @@ class CrossValidation:
     """Unshuffled, stratified folds of a training set, ready for any number of searches.
 
     ``resample`` is applied to the rows of each fit separately. Synthetic points are therefore never
-    made from held-out rows, and never scored.
+    made from held-out rows, and never scored. Without it, all fits read one stored copy of the rows.
     """
 
-    def __init__(
-        self, train: TrainingSet, folds: int, resample: Callable[[TrainingSet], TrainingSet] = lambda rows: rows
-    ):
+    def __init__(self, train: TrainingSet, folds: int, resample: Callable[[TrainingSet], TrainingSet] | None = None):
         self.spark = train.rows.sparkSession
         ranked = rank_in_class(train.rows, "label", "id")
-        assigned = checkpoint(ranked.select("id", "label", "features", stratified_fold(folds).alias("fold")))
+        folded = ranked.select("id", "label", "features", stratified_fold(folds).alias("fold"))
+        assigned = TrainingSet(folded, train.class_sizes).laid_out().rows
         counts = assigned.groupBy("fold", "label").count().collect()
         occupied = sorted({fold for fold, _, _ in counts})
         if len(occupied) < 2:
             raise ValueError("there are too few rows to cross-validate")
 
         def without(held_out: int | None) -> TrainingSet:
-            if held_out is None:
-                return resample(TrainingSet(assigned, train.class_sizes)).laid_out()
             sizes = Counter(train.class_sizes) - Counter({label: n for fold, label, n in counts if fold == held_out})
-            return resample(TrainingSet(assigned.where(f"fold != {held_out}"), sizes)).laid_out(CONCURRENT_ACTIONS)
+            rest = TrainingSet(assigned.where(~F.col("fold").eqNullSafe(held_out)), sizes)
+            return resample(rest).laid_out() if resample else rest
 
         self.train, *parts = concurrently(self.spark, without, [None, *occupied])
         self.folds = [Fold(part, assigned.where(f"fold = {fold}")) for fold, part in zip(occupied, parts)]
@@ -88,6 +86,6 @@ class CrossValidation:
 
 
 def _held_out_accuracy(setting: Setting, fold: Fold) -> Fraction:
-    output = setting.for_comparison().fit(fold.train).transform(fold.held_out)
-    is_right = (probability_of_one(output) > THRESHOLD).cast("int") == F.col("label")
+    output = setting.fit(fold.train).transform(fold.held_out)
+    is_right = (probability_of_one() > THRESHOLD).cast("int") == F.col("label")
     return Fraction(*output.agg(F.count_if(is_right), F.count("*")).collect()[0])

@@ -1,8 +1,8 @@
-"""Jobs that prepare the training table for the delay models. Whatever is fitted is fitted on train alone."""
+"""Jobs that prepare the training table for the delay models. What a model uses is fitted on train alone."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -42,9 +42,10 @@ def train_part(trips: DataFrame) -> DataFrame:
     return trips.where(f"{SPLIT} = '{TRAIN}'")
 
 
-def fit_encoder(train: DataFrame) -> FeatureEncoderModel:
-    """Learn the scales and text values of the 36 inputs."""
-    return FeatureEncoder(CONTINUOUS_INPUTS, PLAIN_INPUTS, TEXT_INPUTS).fit(train)
+def fit_encoder(train: DataFrame, without: Collection[str] = ()) -> FeatureEncoderModel:
+    """Learn the scales and text values of the 36 inputs, or of all but those named in ``without``."""
+    roles = (CONTINUOUS_INPUTS, PLAIN_INPUTS, TEXT_INPUTS)
+    return FeatureEncoder(*([name for name in names if name not in without] for names in roles)).fit(train)
 
 
 @dataclass(frozen=True)
@@ -56,12 +57,13 @@ class ModelInputs:
     train: TrainingSet
 
     @classmethod
-    def of(cls, trips: DataFrame, cutoffs: Cutoffs = CUTOFFS) -> ModelInputs:
-        """Prepare any table that has the 36 inputs, a unique id, the arrival and the label."""
-        labelled = labelled_trips(signature.conform(trips, INPUT_TYPES), cutoffs)
+    def of(cls, trips: DataFrame, cutoffs: Cutoffs = CUTOFFS, without: Collection[str] = ()) -> ModelInputs:
+        """Prepare any table that has a unique id, the arrival, the label and the inputs not named in ``without``."""
+        types = {name: kind for name, kind in INPUT_TYPES.items() if name not in without}
+        labelled = labelled_trips(signature.conform(trips, types), cutoffs)
         train = train_part(labelled)
         encoder, sizes = together(
-            trips.sparkSession, lambda: fit_encoder(train), lambda: splits.class_sizes(train, LABEL)
+            trips.sparkSession, lambda: fit_encoder(train, without), lambda: splits.class_sizes(train, LABEL)
         )
         rows = encoder.transform(train).selectExpr(f"{TRIP_ID} AS id", f"{LABEL} AS label", FEATURES)
         return cls(labelled, encoder, TrainingSet(rows, sizes))
@@ -100,22 +102,21 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.Vocabulary(train_part(trips), TEXT_INPUTS).one_hot_rows(trips, [TRIP_ID, SPLIT])
 
 
-def weather_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trip with a 0/1 column for every listed kind of route weather that train has seen."""
-    trips = labelled_trips(_trips(spark, data_dir)).select(TRIP_ID, SPLIT, "route_description")
-    listed = read_table(spark, data_dir, "weather_categories").selectExpr("description AS route_description")
-    seen = encoding.fit_categories(train_part(trips).join(listed, "route_description", "left_semi"), listed.columns)
-    return encoding.one_hot_columns(trips, seen)
+def text_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each labelled trip with a 0/1 column for every value that one of the six text inputs has in train."""
+    trips = labelled_trips(_trips(spark, data_dir)).select(TRIP_ID, SPLIT, *TEXT_INPUTS)
+    return encoding.one_hot_columns(trips, encoding.fit_categories(train_part(trips), TEXT_INPUTS))
 
 
-def rating_contrasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each train trip with 0/1 columns for its rating and flags, each without its lowest value.
+def category_contrasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip with 0/1 columns for its six text inputs, its rating and its flags, each without its first value.
 
-    Leaving one value out keeps the columns independent of an intercept, as unpenalised models need.
+    Leaving one value out keeps the columns independent of an intercept, as unpenalised models need. This table
+    is for analysis, so the values come from all trips. A missing value gives zeros.
     """
-    train = train_part(labelled_trips(_trips(spark, data_dir))).select(TRIP_ID, *PLAIN_INPUTS)
-    categories = encoding.fit_categories(train, PLAIN_INPUTS)
-    return encoding.one_hot_columns(train, categories, drop_first=True, unseen_is_error=True)
+    categories = (*TEXT_INPUTS, *PLAIN_INPUTS)
+    trips = _trips(spark, data_dir).select(TRIP_ID, *categories)
+    return encoding.one_hot_columns(trips, encoding.fit_categories(trips, categories), drop_first=True)
 
 
 def standardized_inputs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,19 +25,20 @@ from haulcast.sources.tables import scan_table, table_path
 from haulcast.sources.versions import publish_table
 from haulcast.streaming.scoring import score_trips, stored_predictions
 
-BALANCED_LOGISTIC = Logistic(c=1.0, class_weight="balanced")
+# The probabilities of trips with rare text values settle later than the loss does.
+PRECISE = 1e-8
+BALANCED_LOGISTIC = Logistic(c=1.0, class_weight="balanced", tolerance=PRECISE)
 SPARSE_LOGISTIC = Logistic(c=0.1, penalty="l1")
-STREAMING_LOGISTIC = Logistic(c=0.1)
+STREAMING_LOGISTIC = Logistic(c=0.1, tolerance=PRECISE)
 SMALL_FOREST = Forest(trees=50, depth=10, class_weight="balanced")
-# In deep forests, leaves of five rows predict as well as leaves of one, with half as many nodes.
-SCORING_FOREST = Forest(trees=100, depth=15, min_leaf_rows=5, class_weight="balanced")
+SCORING_FOREST = Forest(trees=100, depth=15, class_weight="balanced")
 BOOSTING = Boosting(trees=100, depth=3, rate=0.1, row_share=0.8, feature_share=0.8)
 
 LOGISTIC_GRID = Logistic().grid(c=(0.01, 0.1, 1.0, 10.0, 100.0), penalty=("l1", "l2"))
 FOREST_GRID = SMALL_FOREST.grid(min_leaf_rows=(1, 2))
 BOOSTING_GRID = Boosting(trees=100, rate=0.1).grid(depth=(3, 5))
 CANDIDATE_GRIDS = {
-    "forest": Forest(trees=50, min_leaf_rows=5).grid(depth=(10, 15)),
+    "forest": Forest(trees=50).grid(depth=(10, 15)),
     "logistic": Logistic().grid(c=(0.1, 1.0)),
     "boosting": Boosting(trees=50, row_share=0.8, feature_share=0.8).grid(rate=(0.05, 0.1)),
 }
@@ -155,7 +156,7 @@ def train_on_schedule(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    families: Sequence[str] = ("logistic",),
+    families: Sequence[str] = tuple(CANDIDATE_GRIDS),
     seed: int = 0,
 ) -> DataFrame:
     """Go from the raw tables to a saved model: clean, build each trip's own features, tune and select."""
@@ -185,10 +186,12 @@ def stream_score_trips(
 ) -> DataFrame:
     """Score the trip files not yet scored into ``output_dir``, and return all predictions stored there.
 
-    The model is the one saved in ``model_dir``. Without one, a logistic model is trained and saved first.
+    The model is the one saved in ``model_dir``. Without one, the first run trains and saves a logistic
+    model, and later runs go on with that.
     """
     folder = f"{output_folder(spark, output_dir)}/stream_scoring"
-    model_dir = model_dir or _fit_and_save(model_inputs(spark, data_dir), STREAMING_LOGISTIC, f"{folder}/model")
+    if model_dir is None and not has_model(spark, model_dir := f"{folder}/model"):
+        _fit_and_save(model_inputs(spark, data_dir), STREAMING_LOGISTIC, model_dir)
     # A stream reads a folder or a pattern. The braces make a pattern that also matches a single file.
     score_trips(spark, table_path(data_dir, "{training_trips}"), model_dir, folder).awaitTermination()
     return stored_predictions(spark, folder)

@@ -57,12 +57,13 @@ RAW_COLUMNS = {
     "city_weather": {"city_id": "string", "date": "date", "hour": "int", **_WEATHER_COLUMNS},
 }
 
-# What identifies a row of a cleaned table. Traffic has no key: a route may have many counters.
+# What should identify a row of a cleaned table. A route with several traffic counters repeats its key.
 NATURAL_KEYS = {
     "truck_schedule": ("truck_id", "route_id", "departure_date"),
     "trucks": ("truck_id",),
     "drivers": ("driver_id",),
     "routes": ("route_id", "origin_id", "destination_id"),
+    "traffic": ("route_id", "datetime"),
     "routes_weather": ("route_id", "date"),
     "city_weather": ("city_id", "datetime"),
 }
@@ -125,6 +126,8 @@ CONTINUOUS_INPUTS = (
 )
 TEXT_INPUTS = ("route_description", "origin_description", "dest_description", "fuel_type", "gender", "driving_style")
 PLAIN_INPUTS = ("accident", "ratings", "is_midnight")
+# The inputs that come from the table of trucks.
+FLEET_INPUTS = ("truck_age", "load_capacity_pounds", "mileage_mpg", "fuel_type")
 INPUT_TYPES = {
     **dict.fromkeys(CONTINUOUS_INPUTS, "double"),
     **dict.fromkeys(TEXT_INPUTS, "string"),

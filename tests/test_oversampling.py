@@ -4,7 +4,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from haulcast.ml.classifiers import TrainingSet
-from haulcast.ml.neighbours import nearest_neighbours
+from haulcast.ml.neighbours import BLOCK_ROWS, nearest_neighbours
 from haulcast.ml.oversampling import oversample, synthetic_points
 from haulcast.plans.model_inputs import balanced_training_set, oversample_minority
 from tests import brute_force
@@ -80,3 +80,15 @@ def test_the_balanced_set_keeps_every_real_trip(spark, rough_data):
     on_time, late = (train["delay"] == 0).sum(), (train["delay"] == 1).sum()
     counts = balanced_training_set(spark, rough_data).groupBy("delay").agg(F.count("*"), F.count_distinct("unique_id"))
     assert rows(counts) == [(0, on_time, on_time), (1, on_time, late)]
+
+
+def test_the_distance_bound_holds_beyond_one_full_block(table):
+    points = np.random.default_rng(7).normal(size=(BLOCK_ROWS + 800, 30))
+    found = search(table, points)[::10]
+    apart = np.stack([np.linalg.norm(points - point, axis=1) for point in points[::10]])
+    assert np.take_along_axis(apart, found, axis=1).mean() <= 1.05 * np.partition(apart, 5)[:, 5].mean()
+
+
+def test_a_bound_that_cannot_be_met_is_an_error(table):
+    with pytest.raises(RuntimeError, match="too far away"):
+        search(table, np.random.default_rng(8).normal(size=(50, 3)), slack=0.1)

@@ -5,7 +5,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from haulcast.ml.classifiers import Boosting, Forest, Logistic
+from haulcast.ml.classifiers import Boosting, Forest, Logistic, TrainingSet
+from haulcast.ml.features import FeatureEncoder
 from haulcast.ml.scoring import load_model, save_model, score
 from haulcast.ml.tracking import RunLog, best_runs, compare_runs
 from haulcast.ml.tuning import CrossValidation
@@ -92,7 +93,7 @@ def test_the_forest_ranks_later_trips_well(spark, rough_data, matrix):
 
 
 def test_boosted_trees_rank_later_trips_well(spark, rough_data, matrix):
-    assert_predicts_well(by_trip(training.boosted_trees(spark, rough_data, QUICK_BOOSTING)), matrix)
+    assert_predicts_well(by_trip(training.boosted_trees(spark, rough_data)), matrix)
 
 
 def test_the_boosting_search_records_every_setting(spark, rough_data, matrix, tmp_path):
@@ -196,7 +197,8 @@ def test_every_trip_with_features_gets_a_forecast(spark):
 
 def test_a_model_trained_from_the_raw_tables_ranks_later_trips_better_than_chance(spark, tmp_path):
     later = by_trip(training.train_on_schedule(spark, data_dir("sf0.01"), str(tmp_path))).query("split != 'train'")
-    assert later["selected"].all()
+    assert set(later["model_name"]) == set(training.CANDIDATE_GRIDS)
+    later = later[later["selected"]]
     assert brute_force.roc_area(later["delay"], later["probability"]) > 0.6
     other_fleet = training.batch_score(spark, data_dir("sf0.001"), model_dir=f"{tmp_path}/selected_model")
     assert by_trip(other_fleet)["scored"].mean() > 0.9
@@ -233,3 +235,36 @@ def test_a_table_stored_as_a_folder_is_streamed_once(spark, saved_forest, tmp_pa
     for _ in range(2):
         stored = training.stream_score_trips(spark, f"{tmp_path}/tables", f"{tmp_path}/output", saved_forest[1])
         assert rows(stored.select("unique_id")) == rows(trips.select("unique_id"))
+
+
+def test_a_restarted_stream_keeps_the_model_that_it_fitted(spark, tmp_path):
+    trips = scan_table(spark, data_dir("sf0.001"), "training_trips")
+    folder = f"{tmp_path}/tables/training_trips.parquet"
+    trips.write.parquet(folder)
+    first = by_trip(training.stream_score_trips(spark, f"{tmp_path}/tables", f"{tmp_path}/output"))
+    contrary = trips.withColumns({"unique_id": -1 - F.col("unique_id"), "delay": 1 - F.col("delay")})
+    contrary.write.mode("append").parquet(folder)
+    both = by_trip(training.stream_score_trips(spark, f"{tmp_path}/tables", f"{tmp_path}/output"))
+    assert np.array_equal(both.loc[-1 - first.index, "probability"], first["probability"], equal_nan=True)
+
+
+def test_the_layout_of_training_rows_does_not_depend_on_the_cores(spark, inputs, monkeypatch):
+    def parts(cores: int) -> int:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        return replace(inputs.train, class_sizes={0: 30_000}).laid_out().rows.rdd.getNumPartitions()
+
+    assert parts(2) == parts(500) > 1
+
+
+def test_a_logistic_model_takes_over_ten_thousand_text_values(spark):
+    trips = spark.range(24_000).selectExpr("id", "int(id % 2) AS label", "string(id % 12000) AS word")
+    encoder = FeatureEncoder(text=["word"]).fit(trips)
+    train = TrainingSet(encoder.transform(trips), {0: 12_000, 1: 12_000}).laid_out()
+    weights = np.abs(Logistic().fit(train).coefficients.toArray())
+    # Each value occurs in two rows of one label, so its weight w solves w = 2 / (1 + exp(w)).
+    assert len(weights) == 12_000 and np.allclose(weights, 2 / (1 + np.exp(weights)), rtol=1e-3)
+
+
+def test_a_logistic_fit_that_stops_early_says_so(inputs):
+    with pytest.warns(UserWarning, match="not converged"):
+        Logistic(max_iterations=2).fit(inputs.train)
