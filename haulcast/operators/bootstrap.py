@@ -1,16 +1,14 @@
 """Bootstrap intervals for group means.
 
-A resample gives each value a Poisson weight (Hanley and MacGibbon, 2006), so parts of a group can be
-resampled apart. Values are counted first, which shrinks a busy group to its distinct values. A small
-group is then finished in one piece. A large one is cut into shards, whose sums Spark adds up for
-each resample.
+Every group is cut into shards of bounded size. A resample draws as many rows as the group has, with
+replacement. The shards agree, from the group's seed alone, on how many of those draws fall into each, and
+then each picks its rows by its own seed. So the bootstrap is exact, although no task holds a large group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -22,14 +20,15 @@ from pyspark.sql.types import StructType
 from haulcast.functions.values import measure, quoted
 from haulcast.operators.columns import drop_incomplete
 from haulcast.operators.joins import equi_join
+from haulcast.operators.numbering import explode_range
 from haulcast.runtime import input_bytes, materialize, ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
 SHARD_VALUES = 2048
 
-# Poisson weights let a resample's size vary, which would widen the intervals of very small groups.
-_EXACT_DRAWS_UP_TO = 30
+# The copies of a frequent value are dealt to the shards in lots of this many.
+_LOT = 64
 _BYTES_PER_TASK = 4 << 20
 _DRAWN = ("ends", "sums", "sizes")
 
@@ -49,14 +48,14 @@ def bootstrap_mean(
     """
     names = [f"_group_{position}" for position in range(len(keys))]
     values = drop_incomplete(df, [*keys, column]).select(*map(quoted, keys), measure(column)).toDF(*names, "value")
-    pieces = _pieces(values, names, shard_values).withColumn("seed", F.xxhash64(F.lit(seed), *names, "shard"))
+    pieces = _pieces(values, names, shard_values).withColumn("seed", F.xxhash64(F.lit(seed), *names))
 
     tails = [(1 - confidence) / 2, (1 + confidence) / 2]
     added = StructType.fromDDL(", ".join(f"{name} array<double>" for name in _DRAWN))
     schema = StructType([*pieces.drop("counted").schema, *added])
-    resampled = pieces.mapInArrow(_Resampler(resamples, tails, seed, shard_values).resample, schema)
+    resampled = pieces.mapInArrow(partial(_resample, resamples=resamples, tails=tails), schema)
 
-    # A group finished in one piece has no partial sums, and passes through both steps as a single row.
+    # A group of one shard has no sums to add up, and passes through both steps as a single row.
     per_resample = (
         "sum(n) AS n",
         "sum(total) AS total",
@@ -81,73 +80,69 @@ def bootstrap_mean(
 
 
 def _pieces(values: DataFrame, keys: list[str], shard_values: int) -> DataFrame:
-    """One row per small group or shard, with about ``shard_values`` distinct values at most in ``counted``."""
-    large = (
-        values.groupBy(*keys)
-        .agg(F.expr("count(*) AS n"), F.expr("approx_count_distinct(value, 0.2) AS n_distinct"))
-        .where(f"n > {shard_values}")
-        .selectExpr(*keys, f"ceil(n_distinct / {shard_values}) AS shards")
+    """One row per shard of about ``shard_values`` rows, with the group's rows ``before`` it and in all."""
+    counts = materialize(values.groupBy(*keys, "value").agg(F.count("*").alias("copies")))
+    large = counts.groupBy(*keys).agg(F.ceil(F.sum("copies") / shard_values).alias("shards")).where("shards > 1")
+    sized = equi_join(counts, materialize(large), keys, "left")
+    lots = explode_range(sized, F.lit(0), F.expr(f"(copies - 1) DIV {_LOT}"), "lot").selectExpr(
+        *keys, "value", f"least(copies - lot * {_LOT}, {_LOT}) AS copies", "pmod(xxhash64(value, lot), shards) AS shard"
     )
-    counts = values.groupBy(*keys, "value").agg(F.count("*").alias("copies"))
+    in_group = f"sum(sum(copies)) OVER (PARTITION BY {', '.join(keys)}"
+    places = (f"{in_group} ORDER BY shard) - sum(copies) AS before", f"{in_group}) AS group_rows")
+    placed = lots.where("shard IS NOT NULL").groupBy(*keys, "shard").agg(*map(F.expr, places))
     figures = (
         "sum(copies) AS n",
         "sum(value * copies) AS total",
         "min(value) AS lowest",
         "max(value) AS highest",
-        "collect_list(struct(value, copies)) AS counted",
+        "sort_array(collect_list(struct(value, copies))) AS counted",
     )
     # Resampling costs far more than the rows' size suggests, so Spark must not merge these tasks.
     cores, most = values.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(values.sparkSession)
     tasks = max(cores, min(most, input_bytes(values) // _BYTES_PER_TASK))
     return (
-        equi_join(counts, materialize(large), keys, "left", skew_probe=values)
-        .withColumn("shard", F.expr("pmod(xxhash64(value), shards)"))
-        .repartition(tasks, *keys, "shard")
+        lots.repartition(tasks, *keys, "shard")
         .groupBy(*keys, "shard")
         .agg(*map(F.expr, figures))
+        .join(placed, [*keys, "shard"], "left")
+        .withColumns({"before": F.coalesce("before", F.lit(0)), "group_rows": F.coalesce("group_rows", "n")})
     )
 
 
-@dataclass
-class _Resampler:
-    """Inside a task, gives whole groups the ``ends`` of their interval, and shards their ``sums`` and ``sizes``."""
-
-    resamples: int
-    tails: list[float]
-    seed: int
-    shard_values: int
-
-    def resample(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values, copies = (field.to_numpy() for field in batch["counted"].values.flatten())
-            bounds = pairwise(batch["counted"].offsets.to_pylist())
-            drawn = []
-            for (start, end), shard, seed in zip(bounds, batch["shard"].to_pylist(), batch["seed"].to_pylist()):
-                order = start + np.argsort(values[start:end])
-                sums, sizes = self._draw(values[order], copies[order], seed % 2**64, is_whole=shard is None)
-                if shard is None:
-                    drawn.append((np.quantile(sums / sizes, self.tails), None, None))
-                else:
-                    drawn.append((None, sums, sizes))
-            result = batch.drop_columns("counted")
-            for name, column in zip(_DRAWN, zip(*drawn)):
-                result = result.append_column(name, pa.array(column, pa.list_(pa.float64())))
-            yield result
-
-    def _draw(self, values: np.ndarray, copies: np.ndarray, seed: int, is_whole: bool) -> np.ndarray:
-        """The sum and the size of each resample."""
-        n = int(copies.sum())
-        if not is_whole:
-            weights = np.random.default_rng(seed).poisson(copies[:, None], (len(copies), self.resamples))
-        elif n <= _EXACT_DRAWS_UP_TO:
-            weights = np.random.default_rng(seed).multinomial(n, copies / n, self.resamples).T
+def _resample(batches: Iterator[pa.RecordBatch], resamples: int, tails: list[float]) -> Iterator[pa.RecordBatch]:
+    """Give each shard the ``sums`` and ``sizes`` of its draws or, if it is a whole group, the interval's ``ends``."""
+    for batch in batches:
+        values, copies = (field.to_numpy() for field in batch["counted"].values.flatten())
+        bounds, drawn = pairwise(batch["counted"].offsets.to_pylist()), []
+        for (start, end), shard in zip(bounds, batch.select(["seed", "before", "group_rows"]).to_pylist()):
+            rows = np.repeat(values[start:end], copies[start:end])
+            sums, sizes = _draw(rows, resamples, **shard)
+            is_whole = len(rows) == shard["group_rows"]
+            drawn.append((np.quantile(sums / sizes, tails), None, None) if is_whole else (None, sums, 1.0 * sizes))
+        result = batch.drop_columns("counted")
+        for name, column in zip(_DRAWN, zip(*drawn)):
+            result = result.append_column(name, pa.array(column, pa.list_(pa.float64())))
+        yield result
+
+
+def _draw(rows: np.ndarray, resamples: int, seed: int, before: int, group_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sum and the number of the draws that fall on a shard's rows, for each resample."""
+    below = partial(_draws_below, group_rows=group_rows, resamples=resamples, seed=seed % 2**64)
+    sizes = below(before + len(rows)) - below(before)
+    picks = np.random.default_rng([seed % 2**64, 0, before]).integers(len(rows), size=sizes.sum())
+    sums = np.zeros(resamples)
+    sums[sizes > 0] = np.add.reduceat(rows[picks], (np.cumsum(sizes) - sizes)[sizes > 0])
+    return sums, sizes
+
+
+def _draws_below(row: int, group_rows: int, resamples: int, seed: int) -> np.ndarray:
+    """How many of each resample's draws fall before a row. Every halving has its own seed, so all shards agree."""
+    low, high, below, between = 0, group_rows, np.zeros(resamples, np.int64), np.full(resamples, group_rows)
+    while low < row < high:
+        middle = (low + high) // 2
+        lower_half = np.random.default_rng([seed, 1, middle]).binomial(between, (middle - low) / (high - low))
+        if row <= middle:
+            high, between = middle, lower_half
         else:
-            start = seed % (self.shard_values - n + 1)
-            values, weights = np.repeat(values, copies), self._stock[start : start + n]
-        return np.stack([values, np.ones(len(values))]) @ weights
-
-    @cached_property
-    def _stock(self) -> np.ndarray:
-        """Weights drawn once per task. Drawing costs far more than applying them, so whole groups share them."""
-        random = np.random.default_rng(self.seed % 2**64)
-        return random.poisson(1.0, (self.shard_values, self.resamples)).astype(float)
+            low, below, between = middle, below + lower_half, between - lower_half
+    return below + between * (row == high)

@@ -11,13 +11,12 @@ from pyspark.sql.types import StructType
 
 from haulcast.functions.values import measure, quoted
 from haulcast.operators.columns import drop_incomplete
+from haulcast.operators.numbering import explode_range
 from haulcast.operators.outliers import Fence
 from haulcast.operators.quantiles import QUARTILES, grouped_quantiles
 from haulcast.operators.series import Series, Summary
 from haulcast.runtime import small_table
 
-MAX_AUTOMATIC_BINS = 10_000
-
 # Values are pooled in cells of a hundredth of the bandwidth, and a cell reaches the points within
 # ten bandwidths. Together these move a density by well under 0.1% of the curve's peak.
 _CELLS_PER_BANDWIDTH = 100
@@ -30,13 +29,14 @@ def histogram(series: Series, bins: int | Sequence[int]) -> DataFrame:
     ``bins`` is one count for all series or one for each. A series without values gives no rows.
     """
     counts = [bins] * len(series.labels) if isinstance(bins, int) else list(bins)
-    if min(counts) < 1:
-        raise ValueError("a histogram needs at least one bin")
+    if not 1 <= min(counts) <= max(counts) < 2**31:
+        raise ValueError("a histogram needs at least one bin, and no more than an integer can number")
     lows, highs = zip(*map(_binned_range, series.summaries))
     k, low, high = series.lookup(counts, "int"), series.lookup(lows), series.lookup(highs)
 
     filled = series.values.select("series", _bin_of(F.col("value"), low, high, k).alias("bin"), F.lit(1).alias("n"))
-    empty = series.each().where(low.isNotNull()).select("series", F.explode(F.sequence(F.lit(0), k - 1)), F.lit(0))
+    empty = explode_range(series.each().where(low.isNotNull()), F.lit(0), k - 1, "bin")
+    empty = empty.selectExpr("series", "int(bin)", "0")
     start, end = (_bin_edge(F.col("bin") + offset, low, high, k) for offset in (0, 1))
     totals = filled.union(empty).groupBy("series", "bin")
     return series.labelled(totals.agg(start.alias("bin_start"), end.alias("bin_end"), F.sum("n").alias("n")))
@@ -52,7 +52,7 @@ def automatic_bins(series: Series) -> list[int]:
             continue
         q1, q3 = quartiles[(position,)].values
         by_spread = (summary.max - summary.min) * summary.n ** (1 / 3) / (2 * (q3 - q1)) if q3 > q1 else 0
-        counts.append(math.ceil(max(math.log2(summary.n) + 1, min(by_spread, MAX_AUTOMATIC_BINS))))
+        counts.append(math.ceil(max(math.log2(summary.n) + 1, by_spread)))
     return counts
 
 

@@ -133,3 +133,18 @@ def test_statistics_of_constant_sparse_and_empty_columns(table):
     assert [found["empty", "histogram", str(b)] for b in range(10)] == [0] * 10
     assert (found["empty", "summary", "count"], found["empty", "summary", "mean"]) == (0, None)
     assert found["constant", "summary", "std"] == 0
+
+
+def test_a_spike_in_an_incomplete_row_does_not_touch_the_correlation(table):
+    data = pd.DataFrame({"a": [1.0, 2.0, 4.0, 3.0, 1e12], "b": [5.0, 3.0, 1.0, 4.0, math.nan]})
+    found = correlations(table(data.itertuples(index=False), "a double, b double").repartition(3), ["a", "b"])
+    assert found.where("column_name < other_column").first().correlation == pytest.approx(data["a"].corr(data["b"]))
+
+
+def test_automatic_bins_follow_their_rule_however_many_they_are(table):
+    values = np.append(np.arange(1001) / 1000, 2500.3)
+    series = Series({"t": table([(value,) for value in values], "x double")})
+    [bins] = distributions.automatic_bins(series)
+    assert bins == len(np.histogram_bin_edges(values, "fd")) - 1 > 20_000
+    found = distributions.histogram(series, bins).toArrow().sort_by("bin")
+    assert found["n"].to_pylist() == np.histogram(values, bins)[0].tolist()
