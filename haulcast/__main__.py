@@ -11,9 +11,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from haulcast import plans
+from haulcast.plans import stages
 from haulcast.session import build_session
 from haulcast.sources.versions import publish_table
 
+# These work on what earlier stages left in the output folder. Only those that load files need --data.
+STAGES = {
+    "load": stages.load_stage,
+    "clean": stages.clean_stage,
+    "features": stages.feature_stage,
+    "train": stages.train_stage,
+    "all_stages": stages.run_stages,
+}
+
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions in ``haulcast.plans`` that turn a session and a data folder into a DataFrame."""
@@ -28,10 +38,10 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = find_jobs()
+    jobs = STAGES | find_jobs()
     parser = argparse.ArgumentParser(prog="haulcast", description="Run a job, or list the jobs if none is named.")
     parser.add_argument("job", nargs="?")
-    parser.add_argument("--data", help="the folder of the Parquet tables")
+    parser.add_argument("--data", help="the folder of the Parquet tables, or of the delivered files to load")
     parser.add_argument("--output", help="where to store the result, and whatever else the job keeps")
     parser.add_argument("--model", help="a saved model, for the jobs that score")
     options = parser.parse_args(arguments)
@@ -42,15 +52,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     if options.job not in jobs:
         parser.error(f"there is no job {options.job!r}; run without arguments to list them")
-    if options.data is None:
-        parser.error("a job needs --data")
     job = jobs[options.job]
     accepted = inspect.signature(job).parameters
+    if options.data is None and {"data_dir", "landing_dir"} & accepted.keys():
+        parser.error(f"{options.job} needs --data")
+    if options.output is None and options.job in STAGES:
+        parser.error(f"{options.job} needs --output")
     if options.model and "model_dir" not in accepted:
         parser.error(f"{options.job} takes no --model")
 
-    folders = {"output_dir": options.output, "model_dir": options.model}
-    result = job(build_session(), options.data, **{name: path for name, path in folders.items() if name in accepted})
+    folders = dict(data_dir=options.data, landing_dir=options.data, output_dir=options.output, model_dir=options.model)
+    result = job(build_session(), **{name: path for name, path in folders.items() if name in accepted})
     if options.output:
         result = publish_table(result, f"{options.output}/results/{options.job}")
     result.show()

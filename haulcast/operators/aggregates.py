@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from haulcast.functions.values import any_flag, as_column, measure, quoted
@@ -97,3 +97,17 @@ def majority_outcome(df: DataFrame, key: str, label: str, names: tuple[str, str]
     zeros, ones = map(as_column, names)
     counts = crosstab(df, key, label, dict(enumerate(names)))
     return counts.where(zeros != ones).withColumn("majority", F.when(ones > zeros, names[1]).otherwise(names[0]))
+
+
+def totals_so_far(probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Give each probe the sums of the events that have its keys and a ``time`` not after its own.
+
+    The events' other columns are the amounts to sum, and a sum over no events is null. A null time is the
+    earliest. Both sides are sorted together, so no probe is ever paired with the single events.
+    """
+    amounts = [name for name in events.columns if name not in (*keys, time)]
+    both = events.unionByName(probes.withColumn("_is_probe", F.lit(True)), allowMissingColumns=True)
+    in_order = Window.partitionBy(*map(quoted, keys)).orderBy(quoted(time), "_is_probe")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = both.withColumns({name: F.sum(quoted(name)).over(so_far) for name in amounts})
+    return summed.where("_is_probe").select(*map(quoted, [*probes.columns, *amounts]))

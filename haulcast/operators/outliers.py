@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulcast.functions.values import as_column, measure
+from haulcast.functions.values import as_column
+from haulcast.operators.columns import drop_incomplete, nan_to_null
 from haulcast.operators.quantiles import estimated_quantiles, exact_quantiles
 
 # How many interquartile ranges the fences stand outside the quartiles (Tukey's rule).
@@ -64,14 +65,17 @@ def apply_fences(df: DataFrame, fences: Sequence[Fence]) -> DataFrame:
 
 
 def remove_outliers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Drop the outliers and missing values of each column in turn."""
-    return apply_fences(df, fit_fences(df, columns))
+    """Drop the outliers and missing values of each column in turn, and give the other NaN values as null.
+
+    Pass a table as it is stored: the fences then reach the file scan, which they cannot once NaN is replaced.
+    """
+    return nan_to_null(apply_fences(df, fit_fences(df, columns)))
 
 
 def above_quantile(df: DataFrame, column: str, fraction: float) -> DataFrame:
-    """The rows strictly above a column's exact quantile, which is added as ``threshold``."""
+    """The rows strictly above a column's exact quantile, which is added as ``threshold``. NaN is left out."""
     threshold = F.lit(exact_quantiles(df, column, [fraction]).values[0]).cast("double")
-    return df.where(measure(column) > threshold).withColumn("threshold", threshold)
+    return drop_incomplete(df, [column]).where(as_column(column) > threshold).withColumn("threshold", threshold)
 
 
 def first_failed(fences: Sequence[Fence]) -> Column:

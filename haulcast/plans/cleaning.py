@@ -13,7 +13,7 @@ from haulcast.plans import recipes
 from haulcast.runtime import concurrently, output_folder, union_all, use_all_cores
 from haulcast.schemas import ROW_ID, SENSOR_MEASURES, WEATHER_CHANCES
 from haulcast.sources.csv_files import export_csv
-from haulcast.sources.tables import read_table
+from haulcast.sources.tables import read_table, scan_table
 from haulcast.sources.versions import publish_table
 
 
@@ -34,7 +34,7 @@ def clean_tables(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def clean_city_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly city weather with one timestamp, and without sensor spikes or unused columns."""
-    return recipes.tidy_city_weather(read_table(spark, data_dir, "city_weather"))
+    return recipes.tidy_city_weather(scan_table(spark, data_dir, "city_weather"))
 
 
 def clean_routes_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,26 +45,26 @@ def clean_routes_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_traffic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Traffic with its gaps filled and one timestamp. It is also exported as CSV."""
-    cleaned = recipes.tidy_traffic(read_table(spark, data_dir, "traffic"))
-    export_csv(use_all_cores(cleaned, ROW_ID), f"{output_folder(spark, output_dir)}/traffic_csv")
+    cleaned = recipes.tidy_traffic(scan_table(spark, data_dir, "traffic"))
+    export_csv(use_all_cores(cleaned, ROW_ID), output_folder(spark, output_dir), "traffic_csv")
     return cleaned
 
 
 def clean_drivers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drivers with their gaps filled and without outliers or repeats. They are also exported as CSV."""
-    cleaned = recipes.tidy_drivers(read_table(spark, data_dir, "drivers"))
-    export_csv(cleaned, f"{output_folder(spark, output_dir)}/drivers_csv")
+    cleaned = recipes.tidy_drivers(scan_table(spark, data_dir, "drivers"))
+    export_csv(cleaned, output_folder(spark, output_dir), "drivers_csv")
     return cleaned
 
 
 def clean_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes without outliers in distance or travel time."""
-    return recipes.tidy_routes(read_table(spark, data_dir, "routes"))
+    return recipes.tidy_routes(scan_table(spark, data_dir, "routes"))
 
 
 def clean_trucks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trucks that have a load, a fuel and a plausible age."""
-    return recipes.tidy_trucks(read_table(spark, data_dir, "trucks"))
+    return recipes.tidy_trucks(scan_table(spark, data_dir, "trucks"))
 
 
 def route_weather_fences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def approx_outlier_filter(
     """Store the city weather that passes fences from estimated quartiles, and report each fence's losses."""
     readings = read_table(spark, data_dir, "city_weather")
     fences = fit_fences(readings, SENSOR_MEASURES, rank_error)
-    publish_table(apply_fences(readings, fences), f"{output_folder(spark, output_dir)}/city_weather_survivors")
+    publish_table(apply_fences(readings, fences), output_folder(spark, output_dir), "city_weather_survivors")
     return fence_report(readings, fences)
 
 

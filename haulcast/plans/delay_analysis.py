@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import sys
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulcast.functions.timestamps import WEEKDAYS, weekday_name
+from haulcast.functions.timestamps import WEEKDAYS, epoch_micros, weekday_name
 from haulcast.functions.values import three_bands
+from haulcast.ml.encoding import Vocabulary
 from haulcast.operators import aggregates
 from haulcast.operators.bootstrap import bootstrap_mean
 from haulcast.operators.categories import in_category_order, quantile_bands
+from haulcast.operators.correlation import correlations
 from haulcast.operators.joins import equi_join
 from haulcast.operators.outliers import above_quantile
-from haulcast.plans.recipes import with_reading_time
+from haulcast.plans.recipes import TRIP_SPAN, revised_trips, with_reading_time
 from haulcast.plans.timelines import trip_durations
-from haulcast.plans.trip_conditions import TRAFFIC_CLASSES, TRAFFIC_CUTS
-from haulcast.plans.trip_joins import complete_trips_with_routes, trips_with_trucks, weather_under_way
+from haulcast.plans.trip_conditions import TRAFFIC_CLASSES, TRAFFIC_CUTS, moments_under_way, traffic_sightings
+from haulcast.plans.trip_joins import trips_with_trucks, weather_under_way
+from haulcast.runtime import materialize
 from haulcast.schemas import LABEL, ROW_ID
-from haulcast.sources.tables import read_table
+from haulcast.sources.tables import read_table, scan_table
 
 OUTCOMES = ("on_time", "late")
 # The middle band runs from the first bound through the second: miles per gallon, and percent late.
@@ -49,10 +54,12 @@ def efficiency_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_length_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean distance and usual hours of the routes of punctual and of late trips."""
-    return aggregates.group_mean(complete_trips_with_routes(spark, data_dir), [LABEL], ["distance", "average_hours"])
+    trips = read_table(spark, data_dir, "truck_schedule").select("route_id", LABEL)
+    routes = read_table(spark, data_dir, "routes").select("route_id", "distance", "average_hours")
+    return aggregates.group_mean(equi_join(trips, routes, ["route_id"]), [LABEL], ["distance", "average_hours"])
 
 
-def truck_delay_intervals(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+def late_share_intervals(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Each truck's share of late trips with a 95% bootstrap interval, to tell bad trucks from unlucky ones."""
     intervals = bootstrap_mean(read_table(spark, data_dir, "truck_schedule"), ["truck_id"], LABEL, seed=seed)
     return intervals.withColumnRenamed("mean", "late_share")
@@ -66,6 +73,70 @@ def delay_rate_by_truck_trait(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.group_mean(as_text.unpivot(LABEL, traits, "trait", "value"), ["trait", "value"], [LABEL])
 
 
+def delay_by_driver_traits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of late trips by the style, the rating and the whole-number speed of their trucks' staff.
+
+    A trip counts once for each distinct staff record of its truck, in the groups for which that has a value.
+    """
+    per_truck = revised_trips(spark, data_dir).groupBy("truck_id").agg(*_outcome_counts())
+    staff = read_table(spark, data_dir, "drivers").drop(ROW_ID).distinct()
+    speed = F.expr("if(abs(average_speed_mph) < double('inf'), average_speed_mph, NULL)")
+    whole_speed = "CASE WHEN abs(speed) < 1e18 THEN string(floor(speed)) WHEN speed != 0 THEN printf('%.0f', speed) END"
+    traits = f"map('driving_style', driving_style, 'ratings', string(ratings), 'speed', {whole_speed})"
+    figures = (
+        "sum(n) AS n_pairs",
+        "sum(n_late) AS n_late",
+        "sum(n_late) / sum(n) AS late_share",
+        "sum(n * speed) / sum(n) FILTER (WHERE speed IS NOT NULL) AS mean_speed_mph",
+    )
+    return (
+        equi_join(staff.withColumn("speed", speed), per_truck, {"vehicle_no": "truck_id"})
+        .selectExpr(f"explode({traits}) AS (dimension, group_name)", "n", "n_late", "speed")
+        .where("group_name IS NOT NULL")
+        .groupBy("dimension", "group_name")
+        .agg(*map(F.expr, figures))
+    )
+
+
+def delay_by_vehicle_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vehicle count, how often trips meet it under way and how many of those sightings are on late trips.
+
+    A trip sights a count once with each accident value, however often it meets the two. Trips are never paired
+    with readings: a reading takes the number of trips under way that left since its values were last reported.
+    """
+    trips = materialize(revised_trips(spark, data_dir).groupBy("route_id", *TRIP_SPAN).agg(*_outcome_counts()))
+    readings = materialize(traffic_sightings(with_reading_time(read_table(spark, data_dir, "traffic"))))
+    moment = ["route_id", "datetime"]
+
+    def micros_since(time: str) -> Column:
+        return F.coalesce(epoch_micros("datetime") - epoch_micros(time), F.lit(sys.maxsize)).alias("ago")
+
+    met = moments_under_way(trips, readings.select(*moment))
+    under_way = met.groupBy(*moment, micros_since("departure_date")).agg(*(F.sum(n).alias(n) for n in ("n", "n_late")))
+    return (
+        aggregates.totals_so_far(readings.select("*", micros_since("previous")), under_way, moment, "ago")
+        .where("n IS NOT NULL")
+        .groupBy("no_of_vehicles")
+        .agg(*map(F.expr, ("sum(n) AS n_sightings", "sum(n_late) AS n_late", "sum(n_late) / sum(n) AS late_share")))
+    )
+
+
+def delay_factor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate lateness, load, distance, traffic class and weather category over the training trips.
+
+    Classes and categories enter as their ranks in alphabetical order.
+    """
+    coded, measures = ["traffic_class", "weather_category"], ["load_capacity_pounds", LABEL, "distance"]
+    trips = read_table(spark, data_dir, "training_trips").select(*measures, "avg_no_of_vehicles", "route_description")
+    classed = quantile_bands(trips, "avg_no_of_vehicles", "band", TRAFFIC_CUTS, TRAFFIC_CLASSES)
+    listed = read_table(spark, data_dir, "weather_categories")
+    factors = equi_join(classed, listed, {"route_description": "description"}, "left").selectExpr(
+        *measures, "if(avg_no_of_vehicles IS NULL, NULL, band) AS traffic_class", "category AS weather_category"
+    )
+    numbers = Vocabulary(factors, coded).label_encode(factors).drop(*coded).toDF(*factors.columns)
+    return correlations(numbers, numbers.columns).toDF("column_a", "column_b", "n", "correlation")
+
+
 def delays_per_truck(spark: SparkSession, data_dir: str, threshold: int = 0) -> DataFrame:
     """Each truck's number of late trips, and whether that is above ``threshold``."""
     return aggregates.group_sum_threshold(read_table(spark, data_dir, "truck_schedule"), ["truck_id"], LABEL, threshold)
@@ -124,7 +195,7 @@ def traffic_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_traffic_readings(spark: SparkSession, data_dir: str, fraction: float = 0.75) -> DataFrame:
     """The times and routes whose vehicle count is above the exact quantile at ``fraction``."""
-    readings = with_reading_time(read_table(spark, data_dir, "traffic")).drop("accident")
+    readings = with_reading_time(scan_table(spark, data_dir, "traffic")).drop("accident")
     return above_quantile(readings, "no_of_vehicles", fraction)
 
 
@@ -135,3 +206,7 @@ def longest_trips(spark: SparkSession, data_dir: str, fraction: float = 0.75) ->
 
 def _with_efficiency(trucks: DataFrame) -> DataFrame:
     return trucks.withColumn("efficiency_category", three_bands("mileage_mpg", *EFFICIENCY_BANDS))
+
+
+def _outcome_counts() -> tuple[Column, Column]:
+    return F.count("*").alias("n"), F.sum(LABEL).alias("n_late")

@@ -13,7 +13,7 @@ from haulcast.plans.recipes import first_per_key, with_reading_time
 from haulcast.runtime import output_folder
 from haulcast.schemas import ROW_ID, SENSOR_MEASURES, WEATHER_CHANCES, WEATHER_MEASURES
 from haulcast.sources.csv_files import export_csv
-from haulcast.sources.tables import read_table
+from haulcast.sources.tables import read_table, scan_table
 
 
 def route_weather_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,8 @@ def origin_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accidents_in_heavy_traffic(spark: SparkSession, data_dir: str, min_vehicles: float = 2000) -> DataFrame:
     """The traffic readings with an accident and at least ``min_vehicles`` vehicles."""
-    return read_table(spark, data_dir, "traffic").where("accident = 1").where(F.col("no_of_vehicles") >= min_vehicles)
+    counted = drop_incomplete(scan_table(spark, data_dir, "traffic"), ["no_of_vehicles"])
+    return counted.where("accident = 1").where(F.col("no_of_vehicles") >= min_vehicles)
 
 
 def usable_route_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,7 @@ def repaired_experience(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_without_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traffic readings whose vehicle count lies within the interquartile fences."""
-    return remove_outliers(read_table(spark, data_dir, "traffic"), ["no_of_vehicles"])
+    return remove_outliers(scan_table(spark, data_dir, "traffic"), ["no_of_vehicles"])
 
 
 def drivers_csv_export(
@@ -73,11 +74,11 @@ def drivers_csv_export(
 ) -> DataFrame:
     """Export all drivers as CSV, replacing the last export, and return the rows as read from the files."""
     drivers = read_table(spark, data_dir, "drivers")
-    folder = f"{output_folder(spark, output_dir)}/drivers_export"
-    return export_csv(drivers, folder, index_by=[ROW_ID]) if row_index else export_csv(drivers.drop(ROW_ID), folder)
+    rows, index_by = (drivers, [ROW_ID]) if row_index else (drivers.drop(ROW_ID), [])
+    return export_csv(rows, output_folder(spark, output_dir), "drivers_export", index_by)
 
 
 def schedule_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the schedule as CSV with its times to the microsecond, and return the rows as read from the files."""
     schedule = read_table(spark, data_dir, "truck_schedule")
-    return export_csv(schedule, f"{output_folder(spark, output_dir)}/schedule_export")
+    return export_csv(schedule, output_folder(spark, output_dir), "schedule_export")

@@ -12,9 +12,9 @@ from haulcast.functions.values import constant
 from haulcast.operators import distributions, profiling
 from haulcast.operators.bootstrap import bootstrap_mean
 from haulcast.operators.correlation import correlations
-from haulcast.operators.numbering import missing_ids, missing_ranges
+from haulcast.operators.numbering import missing_ranges
 from haulcast.operators.series import Series
-from haulcast.plans.recipes import TRIP_SPAN, with_reading_time
+from haulcast.plans.recipes import TRIP_SPAN, sent_trips, with_reading_time
 from haulcast.runtime import union_all
 from haulcast.schemas import LABEL, NATURAL_KEYS, RAW_COLUMNS, ROW_ID, SENSOR_MEASURES, TRIP_ID
 from haulcast.sources.tables import read_table
@@ -53,9 +53,9 @@ def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def natural_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each raw table that has a natural key, how many rows lack it or repeat it."""
+    """For each raw table, how many rows lack its natural key or repeat it."""
     tables = {table: read_table(spark, data_dir, table) for table in NATURAL_KEYS}
-    tables["city_weather"] = with_reading_time(tables["city_weather"])
+    tables |= {table: with_reading_time(tables[table]) for table in ("traffic", "city_weather")}
     return union_all(_of_table(table, profiling.key_check(rows, NATURAL_KEYS[table])) for table, rows in tables.items())
 
 
@@ -64,12 +64,6 @@ def missing_id_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_ranges(read_table(spark, data_dir, "training_trips"), TRIP_ID)
 
 
-def unused_trip_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each id that the training table would have if it were numbered from 0 without gaps, but lacks."""
-    trips = read_table(spark, data_dir, "training_trips")
-    return missing_ids(trips, TRIP_ID, 0, trips.count() - 1)
-
-
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """All distinct values of each city weather column, which shows up misspellings and impossible codes."""
     return profiling.distinct_values(read_table(spark, data_dir, "city_weather").drop(ROW_ID))
@@ -95,6 +89,17 @@ def fleet_description(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.describe(_series(spark, data_dir, FLEET_MEASURES))
 
 
+def large_table_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, range and exact quartiles of the raw traffic, sent schedule and route weather."""
+    hours = duration_hours(*TRIP_SPAN).alias("trip_duration")
+    tables = {
+        "traffic": read_table(spark, data_dir, "traffic").select("no_of_vehicles", "accident"),
+        "schedule_inserts": sent_trips(spark, data_dir).select(LABEL, hours),
+        "routes_weather": read_table(spark, data_dir, "routes_weather").select(*SENSOR_MEASURES),
+    }
+    return profiling.describe(Series(tables)).withColumnsRenamed({"min": "min_value", "max": "max_value"})
+
+
 def reading_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quantiles of the traffic and weather measures."""
     return profiling.percentiles(_series(spark, data_dir, READING_MEASURES), PERCENTS)
@@ -111,6 +116,11 @@ def city_weather_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlations(read_table(spark, data_dir, "city_weather"), SENSOR_MEASURES)
 
 
+def truck_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the age, load and mileage of the trucks move together."""
+    return correlations(read_table(spark, data_dir, "trucks"), FLEET_MEASURES["trucks"])
+
+
 def weather_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each kind of city weather is reported, the commonest first."""
     return profiling.value_counts(read_table(spark, data_dir, "city_weather"), "description")

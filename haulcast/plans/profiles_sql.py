@@ -77,9 +77,8 @@ MISSING_VALUES = " UNION ALL ".join(
     for column, kind in TABLE_COLUMNS[table].items()
 )
 
-NATURAL_KEY_CHECKS = " UNION ALL ".join(
-    _key_check(table, tables.TIMED_CITY_WEATHER if table == "city_weather" else table) for table in NATURAL_KEYS
-)
+_TIMED = {"traffic": tables.TIMED_TRAFFIC, "city_weather": tables.TIMED_CITY_WEATHER}
+NATURAL_KEY_CHECKS = " UNION ALL ".join(_key_check(table, _TIMED.get(table, table)) for table in NATURAL_KEYS)
 
 MISSING_ID_RANGES = """
 SELECT previous + 1 AS first_missing, unique_id - 1 AS last_missing, unique_id - 1 - previous AS n_missing
@@ -90,10 +89,6 @@ FROM (
 WHERE unique_id - 1 > previous
 """
 
-UNUSED_TRIP_IDS = """
-SELECT unnest(range(count(*))) AS missing_id FROM training_trips EXCEPT SELECT unique_id FROM training_trips
-"""
-
 DISTINCT_VALUES = " UNION ".join(
     f"SELECT '{column}' AS column_name, {column}::VARCHAR AS text_value, NULL::DOUBLE AS number_value FROM city_weather"
     if kind in ("string", "date")
@@ -144,9 +139,9 @@ HISTOGRAMS = _histogram(
 
 TRIP_LENGTH_HISTOGRAM = _histogram(f"""
 SELECT 'truck_schedule' AS table_name, 'duration_hours' AS column_name, {_HOURS} AS x, (
-    SELECT ceil(greatest(log2(count(h)) + 1, least(
-        (max(h) - min(h)) * cbrt(count(h)) / (2 * (quantile_cont(h, 0.75) - quantile_cont(h, 0.25))), 10000
-    )))::INTEGER
+    SELECT ceil(greatest(
+        log2(count(h)) + 1, (max(h) - min(h)) * cbrt(count(h)) / (2 * (quantile_cont(h, 0.75) - quantile_cont(h, 0.25)))
+    ))::INTEGER
     FROM (SELECT {_HOURS} AS h FROM truck_schedule)
 ) AS k
 FROM truck_schedule

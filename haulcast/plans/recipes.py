@@ -7,20 +7,22 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulcast.functions.timestamps import HOUR, date_plus_hhmm
+from haulcast.functions.timestamps import HOUR, date_plus_hhmm, parse_timestamp
 from haulcast.functions.values import any_flag
 from haulcast.operators.aggregates import grouped
-from haulcast.operators.columns import drop_columns, drop_incomplete
+from haulcast.operators.columns import drop_columns, drop_incomplete, nan_to_null
 from haulcast.operators.dedupe import distinct_rows, keep_first
 from haulcast.operators.imputation import impute_mode, repair_negative
 from haulcast.operators.outliers import remove_outliers
 from haulcast.runtime import concurrently
-from haulcast.schemas import NATURAL_KEYS, ROW_ID, SENSOR_MEASURES, WEATHER_CHANCES
-from haulcast.sources.tables import read_table
+from haulcast.schemas import LABEL, NATURAL_KEYS, ROW_ID, SENSOR_MEASURES, WEATHER_CHANCES
+from haulcast.sources.tables import read_table, scan_table
 
 TRIP_SPAN = ("departure_date", "estimated_arrival")
 # Route weather is reported at 00:00, 06:00, 12:00 and 18:00.
 WEATHER_STEP = 6 * HOUR
+# The order in which schedule rows were sent.
+SENDING_ORDER = ("batch_no", "insert_id")
 
 
 def with_reading_time(readings: DataFrame) -> DataFrame:
@@ -41,12 +43,12 @@ def tidy_routes_weather(raw: DataFrame) -> DataFrame:
 
 def tidy_traffic(raw: DataFrame) -> DataFrame:
     """Fill missing vehicle counts with the commonest count and build the reading time."""
-    return with_reading_time(impute_mode(raw, ["no_of_vehicles"]))
+    return with_reading_time(impute_mode(nan_to_null(raw), ["no_of_vehicles"]))
 
 
 def tidy_drivers(raw: DataFrame) -> DataFrame:
     """Fill gender and style, repair negative experience, then drop its outliers and repeated rows."""
-    repaired = repair_negative(impute_mode(raw, ["gender", "driving_style"]), "experience")
+    repaired = repair_negative(impute_mode(nan_to_null(raw), ["gender", "driving_style"]), "experience")
     return distinct_rows(remove_outliers(repaired, ["experience"]), ROW_ID)
 
 
@@ -60,6 +62,7 @@ def tidy_trucks(raw: DataFrame) -> DataFrame:
     return remove_outliers(drop_incomplete(raw, ["load_capacity_pounds", "fuel_type"]), ["truck_age"])
 
 
+# Each takes its table with NaN or with null for a missing number, and returns it with null.
 RECIPES = {
     "truck_schedule": lambda raw: raw,
     "trucks": tidy_trucks,
@@ -73,7 +76,19 @@ RECIPES = {
 
 def cleaned_tables(spark: SparkSession, data_dir: str, names: Iterable[str] = RECIPES) -> dict[str, DataFrame]:
     """Read and clean raw tables. Their fences are fitted side by side; the rest stays lazy."""
-    return dict(concurrently(spark, lambda name: (name, RECIPES[name](read_table(spark, data_dir, name))), names))
+    return dict(concurrently(spark, lambda name: (name, RECIPES[name](scan_table(spark, data_dir, name))), names))
+
+
+def sent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row that was sent to the stored schedule, with its times read from text. Bad text gives null."""
+    return read_table(spark, data_dir, "schedule_inserts").withColumns({end: parse_timestamp(end) for end in TRIP_SPAN})
+
+
+def revised_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sent trip as it was last revised, if its outcome is known."""
+    newest_first = [F.desc_nulls_last(name) for name in ("event_date", *SENDING_ORDER)]
+    keyed = sent_trips(spark, data_dir).where("row_index IS NOT NULL")
+    return keep_first(keyed, ["row_index"], newest_first).where(f"{LABEL} IN (0, 1)")
 
 
 def first_per_key(df: DataFrame, table: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from haulcast.functions.timestamps import DAY
 from haulcast.ml.encoding import Vocabulary
 from haulcast.ml.scaling import fit_scales, standardize
-from haulcast.operators.aggregates import mean_then_mode
+from haulcast.operators.aggregates import mean_then_mode, totals_so_far
 from haulcast.operators.categories import priority_category, quantile_bands
 from haulcast.operators.columns import drop_incomplete
 from haulcast.operators.imputation import impute_mode
@@ -31,24 +31,36 @@ WEATHER_WORST_FIRST = ("Bad", "Average", "Good")
 _TRIP = tuple(RAW_COLUMNS["truck_schedule"])
 
 
+def traffic_sightings(traffic: DataFrame) -> DataFrame:
+    """The distinct timed vehicle counts, each with the ``previous`` time at which its route reported the same values.
+
+    Such a reading is new to a trip exactly if that previous time is not after the departure.
+    """
+    readings = traffic.select("route_id", "accident", "no_of_vehicles", "datetime")
+    previous = "lag(datetime) OVER (PARTITION BY route_id, accident, no_of_vehicles ORDER BY datetime) AS previous"
+    return drop_incomplete(readings, ["route_id", "no_of_vehicles", "datetime"]).distinct().selectExpr("*", previous)
+
+
+def moments_under_way(trips: DataFrame, moments: DataFrame) -> DataFrame:
+    """Repeat trips for each distinct row of ``moments`` on their route with a ``datetime`` strictly under way."""
+    return interval_join(trips, moments.distinct(), ["route_id"], TRIP_SPAN, "datetime", closed=False)
+
+
 def mean_distinct_traffic(trips: DataFrame, traffic: DataFrame) -> DataFrame:
     """For each trip and ``accident`` value, the mean of the distinct vehicle counts met strictly under way.
 
-    A count is new to a trip if its previous occurrence on the route is not after the departure.
-    Readings that share a time and a previous time can therefore be summed before the join, which
-    spares pairing every trip on a busy route with every counter only to remove repeats afterwards.
+    A trip is joined to each moment once, however many counters report then. It takes from that moment the
+    running total, up to its departure, of the readings ordered by their previous time.
     """
-    previous = "lag(datetime) OVER (PARTITION BY route_id, accident, no_of_vehicles ORDER BY datetime) AS previous"
-    sightings = (
-        drop_incomplete(traffic.select("route_id", "accident", "no_of_vehicles", "datetime"))
-        .distinct()
-        .selectExpr("*", previous)
-        .groupBy("route_id", "accident", "datetime", "previous")
+    moment = ["route_id", "accident", "datetime"]
+    news = materialize(
+        traffic_sightings(traffic.where("accident IS NOT NULL"))
+        .groupBy(*moment, F.col("previous").alias("departure_date"))
         .agg(F.expr("sum(no_of_vehicles) AS total"), F.expr("count(*) AS n"))
     )
     return (
-        interval_join(trips, sightings, ["route_id"], TRIP_SPAN, "datetime", closed=False)
-        .where("previous IS NULL OR previous <= departure_date")
+        totals_so_far(moments_under_way(trips, news.select(*moment)), news, moment, "departure_date")
+        .where("n IS NOT NULL")
         .groupBy(*trips.columns, "accident")
         .agg(F.expr("sum(total) / sum(n) AS no_of_vehicles"))
     )

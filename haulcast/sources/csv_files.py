@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,13 @@ from pyspark.sql.types import StructType
 from haulcast.functions.values import quoted
 from haulcast.operators.columns import nan_to_null
 from haulcast.operators.numbering import number_rows
-from haulcast.sources.versions import VersionedFolder
+from haulcast.sources import files
 
 ROW_INDEX = "row_index"
 # A file with line breaks in its fields cannot be split between tasks, so files are kept short.
 MAX_ROWS_PER_FILE = 2_000_000
 
+_EXPORT_MARKER = "_EXPORT"
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -49,20 +51,23 @@ def write_csv(df: DataFrame, path: str) -> None:
     ).csv(path)
 
 
-def export_csv(df: DataFrame, folder: str, index_by: Sequence[str] = ()) -> DataFrame:
-    """Make ``df`` the folder's current export, replacing the last, and return the rows read back.
+def export_csv(df: DataFrame, output_dir: str, name: str, index_by: Sequence[str] = ()) -> DataFrame:
+    """Make ``<output_dir>/<name>`` a plain CSV folder of ``df``, and return the rows read back.
 
-    With ``index_by``, a leading ``row_index`` counts the rows from 0 in the order of those columns
-    and takes their place.
+    An earlier export gives way only when the new one is complete, and is then kept under ``_replaced``. A folder
+    of that name that is no export is refused. With ``index_by``, a leading ``row_index`` counts the rows from 0
+    in the order of those columns and takes their place.
     """
+    spark, folder, run = df.sparkSession, f"{output_dir}/{name}", f"{name}-{uuid.uuid4().hex}"
+    replacing = files.exists(spark, folder)
+    if replacing and not files.exists(spark, f"{folder}/{_EXPORT_MARKER}"):
+        raise FileExistsError(f"{folder} exists and is not an export")
     if index_by:
-        others = [quoted(name) for name in df.columns if name not in index_by]
+        others = [quoted(column) for column in df.columns if column not in index_by]
         df = number_rows(df, index_by, ROW_INDEX).select(ROW_INDEX, *others)
-    with VersionedFolder(df.sparkSession, folder).new_version() as path:
-        write_csv(df, path)
-    return read_csv(df.sparkSession, path, df.schema, multiline=True)
-
-
-def read_export(spark: SparkSession, folder: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read the rows that were last exported to a folder."""
-    return read_csv(spark, VersionedFolder(spark, folder).latest(), schema, multiline=True)
+    write_csv(df, f"{output_dir}/_{run}")
+    files.write_text(spark, f"{output_dir}/_{run}/{_EXPORT_MARKER}", "")
+    if replacing:
+        files.move(spark, folder, f"{output_dir}/_replaced/{run}")
+    files.move(spark, f"{output_dir}/_{run}", folder)
+    return read_csv(spark, folder, df.schema, multiline=True)

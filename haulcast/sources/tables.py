@@ -14,7 +14,10 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def scan_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table with its declared schema and its values as stored, for jobs that handle NaN themselves."""
+    """Read a table with its declared schema and its values as stored, for jobs that handle NaN themselves.
+
+    Only filters on stored values reach the Parquet scan.
+    """
     return spark.read.schema(ddl(TABLE_COLUMNS[table])).parquet(table_path(data_dir, table))
 
 

@@ -11,7 +11,7 @@ from hypothesis import settings
 
 from haulcast.runtime import small_table
 from haulcast.schemas import RAW_COLUMNS, TABLE_COLUMNS
-from tests.support import data_dir, start_session
+from tests.support import data_dir, physical_plan, start_session
 
 settings.register_profile("spark", deadline=None, max_examples=12, derandomize=True, database=None)
 settings.load_profile("spark")
@@ -38,6 +38,21 @@ def without_broadcasts(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def stored_plans(monkeypatch, spark) -> list[str]:
+    """The physical plans of all that is written or checkpointed during a test, which a result's own plan hides."""
+    plans, frame = [], type(spark.range(0))
+    write, checkpoint = frame.write.fget, frame.checkpoint
+
+    def noted(df):
+        plans.append(physical_plan(df))
+        return df
+
+    monkeypatch.setattr(frame, "write", property(lambda df: write(noted(df))))
+    monkeypatch.setattr(frame, "checkpoint", lambda df: checkpoint(noted(df)))
+    return plans
+
+
 @pytest.fixture(scope="session")
 def rough_data(tmp_path_factory) -> str:
     """The test tables made dirtier: shuffled, with more repeats, nulls and NaN, and with a huge gap in the ids."""

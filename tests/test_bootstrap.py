@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from haulcast.operators.bootstrap import bootstrap_mean
-from haulcast.plans.delay_analysis import truck_delay_intervals
+from haulcast.plans.delay_analysis import late_share_intervals
 from haulcast.plans.profiles import group_mean_interval
 from tests.support import rows
 
@@ -59,10 +59,18 @@ def test_route_intervals_are_close_to_the_normal_ones(spark, rough_data):
 
 def test_truck_intervals_are_binomial_percentiles(spark, rough_data):
     trips = pd.read_parquet(f"{rough_data}/truck_schedule.parquet").dropna(subset=["truck_id", "delay"])
-    found = truck_delay_intervals(spark, rough_data).collect()
+    found = late_share_intervals(spark, rough_data).collect()
     shares = trips.groupby("truck_id")["delay"].mean().to_dict()
     assert {row.truck_id: row.late_share for row in found} == pytest.approx(shares)
     for row in found:
         draws = np.random.default_rng(0).binomial(row.n, row.late_share, 20_000) / row.n
         bounds = np.quantile(draws, [0.005, 0.07, 0.93, 0.995])
         assert bounds[0] <= row.ci_low <= bounds[1] and bounds[2] <= row.ci_high <= bounds[3]
+
+
+def test_groups_with_equal_values_draw_independently(table):
+    twins = table([(group, float(value)) for group in range(60) for value in range(120)], "g int, x double")
+    ends = np.array(rows(bootstrap_mean(twins, ["g"], "x", shard_values=128)["ci_low", "ci_high"]))
+    assert len(np.unique(ends, axis=0)) == 60
+    error = np.arange(120).std() / math.sqrt(120)
+    assert ends.mean(axis=0) == pytest.approx([59.5 - 1.96 * error, 59.5 + 1.96 * error], abs=0.05 * error)

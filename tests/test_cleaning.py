@@ -8,7 +8,7 @@ from haulcast.operators.dedupe import distinct_rows, flag_duplicates, keep_first
 from haulcast.operators.imputation import impute_mode, repair_negative
 from haulcast.operators.outliers import apply_fences, fence_report, first_failed, fit_fences, remove_outliers
 from haulcast.plans import cleaning, extracts
-from haulcast.sources.csv_files import read_export
+from haulcast.sources.csv_files import read_csv
 from haulcast.sources.versions import read_published
 from tests.support import data_dir, physical_plan, rows
 
@@ -105,4 +105,5 @@ def test_filters_and_column_choices_reach_the_scan(spark):
 @pytest.mark.parametrize(("job", "folder"), [(cleaning.clean_traffic, "traffic"), (cleaning.clean_drivers, "drivers")])
 def test_cleaned_tables_are_exported_whole(spark, tmp_path, job, folder):
     cleaned = job(spark, data_dir("sf0.001"), str(tmp_path))
-    assert rows(read_export(spark, f"{tmp_path}/{folder}_csv", cleaned.schema)) == rows(cleaned.replace("", None))
+    exported = read_csv(spark, f"{tmp_path}/{folder}_csv", cleaned.schema, multiline=True)
+    assert rows(exported) == rows(cleaned.replace("", None))

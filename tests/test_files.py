@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 
 from haulcast.plans.extracts import drivers_csv_export
-from haulcast.sources.csv_files import export_csv, read_csv, read_export
+from haulcast.sources.csv_files import export_csv, read_csv
 from haulcast.sources.versions import VersionedFolder, publish_table, read_published
 from tests.support import at, data_dir, rows
 
@@ -20,18 +20,18 @@ def test_awkward_values_survive_the_export(table, tmp_path):
     times = at("2019-03-10 02:30:00.000001"), date(2019, 1, 2)
     data = [(i, text, numbers[i % 4], *times) for i, text in enumerate([*AWKWARD, "x" * 50_000])]
     df = table(data, "id bigint, t string, x double, time timestamp_ntz, day date")
-    assert rows(export_csv(df, str(tmp_path))) == data
+    assert rows(export_csv(df, str(tmp_path), "out")) == data
 
 
 @given(texts=st.lists(st.text('a ,"\\\n\r\t#﻿', min_size=1, max_size=6), min_size=1, max_size=20))
 def test_any_text_survives_in_any_position(table, tmp_path_factory, texts):
     df = table([(text, i, text) for i, text in enumerate(texts)], "first string, id int, last string").coalesce(1)
-    assert rows(export_csv(df, str(tmp_path_factory.mktemp("csv")))) == rows(df)
+    assert rows(export_csv(df, str(tmp_path_factory.mktemp("csv")), "out")) == rows(df)
 
 
 def test_missing_values_and_empty_text_come_back_null(table, tmp_path):
     df = table([(30, "", math.nan), (10, None, None)], "id int, t string, x double")
-    exported = export_csv(df, str(tmp_path), index_by=["id"])
+    exported = export_csv(df, str(tmp_path), "out", index_by=["id"])
     assert (exported.columns, rows(exported)) == (["row_index", "t", "x"], [(0, None, None), (1, None, None)])
     lines = {line for path in tmp_path.glob("*/*.csv") for line in path.read_text().splitlines()}
     assert lines == {"row_index,t,x", "0,,", "1,,"}
@@ -41,7 +41,18 @@ def test_a_rerun_replaces_the_export(spark, tmp_path):
     drivers_csv_export(spark, data_dir("sf0.01"), str(tmp_path))
     latest = drivers_csv_export(spark, data_dir("sf0.001"), str(tmp_path), row_index=False)
     assert latest.columns[0] == "driver_id"
-    assert rows(read_export(spark, f"{tmp_path}/drivers_export", latest.schema)) == rows(latest)
+    plain = spark.read.options(header=True, multiLine=True, escape='"').schema(latest.schema)
+    assert rows(plain.csv(f"{tmp_path}/drivers_export")) == rows(latest)
+    assert rows(plain.csv(str(tmp_path), recursiveFileLookup=True)) == rows(latest)
+    assert list(tmp_path.glob("_replaced/drivers_export-*/*.csv"))
+
+
+def test_an_export_leaves_a_folder_of_other_files_alone(table, tmp_path):
+    (tmp_path / "out").mkdir()
+    (tmp_path / "out/notes.csv").write_text("mine")
+    with pytest.raises(FileExistsError, match="not an export"):
+        export_csv(table([(1,)], "x int"), str(tmp_path), "out")
+    assert (tmp_path / "out/notes.csv").read_text() == "mine"
 
 
 def test_types_are_inferred_and_a_wrong_header_is_refused(spark, tmp_path):

@@ -23,9 +23,9 @@ def test_most_jobs_have_sql():
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_sql(spark, rough_data, name):
+def test_job_matches_its_sql(spark, rough_data, stored_plans, name):
     result = JOBS[name](spark, rough_data)
-    plan = physical_plan(result)
+    plan = "".join([*stored_plans, physical_plan(result)])
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
     assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
     assert_matches_sql(result, sql_of(JOBS[name]), rough_data)

@@ -1,10 +1,10 @@
 import pytest
 
 from haulcast.operators import skew
-from haulcast.plans import trip_features, trip_features_sql
+from haulcast.plans import trip_conditions, trip_features, trip_features_sql, trip_joins
 from haulcast.plans.trip_conditions import mean_distinct_traffic
 from haulcast.plans.trip_features import PER_TRIP, PER_TRUCK_AND_ROUTE
-from haulcast.schemas import TABLE_COLUMNS, ddl
+from haulcast.schemas import TABLE_COLUMNS, WEATHER_MEASURES, ddl
 from tests.support import assert_matches_sql, at, data_dir, rows
 
 TRIPS = ddl(TABLE_COLUMNS["truck_schedule"])
@@ -66,3 +66,76 @@ def test_features_are_the_same_when_every_join_is_salted(spark, without_broadcas
     folder = data_dir("sf0.001")
     assert_matches_sql(trip_features.trip_features(spark, folder), trip_features_sql.TRIP_FEATURES, folder)
     assert len(salted) == 8 and None not in salted
+
+
+def test_more_counters_give_no_more_joined_rows(table, monkeypatch):
+    joined, join = [], trip_conditions.interval_join
+
+    def counted(*arguments, **options):
+        met = join(*arguments, **options)
+        joined.append(met.count())
+        return met
+
+    monkeypatch.setattr(trip_conditions, "interval_join", counted)
+    trips = table([(hour, 7, "r", at(f"{hour:02}:00"), at("23:00"), 0) for hour in range(10)], TRIPS)
+    for counters in (3, 30):
+        counts = [("r", at(f"{hour:02}:00"), (n + 1) * hour**2 % 97, 0) for hour in range(24) for n in range(counters)]
+        mean_distinct_traffic(trips, table(counts, TRAFFIC))
+    assert joined == [sum(22 - hour for hour in range(10))] * 2
+
+
+@pytest.fixture(scope="module")
+def small_carrier(table):
+    """Cleaned tables, made up for the test: a punctual day trip, a late night trip, and a trip of an unknown truck."""
+    measures = ddl({name: TABLE_COLUMNS["city_weather"][name] for name in WEATHER_MEASURES})
+    midnight, one = at("2019-01-02 00:00"), at("2019-01-02 01:00")
+
+    def weather(place: str, time: str, readings: list[tuple]):
+        data = [(n, key, when, temp, 1, sky, 0, 50, 9, 1000) for n, (key, when, temp, sky) in enumerate(readings)]
+        return table(data, f"row_id long, {place} string, {time} timestamp_ntz, {measures}")
+
+    plain = {
+        "truck_schedule": [
+            (0, 1, "r", at("05:00"), at("07:20"), 0),
+            (1, 2, "s", at("22:00"), one, 1),
+            (2, 9, "r", at("05:00"), at("07:00"), 1),
+        ],
+        "trucks": [(0, 1, 4, 1000, 20, "gas"), (1, 2, 6, 3000, 15, "diesel"), (2, 1, 4, 1000, 99, "gas")],
+        "drivers": [(truck, f"d{truck}", "A", "female", 40, 9, "proactive", 7, truck, 55) for truck in (1, 2)],
+        "routes": [(0, "r", "x", "y", 100, 2), (1, "s", "y", "x", 300, 3)],
+        "weather_categories": [("Sun", "Good"), ("Fog", "Bad")],
+    }
+    along = [("r", at("00:00"), 10, "Fog"), ("r", at("06:00"), 20, "Sun"), ("r", at("12:00"), 60, "Sun")]
+    along += [("s", at("18:00"), 30, "Sun"), ("s", midnight, 50, "Fog")]
+    cities = [("x", at("05:00"), 1, "Sun"), ("y", at("07:00"), 2, "Sun")]
+    cities += [("y", at("22:00"), 3, "Fog"), ("x", one, 4, "Fog")]
+    counts = [("r", at("05:00"), 10, 0), ("r", at("06:00"), 20, 0), ("r", at("06:00"), 60, 0)]
+    counts += [("r", at("09:00"), 999, 1), ("s", at("23:00"), 500, 1)]
+    return {name: table(data, ddl(TABLE_COLUMNS[name])) for name, data in plain.items()} | {
+        "routes_weather": weather("route_id", "date", along),
+        "city_weather": weather("city_id", "datetime", cities),
+        "traffic": table(counts, TRAFFIC),
+    }
+
+
+def test_trip_features_worked_by_hand(small_carrier):
+    shown = "unique_id", "driver_id", "route_avg_temp", "route_description", "origin_temp", "dest_temp"
+    shown += "avg_no_of_vehicles", "accident", "mileage_mpg", "distance", "is_midnight"
+    assert rows(trip_features.build_trip_features(small_carrier).select(*shown)) == [
+        (0, "d1", 30.0, "Sun", 1.0, 2.0, 30.0, 0, 20, 100.0, 0),
+        (1, "d2", 40.0, "Fog", 3.0, 4.0, 500.0, 1, 15, 300.0, 1),
+    ]
+
+
+def test_trip_conditions_worked_by_hand(small_carrier):
+    shown = "truck_id", "traffic_class", "traffic_class_code", "weather_category", "weather_category_code", "distance"
+    assert rows(trip_conditions.build_trip_conditions(small_carrier).select(*shown, "load_capacity_pounds")) == [
+        (1, "Low", 1, "Good", 1, -1.0, pytest.approx(-(0.5**0.5))),
+        (2, "High", 0, "Bad", 0, 1.0, pytest.approx(2**0.5)),
+    ]
+
+
+def test_departure_day_conditions_worked_by_hand(small_carrier):
+    found = trip_joins.build_departure_day_conditions(small_carrier)
+    expected = [("d1", temp, *traffic) for temp in (10.0, 20.0, 60.0) for traffic in ((1, 10.0), (2, 80.0))]
+    assert rows(found["driver_id", "temp", "n_readings", "total_vehicles"]) == expected
