@@ -28,7 +28,7 @@ FROM trucks WHERE truck_age IS NOT NULL GROUP BY ALL
 
 ROUTE_LENGTH_BY_OUTCOME = f"""
 SELECT delay, count(*) AS n, avg(distance) AS mean_distance, avg(average_hours) AS mean_average_hours
-FROM truck_schedule JOIN {tables.ROUTES} AS r USING (route_id) GROUP BY ALL
+FROM truck_schedule JOIN {tables.ROUTES} AS r USING (route_id) WHERE delay IS NOT NULL GROUP BY ALL
 """
 
 DELAY_RATE_BY_TRUCK_TRAIT = " UNION ALL ".join(

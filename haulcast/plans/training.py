@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from haulcast.ml import evaluation
 from haulcast.ml.classifiers import Boosting, Forest, Logistic, Setting
 from haulcast.ml.oversampling import oversample
-from haulcast.ml.scoring import load_model, save_model, score
+from haulcast.ml.scoring import has_model, load_model, save_model, score
 from haulcast.ml.splits import SPLIT, SPLITS, VALIDATION
 from haulcast.ml.tracking import Run, RunLog, now_millis
 from haulcast.ml.tuning import CrossValidation, Search
