@@ -18,11 +18,13 @@ from haulcast.functions.values import as_column
 from haulcast.llm.frames import document_key, rows_of, store
 from haulcast.llm.linking import linked_groups, shared_buckets
 from haulcast.llm.minhash import MultiIndex, shared_shingles, shingle_sets
-from haulcast.llm.texts import map_texts, rows_as_lists
+from haulcast.llm.texts import as_lists, map_texts, rows_as_lists
 from haulcast.runtime import shuffle_partitions
 
 # How many shingles, of 8 bytes each, a task holds while it confirms pairs.
 SHINGLES_PER_LANE = 2_000_000
+# In a larger bucket, counting its members' shingles costs less than comparing their signatures.
+CROWDED_BUCKET = 64
 
 
 @dataclass(frozen=True)
@@ -73,7 +75,8 @@ class NearDuplicates:
         members = shared_buckets(items.select("id", "sketch"), index, compare_sketches=False)
 
         suspects = items.join(members.select("id").distinct(), "id").join(texts, "doc")
-        sets = store(map_texts(suspects, "text", ["id"], self._full_sets, "size long, shingles binary"))
+        sets = store(map_texts(suspects, "text", ["id"], self._full_sets, "size long, shingles array<long>"))
+        members = self._without_loners(members, sets)
         linked = items.join(linked_groups(items, members, index, partial(self._confirm, sets)), "id")
 
         group_firsts = store(linked.groupBy("component").agg(earliest.alias("first")))
@@ -87,7 +90,33 @@ class NearDuplicates:
 
     def _full_sets(self, texts: pa.Array) -> tuple:
         sets = shingle_sets(texts, self.shingle_words)
-        return list(map(len, sets)), [shingles.tobytes() for shingles in sets]
+        sizes = np.fromiter(map(len, sets), np.int64)
+        return sizes, as_lists(np.concatenate(sets).view(np.int64), sizes)
+
+    def _without_loners(self, members: DataFrame, sets: DataFrame) -> DataFrame:
+        """Take out of crowded buckets the documents that cannot be linked with any member of such a bucket.
+
+        A passage that many documents share crowds them together. But one whose own shingles, which none of
+        the others has, exceed what a link allows to differ need not be compared with them at all.
+        """
+        needed, whole = self._ratio
+        crowded = store(members.groupBy("bucket").count().where(F.col("count") > CROWDED_BUCKET))
+        crowd = sets.join(members.join(crowded, "bucket").select("id").distinct(), "id")
+        loners = (
+            crowd.select("id", "size", F.explode("shingles").alias("shingle"))
+            .groupBy("shingle")
+            .agg(F.min("id").alias("id"), F.max("id").alias("last"), F.max("size").alias("size"))
+            .where("id = last")
+            .groupBy("id", "size")
+            .agg(F.count("*").alias("own"))
+            .where((F.col("size") - F.col("own")) * whole < F.col("size") * needed)
+        )
+        marked = members.join(loners.select("id", "own"), "id", "left").join(crowded, "bucket", "left")
+        return store(marked.where("own IS NULL OR `count` IS NULL").select("bucket", "id"))
+
+    @property
+    def _ratio(self) -> tuple[int, int]:
+        return Fraction(self.similarity).limit_denominator().as_integer_ratio()
 
     def _confirm(self, sets: DataFrame, pairs: DataFrame) -> DataFrame:
         """The pairs that are similar enough. A set travels once to each lane that needs it, not once per pair.
@@ -111,14 +140,15 @@ class NearDuplicates:
         )
 
     def _similar_pairs(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        needed, whole = Fraction(str(self.similarity)).as_integer_ratio()
+        needed, whole = self._ratio
         held, held_lane = {}, None
         for batch in batches:
             links = []
-            for lane, item, packed, partners in zip(*(column.to_pylist() for column in batch.columns)):
+            keys = (batch[name].to_pylist() for name in ("lane", "id", "partners"))
+            for listed, lane, item, partners in zip(batch["shingles"], *keys):
                 if lane != held_lane:
                     held, held_lane = {}, lane
-                shingles = np.frombuffer(packed, np.uint64)
+                shingles = listed.values.to_numpy().view(np.uint64)
                 if partners is None:
                     held[item] = shingles
                 for partner in partners or ():
