@@ -15,7 +15,7 @@ from haulcast.llm.frames import store
 from haulcast.llm.proximity_graph import BATCH, ProximityGraph
 from haulcast.llm.texts import as_lists, owners, rows_as_lists
 from haulcast.llm.vectors import as_matrix, best_per_query, first_per_query, search_tiles, usable_vectors
-from haulcast.runtime import collect_bounded
+from haulcast.runtime import collect_bounded, shuffle_partitions
 
 MAX_DIMENSIONALITIES = 10_000
 # Squares of larger components could overflow a double. No 32-bit float comes near.
@@ -46,12 +46,12 @@ class GraphSearch:
     vector_col: str = "embedding"
 
     def build(self, vectors: DataFrame) -> DataFrame:
-        """The index, an ordinary table to keep: per node its shard, the ``ids`` that have its ``vector``, and ``edges``."""
+        """The index, as an ordinary table: per node its shard, the ``ids`` that have its ``vector``, and ``edges``."""
         rows = store(self._usable(vectors))
         sizes = _by_dimensionality(rows.groupBy("dim").agg(F.ceil(F.count("*") / self.shard_rows).alias("shards")))
         dealt = rows.join(sizes, "dim").withColumn("shard", F.pmod(F.xxhash64("id", "vector"), "shards"))
-        # Few bytes mean much work here, so there are enough tasks for most shards to get their own.
-        tasks = 4 * (sizes.agg(F.sum("shards")).first()[0] or 1)
+        # Few bytes mean much work here, so Spark must not merge these tasks by their size.
+        tasks = 4 * min(sizes.agg(F.sum("shards")).first()[0] or 1, shuffle_partitions(rows.sparkSession))
         shards = dealt.repartition(tasks, "dim", "shard").groupBy("dim", "shard")
         return store(shards.applyInArrow(lambda shard: self._build_shard(shard), _NODES))
 
@@ -79,13 +79,14 @@ class GraphSearch:
         turn[np.linalg.norm(points - points.mean(axis=0), axis=1).argmin()] = -1
         order = np.argsort(turn)
         points, node_of_row = points[order], np.argsort(order)[point_of_row.ravel()]
+        ids_by_node = rows["id"].to_numpy()[np.argsort(node_of_row, kind="stable")]
         graph = ProximityGraph.build(points - points[0], self.degree, self.build_beam, self.alpha)
         return pa.table(
             {
                 "dim": rows["dim"][: len(points)],
                 "shard": rows["shard"][: len(points)],
                 "node": np.arange(len(points)),
-                "ids": as_lists(rows["id"].to_numpy()[np.argsort(node_of_row, kind="stable")], np.bincount(node_of_row)),
+                "ids": as_lists(ids_by_node, np.bincount(node_of_row)),
                 "vector": rows_as_lists(points),
                 "edges": rows_as_lists(graph.edges),
             }

@@ -67,18 +67,21 @@ class InnerProductSearch:
         bands = self._shards_by_band(rows)
         shard = F.col("first_shard") + F.pmod(F.xxhash64("id", "vector"), "shards")
         dealt = rows.join(F.broadcast(bands), ["dim", "band"]).select("id", "vector", "dim", shard.alias("shard"))
-        search = partial(search_tiles, query_count=asked.count(), search=partial(self._search_shard, k), score_type="long")
+        in_shard = partial(self._search_shard, k)
+        search = partial(search_tiles, query_count=asked.count(), search=in_shard, score_type="long")
 
         opening = asked.selectExpr("id", "vector", "dim", "0L AS shard", f"{_LONG.min}L AS bar")
         first_hits = store(search(dealt.where("shard = 0"), opening))
-        bars = first_hits.groupBy(F.col("query_id").alias("id")).agg(F.min("score").alias("bar"), F.count("*").alias("n"))
+        kth_score = F.when(F.count("*") >= k, F.min("score"))
+        bars = first_hits.groupBy(F.col("query_id").alias("id")).agg(kth_score.alias("bar"))
         tiers = bands.select("dim", "first_shard", "shards", "longest").distinct()
         sent = (
-            asked.join(bars.where(F.col("n") >= k), "id", "left")
+            asked.join(bars, "id", "left")
             .withColumn("bar", F.coalesce("bar", F.lit(_LONG.min)))
             .join(F.broadcast(tiers), "dim")
             .where(F.col("length") * F.col("longest") * (1 + _MARGIN) >= F.col("bar"))
-            .selectExpr("id", "vector", "dim", "bar", "explode(sequence(first_shard, first_shard + shards - 1)) AS shard")
+            .withColumn("shard", F.expr("explode(sequence(first_shard, first_shard + shards - 1))"))
+            .select(opening.columns)
         )
         other_hits = search(dealt.where("shard > 0"), sent.where("shard > 0"))
         return best_per_query(first_hits.unionByName(other_hits), k, F.desc("score"))
@@ -124,11 +127,13 @@ class InnerProductSearch:
         narrow, wide = active[by_coordinates], active[~by_coordinates]
 
         possible = np.empty((len(active), len(bucket)), bool)
-        possible[~by_coordinates] = np.outer(asked.lengths[wide] * (1 + _MARGIN), offered.lengths[bucket]) >= bars[wide, None]
+        at_most = np.outer(asked.lengths[wide] * (1 + _MARGIN), offered.lengths[bucket])
+        possible[~by_coordinates] = at_most >= bars[wide, None]
         # Two directions within some angle of each other are also within it in their angles to any axis.
         focus = asked.focus[narrow]
         gaps = np.abs(offered.angles[bucket].T[focus] - asked.angles[narrow[:, None], focus][:, :, None])
-        possible[by_coordinates] = (gaps <= np.arccos(least_cosine[by_coordinates])[:, None, None] + _MARGIN).all(axis=1)
+        widest_angle = np.arccos(least_cosine[by_coordinates]) + _MARGIN
+        possible[by_coordinates] = (gaps <= widest_angle[:, None, None]).all(axis=1)
         query, candidate = np.nonzero(possible)
         return active[query], bucket[candidate]
 

@@ -58,9 +58,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity. The labels of a fifth, marked ``held_out``, are kept from training."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    predicted = (F.col("score") >= 0.5).cast("int")
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     scores = toxicity_model(docs, data_dir).score(docs)
-    return scores.select("doc_id", _toxicity_held_out().alias("held_out"), "score", predicted.alias("predicted"), "toxic_words")
+    return scores.select("doc_id", _toxicity_held_out().alias("held_out"), "score", predicted, "toxic_words")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +109,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFra
 
 def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
     """Learn from those of the documents whose labels are not held out."""
-    return fit_toxicity_model(docs, read_corpus_table(docs.sparkSession, data_dir, "labels").where(~_toxicity_held_out()))
+    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
+    return fit_toxicity_model(docs, labels.where(~_toxicity_held_out()))
 
 
 def standard_mix(docs: DataFrame) -> Mix:

@@ -36,7 +36,7 @@ class Mix:
     schedule: DataFrame
 
     def report(self) -> DataFrame:
-        """For each document its id, ``size``, ``source_size``, its source's ``target``, the words ``taken`` and ``source``."""
+        """For each document its id, ``size``, ``source_size``, the source's ``target``, ``taken`` and ``source``."""
         uses = self.schedule.groupBy("doc").agg(F.sum("size").alias("taken"))
         taken = F.coalesce("taken", F.lit(0)).alias("taken")
         return self.sizes.join(uses, "doc", "left").select(
@@ -105,16 +105,18 @@ def _schedule(sizes: DataFrame, budget: int, slack: int, max_epochs: int, seed:
     ranges = RANGES_PER_TASK * shuffle_partitions(sizes.sparkSession)
     reach = F.col("target") + slack
     epochs = F.least(F.ceil(reach / F.col("source_size")), F.lit(max_epochs)).cast("int")
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "epoch", "doc"), 20) / 2.0**44
     queued = (
         sizes.where("size > 0 AND target > 0")
         .select("doc", "size", "queue", "target", F.explode(F.sequence(F.lit(0), epochs - 1)).alias("epoch"))
-        .withColumn("turn", F.col("epoch") + F.shiftrightunsigned(F.xxhash64(F.lit(seed), "epoch", "doc"), 20) / 2.0**44)
+        .withColumn("turn", F.col("epoch") + lot)
     )
     served = _running_total(queued, ["queue"], F.floor(F.col("turn") * ranges), ["turn", "doc"])
     timed = served.where(F.col("total") <= reach).withColumn("finish", F.col("total") / F.col("target"))
     timed = store(timed.select("doc", "size", "queue", "epoch", "finish"))
     merged = _running_total(timed, [], F.floor(-ranges / (1 + F.col("finish"))), ["finish", "queue", "epoch", "doc"])
-    return merged.where(F.col("total") <= budget).selectExpr("doc", "size", "epoch", "finish", "total - size AS position")
+    taken = merged.where(F.col("total") <= budget)
+    return taken.selectExpr("doc", "size", "epoch", "finish", "total - size AS position")
 
 
 def _running_total(df: DataFrame, within: list[str], key_range: Column, order: list[str]) -> DataFrame:

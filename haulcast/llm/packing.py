@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from haulcast.llm.frames import store
 from haulcast.llm.tokens import ID_TYPE
+from haulcast.runtime import shuffle_partitions
 
 
 class OpenWindows:
@@ -69,7 +70,8 @@ def pack(pieces: DataFrame, window: int, pieces_per_shard: int = 50_000) -> Data
     pieces = store(pieces.drop("sequence_id", "offset"))
     shards = max(1, math.ceil(pieces.count() / pieces_per_shard))
     drawn = pieces.select(F.struct("*").alias("piece"), "length", F.xxhash64(F.struct("*")).alias("draw"))
-    dealt = drawn.withColumn("shard", F.pmod("draw", shards)).repartition(2 * shards, "shard")
+    tasks = min(2 * shards, shuffle_partitions(pieces.sparkSession))
+    dealt = drawn.withColumn("shard", F.pmod("draw", shards)).repartition(tasks, "shard")
 
     def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows, filling = OpenWindows(window), None
@@ -88,7 +90,7 @@ def pack(pieces: DataFrame, window: int, pieces_per_shard: int = 50_000) -> Data
 
 
 def assemble_sequences(packed: DataFrame, window: int, pad_id: int = 0) -> DataFrame:
-    """One row for each sequence: its ``ids``, the ``offsets`` at which its pieces start, its ``tokens`` and ``padding``.
+    """One row for each sequence: its ``ids``, the ``offsets`` of its pieces, its ``tokens`` and ``padding``.
 
     A sequence is padded to the window, unless its length is a power of two and so makes a batch size of its own.
     """

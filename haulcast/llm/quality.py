@@ -145,9 +145,11 @@ def fit_quality_model(
 ) -> QualityModel:
     """Estimate the labellers from their votes on all documents, and fit the scorer on a ``sample`` of those."""
     cast = partial(cast_votes, labellers)
-    ballots = map_texts(docs, text_col, text_keys(text_col), lambda texts: [rows_as_lists(cast(texts))], "votes array<int>")
+    keys = text_keys(text_col)
+    ballots = map_texts(docs, text_col, keys, lambda texts: [rows_as_lists(cast(texts))], "votes array<int>")
     ballots = store(ballots).where(F.array_min("votes") != ABSTAIN)
-    patterns = collect_bounded(ballots.groupBy("votes").count().orderBy("votes"), MAX_VOTE_PATTERNS, "patterns of votes")
+    tally = ballots.groupBy("votes").count().orderBy("votes")
+    patterns = collect_bounded(tally, MAX_VOTE_PATTERNS, "patterns of votes")
     votes = pc.list_flatten(patterns["votes"]).to_numpy().reshape(-1, len(labellers))
     label_model = LabelModel.fit(votes, patterns["count"].to_numpy())
 

@@ -32,7 +32,7 @@ def path_of(url: Column) -> Column:
 
 
 def tokens_of(url: Column) -> Column:
-    """The distinct runs of letters and digits of a URL, lower-cased and marked as ``host:``, ``path:`` or ``query:``."""
+    """A URL's distinct runs of letters and digits, lower-cased and marked ``host:``, ``path:`` or ``query:``."""
 
     def marked(name: str, group: int) -> Column:
         words = F.regexp_extract_all(F.lower(_part(url, group)), F.lit(_TOKEN), 0)
@@ -112,7 +112,7 @@ class RuleMiner:
 def judge_urls(
     pages: DataFrame, listed: Mapping[str, str], mined: DataFrame, id_col: str = "page_id", url_col: str = "url"
 ) -> DataFrame:
-    """For each row its id, ``host``, ``path``, listed ``rule``, ``verdict``, and the ``mined_rule`` and its ``confidence``.
+    """For each row its id, ``host``, ``path``, listed ``rule``, ``verdict``, ``mined_rule`` and its ``confidence``.
 
     A listed rule decides first. Otherwise the mined rule with the most tokens does, then the more confident and
     then the better supported one; a tie blocks. A URL that no rule fits is allowed. Mined rules are looked up in

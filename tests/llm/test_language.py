@@ -68,7 +68,8 @@ def test_a_sample_keeps_its_bounds_and_its_rare_labels(table):
 
 def test_odd_rows_get_defined_predictions(table, model):
     mostly_later = prose(1, 300, LETTERS["aa"]) + " " + prose(2, 150_000, LETTERS["ру"])
-    data = [(1, None), (2, ""), (3, "12 + 3 ́ 🚚"), (4, "АБВ ГДА"), (5, mostly_later), (6, "ghf"), (6, "ghf"), (None, "abba")]
+    data = [(1, None), (2, ""), (3, "12 + 3 \u0301 🚚"), (4, "АБВ ГДА"), (5, mostly_later)]
+    data += [(6, "ghf"), (6, "ghf"), (None, "abba")]
     found = rows(model.predict(with_clashing_columns(table(data, DOCS))))
     assert [lang for _, lang, _ in found] == ["aa", "und", "und", "und", "ру", "ру", "bb", "bb"]
     assert all(score == 0 if lang == "und" else 0.5 < score <= 1 for _, lang, score in found)

@@ -25,7 +25,7 @@ def test_components_of_chains_stars_loops_and_repeated_edges(table):
 
 
 @pytest.mark.parametrize("index", [BlockIndex(radius=3, blocks=4), BlockIndex(radius=3, blocks=6)])
-def test_groups_are_those_of_all_links_even_where_leaders_link_to_nothing(table, monkeypatch, without_broadcasts, index):
+def test_groups_are_those_of_all_links_even_if_leaders_have_none(table, monkeypatch, without_broadcasts, index):
     monkeypatch.setattr(linking, "TILE_SIDE", 16)
     monkeypatch.setattr(linking, "HOT_BUCKET_ITEMS", 40)
     chance = random.Random(2)

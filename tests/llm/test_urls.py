@@ -58,13 +58,13 @@ def test_the_index_finds_the_rule_that_a_scan_of_all_rules_finds(table, mined, w
     urls, rules = [url for url, _ in made_up_urls(2, 200)], mined.collect()
     for page in judge_urls(table(enumerate(urls), PAGES), {}, mined).collect():
         fitting = [rule for rule in rules if set(rule.tokens) <= tokens(urls[page.page_id])]
-        best = max(fitting, key=lambda rule: (len(rule.tokens), rule.confidence, rule.support, rule.verdict, rule.tokens))
+        best = max(fitting, key=lambda r: (len(r.tokens), r.confidence, r.support, r.verdict, r.tokens))
         assert page.mined_rule == " & ".join(best.tokens)
         assert page.verdict == (BLOCK if "free.example.test/prize/" in urls[page.page_id] else ALLOW)
 
 
 def test_listed_rules_come_first_and_odd_urls_are_defined(table, mined):
-    listed = {**jobs.LISTED_URL_RULES, "free.example.test/prize/ours": ALLOW}
+    listed = {**jobs.LISTED_URL_RULES, "free.test/prize/ours": ALLOW}
     cases = {
         None: ("", "", None, ALLOW),
         "a.net/en/": ("", "", None, ALLOW),
@@ -75,7 +75,7 @@ def test_listed_rules_come_first_and_odd_urls_are_defined(table, mined):
         "http://É.internet/a\nb#/c": ("É.internet", "/a\nb", None, ALLOW),
         "http://a.net?x=/": ("a.net", "", None, ALLOW),
         "http://a.net:80/": ("a.net:80", "/", None, ALLOW),
-        "http://free.example.test/prize/ours": ("free.example.test", "/prize/ours", "free.example.test/prize/ours", ALLOW),
+        "http://free.test/prize/ours": ("free.test", "/prize/ours", "free.test/prize/ours", ALLOW),
         f"http://free.test/{'x/' * 50_000}prize": ("free.test", f"/{'x/' * 50_000}prize", None, BLOCK),
     }
     pages = with_clashing_columns(table([(None, None), (None, None), *enumerate(cases)], PAGES))
@@ -85,7 +85,8 @@ def test_listed_rules_come_first_and_odd_urls_are_defined(table, mined):
 
 def test_a_frequent_url_with_many_tokens_does_not_explode(table):
     path = "/".join(f"part{n}" for n in range(60))
-    labelled = [(f"http://a.test/{path}/{n}", BLOCK) for n in range(30)] + [(f"http://b.test/{n}", ALLOW) for n in range(30)]
+    labelled = [(f"http://a.test/{path}/{n}", BLOCK) for n in range(30)]
+    labelled += [(f"http://b.test/{n}", ALLOW) for n in range(30)]
     rules = RuleMiner().mine(table(labelled, LABELLED))
     assert judge_urls(table([(1, f"http://c.test/{path}")], PAGES), {}, rules).first().verdict == BLOCK
 

@@ -111,7 +111,8 @@ def test_lengths_and_coordinates_each_spare_products(monkeypatch):
 def test_odd_vectors_ties_and_negative_or_huge_products(table):
     data = [(1, [1.0, -0.001]), (1, [1.0, -0.001]), (3, [-1.0, 0.0]), (2, [-1.0, 0.0]), (4, [0.0, 0.0])]
     data += [(5, []), (6, []), (7, [2.0**40]), (8, [2.0**41]), (9, [2.0**13 + 2.0**-8])]
-    df = with_clashing_columns(table(data + UNUSABLE, FLOATS).withColumn("embedding", quantize(F.col("embedding"), 256)))
+    df = with_clashing_columns(table(data + UNUSABLE, FLOATS))
+    df = df.withColumn("embedding", quantize(F.col("embedding"), 256))
     found = rows(InnerProductSearch().search(df, df.where("vec_id IS NULL OR vec_id IN (1, 4, 5, 7) OR vec_id > 9"), 5))
     assert found == [
         *((1, rank, *hit) for rank, hit in enumerate([(4, 0), (2, -65536), (3, -65536)], 1)),
