@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.llm.frames import store
@@ -14,6 +14,8 @@ from haulcast.runtime import collect_bounded, small_table
 
 MAX_LABELS = 1000
 
+_SPARE_KEYS = 100
+
 
 class Sample(NamedTuple):
     """Rows of ``(text_key, text, label)``, and how many distinct texts of the whole table have each label."""
@@ -25,7 +27,7 @@ class Sample(NamedTuple):
 def text_keys(text_col: str) -> list[Column]:
     """The hash and the size of a text, which are all that drawing a sample needs to know of it."""
     text = text_or_empty(text_col)
-    return [F.xxhash64(text).alias("text_key"), F.octet_length(text).alias("text_bytes")]
+    return [F.xxhash64(text).alias("text_key"), F.octet_length(text).cast("long").alias("text_bytes")]
 
 
 @dataclass(frozen=True)
@@ -46,15 +48,15 @@ class SampleBound:
         totals = dict(zip(*collect_bounded(counts, MAX_LABELS, "different labels").to_pydict().values()))
         texts, size = (bound // max(len(totals), 1) for bound in (self.max_texts, self.max_bytes))
 
-        # A generous cut by hash leaves each label few enough rows to be ranked in one task.
-        draw = F.col("text_key") / 2.0**64 + 0.5
-        in_turn = Window.partitionBy("label").orderBy("text_key")
-        chosen = (
-            candidates.join(F.broadcast(small_table(docs.sparkSession, totals.items(), counts.schema)), "label")
-            .where((draw * F.col("total") <= 2 * texts + 100) & (F.col("text_bytes") <= size // 2))
-            .select("*", F.row_number().over(in_turn).alias("taken"), F.sum("text_bytes").over(in_turn).alias("used"))
-            .where((F.col("taken") <= texts) & (F.col("used") <= size))
-            .select("text_key", "label")
+        # A generous cut by hash leaves each label about twice as many keys as it may have texts.
+        spark, spare = docs.sparkSession, 2 * texts + _SPARE_KEYS
+        shortlisted = candidates.join(F.broadcast(small_table(spark, totals.items(), counts.schema)), "label").where(
+            ((F.col("text_key") / 2.0**64 + 0.5) * F.col("total") <= spare) & (F.col("text_bytes") <= size // 2)
         )
+        shortlist = collect_bounded(shortlisted, 2 * spare * len(totals), "keys on a sample's shortlist")
+        shortlist = shortlist.sort_by("text_key")
+        sizes = shortlist.to_pandas().groupby("label")["text_bytes"]
+        fitting = shortlist.filter(((sizes.cumcount() < texts) & (sizes.cumsum() <= size)).to_numpy())
+        chosen = spark.createDataFrame(fitting, shortlisted.schema).select("text_key", "label")
         keyed = docs.select(text_keys(text_col)[0], text_or_empty(text_col).alias("text"))
         return Sample(keyed.join(F.broadcast(chosen), "text_key").distinct(), totals)
