@@ -21,7 +21,6 @@ from haulcast.runtime import checkpoint
 # Spark numbers the nodes of a tree with 32-bit integers.
 MAX_DEPTH = 30
 
-_FEWEST_ROWS_PER_TASK = 10_000
 _MOST_ROWS_PER_TASK = 250_000
 _TASKS_BEFORE_THEY_GROW = 64
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -37,13 +36,13 @@ class TrainingSet:
     def __len__(self) -> int:
         return sum(self.class_sizes.values())
 
-    def laid_out(self) -> TrainingSet:
+    def laid_out(self, fewest_rows_per_task: int = 5000) -> TrainingSet:
         """Checkpoint the rows in a fixed order, in a number of parts that depends on their count alone.
 
         A fit makes hundreds of passes, and each would otherwise ship the whole preparation with its
         tasks. The fixed layout makes seeded draws repeat, on any cluster and in a task that is run again.
         """
-        worth_using = min(_TASKS_BEFORE_THEY_GROW, math.ceil(len(self) / _FEWEST_ROWS_PER_TASK))
+        worth_using = min(_TASKS_BEFORE_THEY_GROW, math.ceil(len(self) / fewest_rows_per_task))
         parts = max(1, worth_using, math.ceil(len(self) / _MOST_ROWS_PER_TASK))
         ordered = self.rows.repartition(parts, "id").sortWithinPartitions("id")
         return replace(self, rows=checkpoint(ordered))

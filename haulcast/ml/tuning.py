@@ -24,6 +24,9 @@ from haulcast.ml.scoring import THRESHOLD, probability_of_one
 from haulcast.ml.splits import rank_in_class, stratified_fold
 from haulcast.runtime import CONCURRENT_ACTIONS, concurrently
 
+# Fold fits run side by side, so each can do with fewer and larger tasks than a fit that runs alone.
+_FOLD_ROWS_PER_TASK = 25_000
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -47,23 +50,26 @@ class CrossValidation:
     """Unshuffled, stratified folds of a training set, ready for any number of searches.
 
     ``resample`` is applied to the rows of each fit separately. Synthetic points are therefore never
-    made from held-out rows, and never scored. Without it, all fits read one stored copy of the rows.
+    made from held-out rows, and never scored. Without it, all folds read one stored copy of the rows.
     """
 
     def __init__(self, train: TrainingSet, folds: int, resample: Callable[[TrainingSet], TrainingSet] | None = None):
         self.spark = train.rows.sparkSession
         ranked = rank_in_class(train.rows, "label", "id")
         folded = ranked.select("id", "label", "features", stratified_fold(folds).alias("fold"))
-        assigned = TrainingSet(folded, train.class_sizes).laid_out().rows
+        assigned = TrainingSet(folded, train.class_sizes).laid_out(_FOLD_ROWS_PER_TASK).rows
         counts = assigned.groupBy("fold", "label").count().collect()
         occupied = sorted({fold for fold, _, _ in counts})
         if len(occupied) < 2:
             raise ValueError("there are too few rows to cross-validate")
 
         def without(held_out: int | None) -> TrainingSet:
+            if held_out is None:
+                whole = TrainingSet(assigned, train.class_sizes)
+                return (resample(whole) if resample else whole).laid_out()
             sizes = Counter(train.class_sizes) - Counter({label: n for fold, label, n in counts if fold == held_out})
-            rest = TrainingSet(assigned.where(~F.col("fold").eqNullSafe(held_out)), sizes)
-            return resample(rest).laid_out() if resample else rest
+            rest = TrainingSet(assigned.where(f"fold != {held_out}"), sizes)
+            return resample(rest).laid_out(_FOLD_ROWS_PER_TASK) if resample else rest
 
         self.train, *parts = concurrently(self.spark, without, [None, *occupied])
         self.folds = [Fold(part, assigned.where(f"fold = {fold}")) for fold, part in zip(occupied, parts)]

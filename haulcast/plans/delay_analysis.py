@@ -78,7 +78,7 @@ def delay_by_driver_traits(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A trip counts once for each distinct staff record of its truck, in the groups for which that has a value.
     """
-    per_truck = revised_trips(spark, data_dir).groupBy("truck_id").agg(*_outcome_counts())
+    per_truck = _count_sent_trips(spark, data_dir, "truck_id")
     staff = read_table(spark, data_dir, "drivers").drop(ROW_ID).distinct()
     speed = F.expr("if(abs(average_speed_mph) < double('inf'), average_speed_mph, NULL)")
     whole_speed = "CASE WHEN abs(speed) < 1e18 THEN string(floor(speed)) WHEN speed != 0 THEN printf('%.0f', speed) END"
@@ -104,7 +104,7 @@ def delay_by_vehicle_count(spark: SparkSession, data_dir: str) -> DataFrame:
     A trip sights a count once with each accident value, however often it meets the two. Trips are never paired
     with readings: a reading takes the number of trips under way that left since its values were last reported.
     """
-    trips = materialize(revised_trips(spark, data_dir).groupBy("route_id", *TRIP_SPAN).agg(*_outcome_counts()))
+    trips = materialize(_count_sent_trips(spark, data_dir, "route_id", *TRIP_SPAN))
     readings = materialize(traffic_sightings(with_reading_time(read_table(spark, data_dir, "traffic"))))
     moment = ["route_id", "datetime"]
 
@@ -208,5 +208,6 @@ def _with_efficiency(trucks: DataFrame) -> DataFrame:
     return trucks.withColumn("efficiency_category", three_bands("mileage_mpg", *EFFICIENCY_BANDS))
 
 
-def _outcome_counts() -> tuple[Column, Column]:
-    return F.count("*").alias("n"), F.sum(LABEL).alias("n_late")
+def _count_sent_trips(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
+    trips = revised_trips(read_table(spark, data_dir, "schedule_inserts"))
+    return trips.groupBy(*by).agg(F.count("*").alias("n"), F.sum(LABEL).alias("n_late"))

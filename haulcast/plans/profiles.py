@@ -91,10 +91,10 @@ def fleet_description(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def large_table_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, range and exact quartiles of the raw traffic, sent schedule and route weather."""
-    hours = duration_hours(*TRIP_SPAN).alias("trip_duration")
+    sent = sent_trips(read_table(spark, data_dir, "schedule_inserts"))
     tables = {
         "traffic": read_table(spark, data_dir, "traffic").select("no_of_vehicles", "accident"),
-        "schedule_inserts": sent_trips(spark, data_dir).select(LABEL, hours),
+        "schedule_inserts": sent.select(LABEL, duration_hours(*TRIP_SPAN).alias("trip_duration")),
         "routes_weather": read_table(spark, data_dir, "routes_weather").select(*SENSOR_MEASURES),
     }
     return profiling.describe(Series(tables)).withColumnsRenamed({"min": "min_value", "max": "max_value"})

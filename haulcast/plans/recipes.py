@@ -16,7 +16,7 @@ from haulcast.operators.imputation import impute_mode, repair_negative
 from haulcast.operators.outliers import remove_outliers
 from haulcast.runtime import concurrently
 from haulcast.schemas import LABEL, NATURAL_KEYS, ROW_ID, SENSOR_MEASURES, WEATHER_CHANCES
-from haulcast.sources.tables import read_table, scan_table
+from haulcast.sources.tables import scan_table
 
 TRIP_SPAN = ("departure_date", "estimated_arrival")
 # Route weather is reported at 00:00, 06:00, 12:00 and 18:00.
@@ -79,15 +79,15 @@ def cleaned_tables(spark: SparkSession, data_dir: str, names: Iterable[str] = RE
     return dict(concurrently(spark, lambda name: (name, RECIPES[name](scan_table(spark, data_dir, name))), names))
 
 
-def sent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row that was sent to the stored schedule, with its times read from text. Bad text gives null."""
-    return read_table(spark, data_dir, "schedule_inserts").withColumns({end: parse_timestamp(end) for end in TRIP_SPAN})
+def sent_trips(inserts: DataFrame) -> DataFrame:
+    """The rows that were sent to the stored schedule, with their times read from text. Bad text gives null."""
+    return inserts.withColumns({end: parse_timestamp(end) for end in TRIP_SPAN})
 
 
-def revised_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def revised_trips(inserts: DataFrame) -> DataFrame:
     """Each sent trip as it was last revised, if its outcome is known."""
     newest_first = [F.desc_nulls_last(name) for name in ("event_date", *SENDING_ORDER)]
-    keyed = sent_trips(spark, data_dir).where("row_index IS NOT NULL")
+    keyed = sent_trips(inserts).where("row_index IS NOT NULL")
     return keep_first(keyed, ["row_index"], newest_first).where(f"{LABEL} IN (0, 1)")
 
 
