@@ -31,6 +31,8 @@ STEM_LETTERS = (5, 7)
 PASSAGE_WORDS = 256
 # A window is toxic if it is this many times more common in toxic documents, and too common there for chance.
 TOXIC_LIFT = 10
+# Insults recur within a document, which is evidence. But no single document may make a window toxic.
+COUNTED_PER_DOCUMENT = 4
 CALIBRATE_ON_EVERY = 4
 # The thresholds that calibration chooses from: bytes saved at least, and bytes above a perfect match at most.
 THRESHOLDS = tuple(product((4, 3, 5, 2, 6), (0, 1, 2, 4)))
@@ -141,7 +143,7 @@ def fit_toxicity_model(
     keyed = docs.select(as_column(id_col).alias("id"), *text_keys(text_col))
     drawn = sample.draw(docs, text_col, keyed.join(marks.distinct(), "id"))
     examples = store(drawn.texts.withColumn("held_back", F.pmod("text_key", CALIBRATE_ON_EVERY) == 0))
-    listed = map_texts(examples, "text", ["label", "held_back"], _distinct_windows, "windows array<string>")
+    listed = map_texts(examples, "text", ["label", "held_back"], _counted_windows, "windows array<string>")
     occurrences = listed.select("label", "held_back", F.explode("windows").alias("window"))
     counts = store(
         occurrences.groupBy("window").agg(
@@ -157,7 +159,7 @@ def fit_toxicity_model(
 
 
 def _train(counts: DataFrame, size: int) -> Contrast:
-    """Dictionaries from the number of ``toxic`` and of ``ordinary`` documents that hold each ``window``."""
+    """Dictionaries from how often each ``window`` was counted in ``toxic`` and in ``ordinary`` documents."""
     toxic, ordinary = F.col("toxic"), F.col("ordinary")
     sums = counts.agg(F.sum(toxic), F.sum(ordinary), F.count_if(toxic + ordinary > 2)).first()
     in_toxic, in_ordinary, tested = (1 + (value or 0) for value in sums)
@@ -165,11 +167,11 @@ def _train(counts: DataFrame, size: int) -> Contrast:
     expected = ((toxic, share * seen), (ordinary, (1 - share) * seen))
     surprise = sum(found * F.log(F.greatest(found, F.lit(1)) / mean) for found, mean in expected)
     # By chance alone, about one of the tested windows has a log-likelihood ratio this high.
-    significant = surprise >= max(math.log(tested) - 2, 2)
-    telling = counts.where(significant & (toxic > 2) & (toxic / in_toxic >= TOXIC_LIFT * ordinary / in_ordinary))
+    significant = (surprise >= max(math.log(tested) - 2, 2)) & (toxic > COUNTED_PER_DOCUMENT)
+    telling = counts.where(significant & (toxic / in_toxic >= TOXIC_LIFT * ordinary / in_ordinary))
 
-    def dictionary(windows: DataFrame, documents: str) -> Dictionary:
-        best = windows.orderBy(F.desc(documents), "window").limit(size // 4)
+    def dictionary(windows: DataFrame, counted_in: str) -> Dictionary:
+        best = windows.orderBy(F.desc(counted_in), "window").limit(size // 4)
         return Dictionary.train([row.window for row in best.select("window").collect()], size)
 
     return Contrast(dictionary(telling, "toxic"), dictionary(counts.where(ordinary > 0), "ordinary"))
@@ -240,11 +242,15 @@ def _windows(words: pa.Array) -> pa.Array:
     return pa.concat_arrays(kinds)
 
 
-def _distinct_windows(texts: pa.Array) -> tuple:
+def _counted_windows(texts: pa.Array) -> tuple:
+    """Each text's windows, as often as they count. A word that is its own stem counts as the word only."""
     words = _plain_words(texts)
     windows = _windows(words.vocabulary).dictionary_encode()
     codes = windows.indices.to_numpy().reshape(_KINDS, -1)[:, words.codes]
-    pairs, _ = np.unique(owners(words.counts) << 32 | codes, return_counts=True)
+    counted = codes != codes[0]
+    counted[0] = True
+    pairs, occurrences = np.unique((owners(words.counts) << 32 | codes)[counted], return_counts=True)
+    pairs = np.repeat(pairs, np.minimum(occurrences, COUNTED_PER_DOCUMENT))
     return (as_lists(windows.dictionary.take(pairs & 0xFFFFFFFF), np.bincount(pairs >> 32, minlength=len(texts))),)
 
 
