@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from haulcast.functions.values import as_column
 from haulcast.runtime import materialize
 
+# The size of a broadcast bitmap, in words of 64 bits.
+BITMAP_WORDS = 1 << 20
+
 _WHILE_STORING = {
     # Nothing reads a step's shuffle files once its table is written. Left alone, they pile up over the steps.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -43,3 +46,16 @@ def document_key(id_col: str, *content: str) -> Column:
 def rows_of(docs: DataFrame, key: Column, chosen: DataFrame) -> DataFrame:
     """Give each row of ``chosen`` the row of ``docs`` that its column ``doc`` names, as a struct ``row``."""
     return docs.select(key, F.struct("*").alias("row")).dropDuplicates(["doc"]).join(chosen, "doc")
+
+
+def join_few(many: DataFrame, few: DataFrame, *keys: str) -> DataFrame:
+    """An inner join in which most rows of ``many`` have no partner.
+
+    A bitmap of fixed size holds most of those back before the shuffle. When it fills up, more rows pass it,
+    and the join still gives the same result.
+    """
+    word = F.pmod(F.xxhash64(*keys), BITMAP_WORDS).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(F.xxhash64(*keys), 58).cast("int"))
+    bitmap = few.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    likely = many.select("*", word).join(F.broadcast(bitmap), "_word").where(F.col("_bits").bitwiseAND(bit) != 0)
+    return likely.select(*many.columns).join(few, list(keys))

@@ -12,7 +12,7 @@ Everything here is a DataFrame operation.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window
@@ -52,8 +52,9 @@ def shared_buckets(items: DataFrame, index: HammingIndex, compare_sketches: bool
     busy = sampled.groupBy("bucket").count().where(F.col("count") >= _SAMPLED_PER_HOT_BUCKET)
     hot = F.broadcast(store(busy.orderBy(F.desc("count")).limit(MAX_HOT_BUCKETS).select("bucket")))
 
-    entries = index.entries(items).select("bucket", "id", "sketch")
-    calm = entries.join(hot, "bucket", "anti")
+    entries = index.entries(items)
+    # With the columns in their first order, both sides of the join below are the same shuffle, which Spark reuses.
+    calm = entries.join(hot, "bucket", "anti").select(entries.columns)
     if compare_sketches:
         company = F.expr("a.bucket = b.bucket") & index.are_close("a.sketch", "b.sketch") & F.expr("a.id != b.id")
         accompanied = calm.alias("a").join(calm.alias("b"), company, "semi")
@@ -63,48 +64,68 @@ def shared_buckets(items: DataFrame, index: HammingIndex, compare_sketches: bool
 
 
 def linked_groups(
-    items: DataFrame, members: DataFrame, index: HammingIndex, confirm: Callable[[DataFrame], DataFrame]
+    items: DataFrame,
+    members: DataFrame,
+    index: HammingIndex,
+    confirm: Callable[[DataFrame], DataFrame],
+    may_link: str = "true",
+    leader_order: Sequence[str] = (),
 ) -> DataFrame:
     """``(id, component)`` for every item that has a link.
 
-    ``members`` comes from ``shared_buckets``. ``confirm`` keeps those ``(left, right)`` pairs that are links.
+    ``members`` comes from ``shared_buckets``, and its columns in ``leader_order`` say which member of a bucket
+    comes first. ``confirm`` keeps those ``(left, right)`` pairs that are links. ``may_link`` is SQL for a cheap
+    condition on the columns of two items, ``a`` and ``b``, that every link meets.
     """
-    first = connected_components(confirm(store(_leader_pairs(items, members, index))))
-    second = connected_components(contract(confirm(store(_open_pairs(items, members, index, first))), first))
+    promising = F.when(F.expr(may_link), index.are_close("a.sketch", "b.sketch"))
+    first = connected_components(confirm(store(_leader_pairs(items, members, promising, leader_order))))
+    left_open = store(_open_pairs(items, members, index, promising, first))
+    if left_open.isEmpty():
+        return first
+    second = connected_components(contract(confirm(left_open), first))
     return store(relabel(first, "component", second).unionByName(second).distinct())
 
 
-def _leader_pairs(items: DataFrame, members: DataFrame, index: HammingIndex) -> DataFrame:
-    leaders = store(members.groupBy("bucket").agg(F.min("id").alias("right")))
+def _leader_pairs(items: DataFrame, members: DataFrame, promising: Column, order: Sequence[str]) -> DataFrame:
+    leader = F.min_by("id", F.struct(*order, "id")) if order else F.min("id")
+    leaders = store(members.groupBy("bucket").agg(leader.alias("right")))
     pairs = members.join(leaders, "bucket").select(F.col("id").alias("left"), "right")
-    pairs = pairs.where(F.col("left") != F.col("right")).distinct()
-    for side in ("left", "right"):
-        pairs = pairs.join(items.select(F.col("id").alias(side), F.col("sketch").alias(f"{side}_sketch")), side)
-    return pairs.where(index.are_close("left_sketch", "right_sketch")).select("left", "right")
+    return (
+        pairs.where(F.col("left") != F.col("right"))
+        .distinct()
+        .join(items.alias("a"), F.col("left") == F.col("a.id"))
+        .join(items.alias("b"), F.col("right") == F.col("b.id"))
+        .where(promising)
+        .select("left", "right")
+    )
 
 
-def _open_pairs(items: DataFrame, members: DataFrame, index: HammingIndex, labels: DataFrame) -> DataFrame:
-    """The close pairs whose items are not yet in one group, each once."""
+def _open_pairs(
+    items: DataFrame, members: DataFrame, index: HammingIndex, promising: Column, labels: DataFrame
+) -> DataFrame:
+    """The promising pairs whose items are not yet in one group, each once."""
     labelled = relabel(members.withColumn("component", F.col("id")), "component", labels)
     mixed = store(
         labelled.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
-        .agg(F.sum("count").alias("size"), F.max("count").alias("settled"), F.max_by("component", "count").alias("main"))
+        .agg(*map(F.expr, ("sum(`count`) AS size", "max(`count`) AS settled", "max_by(component, `count`) AS main")))
         .where("settled < size")
-        .selectExpr("bucket", "main", f"ceil((size - settled) / {TILE_SIDE}) AS high", f"ceil(size / {TILE_SIDE}) AS wide")
+        .withColumn("high", F.ceil((F.col("size") - F.col("settled")) / TILE_SIDE))
+        .withColumn("wide", F.ceil(F.col("size") / TILE_SIDE))
     )
-    entries = labelled.join(items.select("id", "sketch"), "id").join(mixed, "bucket")
+    entries = labelled.join(items, "id").join(mixed.drop("size", "settled"), "bucket")
     # A bucket is a grid of tiles, with its strays down the side and all its members along the top.
     strays = entries.where("component != main").selectExpr(
         "*", "pmod(xxhash64(id), high) AS down", "explode(sequence(0L, wide - 1)) AS across"
     )
     everyone = entries.selectExpr("*", "explode(sequence(0L, high - 1)) AS down", "pmod(xxhash64(id), wide) AS across")
+    # Nested conditions are tested in this order, the cheapest first. Separate ones would be reordered.
+    apart = F.expr("a.component != b.component AND (b.component = b.main OR a.id < b.id)")
+    reported_here = F.col("bucket") == index.first_shared_bucket("a.sketch", "b.sketch")
     return (
         strays.alias("a")
         .join(everyone.alias("b"), ["bucket", "down", "across"])
-        .where("a.component != b.component AND (b.component = b.main OR a.id < b.id)")
-        .where(index.are_close("a.sketch", "b.sketch"))
-        .where(F.col("bucket").bitwiseXOR(index.first_shared_bucket("a.sketch", "b.sketch")) == 0)
+        .where(F.when(apart, F.when(promising, reported_here)))
         .select(F.col("a.id").alias("left"), F.col("b.id").alias("right"))
     )

@@ -99,8 +99,8 @@ class MultiIndex:
         return chunked.selectExpr(*items.columns, f"explode(array({buckets})) AS bucket")
 
     def are_close(self, a: str, b: str) -> Column:
-        errors = (f"bit_count({self._differences(f'{a}[{n}]', f'{b}[{n}]')})" for n in range(self.chunks))
-        return F.expr(" + ".join(errors)) <= self.radius
+        errors = f"zip_with({a}, {b}, (x, y) -> bit_count({self._differences('x', 'y')}))"
+        return F.expr(f"aggregate({errors}, 0, (total, found) -> total + found)") <= self.radius
 
     def first_shared_bucket(self, a: str, b: str) -> Column:
         differences = self._differences("chunk", f"{b}[number]")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.functions.values import as_column
-from haulcast.llm.frames import document_key, rows_of, store
+from haulcast.llm.frames import document_key, join_few, rows_of, store
 from haulcast.llm.linking import linked_groups, shared_buckets
 from haulcast.llm.minhash import MultiIndex, shared_shingles, shingle_sets
 from haulcast.llm.texts import as_lists, map_texts, rows_as_lists
@@ -23,8 +23,6 @@ from haulcast.runtime import shuffle_partitions
 
 # How many shingles, of 8 bytes each, a task holds while it confirms pairs.
 SHINGLES_PER_LANE = 2_000_000
-# In a larger bucket, counting its members' shingles costs less than comparing their signatures.
-CROWDED_BUCKET = 64
 
 
 @dataclass(frozen=True)
@@ -70,19 +68,41 @@ class NearDuplicates:
 
         # Documents with the same set take part once, however many they are.
         earliest = F.min_by("doc", F.struct(F.isnull("doc.id"), "doc"))
-        distinct = signed.where("n_shingles > 0").groupBy("digest", "sketch").agg(earliest.alias("doc"))
+        distinct = signed.where("n_shingles > 0").groupBy("digest", "sketch", "n_shingles").agg(earliest.alias("doc"))
         items = store(distinct.withColumn("id", F.monotonically_increasing_id()))
         members = shared_buckets(items.select("id", "sketch"), index, compare_sketches=False)
 
-        suspects = items.join(members.select("id").distinct(), "id").join(texts, "doc")
-        sets = store(map_texts(suspects, "text", ["id"], self._full_sets, "size long, shingles array<long>"))
-        members = self._without_loners(members, sets)
-        linked = items.join(linked_groups(items, members, index, partial(self._confirm, sets)), "id")
+        candidates = store(items.join(members.select("id").distinct(), "id"))
+        read_again = join_few(texts, candidates.select("doc", "id"), "doc")
+        sets = store(map_texts(read_again, "text", ["id"], self._full_sets, "shingles array<long>"))
+        linked = candidates.join(self._linked(candidates, members, sets, index), "id")
 
         group_firsts = store(linked.groupBy("component").agg(earliest.alias("first")))
         moved = linked.join(group_firsts, "component").select("digest", "first")
-        firsts = store(items.join(moved, "digest", "left").select("digest", F.coalesce("first", "doc").alias("first")))
-        return signed.join(firsts, "digest", "left").select("doc", "n_shingles", F.coalesce("first", "doc").alias("first"))
+        first = F.coalesce("first", "doc").alias("first")
+        firsts = store(items.join(moved, "digest", "left").select("digest", first))
+        return signed.join(firsts, "digest", "left").select("doc", "n_shingles", first)
+
+    def _linked(self, candidates: DataFrame, members: DataFrame, sets: DataFrame, index: MultiIndex) -> DataFrame:
+        """``(id, component)`` for the linked candidates.
+
+        A common passage, or a text in many versions, crowds documents into the same buckets. But no pair can share
+        more shingles than either has in ``common`` with any other candidate. That rules out most such documents
+        and pairs before they are compared, and shows which member of a bucket is likeliest to link with the rest.
+        """
+        needed, whole = self._ratio
+        by_shingle = sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+        holders = by_shingle.agg(F.min("id").alias("id"), F.max("id").alias("last_id"))
+        own = holders.where("id = last_id").groupBy("id").agg(F.count("*").alias("own"))
+        measured = candidates.join(own, "id", "left").withColumn("common", F.expr("n_shingles - coalesce(own, 0)"))
+        linkable = measured.where(f"common * {whole} >= n_shingles * {needed}")
+        items = store(linkable.select("id", "sketch", "n_shingles", "common"))
+        ranked = store(members.join(items.selectExpr("id", "n_shingles / common AS oddness"), "id"))
+        may_link = f"least(a.common, b.common) * {whole + needed} >= (a.n_shingles + b.n_shingles) * {needed}"
+
+        shingles = items.agg(F.sum("n_shingles")).first()[0] or 0
+        lanes = max(math.ceil(shingles / SHINGLES_PER_LANE), shuffle_partitions(sets.sparkSession))
+        return linked_groups(items, ranked, index, partial(self._confirm, sets, lanes), may_link, ["oddness"])
 
     def _sign(self, index: MultiIndex, texts: pa.Array) -> tuple:
         sets = shingle_sets(texts, self.shingle_words)
@@ -90,44 +110,18 @@ class NearDuplicates:
 
     def _full_sets(self, texts: pa.Array) -> tuple:
         sets = shingle_sets(texts, self.shingle_words)
-        sizes = np.fromiter(map(len, sets), np.int64)
-        return sizes, as_lists(np.concatenate(sets).view(np.int64), sizes)
-
-    def _without_loners(self, members: DataFrame, sets: DataFrame) -> DataFrame:
-        """Take out of crowded buckets the documents that cannot be linked with any member of such a bucket.
-
-        A passage that many documents share crowds them together. But one whose own shingles, which none of
-        the others has, exceed what a link allows to differ need not be compared with them at all.
-        """
-        needed, whole = self._ratio
-        crowded = store(members.groupBy("bucket").count().where(F.col("count") > CROWDED_BUCKET))
-        crowd = sets.join(members.join(crowded, "bucket").select("id").distinct(), "id")
-        loners = (
-            crowd.select("id", "size", F.explode("shingles").alias("shingle"))
-            .groupBy("shingle")
-            .agg(F.min("id").alias("id"), F.max("id").alias("last"), F.max("size").alias("size"))
-            .where("id = last")
-            .groupBy("id", "size")
-            .agg(F.count("*").alias("own"))
-            .where((F.col("size") - F.col("own")) * whole < F.col("size") * needed)
-        )
-        marked = members.join(loners.select("id", "own"), "id", "left").join(crowded, "bucket", "left")
-        return store(marked.where("own IS NULL OR `count` IS NULL").select("bucket", "id"))
+        return (as_lists(np.concatenate(sets).view(np.int64), np.fromiter(map(len, sets), np.int64)),)
 
     @property
     def _ratio(self) -> tuple[int, int]:
         return Fraction(self.similarity).limit_denominator().as_integer_ratio()
 
-    def _confirm(self, sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    def _confirm(self, sets: DataFrame, lanes: int, pairs: DataFrame) -> DataFrame:
         """The pairs that are similar enough. A set travels once to each lane that needs it, not once per pair.
 
         The left sets are dealt into lanes of bounded size. A task holds one lane and streams the right sets past.
         """
         lefts = sets.join(pairs.select(F.col("left").alias("id")).distinct(), "id")
-        shingles = lefts.agg(F.sum("size")).first()[0]
-        if shingles is None:
-            return pairs
-        lanes = max(math.ceil(shingles / SHINGLES_PER_LANE), shuffle_partitions(sets.sparkSession))
         asked = pairs.withColumn("lane", F.pmod(F.xxhash64("left"), lanes))
         asked = asked.groupBy("lane", F.col("right").alias("id")).agg(F.collect_list("left").alias("partners"))
         held = lefts.withColumn("lane", F.pmod(F.xxhash64("id"), lanes))

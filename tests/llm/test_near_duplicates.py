@@ -72,12 +72,15 @@ def test_all_pairs_within_the_radius_meet_in_exactly_one_reporting_bucket(table)
 
 def test_groups_agree_with_brute_force_on_odd_rows(table, without_broadcasts):
     base, long, chain = prose(1, 104), prose(2, 120_000), prose(3, 400).split()
-    texts = [None, "", " \n\t", None, "one", "ONE", "one two", "two one", "É a", "é a", "x " * 50, "x x x x x", "x x x x"]
+    texts = [None, "", " \n\t", None, "one", "ONE", "one two", "two one", "É a", "é a"]
+    texts += ["x " * 50, "x x x x x", "x x x x"]
     texts += [long, edited(long, {119_999: "end"}), prose(2, 60_000)]
     # A similarity of exactly 85%, and one of 84% with another text.
     texts += [base, prose(1, 89), prose(4, 104), prose(4, 88)]
     texts += [" ".join(chain[start : start + 200]) for start in range(0, 200, 10)]
     texts += [edited(prose(5, 60), {n % 60: f"variant{n}"}) for n in range(120)] + [prose(6, 30)] * 100
+    # One passage with endings of many lengths: some are linked, and some only share its buckets.
+    texts += [f"{prose(7, 100)} {prose(n, 1 + n % 40)}" for n in range(100, 300)]
     docs = dict(zip(range(len(texts), 0, -1), texts))
     found = NearDuplicates(similarity=0.85).groups(with_clashing_columns(table(docs.items(), DOCS)).repartition(3))
     assert rows(found) == brute_force_groups(docs, 85)
