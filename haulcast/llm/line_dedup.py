@@ -10,12 +10,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.functions.values import as_column, quoted
-from haulcast.llm.frames import document_key, store
+from haulcast.llm.frames import document_key, join_few, store
 from haulcast.llm.linking import linked_groups, shared_buckets
 from haulcast.llm.simhash import BlockIndex, simhash
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
+# The characters that it takes to turn the words a into the words b, in one greedy pass that keeps, inserts,
+# deletes or retypes whole words. The edit distance is at most this, so most links need no quadratic comparison.
+_WORD_EDITS = """aggregate(
+    sequence(0, size(a) - 1),
+    (0 AS at, 0 AS cost),
+    (s, i) -> CASE
+        WHEN a[i] = get(b, s.at) THEN (s.at + 1 AS at, s.cost AS cost)
+        WHEN a[i] = get(b, s.at + 1) THEN (s.at + 2 AS at, s.cost + length(get(b, s.at)) + 1 AS cost)
+        WHEN get(a, i + 1) = get(b, s.at) THEN (s.at AS at, s.cost + length(a[i]) + 1 AS cost)
+        ELSE (s.at + 1 AS at, s.cost + greatest(length(a[i]), length(get(b, s.at))) + 1 AS cost)
+    END,
+    s -> aggregate(slice(b, s.at + 1, size(b)), s.cost, (cost, word) -> cost + length(word) + 1)
+)"""
+
 
 @dataclass(frozen=True)
 class FuzzyLineDedup:
@@ -38,11 +52,10 @@ class FuzzyLineDedup:
 
     def report(self, docs: DataFrame) -> DataFrame:
         """For each row its id, the text that stays, ``n_lines``, ``n_removed`` and the ``removed_lines`` from 0."""
-        original = F.col("row")[self.text_col]
         return self._rewritten(docs).select(
             F.col("doc.id").alias(self.id_col),
             F.col("remaining").alias(self.text_col),
-            F.coalesce(F.array_size(_lines(original)), F.lit(0)).alias("n_lines"),
+            F.coalesce(F.array_size("lines"), F.lit(0)).alias("n_lines"),
             F.array_size("removed").alias("n_removed"),
             F.col("removed").alias("removed_lines"),
         )
@@ -54,10 +67,13 @@ class FuzzyLineDedup:
         return alive.select(cleaned.alias("row")).select("row.*")
 
     def _rewritten(self, docs: DataFrame) -> DataFrame:
-        """Each ``row`` with its key ``doc``, the numbers of its ``removed`` lines and its ``remaining`` text."""
+        """Each ``row`` with its key ``doc``, its ``lines``, which are ``removed``, and the ``remaining`` text."""
         key = document_key(self.id_col, self.text_col)
-        repeats = self._repeats(docs.select(key, as_column(self.text_col).alias("text")))
-        removals = store(repeats.groupBy("doc").agg(F.sort_array(F.collect_set("line_no")).alias("removed")))
+        texts = docs.select(key, as_column(self.text_col).alias("text"))
+        # Counting ids is cheap, and spares a shuffle of all texts where no row can be a repeat.
+        ids_are_unique = texts.groupBy("doc.id").count().where("`count` > 1").isEmpty()
+        repeats = self._repeats(texts if ids_are_unique else texts.distinct())
+        removals = store(repeats.groupBy("doc").agg(F.sort_array(F.collect_list("line_no")).alias("removed")))
         text = F.col("row")[self.text_col]
         staying = F.expr("transform(array_except(sequence(0, size(lines) - 1), removed), line_no -> lines[line_no])")
         return (
@@ -72,38 +88,37 @@ class FuzzyLineDedup:
     def _repeats(self, texts: DataFrame) -> DataFrame:
         """``(doc, line_no)`` of every line but the first of its group."""
         lines = texts.select("doc.*", F.posexplode(_lines(F.col("text"))).alias("line_no", "line"))
-        lines = lines.withColumn("words", _words(F.col("line"))).withColumn("digest", F.xxhash64("words"))
-        sketched = simhash(lines, ["id", "content", "line_no", "digest"], F.col("words"))
+        hashes = F.transform(_words(F.col("line")), lambda word: F.xxhash64(word))
+        lines = lines.withColumn("hashes", hashes).withColumn("digest", F.xxhash64("hashes"))
+        sketched = simhash(lines, ["id", "content", "line_no", "digest"], F.col("hashes"))
         place = F.struct(F.struct("id", "content").alias("doc"), "line_no")
         occurrences = store(sketched.select("digest", "sketch", place.alias("place")))
 
         # Lines that are equal once normalised take part once. Digest and sketch together tell them apart.
-        distinct = occurrences.groupBy("digest", "sketch").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+        figures = F.min("place").alias("first"), F.count("*").alias("copies")
+        distinct = occurrences.groupBy("digest", "sketch").agg(*figures)
         items = store(distinct.withColumn("id", F.monotonically_increasing_id()))
         index = BlockIndex.for_items(items.count(), self.radius)
         members = shared_buckets(items.select("id", "sketch"), index, compare_sketches=True)
-        suspects = store(items.join(members.select("id").distinct(), "id"))
-        confirm = partial(self._confirm, store(_words_of(suspects, texts)))
+        suspects = store(join_few(items, members.select("id").distinct(), "id"))
+        confirm = partial(self._confirm, store(_normalised_lines(suspects, texts)))
         linked = suspects.join(linked_groups(suspects, members, index, confirm), "id")
 
         group_firsts = store(linked.groupBy("component").agg(F.min("first").alias("keep")))
         grouped = linked.join(group_firsts, "component").select("digest", "sketch", "keep")
         copied = items.where("copies > 1").select("digest", "sketch", F.col("first").alias("keep"))
         keepers = store(grouped.unionByName(copied).groupBy("digest", "sketch").agg(F.min("keep").alias("keep")))
-        return occurrences.join(keepers, ["digest", "sketch"]).where("place != keep").select("place.*")
+        return join_few(occurrences, keepers, "digest", "sketch").where("place != keep").select("place.*")
 
     def _confirm(self, lines: DataFrame, pairs: DataFrame) -> DataFrame:
         """The pairs whose edit distance is small enough."""
-        for side, name in (("left", "a"), ("right", "b")):
-            pairs = pairs.join(lines.select(F.col("id").alias(side), F.col("words").alias(name)), side)
+        for side in ("left", "right"):
+            pairs = pairs.join(lines.toDF(side, f"{side}_line"), side)
         share, whole = (1 - Fraction(self.similarity).limit_denominator()).as_integer_ratio()
-        a, b = "array_join(a, ' ')", "array_join(b, ' ')"
-        allowed = f"int(greatest(length({a}), length({b})) * {share}L DIV {whole}L)"
-        # Retyping the words that differ, place by place, is one way to edit. It takes linear time and often suffices.
-        costs = "zip_with(a, b, (x, y) -> if(x <=> y, 0, greatest(length(x), length(y)) + 1))"
-        retyped = f"aggregate({costs}, 0, (total, cost) -> total + cost)"
-        similar = f"if({retyped} <= {allowed}, true, levenshtein({a}, {b}, {allowed}) >= 0)"
-        return pairs.where(similar).select("left", "right")
+        allowed = f"int(greatest(length(left_line), length(right_line)) * {share}L DIV {whole}L)"
+        similar = f"if({_WORD_EDITS} <= {allowed}, true, levenshtein(left_line, right_line, {allowed}) >= 0)"
+        words = "inline(array((split(left_line, ' ') AS a, split(right_line, ' ') AS b)))"
+        return pairs.selectExpr("*", words).where(similar).select("left", "right")
 
 
 def _lines(text: Column) -> Column:
@@ -114,8 +129,9 @@ def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(WORD), 0)
 
 
-def _words_of(items: DataFrame, texts: DataFrame) -> DataFrame:
-    """``(id, words)`` for distinct lines, read again from the documents in which they first occur."""
+def _normalised_lines(items: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each item's id and its normalised line, read again from the document in which it first occurs."""
     wanted = items.groupBy("first.doc").agg(F.collect_list(F.struct("id", "first.line_no")).alias("wanted"))
-    split = wanted.join(texts, "doc").select("wanted", _lines(F.col("text")).alias("lines"))
-    return split.select("lines", F.inline("wanted")).select("id", _words(F.expr("lines[line_no]")).alias("words"))
+    split = join_few(texts, wanted, "doc").select("wanted", _lines(F.col("text")).alias("lines"))
+    line = F.array_join(_words(F.expr("lines[line_no]")), " ")
+    return split.select("lines", F.inline("wanted")).select("id", line.alias("line"))

@@ -21,25 +21,24 @@ def _signed(bits: int) -> str:
     return f"({bits - (1 << BITS) * (bits >> (BITS - 1))}L)"
 
 
-_LOW_BITS, _HIGH_BITS = _signed(0x0101010101010101), _signed(0x8080808080808080)
+_LOW_BITS, _HIGH_BITS, _SIGN = map(_signed, (0x0101010101010101, 0x8080808080808080, 1 << 63))
 
 
-def simhash(df: DataFrame, keys: Sequence[str], features: Column) -> DataFrame:
-    """Each row's ``keys`` and a 64-bit ``sketch``, whose bits are those set in the hashes of most distinct features.
+def simhash(df: DataFrame, keys: Sequence[str], feature_hashes: Column) -> DataFrame:
+    """The ``keys``, which must identify a row, and a ``sketch`` of the bits set in most of its distinct hashes.
 
-    Of very many features, those with the lowest hashes vote. That choice does not depend on where features
-    stand, and is nearly the same for similar rows. A row without features is left out.
+    Of very many hashes, the lowest vote. That choice does not depend on where features stand, and is nearly the
+    same for similar rows. A row without features is left out.
     """
-    hashes = F.array_distinct(F.transform(features, lambda feature: F.xxhash64(feature)))
-    # The number keeps repeated rows apart. It never leaves its row, so it does no harm that a rerun may change it.
-    numbered = df.select(*keys, hashes.alias("hashes"), F.monotonically_increasing_id().alias("number"))
-    voters = f"explode(if(size(hashes) > {MAX_VOTERS}, slice(sort_array(hashes), 1, {MAX_VOTERS}), hashes)) AS hash"
-    # One sum counts a bit of each of the eight bytes. With the head start, just a majority sets a byte's top bit.
+    voters = f"explode(if(size(pool) > {MAX_VOTERS}, slice(sort_array(pool), 1, {MAX_VOTERS}), pool)) AS hash"
+    voting = df.select(*keys, F.array_distinct(feature_hashes).alias("pool")).selectExpr(*keys, voters)
+    # One sum counts a bit of each of the eight bytes.
     sums = (F.expr(f"sum(shiftright(hash, {bit}) & {_LOW_BITS}) AS ones_{bit}") for bit in range(8))
-    head_start = f"(({MAX_VOTERS} - shiftright(votes, 1)) * {_LOW_BITS} | {_signed(1 << 63)})"
-    tops = (f"(({head_start} + ones_{bit}) ^ {_signed(1 << 63)}) & {_HIGH_BITS}" for bit in range(8))
+    counted = voting.groupBy(*keys).agg(F.count("*").alias("votes"), *sums)
+    # With the head start, just a majority sets a byte's top bit. Flipping the sign keeps the top byte from overflowing.
+    head_start = f"(({MAX_VOTERS} - votes DIV 2) * {_LOW_BITS} | {_SIGN})"
+    tops = (f"(({head_start} + ones_{bit}) ^ {_SIGN}) & {_HIGH_BITS}" for bit in range(8))
     sketch = " | ".join(f"shiftrightunsigned({top}, {7 - bit})" for bit, top in enumerate(tops))
-    counted = numbered.selectExpr(*keys, "number", voters).groupBy(*keys, "number").agg(F.count("*").alias("votes"), *sums)
     return counted.selectExpr(*keys, f"{sketch} AS sketch")
 
 

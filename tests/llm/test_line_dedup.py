@@ -42,7 +42,8 @@ def brute_force(texts: dict[int, str | None], radius: int = 3) -> list[tuple]:
             first.setdefault(normalised(line), (doc, number))
     forms = [form for form in first if form]
     prints = np.array(list(map(fingerprint, forms)), np.uint64)
-    close = ((a, forms[j]) for i, a in enumerate(forms) for j in np.flatnonzero(np.bitwise_count(prints[:i] ^ prints[i]) <= radius))
+    nearby = (np.flatnonzero(np.bitwise_count(prints[:n] ^ own) <= radius) for n, own in enumerate(prints))
+    close = ((form, forms[other]) for form, others in zip(forms, nearby) for other in others)
     links = [(first[a], first[b]) for a, b in close if 5 * edit_distance(a, b) <= max(len(a), len(b))]
     keeper, report = smallest_reachable(first.values(), links), []
     for doc, own in lines.items():
@@ -54,7 +55,8 @@ def brute_force(texts: dict[int, str | None], radius: int = 3) -> list[tuple]:
 
 def test_fingerprints_take_the_majority_of_each_bit(table):
     lines = [prose(seed, words) for seed, words in enumerate([1, 2, 3, 4, 126, 127, 128, 70_000])]
-    found = simhash(table(enumerate(lines), "n int, line string"), ["n"], F.split("line", " "))
+    hashes = F.expr("transform(split(line, ' '), word -> xxhash64(word))")
+    found = simhash(table(enumerate(lines), "n int, line string"), ["n"], hashes)
     assert [sketch % 2**64 for _, sketch in rows(found)] == list(map(fingerprint, lines))
 
 
@@ -67,7 +69,7 @@ def test_lines_agree_with_brute_force_on_odd_rows(table, without_broadcasts, sto
     variants = [edited(base, {n: f"changed{n}"}) for n in range(12)] + [f"inserted {base}", base.partition(" ")[2]]
     shuffled = " ".join(sorted(base.split()))
     texts = [None, "", "\n\n", "---\n---", "Sign up, NOW!\nown line\nsign   up now", "sign up now\r\n\nÉCOLE", "école"]
-    texts += [f"{prose(n + 9, 12)}\n{variant}\nAll rights reserved" for n, variant in enumerate([*variants, base, shuffled])]
+    texts += [f"{prose(n + 9, 12)}\n{line}\nThe footer" for n, line in enumerate([*variants, base, shuffled])]
     texts += [prose(2, 60_000), prose(2, 60_000).upper(), "again\n" * 3000]
     docs = dict(zip(range(len(texts), 0, -1), texts))
     report = FuzzyLineDedup().report(with_clashing_columns(table(docs.items(), DOCS)).repartition(3))
