@@ -78,12 +78,9 @@ def linked_groups(
     condition on the columns of two items, ``a`` and ``b``, that every link meets.
     """
     promising = F.when(F.expr(may_link), index.are_close("a.sketch", "b.sketch"))
-    first = connected_components(confirm(store(_leader_pairs(items, members, promising, leader_order))))
-    left_open = store(_open_pairs(items, members, index, promising, first))
-    if left_open.isEmpty():
-        return first
-    second = connected_components(contract(confirm(left_open), first))
-    return store(relabel(first, "component", second).unionByName(second).distinct())
+    first = connected_components(confirm(_leader_pairs(items, members, promising, leader_order)))
+    second = connected_components(contract(confirm(_open_pairs(items, members, index, promising, first)), first))
+    return first if second.isEmpty() else store(relabel(first, "component", second).unionByName(second).distinct())
 
 
 def _leader_pairs(items: DataFrame, members: DataFrame, promising: Column, order: Sequence[str]) -> DataFrame:

@@ -121,15 +121,14 @@ class NearDuplicates:
 
         The left sets are dealt into lanes of bounded size. A task holds one lane and streams the right sets past.
         """
-        lefts = sets.join(pairs.select(F.col("left").alias("id")).distinct(), "id")
-        asked = pairs.withColumn("lane", F.pmod(F.xxhash64("left"), lanes))
-        asked = asked.groupBy("lane", F.col("right").alias("id")).agg(F.collect_list("left").alias("partners"))
-        held = lefts.withColumn("lane", F.pmod(F.xxhash64("id"), lanes))
+        requests = "inline(array((`left` AS id, bigint(NULL) AS partner), (`right` AS id, `left` AS partner)))"
         return (
-            held.unionByName(asked.join(sets, "id"), allowMissingColumns=True)
-            .select("lane", "id", "shingles", "partners")
+            pairs.selectExpr(f"pmod(xxhash64(`left`), {lanes}) AS lane", requests)
+            .groupBy("lane", "id", F.isnotnull("partner").alias("is_streamed"))
+            .agg(F.collect_list("partner").alias("partners"))
+            .join(sets, "id")
             .repartition("lane")
-            .sortWithinPartitions("lane", F.isnotnull("partners"))
+            .sortWithinPartitions("lane", "is_streamed")
             .mapInArrow(self._similar_pairs, "`left` long, `right` long")
         )
 
@@ -143,9 +142,9 @@ class NearDuplicates:
                 if lane != held_lane:
                     held, held_lane = {}, lane
                 shingles = listed.values.to_numpy().view(np.uint64)
-                if partners is None:
+                if not partners:
                     held[item] = shingles
-                for partner in partners or ():
+                for partner in partners:
                     shared = shared_shingles(shingles, held[partner])
                     if shared * whole >= needed * (len(shingles) + len(held[partner]) - shared):
                         links.append((partner, item))
