@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from functools import cached_property
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from haulcast.functions.values import as_column
-from haulcast.llm.texts import WORD_CHUNK_BYTES, WordCache, Words, as_lists, bounds_of, chunks, map_texts, owners, places
+from haulcast.llm.texts import WORD_CHUNK_BYTES, WordCache, Words, as_lists, bounds_of, chunks, map_texts, places
 
 ID_TYPE = np.dtype("<u4")
 
@@ -31,8 +32,8 @@ def cut_into_pieces(
 
     A piece has the document's id, ``start``, ``length``, ``doc_tokens`` and its ``ids`` as little-endian unsigned
     32-bit numbers. The file is one of the ``tokenizers`` library, and only the submitting machine needs it.
-    For a tokenizer that drops white space, ``word_by_word`` gives the same ids several times faster, because
-    each different word is tokenized once.
+    For a tokenizer that drops white space and never joins a letter to the punctuation after it, ``word_by_word``
+    gives the same ids several times faster, because each different word is tokenized once.
 
     Odd rows: a null or empty text is one piece with only the end id. Texts of any length count in full.
     Repeated rows and null ids get pieces like any others, an empty table gives none, and other columns play
@@ -44,12 +45,13 @@ def cut_into_pieces(
     def compute(texts: pa.Array) -> tuple:
         if word_by_word:
             words = Words.of(texts)
-            parts, ends = known_words(words.vocabulary).take(words.codes), words.bounds
+            parts = _split_off_punctuation(words.vocabulary)
+            encoded = _spell_out(words, _spell_out(parts, known_words(parts.vocabulary)))
         else:
-            parts, ends = encoder.texts(texts), np.arange(len(texts) + 1)
-        bounds = bounds_of(pc.list_value_length(parts).to_numpy())[ends]
+            encoded = encoder.texts(texts)
+        bounds = encoded.offsets.to_numpy().astype(np.int64)
         sizes = np.diff(bounds) + 1
-        return sizes, _pieces(np.insert(parts.flatten().to_numpy(), bounds[1:], end_id), sizes, window)
+        return sizes, _pieces(np.insert(encoded.values.to_numpy(), bounds[1:], end_id), sizes, window)
 
     schema = "doc_tokens long, pieces array<struct<start: long, length: long, ids: binary>>"
     cut = map_texts(docs, text_col, [as_column(id_col).alias("id")], compute, schema, WORD_CHUNK_BYTES)
@@ -83,11 +85,29 @@ class _Encoder:
         return pa.concat_arrays(parts)
 
 
+def _split_off_punctuation(words: pa.Array) -> Words:
+    """Each word in one part, or in two if it is letters and then punctuation. That leaves far fewer different ones."""
+    heads = pc.ascii_rtrim(words, string.punctuation)
+    cuts = pc.binary_length(pc.if_else(pc.utf8_is_alpha(heads), heads, words)).to_numpy()
+    _, offsets, data = words.cast(pa.large_string()).buffers()
+    bounds = np.repeat(np.frombuffer(offsets, np.int64, len(words) + 1), 2)[:-1]
+    bounds[1::2] += cuts
+    halves = pa.Array.from_buffers(pa.large_string(), 2 * len(words), [None, pa.py_buffer(bounds), data])
+    encoded = halves.cast(pa.string()).dictionary_encode()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), 2 * np.arange(len(words) + 1))
+
+
+def _spell_out(words: Words, ids: pa.ListArray) -> pa.ListArray:
+    """The ids of each text, given the ids of each word of its vocabulary."""
+    in_turn = ids.take(words.codes)
+    return pa.ListArray.from_arrays(in_turn.offsets.take(words.bounds), in_turn.values)
+
+
 def _pieces(ids: np.ndarray, sizes: np.ndarray, window: int) -> pa.ListArray:
     """Cut documents of these sizes, whose ids lie end to end. The pieces share the memory of ``ids``."""
     counts = -(-sizes // window)
     starts = places(counts) * window
-    lengths = np.minimum(sizes[owners(counts)] - starts, window)
+    lengths = np.minimum(np.repeat(sizes, counts) - starts, window)
     offsets = (bounds_of(lengths) * ID_TYPE.itemsize).astype(np.int32)
     packed = pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
     return as_lists(pa.StructArray.from_arrays([starts, lengths, packed], ["start", "length", "ids"]), counts)

@@ -17,8 +17,8 @@ from tests.support import rows
 # Made up for the test: text at which tokenizing word by word could go wrong.
 AWKWARD = [
     "It's  'S\tDON'T\r\n'll",
-    "e ́e é J̌ İ ΟΔΟΣ Σ",
-    "a\xa0b c　 \x85 \x1c\x00 ​",
+    "e \u0301e e\u0301 J\u030c İ ΟΔΟΣ Σ",
+    "a\xa0b\u2003c\u3000 \x85 \x1c\x00 \u200b",
     "word. word, it's. 'em' dogs' ça!! ,x. .a 1. a<|endoftext|> b|>",
     "12,345.6!?<|endoftext|> x<|startoftext|>y 🚚漢字",
 ]
@@ -54,7 +54,8 @@ def test_documents_come_back_whole_from_their_sequences(table, monkeypatch, name
     sequences = {row.sequence_id: row for row in assemble_sequences(packed, 64, pad_id=7).collect()}
     rebuilt = defaultdict(bytes)
     for piece in packed.orderBy("doc_id", "start").collect():
-        assert piece.start == len(rebuilt[piece.doc_id]) // 4 and piece.length == min(64, piece.doc_tokens - piece.start)
+        assert piece.start == len(rebuilt[piece.doc_id]) // 4
+        assert piece.length == min(64, piece.doc_tokens - piece.start)
         rebuilt[piece.doc_id] += sequences[piece.sequence_id].ids[4 * piece.offset : 4 * (piece.offset + piece.length)]
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     assert list(rebuilt.values()) == [ids_of(tokenizer, text).tobytes() for text in originals]
