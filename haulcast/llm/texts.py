@@ -62,6 +62,7 @@ def map_texts(
                 for field, values in zip(fields, compute(batch[_TEXT][rows]), strict=True):
                     result = result.append_column(field, pa.array(values, field.type))
                 yield result
+            pa.default_memory_pool().release_unused()
 
     return inputs.mapInArrow(task, StructType(inputs.schema.fields[:-1] + added.fields))
 
@@ -112,7 +113,9 @@ class WordCache:
     def __call__(self, words: pa.Array) -> pa.Array:
         memory = self._memory.value
         known, results = memory or (words[:0], self._compute(words[:0]))
-        slots = pc.index_in(words, value_set=known).fill_null(-1).to_numpy().copy()
+        # Looking the known words up among the few asked for needs a much smaller hash table than the reverse.
+        asked_at, slots = pc.index_in(known, value_set=words).fill_null(-1).to_numpy(), np.full(len(words), -1)
+        slots[asked_at[asked_at >= 0]] = np.flatnonzero(asked_at >= 0)
         new = np.flatnonzero(slots < 0)
         slots[new] = len(known) + np.arange(len(new))
         known = pa.concat_arrays([known, words.take(new)])
