@@ -19,7 +19,9 @@ QUERIES_PER_BLOCK = 4096
 
 def is_finite(vector: Column) -> Column:
     """Whether a vector is there and has no null, NaN or infinite component."""
-    return F.coalesce(F.forall(vector, lambda x: F.abs(x.cast("double")) < float("inf")), F.lit(False))
+    # Null sorts first and NaN last. Unlike a lambda over the components, this compiles to a plain loop.
+    ends_are_finite = (F.get(F.sort_array(vector), 0) > -math.inf) & (F.array_max(vector) < math.inf)
+    return F.coalesce((F.array_size(vector) == 0) | ends_are_finite, F.lit(False))
 
 
 def usable_vectors(df: DataFrame, id_col: str, vector_col: str, element: str) -> DataFrame:
