@@ -1,0 +1,131 @@
+"""Candidates for an edit similarity, from banded MinHash signatures of short byte runs, as DataFrame code."""
+
+from __future__ import annotations
+
+import math
+import random
+from dataclasses import dataclass, replace
+from itertools import accumulate, batched
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from haulcast.llm.simhash import BlockIndex
+
+# A symbol has seven bits and takes one byte of a long.
+SYMBOLS = 128
+MISS_RATE = 0.01
+# The length from which a pair's longer line uses each gram size. Unrelated long lines share most short grams.
+GRAM_SIZES = {2: 1, 3: 13, 4: 35, 5: 110, 6: 600, 8: 4000}
+# Bands are searched in passes of about so many bucket entries, which bounds the disk that a shuffle takes.
+PASS_ENTRIES = 2_000_000
+
+# With so many throws, one bin in 400 stays empty.
+_THROWS = 6 * SYMBOLS
+_LEAST_BANDS_PER_PASS = 3
+# Where more bands than this would be needed, narrower ones do the work.
+_MOST_BANDS = 256
+
+
+def gram_sizes(length: Column, similarity: float) -> Column:
+    """The gram sizes of a line and of all longer lines that it can be similar to."""
+    ends = [*list(GRAM_SIZES.values())[1:], math.inf]
+    fitting = (
+        F.when((length >= math.floor(start * similarity)) & (length < end), size)
+        for (size, start), end in zip(GRAM_SIZES.items(), ends)
+    )
+    return F.array_compact(F.array(*fitting))
+
+
+def signatures(lines: DataFrame) -> DataFrame:
+    """The ``id`` and the ``signature`` over all runs of ``gram`` bytes in each ``line``, padded at both ends.
+
+    Every gram is thrown into one of the bins, and the lowest throw gives a bin its symbol. A line with few grams
+    throws them several times, with later turns ranking behind (Dahlgaard, Knudsen and Thorup, 2017).
+    """
+    padded = "CAST(concat(repeat('^', gram - 1), line, repeat('$', gram - 1)) AS BINARY)"
+    grams = "transform(sequence(1, length(bytes) - gram + 1), start -> xxhash64(substring(bytes, start, gram)))"
+    # From the top, a throw holds its bin, its turn and 40 random bits. The last throw of each bin is a blank.
+    throw = f"xxhash64(hash ^ turn) & {(SYMBOLS - 1) << 56 | 2**40 - 1}L | turn"
+    turns = f"sequence(0L, shiftleft({_THROWS} DIV size(hashes), 40), {2**40}L)"
+    blanks = f"sequence({2**56 - 1}L, {(SYMBOLS << 56) - 1}L, {2**56}L)"
+    throws = f"flatten(transform({turns}, turn -> transform(hashes, hash -> {throw})))"
+    word = " | ".join(f"shiftleft(lowest[n | {byte}] & 127, {8 * byte})" for byte in range(8))
+    return (
+        # As a lambda's argument the bytes are read once, where a column would be copied for every gram.
+        lines.selectExpr("id", f"array_distinct(transform(array({padded}), bytes -> {grams})[0]) AS hashes")
+        .selectExpr("id", f"sort_array(concat({throws}, {blanks})) AS throws")
+        .selectExpr("id", f"filter(throws, (own, n) -> n = 0 OR (own ^ get(throws, n - 1)) >= {2**56}L) AS lowest")
+        .selectExpr("id", f"transform(sequence(0, {SYMBOLS - 1}, 8), n -> {word}) AS signature")
+    )
+
+
+@dataclass(frozen=True)
+class BandIndex:
+    """Files a sketch of ``gram``, ``length`` and ``signature`` under the symbols that it has in each band."""
+
+    similarity: float
+    least_agreement: int
+    bands: tuple[tuple[int, ...], ...]
+
+    @classmethod
+    def for_similarity(cls, similarity: float) -> BandIndex:
+        """Enough bands to miss only ``MISS_RATE`` of the pairs at ``similarity`` whose edits spoil three grams each."""
+        kept = similarity**3
+        jaccard = kept / (2 - kept)
+        odds = [math.comb(SYMBOLS, n) * jaccard**n * (1 - jaccard) ** (SYMBOLS - n) for n in range(SYMBOLS + 1)]
+        least = sum(total <= MISS_RATE / 10 for total in accumulate(odds))
+        chance = random.Random(0)
+        for width in (3, 2, 1):
+            fails = [1 - math.comb(n, width) / math.comb(SYMBOLS, width) * (n >= least) for n in range(SYMBOLS + 1)]
+            bands = []
+            while len(bands) < _MOST_BANDS:
+                bands += batched(chance.sample(range(SYMBOLS), SYMBOLS - SYMBOLS % width), width)
+                if sum(p * fail ** len(set(bands)) for p, fail in zip(odds, fails)) <= MISS_RATE:
+                    return cls(similarity, least, tuple(dict.fromkeys(bands)))
+        # Signatures say nothing about so low a similarity. A band without symbols holds every line.
+        return cls(similarity, 0, ((),))
+
+    def passes(self, count: int) -> list[BandIndex]:
+        """Indexes for ``count`` sketches that together have the buckets of this one."""
+        size = max(_LEAST_BANDS_PER_PASS, PASS_ENTRIES // max(count, 1))
+        return [replace(self, bands=bands) for bands in batched(self.bands, size)]
+
+    def entries(self, items: DataFrame) -> DataFrame:
+        bands = ", ".join(f"array({', '.join(map(str, band))})" for band in self.bands)
+        # A shift counts modulo 64, so it finds a symbol's byte in its long.
+        symbols = (
+            f"shiftright(sketch.signature[shiftright(band[{n}], 3)], shiftleft(band[{n}], 3)) & 127"
+            for n in range(len(self.bands[0]))
+        )
+        bucket = f"xxhash64({', '.join(['band', 'sketch.gram', *symbols])}) AS bucket"
+        return items.selectExpr("*", f"explode(array({bands})) AS band").selectExpr(*items.columns, bucket)
+
+    def are_close(self, a: str, b: str) -> Column:
+        fits = f"least({a}.length, {b}.length) + 1 > greatest({a}.length, {b}.length) * {self.similarity}D"
+        # Adding 127 sets the top bit of each byte that is not 0. Flipping the sign keeps the sum from overflowing.
+        sign, low = f"({-(2**63)}L)", f"{0x7F7F7F7F7F7F7F7F}L"
+        differing = " + ".join(
+            f"bit_count(((({a}.signature[{n}] ^ {b}.signature[{n}] ^ {sign}) + {low}) ^ {sign}) & ~{low})"
+            for n in range(SYMBOLS // 8)
+        )
+        return F.expr(f"if({fits}, {differing} <= {SYMBOLS - self.least_agreement}, false)")
+
+
+@dataclass(frozen=True)
+class BlocksOrBands:
+    """Takes two sketches for close if their ``simhash`` fields are, or their signatures."""
+
+    blocks: BlockIndex
+    bands: BandIndex
+
+    def entries(self, items: DataFrame) -> DataFrame:
+        blocked = self.blocks.entries(items.withColumns({"whole": F.col("sketch"), "sketch": F.col("sketch.simhash")}))
+        return blocked.withColumn("sketch", F.col("whole")).drop("whole").union(self.bands.entries(items))
+
+    def are_close(self, a: str, b: str) -> Column:
+        return self.blocks.are_close(f"{a}.simhash", f"{b}.simhash") | self.bands.are_close(a, b)
+
+    def first_shared_bucket(self, a: str, b: str) -> Column:
+        """Whichever bucket the pair is in. Dropping repeated pairs afterwards costs less than searching the bands."""
+        return F.col("bucket")

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.functions.values import as_column, quoted
 from haulcast.llm.frames import document_key, join_few, store
+from haulcast.llm.gram_bands import BandIndex, BlocksOrBands, gram_sizes, signatures
 from haulcast.llm.linking import linked_groups, shared_buckets
 from haulcast.llm.simhash import BlockIndex, simhash
 
@@ -36,9 +37,14 @@ class FuzzyLineDedup:
     """Keeps the first occurrence, by id and line number, of every connected group of similar lines.
 
     Lines end at line feeds. A line is normalised to its lower-cased runs of letters and digits, joined by single
-    blanks. Two normalised lines are linked if the SimHashes of their distinct words differ in at most ``radius``
-    of 64 bits, and one minus their edit distance over the longer length is ``similarity`` or more. So case,
-    punctuation and spacing never matter, while a changed word is the likelier to pass the longer the line is.
+    blanks, so case, punctuation and spacing never matter. Two normalised lines are similar if one minus their
+    edit distance over the longer length is ``similarity`` or more.
+
+    The distance is computed for the candidates of two searches. One finds all lines whose SimHashes of distinct
+    words differ in at most ``radius`` of 64 bits. The other reaches the rest through bands of character grams,
+    whose number follows from ``similarity``. It finds 99 in 100 pairs at the threshold whose edits spoil three
+    grams each, and more where whole words change. Single letters changed all along a long line spoil more
+    grams, so such a pair is missed more often near the threshold.
 
     Odd rows: lines without letters or digits always stay, and a null text stays null. Lines of any length count
     in full. Rows that repeat both id and text are one document, and each gets its result. Null ids come first.
@@ -88,21 +94,21 @@ class FuzzyLineDedup:
     def _repeats(self, texts: DataFrame) -> DataFrame:
         """``(doc, line_no)`` of every line but the first of its group."""
         lines = texts.select("doc.*", F.posexplode(_lines(F.col("text"))).alias("line_no", "line"))
-        hashes = F.transform(_words(F.col("line")), lambda word: F.xxhash64(word))
+        lines = lines.withColumn("words", _words(F.col("line")))
+        lines = lines.withColumn("length", F.length(F.array_join("words", " ")))
+        hashes = F.transform("words", lambda word: F.xxhash64(word))
         lines = lines.withColumn("hashes", hashes).withColumn("digest", F.xxhash64("hashes"))
-        sketched = simhash(lines, ["id", "content", "line_no", "digest"], F.col("hashes"))
+        sketched = simhash(lines, ["id", "content", "line_no", "digest", "length"], F.col("hashes"))
         place = F.struct(F.struct("id", "content").alias("doc"), "line_no")
-        occurrences = store(sketched.select("digest", "sketch", place.alias("place")))
+        occurrences = store(sketched.select("digest", "sketch", "length", place.alias("place")))
 
-        # Lines that are equal once normalised take part once. Digest and sketch together tell them apart.
+        # Lines that are equal once normalised take part once for each gram size. Digest and sketch together tell
+        # them apart, and the SimHash search joins the items of one line.
         figures = F.min("place").alias("first"), F.count("*").alias("copies")
-        distinct = occurrences.groupBy("digest", "sketch").agg(*figures)
-        items = store(distinct.withColumn("id", F.monotonically_increasing_id()))
-        index = BlockIndex.for_items(items.count(), self.radius)
-        members = shared_buckets(items.select("id", "sketch"), index, compare_sketches=True)
-        suspects = store(join_few(items, members.select("id").distinct(), "id"))
-        confirm = partial(self._confirm, store(_normalised_lines(suspects, texts)))
-        linked = suspects.join(linked_groups(suspects, members, index, confirm), "id")
+        distinct = occurrences.groupBy("digest", "sketch", "length").agg(*figures)
+        sized = distinct.withColumn("gram", F.explode(gram_sizes(F.col("length"), self.similarity)))
+        items = store(sized.withColumn("id", F.monotonically_increasing_id()))
+        linked = items.join(self._groups(items, texts), "id")
 
         group_firsts = store(linked.groupBy("component").agg(F.min("first").alias("keep")))
         grouped = linked.join(group_firsts, "component").select("digest", "sketch", "keep")
@@ -110,8 +116,25 @@ class FuzzyLineDedup:
         keepers = store(grouped.unionByName(copied).groupBy("digest", "sketch").agg(F.min("keep").alias("keep")))
         return join_few(occurrences, keepers, "digest", "sketch").where("place != keep").select("place.*")
 
+    def _groups(self, items: DataFrame, texts: DataFrame) -> DataFrame:
+        """``(id, component)`` for every item that is similar to another."""
+        count = items.count()
+        blocks, bands = BlockIndex.for_items(count, self.radius), BandIndex.for_similarity(self.similarity)
+        sketch = F.struct(F.col("sketch").alias("simhash"), "gram", "length", "signature").alias("sketch")
+        signed = store(signatures(_normalised_lines(items, texts)))
+        sketches = store(items.join(signed, "id").select("id", sketch))
+
+        found = [shared_buckets(items.select("id", "sketch"), blocks, compare_sketches=True)]
+        found += [shared_buckets(sketches, part, compare_sketches=True) for part in bands.passes(count)]
+        members = store(reduce(DataFrame.union, found).hint("rebalance"))
+        suspects = store(members.select("id").distinct())
+        confirm = partial(self._confirm, store(_normalised_lines(items.join(suspects, "id"), texts).drop("gram")))
+        return linked_groups(store(sketches.join(suspects, "id")), members, BlocksOrBands(blocks, bands), confirm)
+
     def _confirm(self, lines: DataFrame, pairs: DataFrame) -> DataFrame:
-        """The pairs whose edit distance is small enough."""
+        """The pairs whose edit distance is small enough, each once."""
+        pairs = pairs.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
+        pairs = pairs.distinct()
         for side in ("left", "right"):
             pairs = pairs.join(lines.toDF(side, f"{side}_line"), side)
         share, whole = (1 - Fraction(self.similarity).limit_denominator()).as_integer_ratio()
@@ -130,8 +153,8 @@ def _words(line: Column) -> Column:
 
 
 def _normalised_lines(items: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each item's id and its normalised line, read again from the document in which it first occurs."""
-    wanted = items.groupBy("first.doc").agg(F.collect_list(F.struct("id", "first.line_no")).alias("wanted"))
+    """Each item's id, gram size and normalised line, read again from the document in which it first occurs."""
+    wanted = items.groupBy("first.doc").agg(F.collect_list(F.struct("id", "gram", "first.line_no")).alias("wanted"))
     split = join_few(texts, wanted, "doc").select("wanted", _lines(F.col("text")).alias("lines"))
     line = F.array_join(_words(F.expr("lines[line_no]")), " ")
-    return split.select("lines", F.inline("wanted")).select("id", line.alias("line"))
+    return split.select("lines", F.inline("wanted")).select("id", "gram", line.alias("line"))

@@ -57,7 +57,8 @@ def shared_buckets(items: DataFrame, index: HammingIndex, compare_sketches: bool
     calm = entries.join(hot, "bucket", "anti").select(entries.columns)
     if compare_sketches:
         company = F.expr("a.bucket = b.bucket") & index.are_close("a.sketch", "b.sketch") & F.expr("a.id != b.id")
-        accompanied = calm.alias("a").join(calm.alias("b"), company, "semi")
+        # Spark sizes the entries as if each item had only one, and would broadcast far too many.
+        accompanied = calm.alias("a").join(calm.alias("b").hint("merge"), company, "semi")
     else:
         accompanied = calm.withColumn("size", F.count("*").over(Window.partitionBy("bucket"))).where("size > 1")
     return store(accompanied.select("bucket", "id").union(entries.join(hot, "bucket", "semi").select("bucket", "id")))

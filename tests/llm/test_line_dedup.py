@@ -1,4 +1,7 @@
 import re
+from array import array
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -26,25 +29,41 @@ def fingerprint(line: str) -> int:
 
 
 def edit_distance(a: str, b: str) -> int:
-    letters, steps = np.array(list(b)), np.arange(len(b) + 1)
-    row = steps
-    for letter in a:
-        row = np.concatenate([[row[0] + 1], np.minimum(row[1:] + 1, row[:-1] + (letters != letter))])
-        row = np.minimum.accumulate(row - steps) + steps
-    return row[-1]
-
-
-def brute_force(texts: dict[int, str | None], radius: int = 3) -> list[tuple]:
+    """Levenshtein's distance, a whole column at a time in the bits of an integer (Myers, 1999)."""
+    places, full = defaultdict(int), (1 << len(a)) - 1
+    for n, letter in enumerate(a):
+        places[letter] |= 1 << n
+    up, down = full, 0
+    for letter in b:
+        same = (((places[letter] & up) + up) ^ up) | places[letter] | down
+        rises, falls = (down | ~(same | up)) << 1 | 1, (up & same) << 1
+        up, down = (falls | ~(same | rises)) & full, rises & same & full
+    return len(b) + up.bit_count() - down.bit_count()
+
+
+def similar_pairs(forms: list[str]) -> list[tuple[str, str]]:
+    """All pairs of edit similarity 0.8 or more. An edit spoils four 4-grams at most, which rules out the rest."""
+    forms, holders, pairs = sorted(forms, key=len), defaultdict(lambda: array("q")), []
+    for n, form in enumerate(forms):
+        padded, allowed, met = f"^^^{form}$$$", len(form) // 5, array("q")
+        shortest = bisect_left(forms, len(form) - allowed, key=len)
+        for gram, count in Counter(padded[at : at + 4] for at in range(len(form) + 3)).items():
+            for repeat in range(count):
+                others = holders[gram, repeat]
+                met += others[bisect_left(others, shortest) :]
+                others.append(n)
+        possible = np.flatnonzero(np.bincount(met) >= len(form) + 3 - 4 * allowed)
+        pairs += [(form, forms[other]) for other in possible if edit_distance(form, forms[other]) <= allowed]
+    return pairs
+
+
+def brute_force(texts: dict[int, str | None]) -> list[tuple]:
     lines = {doc: [] if text is None else text.split("\n") for doc, text in sorted(texts.items())}
     first = {}
     for doc, own in lines.items():
         for number, line in enumerate(own):
             first.setdefault(normalised(line), (doc, number))
-    forms = [form for form in first if form]
-    prints = np.array(list(map(fingerprint, forms)), np.uint64)
-    nearby = (np.flatnonzero(np.bitwise_count(prints[:n] ^ own) <= radius) for n, own in enumerate(prints))
-    close = ((form, forms[other]) for form, others in zip(forms, nearby) for other in others)
-    links = [(first[a], first[b]) for a, b in close if 5 * edit_distance(a, b) <= max(len(a), len(b))]
+    links = [(first[a], first[b]) for a, b in similar_pairs([form for form in first if form])]
     keeper, report = smallest_reachable(first.values(), links), []
     for doc, own in lines.items():
         gone = [n for n, line in enumerate(own) if (form := normalised(line)) and keeper[first[form]] != (doc, n)]
@@ -76,7 +95,7 @@ def test_lines_agree_with_brute_force_on_odd_rows(table, without_broadcasts, sto
     assert rows(report) == brute_force(docs)
 
     remaining = "\n".join(text or "" for _, text, *_ in rows(report)).split("\n")
-    assert shuffled in remaining and sum(variant in remaining for variant in variants) <= 4
+    assert shuffled in remaining and sum(variant in remaining for variant in variants) == 0
     assert not re.search("Python|Arrow|Pandas", "".join([*stored_plans, physical_plan(report)]))
 
 
@@ -86,10 +105,23 @@ def test_a_chain_of_similar_lines_is_one_group(table):
     assert 5 * edit_distance(lines[0], lines[-1]) > len(lines[0])
     assert all((fingerprint(a) ^ fingerprint(b)).bit_count() > 0 for a, b in combinations(lines[::10], 2))
     found = rows(FuzzyLineDedup(radius=12).report(table(enumerate(lines), DOCS)))
-    assert found == brute_force(dict(enumerate(lines)), radius=12)
+    assert found == brute_force(dict(enumerate(lines)))
     assert [text for _, text, *_ in found if text] == lines[:1]
 
 
+def test_similar_lines_go_however_far_apart_their_fingerprints_are(table):
+    # Made up for the test: lines of many lengths with every sixth word replaced, or with typing errors.
+    lines = [prose(seed, words) for seed, words in enumerate([*range(1, 60), 95, 300, 310, 500])]
+    reworded = [edited(line, dict.fromkeys(range(5, line.count(" "), 6), "other")) for line in lines[::2]]
+    mistyped = [re.sub(r"(.{11}).", r"\g<1>0", line) for line in lines[1::2]]
+    shortened = [prose(size + 99, 500).replace(" ", "x")[:size] for size in (25, 80, 250, 2000, 15, 35, 110)]
+    shortened += [form[: len(form) * 4 // 5] for form in shortened]
+    docs = dict(enumerate([*lines, *reworded, *mistyped, *shortened, "house", "mouse"]))
+    found = rows(FuzzyLineDedup().report(table(docs.items(), DOCS)))
+    assert found == brute_force(docs)
+    assert [text for _, text, *_ in found if text] == [*lines, *shortened[:7], "house"]
+
+
 def test_cleaning_keeps_all_columns_and_drops_only_emptied_documents(table):
     data = [(None, "first"), (1, "first\nsecond"), (1, "first\nsecond"), (2, "second\n--"), (3, None), (4, "")]
     docs = with_clashing_columns(table(data, DOCS))
