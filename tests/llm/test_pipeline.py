@@ -6,7 +6,7 @@ import pytest
 import corpus_pipeline
 from haulcast.llm import jobs
 from haulcast.llm.frames import store
-from tests.llm.support import edited, prose, with_clashing_columns
+from tests.llm.support import DOCS, edited, prose, with_clashing_columns
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +48,16 @@ def test_one_of_each_group_of_near_duplicates_stays(outputs):
     assert added_ids(outputs["near_dedup"]) == [-1, -2, -4, -5, -7, -9]
 
 
+def test_a_copy_with_a_few_changed_words_in_each_line_does_not_reach_the_mix(spark, table, corpus):
+    # Made up for the test: a document of long lines, and a copy with four words changed in each.
+    lines = [prose(seed, 80) for seed in range(10, 20)]
+    copy = [edited(line, {place: f"changed{place}" for place in (5, 25, 45, 65)}) for line in lines]
+    docs, names = table([(1, "\n".join(lines)), (2, "\n".join(copy))], DOCS), list(dict(corpus_pipeline.STAGES))
+    for _, stage in corpus_pipeline.STAGES[names.index("line_dedup") : names.index("mixing")]:
+        docs = store(stage(spark, docs, corpus))
+    assert [(doc.doc_id, doc.text) for doc in docs.collect()] == [(1, "\n".join(lines))]
+
+
 def test_the_mix_repeats_and_thins_what_the_filters_kept(outputs):
     uses = outputs["mixing"]["doc_id"].value_counts()
     assert 1 < uses.max() <= 3
