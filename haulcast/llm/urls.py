@@ -19,6 +19,12 @@ ALLOW, BLOCK = "allow", "block"
 
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _TOKEN = r"[\p{L}\p{N}]+"
+# Every way to take one token from each of the bundles.
+_CHOICES = """aggregate(
+    bundles,
+    array(CAST(array() AS ARRAY<STRING>)),
+    (choices, bundle) -> flatten(transform(choices, chosen -> transform(bundle, token -> array_append(chosen, token))))
+)"""
 
 
 def host_of(url: Column) -> Column:
@@ -61,37 +67,37 @@ class RuleMiner:
     """Finds combinations of URL tokens that predict a verdict, with Spark's FP-growth.
 
     A rule needs ``min_support`` of the labelled URLs and at least ``min_count`` of them, and must be right for
-    ``min_confidence`` of those that it fits. A frequent URL with n tokens has 2^n frequent combinations, so
-    mining uses the ``max_tokens`` tokens of each URL that say most about the verdict. Matching uses them all.
+    ``min_confidence`` of those that it fits. All tokens of every URL count. A frequent URL with n tokens has 2^n
+    frequent combinations, so tokens that occur in just the same labelled URLs are mined as one bundle, which
+    changes no support and no confidence.
     """
 
     min_support: float = 0.002
     min_count: int = 5
     min_confidence: float = 0.7
-    max_tokens: int = 8
 
     def mine(self, labelled: DataFrame, url_col: str = "url", verdict_col: str = "verdict") -> DataFrame:
         """Rules of ``tokens``, ``verdict``, ``support``, ``confidence`` and their rarest token as ``anchor``.
 
+        A rule also stands for the longer ones that add any of its ``companions``, which have the same figures.
         Verdicts other than allow and block are ignored, and a URL counts once for each verdict. Without
         labelled URLs there are no rules.
         """
         examples = labelled.select(as_column(url_col).alias("url"), as_column(verdict_col).alias("verdict"))
         examples = store(examples.where(F.col("verdict").isin(ALLOW, BLOCK) & F.isnotnull("url")).distinct())
-        is_blocked = (F.col("verdict") == BLOCK).cast("int")
-        total, blocked_share = examples.agg(F.count("*"), F.coalesce(F.avg(is_blocked), F.lit(0.0))).first()
-        needed = max(self.min_count, math.ceil(self.min_support * total))
+        needed = max(self.min_count, math.ceil(self.min_support * examples.count()))
 
         occurrences = examples.select("url", "verdict", F.explode(tokens_of(F.col("url"))).alias("token"))
-        # How many standard errors the token's share of blocked URLs lies from the overall one, up to a factor.
-        signal = F.abs(F.avg(is_blocked) - blocked_share) * F.sqrt(F.count("*"))
-        counted = occurrences.groupBy("token").agg(F.count("*").alias("urls"), signal.alias("signal"))
+        # 128 bits that stand for the set of examples in which a token occurs.
+        seen_in = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "url", "verdict")) for half in range(2)))
+        counted = occurrences.groupBy("token").agg(F.count("*").alias("urls"), seen_in.alias("seen_in"))
         frequent = store(counted.where(F.col("urls") >= needed))
-        ranked = F.sort_array(F.collect_list(F.struct("signal", "token")), asc=False)["token"]
-        baskets = occurrences.join(frequent, "token").groupBy("url", "verdict").agg(ranked.alias("ranked"))
-        items = F.array_append(F.slice("ranked", 1, self.max_tokens), F.col("verdict"))
+        together = F.min("token").alias("token"), F.collect_list("token").alias("bundle")
+        bundles = store(frequent.groupBy("urls", "seen_in").agg(*together).select("token", "bundle"))
+        baskets = occurrences.join(bundles, "token").groupBy("url", "verdict").agg(F.collect_list("token").alias("own"))
+        items = F.array_append("own", F.col("verdict"))
         rules = self._confident_rules(store(baskets.select(items.alias("items"))), needed)
-        return store(_with_anchors(_without_redundant(rules), frequent))
+        return store(_with_anchors(_unbundled(_without_redundant(rules), bundles), frequent))
 
     def _confident_rules(self, baskets: DataFrame, needed: int) -> DataFrame:
         size = max(baskets.count(), 1)
@@ -127,7 +133,8 @@ def judge_urls(
     urls = urls.withColumn("listed", listed_rule(url, listed))
     unlisted = urls.where(F.isnull("listed")).select("url").distinct().withColumn("own", tokens_of(url))
     candidates = unlisted.select("*", F.explode("own").alias("anchor")).join(mined, "anchor")
-    merit = F.struct(F.size("tokens").alias("size"), "confidence", "support", "verdict", "tokens")
+    longest = F.sort_array(F.concat("tokens", F.array_intersect("companions", "own")))
+    merit = F.struct(F.size(longest).alias("size"), "confidence", "support", "verdict", longest.alias("tokens"))
     best = candidates.where("size(array_except(tokens, own)) = 0").groupBy("url").agg(F.max(merit).alias("mined"))
     return urls.join(store(best), "url", "left").select(
         F.col("id").alias(id_col),
@@ -141,12 +148,38 @@ def judge_urls(
 
 
 def _without_redundant(rules: DataFrame) -> DataFrame:
-    """Drop a rule if rules with one token fewer exist and all give its verdict."""
-    shorter = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
+    """Drop a rule if rules with one token fewer exist and all give its verdict.
+
+    A rule that overturns a shorter one comes once for each ``decisive`` token, the one that the shorter lacks.
+    Where the same tokens give both verdicts, a rule comes again as ``contested``: with a second token from one
+    of its bundles, it overturns the other verdict.
+    """
     parents = rules.select(F.col("tokens").alias("shorter"), F.col("verdict").alias("inherited"))
-    compared = rules.select("tokens", "verdict", shorter.alias("shorter")).join(parents, "shorter")
-    agreed = compared.groupBy("tokens", "verdict").agg(F.every(F.col("verdict") == F.col("inherited")).alias("agreed"))
-    return rules.join(agreed.where("agreed"), ["tokens", "verdict"], "anti")
+    shortened = rules.select("*", F.explode("tokens").alias("decisive"))
+    compared = shortened.withColumn("shorter", F.expr("array_remove(tokens, decisive)")).join(parents, "shorter")
+    fresh = rules.join(compared.select("tokens", "verdict"), ["tokens", "verdict"], "anti")
+    overturning = compared.where("verdict != inherited").select(*rules.columns, "decisive")
+    contested = rules.join(parents, F.expr("tokens = shorter AND verdict != inherited"), "semi")
+    kept = fresh.unionByName(overturning, allowMissingColumns=True).withColumn("contested", F.lit(False))
+    return kept.unionByName(contested.withColumn("contested", F.lit(True)), allowMissingColumns=True)
+
+
+def _unbundled(rules: DataFrame, bundles: DataFrame) -> DataFrame:
+    """Spell a rule out for every choice of one token from each of its bundles.
+
+    A rule still overturns a shorter one if both get more tokens of their bundles. Those are its ``companions``.
+    """
+    postings = rules.select("*", F.explode("tokens").alias("token")).join(bundles, "token")
+    spare = F.expr("flatten(collect_list(if(contested OR token != decisive, bundle, NULL))) AS spare")
+    return (
+        postings.groupBy(*rules.columns)
+        .agg(F.collect_list("bundle").alias("bundles"), spare)
+        .selectExpr("*", f"explode({_CHOICES}) AS chosen")
+        .selectExpr("*", "explode(if(contested, array_except(spare, chosen), slice(chosen, 1, 1))) AS required")
+        .withColumn("tokens", F.sort_array(F.array_union("chosen", F.array("required"))))
+        .withColumn("companions", F.sort_array(F.array_except("spare", "tokens")))
+        .select("tokens", "verdict", "support", "confidence", "companions")
+    )
 
 
 def _with_anchors(rules: DataFrame, frequent: DataFrame) -> DataFrame:

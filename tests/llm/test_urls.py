@@ -50,7 +50,7 @@ def test_rules_are_the_frequent_confident_combinations_that_add_something(mined)
         for c, verdict in strong.items()
         if {strong[shorter] for shorter in combinations(c, len(c) - 1) if shorter in strong} != {verdict}
     ]
-    assert rows(mined.drop("anchor")) == sorted(expected)
+    assert rows(mined.drop("anchor")) == sorted((*rule, []) for rule in expected)
     assert [rule.tokens for rule in mined.collect() if rule.verdict == BLOCK] == [["host:free", "path:prize"]]
 
 
@@ -91,6 +91,40 @@ def test_a_frequent_url_with_many_tokens_does_not_explode(table):
     assert judge_urls(table([(1, f"http://c.test/{path}")], PAGES), {}, rules).first().verdict == BLOCK
 
 
+@pytest.mark.parametrize("min_confidence", [0.7, 0.4])
+def test_long_urls_give_the_rules_and_verdicts_of_a_count_over_all_their_tokens(table, min_confidence):
+    # Made up for the test: URLs with up to eleven frequent tokens, some of which always occur together.
+    chance, labelled = random.Random(3), []
+    for number in range(150):
+        parts = [part for part in ("a/b/c", "d/e", "f", "g", "h", "i") if chance.random() < 0.75]
+        bad = ({"a/b/c", "d/e", "f"} <= set(parts) and number % 4 == 0) != (chance.random() < 0.05)
+        host = "free" if number % 4 == 0 else "news"
+        labelled.append((f"http://{host}.test/{'/'.join([*parts, str(number)])}", BLOCK if bad else ALLOW))
+    counts = Counter(
+        (c, verdict) for url, verdict in labelled for n in range(1, 12) for c in combinations(sorted(tokens(url)), n)
+    )
+    figures = {(c, v): (n, n / (counts[c, ALLOW] + counts[c, BLOCK])) for (c, v), n in counts.items() if n >= 5}
+    strong = {rule for rule, (_, confidence) in figures.items() if confidence >= min_confidence}
+    expected = {
+        (c, verdict, *figures[c, verdict])
+        for c, verdict in strong
+        if {v for less in combinations(c, len(c) - 1) for v in (ALLOW, BLOCK) if (less, v) in strong} != {verdict}
+    }
+    rules = RuleMiner(min_confidence=min_confidence).mine(table(labelled, LABELLED))
+
+    urls = [url for url, _ in labelled] + [url.replace("/b/", "/").replace("/d/", "/") for url, _ in labelled]
+    for page in judge_urls(table(enumerate(urls), PAGES), {}, rules).collect():
+        own = tokens(urls[page.page_id])
+        _, confidence, _, verdict, best = max((len(c), p, n, v, c) for c, v, n, p in expected if own.issuperset(c))
+        assert (page.verdict, page.mined_rule, page.confidence) == (verdict, " & ".join(best), confidence)
+    assert expected == {
+        (tuple(sorted([*rule.tokens, *added])), rule.verdict, rule.support, rule.confidence)
+        for rule in rules.collect()
+        for size in range(len(rule.companions) + 1)
+        for added in combinations(rule.companions, size)
+    }
+
+
 def test_empty_tables_give_no_rules_and_no_verdicts(table):
     rules = RuleMiner().mine(table([], LABELLED))
     assert rules.count() == 0 == judge_urls(table([], PAGES), {}, rules).count()
