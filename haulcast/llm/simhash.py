@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 BITS = 64
 # How many unrelated fingerprints may share a bucket on average before it pays to file each under more buckets.
 CHANCE_BUCKET_SIZE = 64
-# The votes for a bit are counted in one byte, whose top bit must stay free.
-MAX_VOTERS = 127
 
 
 def _signed(bits: int) -> str:
@@ -21,24 +19,21 @@ def _signed(bits: int) -> str:
     return f"({bits - (1 << BITS) * (bits >> (BITS - 1))}L)"
 
 
-_LOW_BITS, _HIGH_BITS, _SIGN = map(_signed, (0x0101010101010101, 0x8080808080808080, 1 << 63))
-
-
 def simhash(df: DataFrame, keys: Sequence[str], feature_hashes: Column) -> DataFrame:
     """The ``keys``, which must identify a row, and a ``sketch`` of the bits set in most of its distinct hashes.
 
-    Of very many hashes, the lowest vote. That choice does not depend on where features stand, and is nearly the
-    same for similar rows. A row without features is left out.
+    Every distinct hash votes. A row without features is left out.
     """
-    voters = f"explode(if(size(pool) > {MAX_VOTERS}, slice(sort_array(pool), 1, {MAX_VOTERS}), pool)) AS hash"
-    voting = df.select(*keys, F.array_distinct(feature_hashes).alias("pool")).selectExpr(*keys, voters)
-    # One sum counts a bit of each of the eight bytes.
-    sums = (F.expr(f"sum(shiftright(hash, {bit}) & {_LOW_BITS}) AS ones_{bit}") for bit in range(8))
+    half = BITS // 2
+    voting = df.select(*keys, F.explode(F.array_distinct(feature_hashes)).alias("hash"))
+    # One sum counts a bit of each half. No array is long enough to overflow such a count.
+    sums = (F.expr(f"sum(shiftright(hash, {bit}) & {1 << half | 1}L) AS ones_{bit}") for bit in range(half))
     counted = voting.groupBy(*keys).agg(F.count("*").alias("votes"), *sums)
-    # With the head start, just a majority sets a byte's top bit. Flipping the sign keeps the top byte from overflowing.
-    head_start = f"(({MAX_VOTERS} - votes DIV 2) * {_LOW_BITS} | {_SIGN})"
-    tops = (f"(({head_start} + ones_{bit}) ^ {_SIGN}) & {_HIGH_BITS}" for bit in range(8))
-    sketch = " | ".join(f"shiftrightunsigned({top}, {7 - bit})" for bit, top in enumerate(tops))
+    # With the head start, just a majority sets a half's top bit. Flipping the sign keeps the sum from overflowing.
+    sign, top_bits = _signed(1 << BITS - 1), _signed(1 << BITS - 1 | 1 << half - 1)
+    head_start = f"(({2 ** (half - 1) - 1} - votes DIV 2) * {1 << half | 1}L | {sign})"
+    tops = (f"(({head_start} + ones_{bit}) ^ {sign}) & {top_bits}" for bit in range(half))
+    sketch = " | ".join(f"shiftrightunsigned({top}, {half - 1 - bit})" for bit, top in enumerate(tops))
     return counted.selectExpr(*keys, f"{sketch} AS sketch")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from haulcast.llm import jobs
 from haulcast.llm.line_dedup import FuzzyLineDedup
-from haulcast.llm.simhash import MAX_VOTERS, BlockIndex, simhash
+from haulcast.llm.simhash import BlockIndex, simhash
 from tests.llm.support import DOCS, edited, prose, smallest_reachable, with_clashing_columns
 from tests.support import physical_plan, rows
 
@@ -23,8 +23,7 @@ def normalised(line: str) -> str:
 def fingerprint(line: str) -> int:
     """Spark's ``xxhash64`` is XXH64 with the seed 42."""
     hashes = np.array([xxhash.xxh64_intdigest(word.encode(), 42) for word in set(line.split())], np.uint64)
-    hashes = np.sort(hashes.view(np.int64))[:MAX_VOTERS]
-    ones = (hashes[:, None] >> np.arange(64) & 1).sum(axis=0)
+    ones = (hashes.view(np.int64)[:, None] >> np.arange(64) & 1).sum(axis=0)
     return sum(1 << bit for bit in range(64) if 2 * ones[bit] > len(hashes))
 
 
