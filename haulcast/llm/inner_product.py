@@ -19,7 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.llm.frames import store
-from haulcast.llm.vectors import as_matrix, best_per_query, first_per_query, is_finite, search_tiles, usable_vectors
+from haulcast.llm.vectors import (
+    LONG,
+    BestHits,
+    as_matrix,
+    best_per_query,
+    exact_products,
+    is_finite,
+    search_tiles,
+    usable_vectors,
+)
 from haulcast.runtime import collect_bounded, small_table
 
 # Lengths are counted in bands 2% wide. Vectors of one dimensionality fall into about 2,500 at most.
@@ -31,7 +40,6 @@ FOCUS_COORDINATES = 3
 
 # Bounds are computed in floating point, and widened by this much so that rounding never rules out a hit.
 _MARGIN = 1e-6
-_LONG = np.iinfo(np.int64)
 
 
 def quantize(vector: Column, scale: float) -> Column:
@@ -70,14 +78,14 @@ class InnerProductSearch:
         in_shard = partial(self._search_shard, k)
         search = partial(search_tiles, query_count=asked.count(), search=in_shard, score_type="long")
 
-        opening = asked.selectExpr("id", "vector", "dim", "0L AS shard", f"{_LONG.min}L AS bar")
+        opening = asked.selectExpr("id", "vector", "dim", "0L AS shard", f"{LONG.min}L AS bar")
         first_hits = store(search(dealt.where("shard = 0"), opening))
         kth_score = F.when(F.count("*") >= k, F.min("score"))
         bars = first_hits.groupBy(F.col("query_id").alias("id")).agg(kth_score.alias("bar"))
         tiers = bands.select("dim", "first_shard", "shards", "longest").distinct()
         sent = (
             asked.join(bars, "id", "left")
-            .withColumn("bar", F.coalesce("bar", F.lit(_LONG.min)))
+            .withColumn("bar", F.coalesce("bar", F.lit(LONG.min)))
             .join(F.broadcast(tiers), "dim")
             .where(F.col("length") * F.col("longest") * (1 + _MARGIN) >= F.col("bar"))
             .withColumn("shard", F.expr("explode(sequence(first_shard, first_shard + shards - 1))"))
@@ -109,7 +117,7 @@ class InnerProductSearch:
 
     def _search_shard(self, k: int, queries: pa.Table, shard: pa.Table) -> tuple[np.ndarray, ...]:
         asked, offered = _Vectors(queries), _Vectors(shard)
-        best = _BestHits(queries["bar"].to_numpy(), k)
+        best = BestHits(queries["bar"].to_numpy(), k)
         for bucket in _buckets(offered):
             query, candidate = self._candidates(asked, offered, bucket, best.scores[:, -1])
             scores = _products(asked, offered, query, candidate)
@@ -143,33 +151,12 @@ class _Vectors:
 
     def __init__(self, rows: pa.Table):
         self.ids, self.values = rows["id"].to_numpy(), as_matrix(rows["vector"])
-        self.floats = self.values.astype(np.float64)
-        self.lengths = np.linalg.norm(self.floats, axis=1)
-        directions = self.floats / np.maximum(self.lengths, 1)[:, None]
+        self.lengths = np.linalg.norm(self.values, axis=1)
+        directions = self.values / np.maximum(self.lengths, 1)[:, None]
         self.angles = np.arccos(np.clip(directions, -1, 1))
         self.focus = np.argsort(-np.abs(directions), axis=1)[:, :FOCUS_COORDINATES]
 
 
-class _BestHits:
-    """Each query's k best hits so far, best first. Places that are not yet ``filled`` hold the query's bar."""
-
-    def __init__(self, bars: np.ndarray, k: int):
-        self.scores = np.repeat(bars[:, None], k, axis=1)
-        self.ids = np.full(self.scores.shape, _LONG.max)
-        self.filled = np.zeros(self.scores.shape, bool)
-
-    def offer(self, query: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
-        k, bars = self.scores.shape[1], self.scores[:, -1][query]
-        better = (scores > bars) | ((scores == bars) & (ids <= self.ids[:, -1][query]))
-        changed = np.unique(query[better])
-        pool = [
-            np.concatenate([new[better], old[changed].ravel()])
-            for new, old in ((scores, self.scores), (ids, self.ids), (better, self.filled))
-        ]
-        best = first_per_query(np.concatenate([query[better], np.repeat(changed, k)]), ~pool[0], pool[1], k)
-        self.scores[changed], self.ids[changed], self.filled[changed] = (part[best].reshape(-1, k) for part in pool)
-
-
 def _buckets(vectors: _Vectors) -> Iterator[np.ndarray]:
     """Groups of vectors of similar length, longest first."""
     order, start = np.lexsort((vectors.ids, -vectors.lengths)), 0
@@ -183,13 +170,7 @@ def _buckets(vectors: _Vectors) -> Iterator[np.ndarray]:
 def _products(asked: _Vectors, offered: _Vectors, query: np.ndarray, candidate: np.ndarray) -> np.ndarray:
     """The exact products of these pairs, from one matrix product of the queries and vectors that occur in them."""
     (rows, row), (columns, column) = _occurring(query), _occurring(candidate)
-    if asked.lengths[rows].max(initial=0) * offered.lengths[columns].max(initial=0) < 2.0**52:
-        # Every partial sum is then an integer that a double holds exactly.
-        products = asked.floats[rows] @ offered.floats[columns].T
-    else:
-        unbounded = asked.values[rows].astype(object) @ offered.values[columns].T.astype(object)
-        products = np.clip(unbounded, _LONG.min, _LONG.max)
-    return products[row, column].astype(np.int64)
+    return exact_products(asked.values[rows], offered.values[columns])[row, column]
 
 
 def _occurring(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -15,6 +15,7 @@ from haulcast.functions.values import as_column
 from haulcast.llm.texts import places
 
 QUERIES_PER_BLOCK = 4096
+LONG = np.iinfo(np.int64)
 
 
 def is_finite(vector: Column) -> Column:
@@ -65,6 +66,35 @@ def first_per_query(query: np.ndarray, cost: np.ndarray, ids: np.ndarray, k: int
     return order[places(np.bincount(query)) < k]
 
 
+class BestHits:
+    """Each query's k best hits so far, best first. Places that are not yet ``filled`` hold the query's bar."""
+
+    def __init__(self, bars: np.ndarray, k: int):
+        self.scores = np.repeat(bars[:, None], k, axis=1)
+        self.ids = np.full(self.scores.shape, LONG.max)
+        self.filled = np.zeros(self.scores.shape, bool)
+
+    def offer(self, query: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        k, bars = self.scores.shape[1], self.scores[:, -1][query]
+        better = (scores > bars) | ((scores == bars) & (ids <= self.ids[:, -1][query]))
+        changed = np.unique(query[better])
+        pool = [
+            np.concatenate([new[better], old[changed].ravel()])
+            for new, old in ((scores, self.scores), (ids, self.ids), (better, self.filled))
+        ]
+        best = first_per_query(np.concatenate([query[better], np.repeat(changed, k)]), ~pool[0], pool[1], k)
+        self.scores[changed], self.ids[changed], self.filled[changed] = (part[best].reshape(-1, k) for part in pool)
+
+
+def exact_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The inner product of each integer row of ``left`` with each of ``right``, stopping at the nearest long."""
+    floats = left.astype(np.float64), right.astype(np.float64)
+    if math.prod(np.linalg.norm(side, axis=1).max(initial=0) for side in floats) < 2.0**52:
+        # Every partial sum is then an integer that a double holds exactly.
+        return (floats[0] @ floats[1].T).astype(np.int64)
+    return np.clip(left.astype(object) @ right.T.astype(object), LONG.min, LONG.max).astype(np.int64)
+
+
 def as_matrix(lists: pa.ChunkedArray) -> np.ndarray:
     """A column of one or more equally long lists, as the rows of a matrix."""
     values = pc.list_flatten(lists).to_numpy()
