@@ -20,6 +20,7 @@ from haulcast.llm.mixing import Mix, mix_sources
 from haulcast.llm.near_duplicates import NearDuplicates
 from haulcast.llm.packing import pack
 from haulcast.llm.quality import fit_quality_model
+from haulcast.llm.quality_rules import BASE_RULES, QualityRules
 from haulcast.llm.tokens import cut_into_pieces
 from haulcast.llm.toxicity import ToxicityModel, fit_toxicity_model
 from haulcast.llm.urls import ALLOW, BLOCK, RuleMiner, judge_urls, listed_rule, path_of
@@ -102,6 +103,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_quality_model(docs).score(docs)
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by the rules for prose. ``base_failed`` marks those that are too short or repetitive."""
+    report = QualityRules().report(read_corpus_table(spark, data_dir, "documents"))
+    base_failed = F.arrays_overlap("failed_rules", F.lit([rule.name for rule in BASE_RULES])).alias("base_failed")
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    reasons = F.array_join("failed_rules", ",").alias("failed_rules")
+    return report.select("doc_id", *counts, base_failed, "kept", reasons)
+
+
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the corpus tables, with the schema that it was stored with."""
     return spark.read.parquet(table_path(data_dir, table))

@@ -72,3 +72,28 @@ products AS (
 SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank, vec_id, score
 FROM products QUALIFY rank <= 5
 """
+
+BASE_QUALITY_COUNTS = r"""
+WITH parts AS (
+    SELECT doc_id, text, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words,
+        list_filter(string_split(text, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+    FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents)
+),
+windows AS (
+    SELECT doc_id, unnest(range(len(words) - 7)) AS skipped,
+        unnest(list_transform(range(len(words) - 7), lambda n: array_to_string(words[n + 1:n + 8], ' '))) AS passage
+    FROM parts
+),
+repeated AS (
+    SELECT doc_id, count(DISTINCT place) AS covered
+    FROM (
+        SELECT doc_id, unnest(range(skipped, skipped + 8)) AS place
+        FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, passage) > 1)
+    )
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+    len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+    coalesce(covered, 0) AS n_repeat_words, n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
+FROM parts LEFT JOIN repeated USING (doc_id)
+"""
