@@ -93,9 +93,14 @@ def assemble_sequences(packed: DataFrame, window: int, pad_id: int = 0) -> DataF
     """One row for each sequence: its ``ids``, the ``offsets`` of its pieces, its ``tokens`` and ``padding``.
 
     A sequence is padded to the window, unless its length is a power of two and so makes a batch size of its own.
+
+    Odd rows: a piece that lacks its sequence, offset, length or ids is left out, and one that is listed twice in
+    the same place counts once. An empty table gives no sequences, and other columns play no part.
     """
-    parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
-    sequences = packed.groupBy("sequence_id").agg(parts.alias("parts"), F.sum("length").alias("tokens"))
+    placed = packed.select("sequence_id", "offset", "length", "ids").dropna()
+    parts = F.array_distinct(F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))))
+    tokens = F.aggregate("parts.length", F.lit(0).cast("long"), lambda total, length: total + length)
+    sequences = placed.groupBy("sequence_id").agg(parts.alias("parts")).withColumn("tokens", tokens)
     padding = F.when(F.bit_count("tokens") == 1, 0).otherwise(window - F.col("tokens"))
     filler = F.unhex(F.repeat(F.lit(np.array(pad_id, ID_TYPE).tobytes().hex()), padding.cast("int")))
     joined = F.aggregate("parts.ids", F.lit(b""), lambda whole, part: F.concat(whole, part))

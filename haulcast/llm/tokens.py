@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -32,8 +32,8 @@ def cut_into_pieces(
 
     A piece has the document's id, ``start``, ``length``, ``doc_tokens`` and its ``ids`` as little-endian unsigned
     32-bit numbers. The file is one of the ``tokenizers`` library, and only the submitting machine needs it.
-    For a tokenizer that drops white space and never joins a letter to the punctuation after it, ``word_by_word``
-    gives the same ids several times faster, because each different word is tokenized once.
+    For a tokenizer that drops white space and splits letters from punctuation, ``word_by_word`` gives the same
+    ids several times faster, because each different word is tokenized once.
 
     Odd rows: a null or empty text is one piece with only the end id. Texts of any length count in full.
     Repeated rows and null ids get pieces like any others, an empty table gives none, and other columns play
@@ -45,7 +45,7 @@ def cut_into_pieces(
     def compute(texts: pa.Array) -> tuple:
         if word_by_word:
             words = Words.of(texts)
-            parts = _split_off_punctuation(words.vocabulary)
+            parts = _split_off_punctuation(words.vocabulary, encoder)
             encoded = _spell_out(words, _spell_out(parts, known_words(parts.vocabulary)))
         else:
             encoded = encoder.texts(texts)
@@ -84,11 +84,21 @@ class _Encoder:
             parts.append(as_lists(np.array(encoding.ids, ID_TYPE), lengths))
         return pa.concat_arrays(parts)
 
+    def stay_apart(self, letters: pa.Array) -> pa.Array:
+        """Which letters never share a token with punctuation after them.
 
-def _split_off_punctuation(words: pa.Array) -> Words:
+        Normalising can leave a mark at a letter's end, as lower-casing does with a dotted capital I.
+        """
+        distinct, encode = letters.dictionary_encode(), partial(self._tokenizer.encode, add_special_tokens=False)
+        apart = [encode(f"{own}.").ids == encode(own).ids + encode(".").ids for own in distinct.dictionary.to_pylist()]
+        return pa.array(apart, pa.bool_()).take(distinct.indices)
+
+
+def _split_off_punctuation(words: pa.Array, encoder: _Encoder) -> Words:
     """Each word in one part, or in two if it is letters and then punctuation. That leaves far fewer different ones."""
     heads = pc.ascii_rtrim(words, string.punctuation)
-    cuts = pc.binary_length(pc.if_else(pc.utf8_is_alpha(heads), heads, words)).to_numpy()
+    separable = pc.and_(pc.utf8_is_alpha(heads), encoder.stay_apart(pc.utf8_slice_codeunits(heads, -1)))
+    cuts = pc.binary_length(pc.if_else(separable, heads, words)).to_numpy()
     _, offsets, data = words.cast(pa.large_string()).buffers()
     bounds = np.repeat(np.frombuffer(offsets, np.int64, len(words) + 1), 2)[:-1]
     bounds[1::2] += cuts

@@ -1,8 +1,11 @@
 import os
 import zlib
 from collections import defaultdict
+from itertools import batched
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -32,6 +35,16 @@ def ids_of(tokenizer: Tokenizer, text: str | None) -> np.ndarray:
     return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
 
 
+@pytest.fixture(scope="module")
+def tokenizer() -> Tokenizer:
+    return Tokenizer.from_file(tokenizer_file())
+
+
+def ids_by_word(table, originals: list[str]) -> list[bytes]:
+    pieces = cut_into_pieces(table(enumerate(originals), DOCS).coalesce(1), tokenizer_file(), 10**6, 2, word_by_word=True)
+    return [ids for _, ids in rows(pieces["doc_id", "ids"])]
+
+
 @settings(max_examples=200)
 @given(st.sampled_from([16, 21]), st.lists(st.integers(1, 16), max_size=60))
 def test_the_tree_finds_the_tightest_window(window, lengths):
@@ -64,6 +77,18 @@ def test_documents_come_back_whole_from_their_sequences(table, monkeypatch, name
         assert np.frombuffer(sequence.ids, "<u4")[sequence.tokens :].tolist() == [7] * sequence.padding
 
 
+@given(st.lists(st.text(st.characters(codec="utf-8") | st.sampled_from("İǅaZ .,'!"), max_size=12), min_size=40))
+def test_any_text_gets_the_ids_of_the_tokenizer(table, tokenizer, originals):
+    assert ids_by_word(table, originals) == [ids_of(tokenizer, text).tobytes() for text in originals]
+
+
+def test_every_letter_before_punctuation_gets_the_ids_of_the_tokenizer(table, tokenizer):
+    characters = pa.array([chr(point) for point in range(0x20000) if not 0xD800 <= point < 0xE000])
+    letters = characters.filter(pc.utf8_is_alpha(characters)).to_pylist()
+    originals = ["GELDİ.", *(" ".join(f"a{letter}!," for letter in some) for some in batched(letters, 2000))]
+    assert ids_by_word(table, originals) == [ids_of(tokenizer, text).tobytes() for text in originals]
+
+
 def test_repeated_rows_and_ties_are_placed_alike_in_every_run(table):
     data = [(None, 6, "old")] * 4 + [(n, 4, "old") for n in range(4)] + [(9, 10, "old")]
     pieces = with_clashing_columns(table(data, "doc_id long, length long, offset string"))
@@ -74,6 +99,14 @@ def test_repeated_rows_and_ties_are_placed_alike_in_every_run(table):
     assert rows(packed) == rows(pack(pieces.repartition(4), 10))
 
 
+def test_sequences_are_assembled_from_placed_pieces_alone(table):
+    one, two = (np.array(ids, "<u4").tobytes() for ids in ([5], [6, 7]))
+    data = [(0, 1, 2, two), (0, 0, 1, one), (0, 0, 1, one), (None, 0, 1, one), (1, 0, 1, None)]
+    pieces = with_clashing_columns(table(data, "sequence_id long, offset long, length long, ids binary"))
+    assert rows(assemble_sequences(pieces, 5)) == [(0, one + two + bytes(8), [0, 1], 3, 2)]
+    assert assemble_sequences(pieces.limit(0), 5).count() == 0
+
+
 def test_an_empty_table_has_no_pieces(table):
     assert jobs.packing_manifest(table([], DOCS)).count() == 0
 
