@@ -51,6 +51,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+def remove(spark: SparkSession, location: str) -> None:
+    """Delete a folder with all that it holds. Only for folders that the running job has made itself."""
+    system, path = _locate(spark, location)
+    system.delete(path, True)
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
