@@ -1,9 +1,12 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the tables. All but
-the last return the columns that they were given. Null and empty texts pass the filters and are left out by the
-mix, since they have no words. Rows that repeat id and text become one when near duplicates go. Texts of any
-length count in full, ties go to the smaller id, and an empty table stays empty.
+the last return the columns that they were given, in the same types.
+
+Odd rows: null and empty texts pass the filters and are left out by the mix, since they have no words. Rows that
+repeat id and text become one when near duplicates go. Texts of any length count in full, ties go to the smaller id,
+and an empty table stays empty. Columns other than ``doc_id``, ``text``, ``source`` and ``n_chars`` travel along
+untouched, even if an operator uses the same name for a column of its own.
 """
 
 from __future__ import annotations
@@ -23,8 +26,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of similar lines, drop documents that lose all words, and count characters anew."""
-    return FuzzyLineDedup().clean(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Keep one of each group of similar lines, and drop documents that lose all words.
+
+    If there is a whole-number column ``n_chars``, it gets the length of the text that stays, or null for a null text.
+    """
+    cleaned, kind = FuzzyLineDedup().clean(docs), dict(docs.dtypes).get("n_chars")
+    return cleaned.withColumn("n_chars", F.length("text").cast(kind)) if kind in ("int", "bigint") else cleaned
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
