@@ -1 +1 @@
-"""DataFrame operators that take column names as arguments and know nothing about trucks."""
+"""DataFrame operators that take column names as arguments and know nothing about vehicles."""

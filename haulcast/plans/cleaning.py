@@ -62,9 +62,9 @@ def clean_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return recipes.tidy_routes(scan_table(spark, data_dir, "routes"))
 
 
-def clean_trucks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trucks that have a load, a fuel and a plausible age."""
-    return recipes.tidy_trucks(scan_table(spark, data_dir, "trucks"))
+def clean_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles that have a load, a fuel and a plausible age."""
+    return recipes.tidy_vehicles(scan_table(spark, data_dir, "trucks"))
 
 
 def route_weather_fences(spark: SparkSession, data_dir: str) -> DataFrame:

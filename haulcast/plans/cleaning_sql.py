@@ -7,7 +7,7 @@ CLEAN_CITY_WEATHER = f"SELECT * FROM {tables.TIDY_CITY_WEATHER}"
 CLEAN_TRAFFIC = f"SELECT * FROM {tables.TIDY_TRAFFIC}"
 CLEAN_DRIVERS = f"SELECT * FROM {tables.TIDY_DRIVERS}"
 CLEAN_ROUTES = f"SELECT * FROM {tables.TIDY_ROUTES}"
-CLEAN_TRUCKS = f"SELECT * FROM {tables.TIDY_TRUCKS}"
+CLEAN_VEHICLES = f"SELECT * FROM {tables.TIDY_VEHICLES}"
 
 _FAILED_STEPS = " ".join(
     f"WHEN row_id NOT IN (SELECT row_id FROM {tables.fenced(tables.ROUTES_WEATHER, SENSOR_MEASURES[:step])})"

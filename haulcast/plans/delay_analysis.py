@@ -1,4 +1,4 @@
-"""Jobs that ask what goes along with late trips: the truck, the route, the weather or the traffic."""
+"""Jobs that ask what goes along with late trips: the vehicle, the route, the weather or the traffic."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ from haulcast.operators.outliers import above_quantile
 from haulcast.plans.recipes import TRIP_SPAN, revised_trips, with_reading_time
 from haulcast.plans.timelines import trip_durations
 from haulcast.plans.trip_conditions import TRAFFIC_CLASSES, TRAFFIC_CUTS, moments_under_way, traffic_sightings
-from haulcast.plans.trip_joins import trips_with_trucks, weather_under_way
+from haulcast.plans.trip_joins import trips_with_vehicles, weather_under_way
 from haulcast.runtime import materialize
 from haulcast.schemas import LABEL, ROW_ID
 from haulcast.sources.tables import read_table, scan_table
@@ -30,26 +30,26 @@ EFFICIENCY_BANDS = (15, 20, ("Low Efficiency", "Medium Efficiency", "High Effici
 WEATHER_RISK_BANDS = (40, 60, ("Good Weather", "Average Weather", "Bad Weather"))
 
 
-def truck_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each truck with its ``efficiency_category``. An unknown mileage counts as low."""
+def vehicle_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle with its ``efficiency_category``. An unknown mileage counts as low."""
     return _with_efficiency(read_table(spark, data_dir, "trucks"))
 
 
 def low_efficiency_by_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many trucks of low efficiency run on each fuel."""
-    thirsty = truck_efficiency(spark, data_dir).where("efficiency_category = 'Low Efficiency'")
+    """How many vehicles of low efficiency run on each fuel."""
+    thirsty = vehicle_efficiency(spark, data_dir).where("efficiency_category = 'Low Efficiency'")
     return aggregates.group_count(thirsty, ["fuel_type"], "truck_id")
 
 
 def mileage_by_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of trucks and their mean mileage for each fuel."""
+    """The number of vehicles and their mean mileage for each fuel."""
     return aggregates.group_mean(read_table(spark, data_dir, "trucks"), ["fuel_type"], ["mileage_mpg"])
 
 
 def efficiency_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many trucks of each age are of low, medium and high efficiency."""
+    """How many vehicles of each age are of low, medium and high efficiency."""
     headings = dict(zip(EFFICIENCY_BANDS[2], ("low", "medium", "high")))
-    return aggregates.crosstab(truck_efficiency(spark, data_dir), "truck_age", "efficiency_category", headings)
+    return aggregates.crosstab(vehicle_efficiency(spark, data_dir), "truck_age", "efficiency_category", headings)
 
 
 def route_length_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,25 +60,25 @@ def route_length_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_share_intervals(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Each truck's share of late trips with a 95% bootstrap interval, to tell bad trucks from unlucky ones."""
+    """Each vehicle's share of late trips with a 95% bootstrap interval, to tell bad vehicles from unlucky ones."""
     intervals = bootstrap_mean(read_table(spark, data_dir, "truck_schedule"), ["truck_id"], LABEL, seed=seed)
     return intervals.withColumnRenamed("mean", "late_share")
 
 
-def delay_rate_by_truck_trait(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of trips and the share that is late, by load, fuel, age and efficiency of the truck."""
+def delay_rate_by_vehicle_trait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of trips and the share that is late, by load, fuel, age and efficiency of the vehicle."""
     traits = ["load_capacity_pounds", "fuel_type", "truck_age", "efficiency_category"]
-    trips = _with_efficiency(trips_with_trucks(spark, data_dir))
+    trips = _with_efficiency(trips_with_vehicles(spark, data_dir))
     as_text = trips.selectExpr(LABEL, *(f"string({trait}) AS {trait}" for trait in traits))
     return aggregates.group_mean(as_text.unpivot(LABEL, traits, "trait", "value"), ["trait", "value"], [LABEL])
 
 
 def delay_by_driver_traits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of late trips by the style, the rating and the whole-number speed of their trucks' staff.
+    """The share of late trips by the style, the rating and the whole-number speed of their vehicles' staff.
 
-    A trip counts once for each distinct staff record of its truck, in the groups for which that has a value.
+    A trip counts once for each distinct staff record of its vehicle, in the groups for which that has a value.
     """
-    per_truck = _count_sent_trips(spark, data_dir, "truck_id")
+    per_vehicle = _count_sent_trips(spark, data_dir, "truck_id")
     staff = read_table(spark, data_dir, "drivers").drop(ROW_ID).distinct()
     speed = F.expr("if(abs(average_speed_mph) < double('inf'), average_speed_mph, NULL)")
     whole_speed = "CASE WHEN abs(speed) < 1e18 THEN string(floor(speed)) WHEN speed != 0 THEN printf('%.0f', speed) END"
@@ -90,7 +90,7 @@ def delay_by_driver_traits(spark: SparkSession, data_dir: str) -> DataFrame:
         "sum(n * speed) / sum(n) FILTER (WHERE speed IS NOT NULL) AS mean_speed_mph",
     )
     return (
-        equi_join(staff.withColumn("speed", speed), per_truck, {"vehicle_no": "truck_id"})
+        equi_join(staff.withColumn("speed", speed), per_vehicle, {"vehicle_no": "truck_id"})
         .selectExpr(f"explode({traits}) AS (dimension, group_name)", "n", "n_late", "speed")
         .where("group_name IS NOT NULL")
         .groupBy("dimension", "group_name")
@@ -137,8 +137,8 @@ def delay_factor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlations(numbers, numbers.columns).toDF("column_a", "column_b", "n", "correlation")
 
 
-def delays_per_truck(spark: SparkSession, data_dir: str, threshold: int = 0) -> DataFrame:
-    """Each truck's number of late trips, and whether that is above ``threshold``."""
+def delays_per_vehicle(spark: SparkSession, data_dir: str, threshold: int = 0) -> DataFrame:
+    """Each vehicle's number of late trips, and whether that is above ``threshold``."""
     return aggregates.group_sum_threshold(read_table(spark, data_dir, "truck_schedule"), ["truck_id"], LABEL, threshold)
 
 
@@ -204,8 +204,8 @@ def longest_trips(spark: SparkSession, data_dir: str, fraction: float = 0.75) ->
     return above_quantile(trip_durations(spark, data_dir), "duration_hours", fraction)
 
 
-def _with_efficiency(trucks: DataFrame) -> DataFrame:
-    return trucks.withColumn("efficiency_category", three_bands("mileage_mpg", *EFFICIENCY_BANDS))
+def _with_efficiency(vehicles: DataFrame) -> DataFrame:
+    return vehicles.withColumn("efficiency_category", three_bands("mileage_mpg", *EFFICIENCY_BANDS))
 
 
 def _count_sent_trips(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:

@@ -8,7 +8,7 @@ _EFFICIENCY = """CASE
 END"""
 _OUTCOMES = "count(*) FILTER (delay = 0) AS on_time, count(*) FILTER (delay = 1) AS late"
 
-TRUCK_EFFICIENCY = f"SELECT *, {_EFFICIENCY} AS efficiency_category FROM {tables.TRUCKS}"
+VEHICLE_EFFICIENCY = f"SELECT *, {_EFFICIENCY} AS efficiency_category FROM {tables.VEHICLES}"
 
 LOW_EFFICIENCY_BY_FUEL = """
 SELECT fuel_type, count(truck_id) AS n FROM trucks
@@ -31,14 +31,14 @@ SELECT delay, count(*) AS n, avg(distance) AS mean_distance, avg(average_hours)
 FROM truck_schedule JOIN {tables.ROUTES} AS r USING (route_id) WHERE delay IS NOT NULL GROUP BY ALL
 """
 
-DELAY_RATE_BY_TRUCK_TRAIT = " UNION ALL ".join(
+DELAY_RATE_BY_VEHICLE_TRAIT = " UNION ALL ".join(
     f"""SELECT '{trait}' AS trait, {trait}::VARCHAR AS value, count(*) AS n, avg(delay) AS mean_delay
-    FROM (SELECT *, {_EFFICIENCY} AS efficiency_category FROM ({trip_joins_sql.TRIPS_WITH_TRUCKS}))
+    FROM (SELECT *, {_EFFICIENCY} AS efficiency_category FROM ({trip_joins_sql.TRIPS_WITH_VEHICLES}))
     WHERE {trait} IS NOT NULL GROUP BY ALL"""
     for trait in ("load_capacity_pounds", "fuel_type", "truck_age", "efficiency_category")
 )
 
-DELAYS_PER_TRUCK = """
+DELAYS_PER_VEHICLE = """
 SELECT truck_id, coalesce(sum(delay), 0)::BIGINT AS total, coalesce(sum(delay), 0) > 0 AS above_threshold
 FROM truck_schedule WHERE truck_id IS NOT NULL GROUP BY truck_id
 """

@@ -50,12 +50,12 @@ def distinct_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The schedule as first loaded: one row per truck, route and departure, without later revisions."""
+    """The schedule as first loaded: one row per vehicle, route and departure, without later revisions."""
     return first_per_key(read_table(spark, data_dir, "truck_schedule"), "truck_schedule")
 
 
-def filled_trucks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All trucks, with a missing load or fuel replaced by the fleet's commonest."""
+def filled_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All vehicles, with a missing load or fuel replaced by the fleet's commonest."""
     return impute_mode(read_table(spark, data_dir, "trucks"), ["load_capacity_pounds", "fuel_type"])
 
 

@@ -24,11 +24,11 @@ DISTINCT_TRAFFIC = f"SELECT min(row_id) AS row_id, * EXCLUDE (row_id) FROM {tabl
 
 FIRST_TRIPS = f"SELECT * FROM {tables.first_per_key('truck_schedule', 'truck_schedule')}"
 
-FILLED_TRUCKS = f"""
+FILLED_VEHICLES = f"""
 SELECT * REPLACE (
-    coalesce(load_capacity_pounds, {tables.mode(tables.TRUCKS, "load_capacity_pounds")}) AS load_capacity_pounds,
+    coalesce(load_capacity_pounds, {tables.mode(tables.VEHICLES, "load_capacity_pounds")}) AS load_capacity_pounds,
     coalesce(fuel_type, {tables.mode("trucks", "fuel_type")}) AS fuel_type
-) FROM {tables.TRUCKS}
+) FROM {tables.VEHICLES}
 """
 
 REPAIRED_EXPERIENCE = f"SELECT * FROM {tables.REPAIRED_DRIVERS}"

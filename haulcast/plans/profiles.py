@@ -70,7 +70,7 @@ def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schedule_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many different trucks, routes, times and outcomes the schedule holds."""
+    """How many different vehicles, routes, times and outcomes the schedule holds."""
     return profiling.count_distinct(read_table(spark, data_dir, "truck_schedule").drop(ROW_ID))
 
 
@@ -85,7 +85,7 @@ def schedule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fleet_description(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, deviation, range and quartiles of the truck, staff and route measures."""
+    """Count, mean, deviation, range and quartiles of the vehicle, staff and route measures."""
     return profiling.describe(_series(spark, data_dir, FLEET_MEASURES))
 
 
@@ -116,8 +116,8 @@ def city_weather_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlations(read_table(spark, data_dir, "city_weather"), SENSOR_MEASURES)
 
 
-def truck_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the age, load and mileage of the trucks move together."""
+def vehicle_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the age, load and mileage of the vehicles move together."""
     return correlations(read_table(spark, data_dir, "trucks"), FLEET_MEASURES["trucks"])
 
 

@@ -57,15 +57,15 @@ def tidy_routes(raw: DataFrame) -> DataFrame:
     return remove_outliers(raw, ["distance", "average_hours"])
 
 
-def tidy_trucks(raw: DataFrame) -> DataFrame:
-    """Drop trucks without a load or a fuel, then those of an implausible age."""
+def tidy_vehicles(raw: DataFrame) -> DataFrame:
+    """Drop vehicles without a load or a fuel, then those of an implausible age."""
     return remove_outliers(drop_incomplete(raw, ["load_capacity_pounds", "fuel_type"]), ["truck_age"])
 
 
 # Each takes its table with NaN or with null for a missing number, and returns it with null.
 RECIPES = {
     "truck_schedule": lambda raw: raw,
-    "trucks": tidy_trucks,
+    "trucks": tidy_vehicles,
     "drivers": tidy_drivers,
     "routes": tidy_routes,
     "traffic": tidy_traffic,

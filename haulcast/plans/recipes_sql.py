@@ -62,7 +62,7 @@ MEASURES = ", ".join(WEATHER_MEASURES)
 READING_TIME = """CASE WHEN hour BETWEEN 0 AND 2359 AND hour % 100 < 60
     THEN date::TIMESTAMP + to_minutes(hour // 100 * 60 + hour % 100) END"""
 
-TRUCKS = raw("trucks")
+VEHICLES = raw("trucks")
 DRIVERS = raw("drivers")
 ROUTES = raw("routes")
 TRAFFIC = raw("traffic")
@@ -84,7 +84,9 @@ _FILLED_DRIVERS = f"""(
 TIDY_CITY_WEATHER = fenced(TIMED_CITY_WEATHER, SENSOR_MEASURES)
 TIDY_ROUTES_WEATHER = fenced(ROUTES_WEATHER, SENSOR_MEASURES)
 TIDY_ROUTES = fenced(ROUTES, ["distance", "average_hours"])
-TIDY_TRUCKS = fenced(f"(FROM {TRUCKS} WHERE load_capacity_pounds IS NOT NULL AND fuel_type IS NOT NULL)", ["truck_age"])
+TIDY_VEHICLES = fenced(
+    f"(FROM {VEHICLES} WHERE load_capacity_pounds IS NOT NULL AND fuel_type IS NOT NULL)", ["truck_age"]
+)
 TIDY_DRIVERS = f"""(
     SELECT min(row_id) AS row_id, * EXCLUDE (row_id) FROM {fenced(_FILLED_DRIVERS, ["experience"])} GROUP BY ALL
 )"""
@@ -94,7 +96,7 @@ TIDY_TRAFFIC = f"""(
 )"""
 TIDY_TABLES = {
     "truck_schedule": "truck_schedule",
-    "trucks": TIDY_TRUCKS,
+    "trucks": TIDY_VEHICLES,
     "drivers": TIDY_DRIVERS,
     "routes": TIDY_ROUTES,
     "traffic": TIDY_TRAFFIC,

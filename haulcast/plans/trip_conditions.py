@@ -84,11 +84,11 @@ def build_trip_conditions(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Trips with a standardised load and distance, and with coded traffic classes and weather categories.
 
     A trip has several rows if its traffic class differs with and without accidents, or if its route
-    or truck has several entries.
+    or vehicle has several entries.
     """
     load = "load_capacity_pounds"
-    trucks = standardize(tables["trucks"].select("truck_id", load), fit_scales(tables["trucks"], [load]))
-    trips = impute_mode(equi_join(_distinct_trips(tables), trucks.distinct(), ["truck_id"]), [load])
+    vehicles = standardize(tables["trucks"].select("truck_id", load), fit_scales(tables["trucks"], [load]))
+    trips = impute_mode(equi_join(_distinct_trips(tables), vehicles.distinct(), ["truck_id"]), [load])
 
     readings = materialize(conditions_by_reading(trips, tables))
     classed = quantile_bands(readings, "no_of_vehicles", "traffic_class", TRAFFIC_CUTS, TRAFFIC_CLASSES)

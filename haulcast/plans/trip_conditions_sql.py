@@ -43,7 +43,7 @@ TRIP_TRAFFIC_AND_WEATHER = _by_reading(_TRIPS)
 DECISIVE_WEATHER = _decided(f"(SELECT t.*, category AS weather_category FROM {_TRIPS} t {_WEATHER_UNDER_WAY})")
 
 TRIP_CONDITIONS = f"""
-WITH loads AS (SELECT DISTINCT truck_id, {_standardized("load_capacity_pounds")} FROM {tables.TIDY_TRUCKS}),
+WITH loads AS (SELECT DISTINCT truck_id, {_standardized("load_capacity_pounds")} FROM {tables.TIDY_VEHICLES}),
 readings AS ({_by_reading(f"(FROM {_TRIPS} JOIN loads USING (truck_id))")}),
 classed AS (
     SELECT * EXCLUDE (date, no_of_vehicles), CASE

@@ -1,4 +1,4 @@
-"""Jobs that set trips beside their trucks, routes, weather and traffic."""
+"""Jobs that set trips beside their vehicles, routes, weather and traffic."""
 
 from __future__ import annotations
 
@@ -23,13 +23,13 @@ from haulcast.schemas import ROW_ID, WEATHER_MEASURES
 from haulcast.sources.tables import read_table
 
 
-def trips_with_trucks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips whose truck is known, with that truck's details."""
+def trips_with_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips whose vehicle is known, with that vehicle's details."""
     return equi_join(_trips(spark, data_dir), _lookup(spark, data_dir, "trucks"), ["truck_id"])
 
 
 def trips_with_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trip with each person assigned to its truck, or with nulls if there is nobody."""
+    """Every trip with each person assigned to its vehicle, or with nulls if there is nobody."""
     drivers = first_per_key(read_table(spark, data_dir, "drivers"), "drivers")
     return equi_join(_trips(spark, data_dir), drivers, {"truck_id": "vehicle_no"}, "left", suffix="_driver")
 
@@ -94,7 +94,7 @@ def departure_day_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_departure_day_conditions(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Join cleaned trips to their route, truck and drivers, and to their first day's weather and traffic.
+    """Join cleaned trips to their route, vehicle and drivers, and to their first day's weather and traffic.
 
     A trip has a row for each weather ``date`` of that day and each traffic ``datetime`` between its
     clock times. Counters that report at the same moment share a row.

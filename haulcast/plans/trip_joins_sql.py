@@ -15,7 +15,7 @@ _POOL = f"count(no_of_vehicles) AS n_readings, sum(no_of_vehicles) AS total_vehi
 _IN_CLOCK_HOURS = """datetime::DATE = departure_date::DATE
     AND datetime::TIME BETWEEN departure_date::TIME AND estimated_arrival::TIME"""
 
-TRIPS_WITH_TRUCKS = f"SELECT * FROM truck_schedule JOIN {_lookup(tables.TRUCKS, 'trucks')} USING (truck_id)"
+TRIPS_WITH_VEHICLES = f"SELECT * FROM truck_schedule JOIN {_lookup(tables.VEHICLES, 'trucks')} USING (truck_id)"
 
 TRIPS_WITH_DRIVERS = f"""
 SELECT t.*, d.row_id AS row_id_driver, d.* EXCLUDE (row_id, vehicle_no)
@@ -77,7 +77,7 @@ SELECT t.*, r.* EXCLUDE (route_id), k.* EXCLUDE (truck_id), d.* EXCLUDE (vehicle
     datetime, {_POOL}
 FROM truck_schedule t
 JOIN {_lookup(tables.TIDY_ROUTES, "routes")} r ON r.route_id = t.route_id
-JOIN {_lookup(tables.TIDY_TRUCKS, "trucks")} k ON k.truck_id = t.truck_id
+JOIN {_lookup(tables.TIDY_VEHICLES, "trucks")} k ON k.truck_id = t.truck_id
 JOIN {_lookup(tables.TIDY_DRIVERS, "drivers")} d ON d.vehicle_no = t.truck_id
 JOIN {_lookup(tables.TIDY_ROUTES_WEATHER, "routes_weather")} w
     ON w.route_id = t.route_id AND w.date::DATE = departure_date::DATE

@@ -72,7 +72,7 @@ COLUMN_DESCRIPTIONS = {
     "row_index": "Primary key: the row's place in the published table, from 0",
     "event_date": "Day on which the row was published",
     "row_id": "The raw row's place in load order",
-    "truck_id": "Identifies a truck",
+    "truck_id": "Identifies a vehicle",
     "route_id": "Identifies a route",
     "departure_date": "Wall-clock time at which the trip starts",
     "estimated_arrival": "Wall-clock time at which the trip is planned to end",
@@ -85,10 +85,10 @@ COLUMN_DESCRIPTIONS = {
     "name": "Full name",
     "gender": "Gender as recorded",
     "age": "Age in years",
-    "experience": "Years of driving trucks",
+    "experience": "Years of driving vehicles",
     "driving_style": "Proactive or conservative",
     "ratings": "Rating from 1 to 9",
-    "vehicle_no": "The truck_id of the assigned truck",
+    "vehicle_no": "The truck_id of the assigned vehicle",
     "average_speed_mph": "Usual speed, in miles per hour",
     "origin_id": "City in which the route starts",
     "destination_id": "City in which the route ends",
@@ -126,7 +126,7 @@ CONTINUOUS_INPUTS = (
 )
 TEXT_INPUTS = ("route_description", "origin_description", "dest_description", "fuel_type", "gender", "driving_style")
 PLAIN_INPUTS = ("accident", "ratings", "is_midnight")
-# The inputs that come from the table of trucks.
+# The inputs that come from the table of vehicles.
 FLEET_INPUTS = ("truck_age", "load_capacity_pounds", "mileage_mpg", "fuel_type")
 INPUT_TYPES = {
     **dict.fromkeys(CONTINUOUS_INPUTS, "double"),

@@ -57,7 +57,7 @@ def test_route_intervals_are_close_to_the_normal_ones(spark, rough_data):
         assert ((found[end] - counts.mean() - sign * 1.96 * error).abs() <= 0.5 * error)[found["n"] >= 100].all()
 
 
-def test_truck_intervals_are_binomial_percentiles(spark, rough_data):
+def test_vehicle_intervals_are_binomial_percentiles(spark, rough_data):
     trips = pd.read_parquet(f"{rough_data}/truck_schedule.parquet").dropna(subset=["truck_id", "delay"])
     found = late_share_intervals(spark, rough_data).collect()
     shares = trips.groupby("truck_id")["delay"].mean().to_dict()

@@ -87,9 +87,9 @@ def test_delay_factor_correlations(spark, rough_data, read):
     assert_agrees(delay_analysis.delay_factor_correlations(spark, rough_data), pairwise(numbers))
 
 
-def test_truck_correlations(spark, rough_data, read):
+def test_vehicle_correlations(spark, rough_data, read):
     numbers = read("trucks")[["truck_age", "load_capacity_pounds", "mileage_mpg"]]
-    assert_agrees(profiles.truck_correlations(spark, rough_data), pairwise(numbers))
+    assert_agrees(profiles.vehicle_correlations(spark, rough_data), pairwise(numbers))
 
 
 def test_large_table_summaries(spark, rough_data, read, sent):

@@ -3,7 +3,7 @@ import pytest
 from haulcast.operators import skew
 from haulcast.plans import trip_conditions, trip_features, trip_features_sql, trip_joins
 from haulcast.plans.trip_conditions import mean_distinct_traffic
-from haulcast.plans.trip_features import PER_TRIP, PER_TRUCK_AND_ROUTE
+from haulcast.plans.trip_features import PER_TRIP, PER_VEHICLE_AND_ROUTE
 from haulcast.schemas import TABLE_COLUMNS, WEATHER_MEASURES, ddl
 from tests.support import assert_matches_sql, at, data_dir, rows
 
@@ -13,7 +13,7 @@ TRAFFIC = "route_id string, datetime timestamp_ntz, no_of_vehicles double, accid
 
 @pytest.fixture(scope="module")
 def two_runs(table):
-    """One truck runs a route twice. The first run is revised later, and the second leaves off the hour."""
+    """One vehicle runs a route twice. The first run is revised later, and the second leaves off the hour."""
     schedule = [
         (1, 7, "r", at("00:00"), at("02:00:00.5"), 0),
         (2, 7, "r", at("12:20"), at("13:20"), 1),
@@ -22,7 +22,7 @@ def two_runs(table):
     return trip_features.scheduled_trips(table(schedule, TRIPS))
 
 
-def test_weather_is_pooled_over_a_trucks_runs_unless_asked_for_each_trip(table, two_runs):
+def test_weather_is_pooled_over_a_vehicles_runs_unless_asked_for_each_trip(table, two_runs):
     marks = [("00:00", 10, "Fog"), ("06:00", 20, "Sun"), ("12:00", 30, "Sun"), ("18:00", 60, "Ice")]
     correction, other_measures = ("18:00", 0, "Fog"), (None, 1, 1, 1, 0, 0, 0, 0)
     readings = [
@@ -35,7 +35,7 @@ def test_weather_is_pooled_over_a_trucks_runs_unless_asked_for_each_trip(table,
         summarized = trip_features.summarize_route_weather(two_runs, weather, grain)
         return rows(summarized.select(*grain, "route_avg_temp", "route_avg_precip", "route_description"))
 
-    assert summary(PER_TRUCK_AND_ROUTE) == [(7, "r", 30.0, None, "Sun")]
+    assert summary(PER_VEHICLE_AND_ROUTE) == [(7, "r", 30.0, None, "Sun")]
     assert summary(PER_TRIP) == [(1, 15.0, None, "Fog"), (2, 45.0, None, "Ice")]
 
 
@@ -86,7 +86,7 @@ def test_more_counters_give_no_more_joined_rows(table, monkeypatch):
 
 @pytest.fixture(scope="module")
 def small_carrier(table):
-    """Cleaned tables, made up for the test: a punctual day trip, a late night trip, and a trip of an unknown truck."""
+    """Cleaned tables, made up for the test: a punctual day trip, a late night trip, and one of an unknown vehicle."""
     measures = ddl({name: TABLE_COLUMNS["city_weather"][name] for name in WEATHER_MEASURES})
     midnight, one = at("2019-01-02 00:00"), at("2019-01-02 01:00")
 
@@ -101,7 +101,7 @@ def small_carrier(table):
             (2, 9, "r", at("05:00"), at("07:00"), 1),
         ],
         "trucks": [(0, 1, 4, 1000, 20, "gas"), (1, 2, 6, 3000, 15, "diesel"), (2, 1, 4, 1000, 99, "gas")],
-        "drivers": [(truck, f"d{truck}", "A", "female", 40, 9, "proactive", 7, truck, 55) for truck in (1, 2)],
+        "drivers": [(vehicle, f"d{vehicle}", "A", "female", 40, 9, "proactive", 7, vehicle, 55) for vehicle in (1, 2)],
         "routes": [(0, "r", "x", "y", 100, 2), (1, "s", "y", "x", 300, 3)],
         "weather_categories": [("Sun", "Good"), ("Fog", "Bad")],
     }
