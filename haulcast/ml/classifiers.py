@@ -11,8 +11,8 @@ from dataclasses import dataclass, fields, replace
 from typing import Literal, Self
 
 from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.ml.splits import balanced_weights, class_weight
@@ -76,6 +76,14 @@ class Setting(ABC):
         )
         return self._fit(rows, total_weight)
 
+    def contains(self, other: Setting) -> bool:
+        """Whether the model of ``other`` can be cut from this setting's."""
+        return other == self
+
+    def cut_from(self, model: Model) -> Model:
+        """This setting's model, given that of a setting which contains it."""
+        return model
+
     @abstractmethod
     def _fit(self, rows: DataFrame, total_weight: float) -> Model:
         """Fit on ``features``, ``label`` and a ``weight`` that sums to ``total_weight``."""
@@ -160,6 +168,19 @@ class Boosting(_Trees):
         for name in ("rate", "row_share", "feature_share"):
             _require(0 < getattr(self, name) <= 1, f"{name} must be above 0 and at most 1")
 
+    def contains(self, other: Setting) -> bool:
+        """A tree and its random draws depend only on the trees before it, so a longer fit starts with a shorter."""
+        return isinstance(other, Boosting) and other == replace(self, trees=min(other.trees, self.trees))
+
+    def cut_from(self, model: GBTClassificationModel) -> Model:
+        if model.getNumTrees == self.trees:
+            return model
+        # Only Spark's JVM interface offers the public constructor from trees and weights.
+        jvm, whole = SparkSession.active()._jvm, model._java_obj
+        trees, weights = (jvm.java.util.Arrays.copyOf(own, self.trees) for own in (whole.trees(), whole.treeWeights()))
+        assemble = jvm.org.apache.spark.ml.classification.GBTClassificationModel
+        return GBTClassificationModel(assemble(model.uid, trees, weights))
+
     def _fit(self, rows: DataFrame, total_weight: float) -> Model:
         return GBTClassifier(
             weightCol="weight",

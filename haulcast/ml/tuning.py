@@ -1,13 +1,13 @@
-"""Grid search over stratified folds.
+"""Grid search over stratified folds, which can be stopped and resumed.
 
-Spark's ``CrossValidator`` works through the folds one after another and hands every fold the same
-parameters. Here a logistic penalty depends on the fold's size, an oversampled fold is built once
-for all settings and model families, and all fits may run side by side.
+Spark's ``CrossValidator`` works through the folds one after another, hands every fold the same parameters, and
+keeps its scores in memory. Here a logistic penalty depends on the fold's size, an oversampled fold is built once
+for all settings and model families, and all fits may run side by side. Boosting settings that differ only in their
+number of trees share one fit, and every result is stored as soon as its fit ends.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections import Counter
 from collections.abc import Callable, Sequence
@@ -20,30 +20,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.ml.classifiers import Setting, TrainingSet
+from haulcast.ml.ledger import Entry, FitLedger
 from haulcast.ml.scoring import THRESHOLD, probability_of_one
 from haulcast.ml.splits import rank_in_class, stratified_fold
-from haulcast.runtime import CONCURRENT_ACTIONS, concurrently
+from haulcast.runtime import CONCURRENT_ACTIONS, concurrently, output_folder
+from haulcast.sources.versions import read_parts
 
 # Fold fits run side by side, so each can do with fewer and larger tasks than a fit that runs alone.
 _FOLD_ROWS_PER_TASK = 25_000
+_PREDICTIONS = "id bigint, fold int, label int, probability double, prediction int"
 
 
 @dataclass(frozen=True)
 class Fold:
     """The rows to fit on, and the held-out rows to score."""
 
+    number: int
     train: TrainingSet
     held_out: DataFrame
 
 
 @dataclass(frozen=True)
 class Search:
-    """The settings tried, their mean held-out accuracies, and the best one with its fit on all rows."""
+    """The settings tried, their mean held-out accuracies, and the best one."""
 
     settings: Sequence[Setting]
     accuracies: Sequence[float]
     best: Setting
-    model: Model
 
 
 class CrossValidation:
@@ -51,10 +54,23 @@ class CrossValidation:
 
     ``resample`` is applied to the rows of each fit separately. Synthetic points are therefore never
     made from held-out rows, and never scored. Without it, all folds read one stored copy of the rows.
+    ``train`` holds all rows, prepared in the same way, for refitting the best setting.
+
+    Fits that the ``ledger`` already has are not made again, so its context must stand for the rows and for
+    ``resample``. With ``keep_predictions``, it also keeps what each fit says about every held-out row.
     """
 
-    def __init__(self, train: TrainingSet, folds: int, resample: Callable[[TrainingSet], TrainingSet] | None = None):
-        self.spark = train.rows.sparkSession
+    def __init__(
+        self,
+        train: TrainingSet,
+        folds: int,
+        resample: Callable[[TrainingSet], TrainingSet] | None = None,
+        ledger: FitLedger | None = None,
+        keep_predictions: bool = False,
+    ):
+        self.spark, self.keep_predictions = train.rows.sparkSession, keep_predictions
+        ledger = ledger or FitLedger(self.spark, output_folder(self.spark))
+        self.ledger = ledger.within(folds=folds, keep_predictions=keep_predictions)
         ranked = rank_in_class(train.rows, "label", "id")
         folded = ranked.select("id", "label", "features", stratified_fold(folds).alias("fold"))
         assigned = TrainingSet(folded, train.class_sizes).laid_out(_FOLD_ROWS_PER_TASK).rows
@@ -72,18 +88,44 @@ class CrossValidation:
             return resample(rest).laid_out(_FOLD_ROWS_PER_TASK) if resample else rest
 
         self.train, *parts = concurrently(self.spark, without, [None, *occupied])
-        self.folds = [Fold(part, assigned.where(f"fold = {fold}")) for fold, part in zip(occupied, parts)]
+        self.folds = [Fold(fold, part, assigned.where(f"fold = {fold}")) for fold, part in zip(occupied, parts)]
 
     def search(self, settings: Sequence[Setting]) -> Search:
-        """Score every setting by mean fold accuracy and refit the best. The earliest wins ties."""
+        """Score every setting by mean fold accuracy, making only the fits that are missing. The earliest wins ties."""
         if not settings:
             raise ValueError("the grid is empty")
-        trials = itertools.product(settings, self.folds)
-        scores = concurrently(self.spark, lambda trial: _held_out_accuracy(*trial), trials, self._fits_at_once())
+        trials = [
+            (fold, sharing)
+            for fold in self.folds
+            for sharing in _sharing_fits([own for own in settings if not self.ledger.find(own, fold.number)])
+        ]
+        concurrently(self.spark, lambda trial: self._fit_and_record(*trial), trials, self._fits_at_once())
         # Exact fractions, so that equal accuracies tie whatever the order of summing.
-        means = [mean(of_setting) for of_setting in itertools.batched(scores, len(self.folds))]
-        best = settings[means.index(max(means))]
-        return Search(settings, [float(accuracy) for accuracy in means], best, best.fit(self.train))
+        means = [mean(Fraction(e.figures["right"], e.figures["rows"]) for e in self._entries(own)) for own in settings]
+        return Search(settings, [float(accuracy) for accuracy in means], settings[means.index(max(means))])
+
+    def held_out_predictions(self, setting: Setting) -> DataFrame:
+        """Each row's ``id``, ``fold``, ``label``, and the ``probability`` and ``prediction`` of the other folds."""
+        if not self.keep_predictions:
+            raise ValueError("predictions are kept only with keep_predictions")
+        return read_parts(self.spark, [entry.folder for entry in self._entries(setting)], _PREDICTIONS)
+
+    def _entries(self, setting: Setting) -> list[Entry]:
+        entries = [self.ledger.find(setting, fold.number) for fold in self.folds]
+        if None in entries:
+            raise ValueError(f"{setting} has not been searched")
+        return entries
+
+    def _fit_and_record(self, fold: Fold, sharing: Sequence[Setting]) -> None:
+        model = sharing[0].fit(fold.train)
+        for setting in sharing:
+            with self.ledger.record(setting, fold.number) as entry:
+                predictions = _predict(setting.cut_from(model), fold.held_out)
+                if self.keep_predictions:
+                    predictions.write.parquet(entry.folder)
+                    predictions = read_parts(self.spark, [entry.folder], _PREDICTIONS)
+                counts = predictions.selectExpr("count_if(prediction = label) AS `right`", "count(*) AS rows")
+                entry.figures.update(counts.collect()[0].asDict())
 
     def _fits_at_once(self) -> int:
         """Enough fits to keep the cores busy and no more, since each caches its own copy of its rows."""
@@ -91,7 +133,19 @@ class CrossValidation:
         return min(CONCURRENT_ACTIONS, math.ceil(2 * self.spark.sparkContext.defaultParallelism / tasks_per_fit))
 
 
-def _held_out_accuracy(setting: Setting, fold: Fold) -> Fraction:
-    output = setting.fit(fold.train).transform(fold.held_out)
-    is_right = (probability_of_one() > THRESHOLD).cast("int") == F.col("label")
-    return Fraction(*output.agg(F.count_if(is_right), F.count("*")).collect()[0])
+def _sharing_fits(settings: Sequence[Setting]) -> list[list[Setting]]:
+    """The distinct settings in groups, each led by the one whose fit contains the models of the others."""
+    groups: list[list[Setting]] = []
+    for setting in sorted(settings, key=lambda own: -sum(map(own.contains, settings))):
+        group = next((group for group in groups if group[0].contains(setting)), None)
+        if group is None:
+            groups.append([setting])
+        elif setting not in group:
+            group.append(setting)
+    return groups
+
+
+def _predict(model: Model, held_out: DataFrame) -> DataFrame:
+    scored = model.transform(held_out).withColumn("probability", probability_of_one())
+    verdict = f"int(probability > {THRESHOLD}) AS prediction"
+    return scored.selectExpr("bigint(id) AS id", "fold", "int(label) AS label", "probability", verdict)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -14,10 +15,12 @@ from pyspark.sql import functions as F
 from haulcast.ml import encoding, signature, splits
 from haulcast.ml.classifiers import TrainingSet
 from haulcast.ml.features import FEATURES, FeatureEncoder, FeatureEncoderModel
-from haulcast.ml.oversampling import synthetic_points
+from haulcast.ml.ledger import FitLedger, fingerprint
+from haulcast.ml.oversampling import oversample, synthetic_points
 from haulcast.ml.scaling import fit_scales, standardize
 from haulcast.ml.scoring import load_model, save_model
 from haulcast.ml.splits import SPLIT, TRAIN
+from haulcast.ml.tuning import CrossValidation
 from haulcast.operators.columns import drop_incomplete
 from haulcast.operators.numbering import number_rows
 from haulcast.plans.recipes import cleaned_tables
@@ -68,6 +71,17 @@ class ModelInputs:
         rows = encoder.transform(train).selectExpr(f"{TRIP_ID} AS id", f"{LABEL} AS label", FEATURES)
         return cls(labelled, encoder, TrainingSet(rows, sizes))
 
+    def cross_validation(
+        self, folds: int, ledger_dir: str, oversampling_seed: int | None = None, keep_predictions: bool = False
+    ) -> CrossValidation:
+        """Folds of the train rows, oversampled if a seed is given, whose fits are kept in ``ledger_dir``."""
+        # The raw inputs stand for the data, since the last bits of scaled ones depend on the order of summing.
+        raw = train_part(self.trips).selectExpr(TRIP_ID, LABEL, *self.encoder.input_types)
+        context = {"data": fingerprint(raw), "oversampling_seed": oversampling_seed}
+        resample = None if oversampling_seed is None else partial(oversample, seed=oversampling_seed)
+        ledger = FitLedger(raw.sparkSession, ledger_dir, context)
+        return CrossValidation(self.train, folds, resample, ledger, keep_predictions)
+
     def with_encoder(self, classifier: Model) -> PipelineModel:
         """A model that scores raw trips: the encoder, then a classifier fitted on its output."""
         return PipelineModel([self.encoder, classifier])

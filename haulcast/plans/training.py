@@ -1,4 +1,8 @@
-"""Jobs that train, tune, compare and apply the delay models."""
+"""Jobs that train, tune, compare and apply the delay models.
+
+Every search keeps its finished fits in a ``ledger`` under the output folder. Run again with the same folder, it makes
+only the fits that are missing, whether it was stopped or its grid has grown.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +16,6 @@ from pyspark.sql import functions as F
 
 from haulcast.ml import evaluation
 from haulcast.ml.classifiers import Boosting, Forest, Logistic, Setting
-from haulcast.ml.oversampling import oversample
 from haulcast.ml.scoring import has_model, load_model, save_model, score
 from haulcast.ml.splits import SPLIT, SPLITS, VALIDATION
 from haulcast.ml.tracking import Run, RunLog, now_millis
@@ -21,8 +24,9 @@ from haulcast.plans.model_inputs import ModelInputs, labelled_trips, model_input
 from haulcast.plans.trip_features import single_trip_features
 from haulcast.runtime import concurrently, materialize, output_folder, small_table, together, union_all, use_all_cores
 from haulcast.schemas import LABEL, TRIP_ID, ddl
+from haulcast.sources import files
 from haulcast.sources.tables import scan_table, table_path
-from haulcast.sources.versions import publish_table
+from haulcast.sources.versions import VersionedFolder, publish_table
 from haulcast.streaming.scoring import score_trips, stored_predictions
 
 # The probabilities of trips with rare text values settle later than the loss does.
@@ -42,6 +46,8 @@ CANDIDATE_GRIDS = {
     "logistic": Logistic().grid(c=(0.1, 1.0)),
     "boosting": Boosting(trees=50, row_share=0.8, feature_share=0.8).grid(rate=(0.05, 0.1)),
 }
+FOREST_SIZES = Forest().grid(depth=(10, 15), trees=(50, 100, 200))
+BOOSTING_SIZES = Boosting(rate=0.1).grid(depth=(3, 5, 7), trees=(100, 200))
 
 
 def logistic_regression(spark: SparkSession, data_dir: str, setting: Logistic = BALANCED_LOGISTIC) -> DataFrame:
@@ -98,9 +104,9 @@ def boosted_grid_search(
 
     Each row also shows the best depth, and the best fold accuracy reached at each depth of the grid.
     """
-    inputs = model_inputs(spark, data_dir)
-    search = CrossValidation(inputs.train, folds=5).search(sorted(grid, key=lambda setting: setting.depth))
-    predictions, _ = _store_search(inputs, search, f"{output_folder(spark, output_dir)}/boosting")
+    ordered = sorted(grid, key=lambda setting: setting.depth)
+    folder = f"{output_folder(spark, output_dir)}/boosting"
+    search, predictions, _ = _search_and_refit(model_inputs(spark, data_dir), ordered, 5, folder)
     by_depth: dict[int, float] = {}
     for setting, accuracy in zip(search.settings, search.accuracies):
         by_depth[setting.depth] = max(accuracy, by_depth.get(setting.depth, 0.0))
@@ -108,6 +114,48 @@ def boosted_grid_search(
     return predictions.withColumns({**accuracies, "best_depth": F.lit(search.best.depth)})
 
 
+def tree_count_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    forests: Sequence[Forest] = FOREST_SIZES,
+    boostings: Sequence[Boosting] = BOOSTING_SIZES,
+    seed: int = 0,
+) -> DataFrame:
+    """Find how many trees, and how deep, a forest and a boosted model need.
+
+    Forests are compared over three oversampled folds, and boosted models over five plain ones. For each setting and
+    train trip, the result has the forecast of the fit that did not see the trip's fold. Of equally accurate settings
+    the shallower is best, and then the one with fewer trees. Each family's best is refitted on all train trips, and
+    gets its ``model``, ``search``, ``predictions`` and ``report`` in the output folder.
+    """
+    inputs, folder = model_inputs(spark, data_dir), output_folder(spark, output_dir)
+
+    def tune(name: str, grid: Sequence[Forest | Boosting], folds: int, oversampling_seed: int | None) -> DataFrame:
+        validation = inputs.cross_validation(folds, f"{folder}/ledger", oversampling_seed, keep_predictions=True)
+        ordered = sorted(grid, key=lambda setting: (setting.depth, setting.trees))
+        search = validation.search([replace(setting, seed=seed) for setting in ordered])
+        _store_search(inputs, search, _saved_refit(inputs, validation, search, f"{folder}/{name}"), f"{folder}/{name}")
+        return union_all(
+            validation.held_out_predictions(setting).selectExpr(
+                f"'{name}' AS model_name",
+                f"{setting.trees} AS n_trees",
+                f"{setting.depth} AS max_depth",
+                f"id AS {TRIP_ID}",
+                "fold",
+                f"label AS {LABEL}",
+                "probability",
+                "prediction",
+                f"{accuracy!r}D AS cv_accuracy",
+                f"{setting is search.best} AS is_best",
+            )
+            for setting, accuracy in zip(search.settings, search.accuracies)
+        )
+
+    families = ("forest", forests, 3, seed), ("boosting", boostings, 5, None)
+    return union_all(concurrently(spark, lambda family: tune(*family), [family for family in families if family[1]]))
+
+
 def select_model(inputs: ModelInputs, grids: Mapping[str, Sequence[Setting]], folder: str, seed: int = 0) -> DataFrame:
     """Tune each named model over three oversampled folds, and return all models' predictions.
 
@@ -116,17 +164,13 @@ def select_model(inputs: ModelInputs, grids: Mapping[str, Sequence[Setting]], fo
     again as ``selected_model``. The first named wins ties, and an accuracy of 0 never wins.
     """
     spark, session_id = inputs.trips.sparkSession, now_millis()
-    validation = CrossValidation(inputs.train, folds=3, resample=lambda rows: oversample(rows, seed))
+    validation = inputs.cross_validation(3, f"{folder}/ledger", oversampling_seed=seed)
 
     def tune(name: str) -> tuple[Run, PipelineModel, DataFrame]:
         started = now_millis()
         search = validation.search([replace(setting, seed=seed) for setting in grids[name]])
-        model = inputs.with_encoder(search.model)
-        (predictions, report), _ = together(
-            spark,
-            lambda: _store_search(inputs, search, f"{folder}/{name}"),
-            lambda: save_model(spark, model, f"{folder}/{name}/model"),
-        )
+        model = _saved_refit(inputs, validation, search, f"{folder}/{name}")
+        predictions, report = _store_search(inputs, search, model, f"{folder}/{name}")
         return Run(session_id, name, asdict(search.best), report.collect(), started), model, predictions
 
     runs, models, predictions = zip(*concurrently(spark, tune, grids))
@@ -232,12 +276,38 @@ def _fit_and_save(inputs: ModelInputs, setting: Setting, folder: str) -> str:
     return folder
 
 
-def _store_search(inputs: ModelInputs, search: Search, folder: str) -> tuple[DataFrame, DataFrame]:
+def _search_and_refit(
+    inputs: ModelInputs, settings: Sequence[Setting], folds: int, folder: str
+) -> tuple[Search, DataFrame, DataFrame]:
+    """A search over plain folds, with the stored predictions and report of its best setting's refit."""
+    validation = inputs.cross_validation(folds, f"{folder}/ledger")
+    search = validation.search(settings)
+    return search, *_store_search(inputs, search, inputs.with_encoder(search.best.fit(validation.train)), folder)
+
+
+def _saved_refit(inputs: ModelInputs, validation: CrossValidation, search: Search, folder: str) -> PipelineModel:
+    """The best setting's fit on all train rows, as the current ``model`` under ``folder``. It is fitted only once."""
+    spark, models, entry = validation.spark, f"{folder}/model", validation.ledger.find(search.best, None)
+    if entry and files.exists(spark, entry.figures["model"]):
+        model = PipelineModel.load(entry.figures["model"])
+        if entry.figures["model"] not in list(VersionedFolder(spark, models).versions().values())[-1:]:
+            save_model(spark, model, models)
+        return model
+    model = inputs.with_encoder(search.best.fit(validation.train))
+    save_model(spark, model, models)
+    with validation.ledger.record(search.best, None) as entry:
+        entry.figures["model"] = VersionedFolder(spark, models).latest()
+    return model
+
+
+def _store_search(
+    inputs: ModelInputs, search: Search, refit: PipelineModel, folder: str
+) -> tuple[DataFrame, DataFrame]:
     """Store every setting's fold accuracy, and store and return the refit's predictions and report."""
     scores = [(json.dumps(asdict(setting)), accuracy) for setting, accuracy in zip(search.settings, search.accuracies)]
     tried = small_table(inputs.trips.sparkSession, scores, "setting string, cv_accuracy double")
     publish_table(tried.coalesce(1), f"{folder}/search")
-    predictions = publish_table(_predict(inputs, inputs.with_encoder(search.model)), f"{folder}/predictions")
+    predictions = publish_table(_predict(inputs, refit), f"{folder}/predictions")
     report = evaluation.classification_report(predictions, LABEL, "prediction", by=[SPLIT])
     return predictions, publish_table(report, f"{folder}/report")
 
@@ -246,8 +316,7 @@ def _leaderboard(
     inputs: ModelInputs, settings: Sequence[Setting], folds: int, folder: str, shown: Mapping[str, str]
 ) -> DataFrame:
     """Search a grid and give one row per setting, with the parameters named in ``shown``."""
-    search = CrossValidation(inputs.train, folds).search(settings)
-    _, report = _store_search(inputs, search, folder)
+    search, _, report = _search_and_refit(inputs, settings, folds, folder)
     refit = dict(report.select(SPLIT, "accuracy").collect())
     rows = []
     for setting, accuracy in zip(search.settings, search.accuracies):
