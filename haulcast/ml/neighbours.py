@@ -1,157 +1,199 @@
-"""Nearest neighbours of many points, at a cost that grows in step with their number.
+"""The nearest neighbours of every point, by a join over pivot cells (Lu, Shen, Chen and Ooi, VLDB 2012).
 
-Points are sorted by the sides of a few hyperplanes on which they lie, which brings close points
-together, and the sorted order is cut into equal blocks that are searched exactly. Blocks are cut by
-position, so they keep their size even if a third of the points coincide. Sorting again with other
-hyperplanes recovers neighbours that a cut has separated.
+1. Points that coincide become one site, which keeps as many of their numbers as can be anyone's neighbours.
+2. Each site joins the cell of its nearest pivot, and cells are cut into blocks of bounded size.
+3. A site searches its own block. The last neighbour found there bounds how far the true ones can be.
+4. It is then sent to the blocks of only those cells that the triangle inequality cannot rule out.
 
-How many sortings that takes depends on the data, so it is measured: a few probe points get their
-true neighbours from one full scan, and sortings are added until the probes' results come close.
-Each sorting shuffles every vector, so later ones use larger blocks, which cost only arithmetic.
+In many dimensions few cells can be ruled out. If near neighbours will do, a sample of sites is searched exactly,
+which shows how many of the nearest cells are enough, and all others visit only so many.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulcast.operators.numbering import number_rows
-from haulcast.runtime import checkpoint, ship_with_tasks, shuffle_partitions
+from haulcast.functions.values import constant
+from haulcast.ml.pivots import Cells, Points, slices
+from haulcast.operators.joins import equi_join
+from haulcast.operators.shards import Answer, stream_past_shards
+from haulcast.runtime import collect_bounded, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 BLOCK_ROWS = 8192
+# Bounds the broadcast. With more points than these cells hold in one block each, the cells get more blocks.
+MAX_PIVOTS = 16_384
 
-_MOST_BLOCK_GROWTH = 4
-_SAMPLE_ROWS = 2048
-_PROBE_ROWS = 256
-_FEWEST_DIRECTIONS = 12
+_PROBES = 256
 
 
 def nearest_neighbours(
-    points: DataFrame, size: int, k: int, seed: int = 0, slack: float = 1.02, block_rows: int = BLOCK_ROWS
+    points: DataFrame, size: int, k: int, seed: int = 0, slack: float | None = None, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """For each ``point``, up to ``k`` other points as ``neighbours``, the nearest first.
+    """For each ``point``, its ``k`` nearest others as ``neighbours``, and their Euclidean ``distances``.
 
-    ``points`` has ``size`` rows of a ``point`` number from 0 and a ``vector`` array, and should be
-    checkpointed. The probes' mean distance to their neighbours is at most ``slack`` times their mean
-    distance to the true ``k``-th nearest. It is an error if doubling the sortings brings that no nearer.
+    ``points`` has ``size`` rows of a unique ``point`` number and a finite ``vector`` array, and should be stored.
+    Neighbours ascend by distance and then by number, and are all others if there are not ``k``. They are exact,
+    whatever the seed and the block size, unless a ``slack`` is given. Their mean distance is then at most about
+    ``slack`` times the mean distance to the true ``k``-th nearest. Where nothing less achieves that, they are exact.
     """
-    if block_rows < 2 * (k + 1):
-        raise ValueError("block_rows is too small to hold k neighbours")
-    points, k = points.selectExpr("point", "CAST(vector AS array<float>) AS vector"), min(k, size - 1)
-    sample = points.orderBy(F.xxhash64(F.lit(seed), "point")).limit(_SAMPLE_ROWS).toArrow()
-    probes = sample.slice(0, _PROBE_ROWS)
-    is_probe = F.expr(f"point IN ({', '.join(map(str, probes['point'].to_pylist()))})")
-    target = slack * _mean_kth_distance(points, _matrix(probes), k)
-
-    found, reached = None, math.inf
-    for step in count():
-        sortings = range(2**step - 1, 2 ** (step + 1) - 1)
-        blocks = math.ceil(size / (block_rows * min(2**step, _MOST_BLOCK_GROWTH)))
-        planes = [_hyperplanes(_matrix(sample), blocks, [seed % 2**64, number]) for number in sortings]
-        latest = _search_blocks(_deal_into_blocks(points, size, blocks, planes), len(planes) * blocks, k)
-        merged = f"slice(sort_array(array_distinct(flatten(collect_list(nearest)))), 1, {k}) AS nearest"
-        found = checkpoint(latest if found is None else found.union(latest).groupBy("point").agg(F.expr(merged)))
-        before, reached = reached, found.where(is_probe).selectExpr("inline(nearest)").agg(F.avg("distance")).first()[0]
-        if reached <= target:
-            return found.selectExpr("point", "nearest.neighbour AS neighbours")
-        if not reached < before:
-            raise RuntimeError(f"after {sortings.stop} sortings, neighbours stay over {slack} times too far away")
-
-
-def _deal_into_blocks(points: DataFrame, size: int, blocks: int, planes: list) -> DataFrame:
-    """Each point once for every sorting, with its ``block``. No two sortings share a block number."""
-    sides = points.mapInArrow(partial(_sort_keys, planes=planes), "sorting int, point bigint, sides bigint")
-    # The fraction shuffles points that lie on the same sides, and makes the key nearly unique.
-    keys = checkpoint(sides).withColumn("key", F.expr("sides + pmod(xxhash64(sorting, point), 1048576) / 1048576"))
-    placed = number_rows(keys, ["key", "point"], "place", within=["sorting"])
-    members = placed.selectExpr("point", f"int(sorting * {blocks} + place * {blocks} DIV {size}) AS block")
-    return members.join(points, "point")
-
-
-def _search_blocks(members: DataFrame, blocks: int, k: int) -> DataFrame:
-    # Searching costs far more than the rows' size suggests, so the blocks are dealt evenly over a set number of tasks.
-    spread = members.repartitionById(min(blocks, shuffle_partitions(members.sparkSession)), "block")
-    return spread.groupBy("block").applyInArrow(
-        lambda block: _search_block(block, k), "point bigint, nearest array<struct<distance: float, neighbour: bigint>>"
+    site = F.concat_ws(":", *(F.xxhash64(F.lit(half), "vector") for half in range(2)))
+    keyed = points.selectExpr("point", "CAST(vector AS array<double>) AS vector").withColumn("site", site)
+    # A site's list starts with its own points, so it needs one place more than a point's.
+    places = k + 1
+    numbers = F.sort_array(F.collect_list("point")).alias("numbers")
+    sites = _first(keyed, ["site"], ["point"], places).groupBy("site").agg(F.first("vector").alias("vector"), numbers)
+
+    if size <= block_rows:
+        hits = _search_own_blocks(sites.withColumn("block", F.lit(0)), 1, places)
+    else:
+        join = _PivotJoin(materialize(sites), places, seed, block_rows)
+        hits = join.hits(join.cells_needed(slack) if slack else MAX_PIVOTS)
+    listed = F.sort_array(F.collect_list(F.struct("distance", "neighbour"))).alias("nearest")
+    lists = _first(hits, ["site"], ["distance", "neighbour"], places).groupBy("site").agg(listed)
+    # A single block has no site that is too large for one task.
+    joined = keyed.join(lists, "site") if size <= block_rows else equi_join(keyed.drop("vector"), lists, ["site"])
+    others = joined.selectExpr("point", f"slice(filter(nearest, hit -> hit.neighbour != point), 1, {k}) AS nearest")
+    return others.selectExpr("point", "nearest.neighbour AS neighbours", "nearest.distance AS distances")
+
+
+class _PivotJoin:
+    """Sites that have been dealt into cells and blocks, and have searched their own block."""
+
+    def __init__(self, sites: DataFrame, places: int, seed: int, block_rows: int):
+        context, self._places = sites.sparkSession.sparkContext, places
+        self._draw = F.xxhash64(F.lit(seed), "site")
+        # Cells of half a block on average, so that most of them are a single block.
+        wanted = min(math.ceil(2 * sites.count() / block_rows), MAX_PIVOTS)
+        pivots = Points(_matrix(sites.orderBy(self._draw, "site").limit(wanted).toArrow()))
+        shared_pivots = context.broadcast(pivots)
+        schema = f"{sites.schema.toNullable().toDDL()}, cell int, radius double"
+        placed = materialize(sites.mapInArrow(partial(_assign_cells, pivots=shared_pivots), schema))
+
+        counted = placed.groupBy("cell").agg(F.ceil(F.count("*") / block_rows), F.max("radius"))
+        cell, *figures = (column.to_numpy() for column in collect_bounded(counted, wanted, "cells").columns)
+        self._blocks, radii = np.zeros(wanted, np.int64), np.zeros(wanted)
+        self._blocks[cell], radii[cell] = figures
+        self._cells = context.broadcast(Cells(pivots, radii))
+
+        own_block = F.expr("first_block + pmod(xxhash64(site), blocks)")
+        self._members = self._with_blocks(placed).withColumn("block", own_block).drop("first_block", "blocks")
+        self._own_hits = materialize(_search_own_blocks(self._members, int(self._blocks.sum()), places))
+        bound = F.when(F.count("*") == places, F.max("distance")).otherwise(math.inf).alias("bound")
+        self._bounded = self._members.join(self._own_hits.groupBy("site").agg(bound), "site")
+
+    def hits(self, cells: int) -> DataFrame:
+        """What each site finds in its own cell and in up to so many others."""
+        return self._own_hits.unionByName(self._visit(self._bounded, cells))
+
+    def cells_needed(self, slack: float) -> int:
+        """How many other cells a sample of the sites must visit to come within ``slack``."""
+        probes = materialize(self._bounded.orderBy(F.desc(self._draw), "site").limit(_PROBES))
+        hits = self._own_hits.join(probes, "site", "semi").unionByName(self._visit(probes, MAX_PIVOTS))
+        best = _first(hits, ["site", "visits"], ["distance", "neighbour"], self._places)
+        found = collect_bounded(best, _PROBES * self._places * 64, "hits of probes").to_pandas().sort_values("distance")
+
+        def nearest(visits: int):
+            return found[found["visits"] <= visits].groupby("site").head(self._places).groupby("site")["distance"]
+
+        # Each list holds the site itself, at 0.
+        allowed = slack * nearest(MAX_PIVOTS).max().sum() * (self._places - 1)
+        return next((int(n) for n in sorted(set(found["visits"])) if nearest(n).sum().sum() <= allowed), MAX_PIVOTS)
+
+    def _visit(self, sites: DataFrame, cells: int) -> DataFrame:
+        """The hits of these sites outside their own blocks."""
+        asked = sites.selectExpr("site", "vector", "bound", "block AS own_block", "cell AS home")
+        schema = f"{asked.schema.toNullable().toDDL()}, stops array<struct<cell: int, visits: int>>"
+        routed = asked.mapInArrow(partial(_route, cells=self._cells, most=cells), schema)
+        sent = (
+            self._with_blocks(routed.selectExpr("*", "inline(stops)"))
+            .selectExpr("*", "explode(sequence(first_block, first_block + blocks - 1)) AS block")
+            .where("blocks > 0 AND block != own_block")
+        )
+        return _search(self._members, sent, int(self._blocks.sum()), self._places)
+
+    def _with_blocks(self, df: DataFrame) -> DataFrame:
+        figures = {"first_block": np.cumsum(self._blocks) - self._blocks, "blocks": self._blocks}
+        by_cell = {name: constant(values.tolist(), "array<long>") for name, values in figures.items()}
+        return df.withColumns({name: F.get(values, "cell") for name, values in by_cell.items()})
+
+
+def _first(df: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
+    """Spark applies this limit before the shuffle too, so a key with very many rows overloads no task."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
+
+
+def _search_own_blocks(members: DataFrame, blocks: int, places: int) -> DataFrame:
+    return _search(members, members.withColumns({"bound": F.lit(math.inf), "visits": F.lit(0)}), blocks, places)
+
+
+def _search(members: DataFrame, sent: DataFrame, blocks: int, places: int) -> DataFrame:
+    """For each row sent to a ``block``, its first ``places`` points there that lie within its ``bound``."""
+    return stream_past_shards(
+        members.select("block", "vector", "numbers"),
+        sent.select("block", "site", "vector", "bound", "visits"),
+        ["block"],
+        partial(_open_block, places=places),
+        "site string, visits int, distance double, neighbour long",
+        shard_count=blocks,
     )
 
 
-def _mean_kth_distance(points: DataFrame, probes: np.ndarray, k: int) -> float:
-    """The probes' mean distance to their true ``k``-th neighbour. Each probe also meets itself, at 0."""
-    closest = points.mapInArrow(partial(_probe_distances, probes=probes, keep=k + 1), "probe bigint, distance float")
-    ranked = closest.selectExpr("distance", "row_number() OVER (PARTITION BY probe ORDER BY distance) AS place")
-    return ranked.where(f"place = {k + 1}").agg(F.avg("distance")).collect()[0][0]
+def _open_block(block: pa.Table, places: int) -> Answer:
+    members, numbers = Points(_matrix(block)), block["numbers"].combine_chunks()
 
+    def answer(asked: pa.Table) -> tuple:
+        query, member, distances = members.closest(_matrix(asked), places, asked["bound"].to_numpy())
+        listed = numbers.take(member)
+        pair, neighbours = pc.list_parent_indices(listed).to_numpy(), listed.flatten().to_numpy()
+        order = np.lexsort((neighbours, distances[pair], query[pair]))
+        owners = query[pair[order]]
+        best = order[np.arange(len(order)) - np.searchsorted(owners, owners) < places]
+        rows = asked.select(["site", "visits"]).take(query[pair[best]])
+        return *(column.combine_chunks() for column in rows.columns), distances[pair[best]], neighbours[best]
 
-def _hyperplanes(sample: np.ndarray, blocks: int, seed: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Random planes across the sample's main directions, each through its median: normals and offsets."""
-    cuts = math.ceil(math.log2(blocks)) + 3
-    width = max(cuts, _FEWEST_DIRECTIONS)
-    directions = np.linalg.svd(sample - sample.mean(axis=0), full_matrices=False).Vh[:width]
-    rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(width, width))).Q
-    normals = (directions.T @ rotation[: len(directions), :cuts]).astype(np.float32)
-    return normals, np.median(sample @ normals, axis=0)
+    return answer
 
 
-def _sort_keys(batches: Iterator[pa.RecordBatch], planes: list) -> Iterator[pa.RecordBatch]:
+def _assign_cells(batches: Iterable[pa.RecordBatch], pivots: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        vectors = _matrix(batch)
-        for number, (normals, offsets) in enumerate(planes):
-            sides = (vectors @ normals > offsets) @ (1 << np.arange(len(offsets)))
-            sorting = np.full(len(sides), number, np.int32)
-            yield pa.record_batch({"sorting": sorting, "point": batch["point"], "sides": sides})
+        for some in slices(len(batch), len(pivots.value.vectors)):
+            vectors = _matrix(batch[some])
+            row, cell, radius = pivots.value.closest(vectors, 1, np.full(len(vectors), np.inf))
+            nearest = np.lexsort((radius, row))[np.searchsorted(row, np.arange(len(vectors)))]
+            placed = batch[some].append_column("cell", pa.array(cell[nearest], pa.int32()))
+            yield placed.append_column("radius", pa.array(radius[nearest]))
 
 
-def _probe_distances(batches: Iterator[pa.RecordBatch], probes: np.ndarray, keep: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        _, distances = _closest(probes, _matrix(batch), keep)
-        probe = np.repeat(np.arange(len(probes)), distances.shape[1])
-        yield pa.record_batch({"probe": probe, "distance": distances.ravel()})
-
+def _route(batches: Iterable[pa.RecordBatch], cells: Broadcast, most: int) -> Iterator[pa.RecordBatch]:
+    """Add each site's ``stops``: its home, and the cells in reach among the ``most`` nearest.
 
-def _search_block(block: pa.Table, k: int) -> pa.Table:
-    block = block.sort_by("point")
-    vectors = _matrix(block)
-    rows, distances = _closest(vectors, vectors, k, skip_self=True)
-    pairs = pa.StructArray.from_arrays(
-        [distances.ravel(), block["point"].to_numpy()[rows.ravel()]], ["distance", "neighbour"]
-    )
-    starts = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
-    return pa.table({"point": block["point"], "nearest": pa.ListArray.from_arrays(starts, pairs)})
-
-
-def _closest(
-    queries: np.ndarray, vectors: np.ndarray, k: int, skip_self: bool = False
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each query, the rows of its ``k`` closest vectors and their distances, the nearest first."""
-    k = min(k, len(vectors) - skip_self)
-    centre = vectors.mean(axis=0)
-    centred = vectors - centre
-    half_norms = np.square(centred).sum(axis=1) / 2
-    rows = np.empty((len(queries), k), np.int64)
-    for chunk in np.array_split(np.arange(len(queries)), math.ceil(len(queries) / 256)):
-        closeness = (queries[chunk] - centre) @ centred.T
-        closeness -= half_norms
-        own = np.arange(len(chunk))
-        if skip_self:
-            closeness[own, chunk] = -np.inf
-        for place in range(k):
-            rows[chunk, place] = best = closeness.argmax(axis=1)
-            closeness[own, best] = -np.inf
-    return rows, np.linalg.norm(vectors[rows] - queries[:, None], axis=2)
+    A stop's ``visits`` is the least power of two that ``most`` must be to include it. A site whose own block was too
+    small to bound its neighbours goes everywhere.
+    """
+    for batch in batches:
+        for some in slices(len(batch), len(cells.value.radii)):
+            homes, bounds = batch["home"][some].to_numpy(), batch["bound"][some].to_numpy()
+            row, cell, place = cells.value.in_reach(_matrix(batch[some]), homes, bounds)
+            visits = np.where(bounds[row] < np.inf, 2 ** np.ceil(np.log2(place + 1)), 0)
+            row, cell, visits = (part[visits <= most] for part in (row, cell, visits))
+            starts = np.searchsorted(row, np.arange(len(homes) + 1))
+            fields = [np.insert(part, starts[:-1], own).astype(np.int32) for part, own in ((cell, homes), (visits, 0))]
+            offsets = (starts + np.arange(len(starts))).astype(np.int32)
+            stops = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["cell", "visits"]))
+            yield batch[some].append_column("stops", stops)
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    vectors = rows["vector"]
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)

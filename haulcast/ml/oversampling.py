@@ -12,18 +12,35 @@ from haulcast.operators.numbering import number_rows
 from haulcast.runtime import checkpoint, small_table
 
 NEIGHBOURS = 5
+# Where a class exceeds one block, near neighbours cost far less than the nearest and serve a model as well.
+SLACK = 1.02
 
 _SCHEMA = "synthetic_id bigint, label int, base_id bigint, neighbour_id bigint, fraction double, features array<double>"
 
 
+def minority_neighbours(train: TrainingSet, neighbours: int = NEIGHBOURS, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``(id, neighbour_rank, neighbour_id, distance)``: the exact nearest others of each row of the smaller class.
+
+    Of two equal classes that is label 1. Ranks count from 1, by distance and then by id. A class of under two rows
+    has no neighbours.
+    """
+    label, size, _ = _shortfall(train)
+    minority = train.rows.where(F.col("label") == label)
+    points = checkpoint(minority.select(F.col("id").alias("point"), vector_to_array(F.col("features")).alias("vector")))
+    found = nearest_neighbours(points, size, neighbours, block_rows=block_rows)
+    listed = found.selectExpr("point AS id", "distances", "posexplode(neighbours) AS (place, neighbour_id)")
+    return listed.selectExpr("id", "place + 1 AS neighbour_rank", "neighbour_id", "distances[place] AS distance")
+
+
 def synthetic_points(
-    train: TrainingSet, neighbours: int = NEIGHBOURS, seed: int = 0, block_rows: int = BLOCK_ROWS
+    train: TrainingSet, neighbours: int = NEIGHBOURS, seed: int = 0, slack: float | None = SLACK
 ) -> DataFrame:
     """As many new points of the smaller class as it lacks, or none if it has under two rows.
 
     Each lies a random ``fraction`` of the way from a base row to one of the base's nearest
-    neighbours in the class. Bases are spread evenly over the class. Every draw is a hash of the
-    seed and the point's number, so reruns and retried tasks give the same points.
+    neighbours in the class, which are exact if ``slack`` is None. Bases are spread evenly over the
+    class. Every draw is a hash of the seed and the point's number, so reruns and retried tasks give
+    the same points.
     """
     label, size, missing = _shortfall(train)
     spark = train.rows.sparkSession
@@ -32,7 +49,7 @@ def synthetic_points(
 
     minority = number_rows(train.rows.where(F.col("label") == label), ["id"], "point")
     points = checkpoint(minority.select("id", "point", vector_to_array(F.col("features")).alias("vector")))
-    bases = points.join(nearest_neighbours(points, size, neighbours, seed, block_rows=block_rows), "point")
+    bases = points.join(nearest_neighbours(points, size, neighbours, seed, slack), "point")
 
     def uniform(draw: int) -> str:
         return f"(shiftrightunsigned(xxhash64({int(seed)}L, {draw}, id), 11) / {2**53}D)"
@@ -78,5 +95,6 @@ def oversample(train: TrainingSet, seed: int = 0) -> TrainingSet:
 
 def _shortfall(train: TrainingSet) -> tuple[int, int, int]:
     """The smaller class, its size, and how many points can and should be added to it."""
-    (size, label), (larger, _) = sorted((train.class_sizes.get(label, 0), label) for label in (0, 1))
-    return label, size, larger - size if size >= 2 else 0
+    label = min((1, 0), key=lambda own: train.class_sizes.get(own, 0))
+    size = train.class_sizes.get(label, 0)
+    return label, size, len(train) - 2 * size if size >= 2 else 0

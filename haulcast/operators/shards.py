@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import groupby, pairwise
@@ -25,13 +26,19 @@ Answer = Callable[[pa.Table], Sequence]
 
 
 def stream_past_shards(
-    shards: DataFrame, queries: DataFrame, keys: Sequence[str], open_shard: Callable[[pa.Table], Answer], schema: str
+    shards: DataFrame,
+    queries: DataFrame,
+    keys: Sequence[str],
+    open_shard: Callable[[pa.Table], Answer],
+    schema: str,
+    shard_count: float = math.inf,
 ) -> DataFrame:
     """Load the rows of each shard once with ``open_shard``, and let what that returns answer the shard's queries.
 
     ``keys`` are integer columns of both tables that name a shard. The last counts from 0, which deals the shards
     evenly over the tasks. Unlike a cogroup, a task holds just one shard and ``QUERIES_AT_ONCE`` queries. A shard
-    without queries is never opened, and a query for an absent shard gets no answer.
+    without queries is never opened, and a query for an absent shard gets no answer. Where ``shard_count`` is
+    known, no more tasks than that are started.
     """
 
     def packed(df: DataFrame, name: str) -> DataFrame:
@@ -39,7 +46,7 @@ def stream_past_shards(
 
     rows = packed(shards, "member").unionByName(packed(queries, "query"), allowMissingColumns=True)
     # Few bytes mean much work here, so Spark must not merge these tasks by their size.
-    tasks = shuffle_partitions(shards.sparkSession)
+    tasks = max(1, min(shard_count, shuffle_partitions(shards.sparkSession)))
     task = F.pmod(F.hash(F.lit(0), *keys[:-1]).cast("long") + F.col(keys[-1]), tasks).cast("int")
     ordered = rows.repartitionById(tasks, task).sortWithinPartitions(*keys, F.isnotnull("query"))
     fields = to_arrow_schema(StructType.fromDDL(schema))

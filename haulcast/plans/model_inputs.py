@@ -12,11 +12,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulcast.ml import encoding, signature, splits
+from haulcast.ml import encoding, oversampling, signature, splits
 from haulcast.ml.classifiers import TrainingSet
 from haulcast.ml.features import FEATURES, FeatureEncoder, FeatureEncoderModel
 from haulcast.ml.ledger import FitLedger, fingerprint
-from haulcast.ml.oversampling import oversample, synthetic_points
+from haulcast.ml.oversampling import NEIGHBOURS, oversample, synthetic_points
 from haulcast.ml.scaling import fit_scales, standardize
 from haulcast.ml.scoring import load_model, save_model
 from haulcast.ml.splits import SPLIT, TRAIN
@@ -163,16 +163,22 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.rank_in_class(train, LABEL, TRIP_ID).withColumns(folds).drop("class_size")
 
 
+def minority_neighbours(spark: SparkSession, data_dir: str, neighbours: int = NEIGHBOURS) -> DataFrame:
+    """For each train trip of the rarer outcome, exactly those others of that outcome whose features are nearest."""
+    found = oversampling.minority_neighbours(model_inputs(spark, data_dir).train, neighbours)
+    return found.withColumnRenamed("id", TRIP_ID)
+
+
 def oversample_minority(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """The synthetic trips that make the rarer outcome as frequent in train as the other."""
     return synthetic_points(model_inputs(spark, data_dir).train, seed=seed).withColumnRenamed("label", LABEL)
 
 
 def balanced_training_set(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """The feature arrays that an oversampled model is fitted on. Synthetic trips have a null ``unique_id``."""
+    """The train features, balanced by synthetic trips between exact neighbours. Those have a null ``unique_id``."""
     train = model_inputs(spark, data_dir).train
     real = train.rows.select("id", "label", vector_to_array(F.col(FEATURES)))
-    added = synthetic_points(train, seed=seed).selectExpr("NULL", "label", FEATURES)
+    added = synthetic_points(train, seed=seed, slack=None).selectExpr("NULL", "label", FEATURES)
     return real.union(added).toDF(TRIP_ID, LABEL, FEATURES)
 
 

@@ -3,10 +3,12 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from haulcast.ml import neighbours as neighbour_join
+from haulcast.ml import oversampling
 from haulcast.ml.classifiers import TrainingSet
 from haulcast.ml.neighbours import BLOCK_ROWS, nearest_neighbours
 from haulcast.ml.oversampling import oversample, synthetic_points
-from haulcast.plans.model_inputs import balanced_training_set, oversample_minority
+from haulcast.plans.model_inputs import balanced_training_set, minority_neighbours, oversample_minority
 from tests import brute_force
 from tests.support import rows
 
@@ -20,7 +22,7 @@ def distances(points: np.ndarray) -> np.ndarray:
 
 def search(table, points: np.ndarray, **options) -> np.ndarray:
     df = table(enumerate(points.tolist()), "point bigint, vector array<double>")
-    return np.array([neighbours for _, neighbours in rows(nearest_neighbours(df, len(points), 5, **options))])
+    return np.array([neighbours for _, neighbours, _ in rows(nearest_neighbours(df, len(points), 5, **options))])
 
 
 def training_set(table, labels: list[int]) -> TrainingSet:
@@ -38,7 +40,7 @@ def test_one_block_gives_the_exact_neighbours(table):
 def test_many_blocks_come_close_even_if_a_third_of_the_points_coincide(table, dimensions):
     points = np.random.default_rng(6).normal(size=(3000, dimensions))
     points[::3] = points[0]
-    found, apart = search(table, points, block_rows=200), distances(points)
+    found, apart = search(table, points, block_rows=200, slack=1.02), distances(points)
     assert all(len(set(neighbours) - {point}) == 5 for point, neighbours in enumerate(found))
     assert np.take_along_axis(apart, found, axis=1).mean() <= 1.05 * np.sort(apart, axis=1)[:, 4].mean()
 
@@ -84,11 +86,75 @@ def test_the_balanced_set_keeps_every_real_trip(spark, rough_data):
 
 def test_the_distance_bound_holds_beyond_one_full_block(table):
     points = np.random.default_rng(7).normal(size=(BLOCK_ROWS + 800, 30))
-    found = search(table, points)[::10]
+    found = search(table, points, slack=1.02)[::10]
     apart = np.stack([np.linalg.norm(points - point, axis=1) for point in points[::10]])
     assert np.take_along_axis(apart, found, axis=1).mean() <= 1.05 * np.partition(apart, 5)[:, 5].mean()
 
 
-def test_a_bound_that_cannot_be_met_is_an_error(table):
-    with pytest.raises(RuntimeError, match="too far away"):
-        search(table, np.random.default_rng(8).normal(size=(50, 3)), slack=0.1)
+def nearest_by_scan(points: np.ndarray, k: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    apart = np.stack([np.linalg.norm(points - point, axis=1) for point in points])
+    np.fill_diagonal(apart, np.inf)
+    nearest = np.argsort(apart, axis=1, kind="stable")[:, :k]
+    return nearest, np.take_along_axis(apart, nearest, axis=1)
+
+
+@pytest.fixture
+def blocks_visited(monkeypatch) -> list[int]:
+    """How many rows each search has sent to blocks."""
+    sent, search_blocks = [], neighbour_join._search
+
+    def counted(members, asked, *others):
+        sent.append(asked.count())
+        return search_blocks(members, asked, *others)
+
+    monkeypatch.setattr(neighbour_join, "_search", counted)
+    return sent
+
+
+@pytest.mark.parametrize("shape", ["many dimensions", "grid of ties", "far from the origin"])
+def test_many_blocks_give_the_exact_neighbours_even_if_a_third_of_the_points_coincide(table, shape):
+    chance = np.random.default_rng(9)
+    points = {
+        "many dimensions": chance.normal(size=(1500, 30)),
+        "grid of ties": chance.integers(-4, 4, size=(1500, 3)) * -1.0,
+        "far from the origin": 1e9 + chance.normal(size=(1500, 2)) * chance.choice([1e-3, 1, 1e6], size=(1500, 1)),
+    }[shape]
+    points[::3] = points[1]
+    df = table(enumerate(points.tolist()), "point bigint, vector array<double>")
+    _, found, apart = zip(*rows(nearest_neighbours(df, len(points), 5, block_rows=24)))
+    nearest, expected = nearest_by_scan(points)
+    assert np.array_equal(found, nearest) and np.array_equal(apart, expected)
+
+
+def test_in_few_dimensions_a_point_visits_few_of_the_blocks(table, blocks_visited):
+    points = np.random.default_rng(10).random((4000, 2))
+    assert np.array_equal(search(table, points, block_rows=80), nearest_by_scan(points)[0])
+    # There are over a hundred blocks.
+    assert blocks_visited[-1] < 3 * len(points)
+
+
+def test_slack_spares_most_visits_in_many_dimensions(table, blocks_visited):
+    search(table, np.random.default_rng(11).normal(size=(2000, 30)), block_rows=100, slack=1.02)
+    _, by_256_probes, by_all = blocks_visited
+    assert by_all / 2000 < by_256_probes / 256 / 2
+
+
+def test_a_bound_that_cannot_be_met_ends_in_the_exact_neighbours(table):
+    points = np.random.default_rng(8).normal(size=(300, 10))
+    assert np.array_equal(search(table, points, block_rows=30, slack=0.1), nearest_by_scan(points)[0])
+
+
+@pytest.mark.parametrize("labels, pairs", [([0, 0, 1], []), ([0, 1, 0, 1], [(10, 1, 30), (30, 1, 10)])])
+def test_small_and_equal_classes_have_defined_neighbours(table, labels, pairs):
+    assert [row[:3] for row in rows(oversampling.minority_neighbours(training_set(table, labels)))] == pairs
+
+
+def test_the_neighbours_of_late_trips_are_those_of_a_full_scan(spark, rough_data):
+    matrix = brute_force.prepare(rough_data)
+    late = matrix.features.loc[matrix.trips.query("split == 'train' and delay == 1").index]
+    nearest, apart = nearest_by_scan(late.to_numpy())
+    found = minority_neighbours(spark, rough_data)
+    assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "double"]
+    trips, ranks, others, lengths = map(np.array, zip(*rows(found)))
+    assert np.array_equal(trips, np.repeat(late.index, 5)) and np.array_equal(ranks, np.tile(range(1, 6), len(late)))
+    assert np.array_equal(others, late.index[nearest.ravel()]) and np.allclose(lengths, apart.ravel(), atol=0)
