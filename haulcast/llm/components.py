@@ -13,8 +13,8 @@ from haulcast.llm.frames import store
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map the nodes of ``(left, right)`` edges to ``(id, component)``. A component is named by one of its nodes.
 
-    In each step every node merges into the lowest-ranked among itself and its neighbours. Even steps rank by
-    id, which folds a star around its smallest node at once. Odd steps rank by a hash, which shrinks any graph,
+    In each step every node merges into itself or a neighbour. Even steps choose the right end of an edge, which
+    folds a star with its centre there at once. Odd steps choose the lowest by a hash, which shrinks any graph,
     long chains included, by a constant share. Every step is stored, so a lost executor repeats only its tasks.
     """
     edges, steps = store(edges.select("left", "right")), []
@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The edges that remain between different components, each once."""
     merged = relabel(relabel(edges, "left", labels), "right", labels).where(F.col("left") != F.col("right"))
-    return merged.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")).distinct()
+    return merged.select(F.greatest("left", "right").alias("left"), F.least("left", "right").alias("right")).distinct()
 
 
 def relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -44,6 +44,6 @@ def _merges(edges: DataFrame, step: int) -> DataFrame:
         return F.xxhash64(F.lit(step), node) if step % 2 else node
 
     left, right = F.col("left"), F.col("right")
-    lower = F.when(rank(left) < rank(right), left).otherwise(right)
-    offers = edges.select(F.explode(F.array(left, right)).alias("id"), lower.alias("offer"))
+    chosen = F.when(rank(left) < rank(right), left).otherwise(right) if step % 2 else right
+    offers = edges.select(F.explode(F.array(left, right)).alias("id"), chosen.alias("offer"))
     return offers.groupBy("id").agg(F.min_by("offer", rank(F.col("offer"))).alias("component"))

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.functions.values import as_column
-from haulcast.runtime import materialize
+from haulcast.runtime import output_folder, shuffle_partitions
+from haulcast.sources import files
+from haulcast.sources.buckets import Buckets
 
 # The size of a broadcast bitmap, in words of 64 bits.
 BITMAP_WORDS = 1 << 20
@@ -18,21 +25,78 @@ _WHILE_STORING = {
 }
 
 
+class _Steps:
+    """The tables that one session is storing, from any number of threads."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._lock = spark, threading.Lock()
+        self._writers, self._own_settings = 0, {}
+        self._made: ContextVar[list[str]] = ContextVar("made")
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> _Steps:
+        return vars(spark).setdefault("_haulcast_steps", cls(spark))
+
+    @contextmanager
+    def new_folder(self) -> Iterator[str]:
+        """A folder to write to. The first of the writers changes the session's settings, and the last restores them."""
+        path = output_folder(self._spark)
+        self._made.get([]).append(path)
+        with self._lock:
+            if not self._writers:
+                self._own_settings = self._swap_settings(_WHILE_STORING)
+            self._writers += 1
+        try:
+            yield path
+        finally:
+            with self._lock:
+                self._writers -= 1
+                if not self._writers:
+                    self._swap_settings(self._own_settings)
+
+    @contextmanager
+    def noting_folders(self) -> Iterator[list[str]]:
+        """The new folders of this thread, apart from those that an inner block notes."""
+        outer = self._made.set([])
+        try:
+            yield self._made.get()
+        finally:
+            self._made.reset(outer)
+
+    def _swap_settings(self, settings: dict[str, str]) -> dict[str, str]:
+        before = {name: self._spark.conf.get(name) for name in settings}
+        for name, value in settings.items():
+            self._spark.conf.set(name, value)
+        return before
+
+
 def store(df: DataFrame) -> DataFrame:
     """Compute ``df`` into the shared folder, where it outlives any executor, and free its shuffle files.
 
     Aggregates are stored before they are joined back to their rows, because Spark splits the hot keys of
     a join only if both sides come straight from a shuffle.
     """
-    settings = df.sparkSession.conf
-    before = {name: settings.get(name) for name in _WHILE_STORING}
-    try:
-        for name, value in _WHILE_STORING.items():
-            settings.set(name, value)
-        return materialize(df)
-    finally:
-        for name, value in before.items():
-            settings.set(name, value)
+    with _Steps.of(df.sparkSession).new_folder() as path:
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def store_grouped(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Store rows that were just shuffled by ``key``, such that grouping them by it takes no second shuffle."""
+    buckets = Buckets(key, shuffle_partitions(df.sparkSession))
+    with _Steps.of(df.sparkSession).new_folder() as path:
+        buckets.write(df, path)
+    return buckets.read(df.sparkSession, path, df.schema)
+
+
+def store_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and then delete the tables that it stored on the way."""
+    with _Steps.of(spark).noting_folders() as made:
+        result = compute()
+    result = store(result)
+    for path in made:
+        files.remove(spark, path)
+    return result
 
 
 def document_key(id_col: str, *content: str) -> Column:

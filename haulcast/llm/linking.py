@@ -1,27 +1,31 @@
-"""Groups of similar items from a Hamming-distance index, without listing the pairs inside a group.
+"""Groups of similar items from the buckets of an index, without listing the pairs inside a group.
 
-Two items are linked if their sketches are close and a costlier test confirms the pair. A thousand near
-copies have half a million links, but 999 of them give the same group. So the work has two passes:
+A thousand near copies have half a million links, but 999 of them give the same group. So:
 
-1. Every member of a bucket is tried against the bucket's first member. This joins most near copies.
-2. The members outside a bucket's largest group are tried against all its other members, in bounded tiles.
+1. The buckets that have the same central item, their pivot, are merged into one crowd.
+2. Every member of a crowd is tried against the pivot. That is one pair for each member, and joins most near copies.
+3. The members left outside a crowd's largest group, its strays, meet the others in rounds of bounded tiles. The
+   first round offers them one tile's worth, and later rounds ever more. Groups are merged after each round, so a
+   stray with many links has left before it meets many of them, and only links between groups leave a tile.
 
-The second pass covers every pair that could still join two groups, so the groups are those of all links.
+A stray that is left at the end has met its whole crowd, so the groups are those of all links within buckets.
 Everything here is a DataFrame operation.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulcast.llm.components import connected_components, contract, relabel
+from haulcast.llm.components import connected_components, relabel
 from haulcast.llm.frames import store
 
-TILE_SIDE = 256
+TILE = ["pivot", "down", "across"]
+TILE_LOAD = 1 << 20
+ROUND_GROWTH = 32
 HOT_BUCKET_ITEMS = 1000
 # Bounds a broadcast of 8 bytes for each bucket. Any further hot buckets take the ordinary way.
 MAX_HOT_BUCKETS = 100_000
@@ -29,34 +33,40 @@ MAX_HOT_BUCKETS = 100_000
 _SAMPLED_PER_HOT_BUCKET = 20
 
 
-class HammingIndex(Protocol):
-    """Buckets for sketches, such that any two close sketches share one."""
+class LinkTest(Protocol):
+    """Decides exactly which items are linked."""
 
-    def entries(self, items: DataFrame) -> DataFrame:
-        """Each row once for every ``bucket`` of its ``sketch``."""
+    def confirm(self, pairs: DataFrame) -> DataFrame:
+        """Those ``(left, right)`` pairs of a member and its pivot that are links."""
 
-    def are_close(self, a: str, b: str) -> Column:
-        """Whether the sketches in two columns lie within the index's distance."""
+    def describe(self, members: DataFrame) -> DataFrame:
+        """Add what ``compare`` needs, and as ``load`` how much of a side's ``TILE_LOAD`` a member takes.
 
-    def first_shared_bucket(self, a: str, b: str) -> Column:
-        """The one bucket in which a pair is reported, of the many that it may share."""
+        A member that cannot be linked with any other of its crowd may be left out.
+        """
 
+    def compare(self, strays: DataFrame, offered: DataFrame) -> DataFrame:
+        """``(left, right)`` pairs that connect the values of ``component`` as the links within each ``TILE`` do."""
 
-def shared_buckets(items: DataFrame, index: HammingIndex, compare_sketches: bool) -> DataFrame:
-    """The ``(bucket, id)`` entries of ``(id, sketch)`` items that are not alone in their bucket.
 
-    With ``compare_sketches``, the other item must also be close. That pays where sketches are short and meet
-    by chance. The members of hot buckets, which a sample finds, are kept without bringing them together.
+def shared_buckets(
+    items: DataFrame, file: Callable[[DataFrame], DataFrame], are_close: Column | None = None
+) -> DataFrame:
+    """The ``(bucket, id)`` entries that are not alone in their bucket. ``file`` repeats an item for each ``bucket``.
+
+    With ``are_close``, a condition on two items ``a`` and ``b``, the other item must also meet that. It pays where
+    sketches are short and meet by chance. The members of hot buckets, which a sample finds, are kept without
+    bringing them together.
     """
-    sampled = index.entries(items.sample(fraction=_SAMPLED_PER_HOT_BUCKET / HOT_BUCKET_ITEMS, seed=0))
+    sampled = file(items.sample(fraction=_SAMPLED_PER_HOT_BUCKET / HOT_BUCKET_ITEMS, seed=0))
     busy = sampled.groupBy("bucket").count().where(F.col("count") >= _SAMPLED_PER_HOT_BUCKET)
     hot = F.broadcast(store(busy.orderBy(F.desc("count")).limit(MAX_HOT_BUCKETS).select("bucket")))
 
-    entries = index.entries(items)
+    entries = file(items)
     # With the columns in their first order, both sides of the join below are the same shuffle, which Spark reuses.
     calm = entries.join(hot, "bucket", "anti").select(entries.columns)
-    if compare_sketches:
-        company = F.expr("a.bucket = b.bucket") & index.are_close("a.sketch", "b.sketch") & F.expr("a.id != b.id")
+    if are_close is not None:
+        company = F.expr("a.bucket = b.bucket") & are_close & F.expr("a.id != b.id")
         # Spark sizes the entries as if each item had only one, and would broadcast far too many.
         accompanied = calm.alias("a").join(calm.alias("b").hint("merge"), company, "semi")
     else:
@@ -64,66 +74,59 @@ def shared_buckets(items: DataFrame, index: HammingIndex, compare_sketches: bool
     return store(accompanied.select("bucket", "id").union(entries.join(hot, "bucket", "semi").select("bucket", "id")))
 
 
-def linked_groups(
-    items: DataFrame,
-    members: DataFrame,
-    index: HammingIndex,
-    confirm: Callable[[DataFrame], DataFrame],
-    may_link: str = "true",
-    leader_order: Sequence[str] = (),
-) -> DataFrame:
-    """``(id, component)`` for every item that has a link.
+def crowds_of(members: DataFrame, hops: int = 1) -> DataFrame:
+    """The distinct ``(pivot, id)`` of stored ``(bucket, id, rank)`` entries.
 
-    ``members`` comes from ``shared_buckets``, and its columns in ``leader_order`` say which member of a bucket
-    comes first. ``confirm`` keeps those ``(left, right)`` pairs that are links. ``may_link`` is SQL for a cheap
-    condition on the columns of two items, ``a`` and ``b``, that every link meets.
+    A bucket's pivot is the item of the lowest rank within ``hops`` buckets of it. Where an item has very many
+    buckets, a second hop gathers all versions of a text under one pivot instead of a dozen.
     """
-    promising = F.when(F.expr(may_link), index.are_close("a.sketch", "b.sketch"))
-    first = connected_components(confirm(_leader_pairs(items, members, promising, leader_order)))
-    second = connected_components(contract(confirm(_open_pairs(items, members, index, promising, first)), first))
-    return first if second.isEmpty() else store(relabel(first, "component", second).unionByName(second).distinct())
-
-
-def _leader_pairs(items: DataFrame, members: DataFrame, promising: Column, order: Sequence[str]) -> DataFrame:
-    leader = F.min_by("id", F.struct(*order, "id")) if order else F.min("id")
-    leaders = store(members.groupBy("bucket").agg(leader.alias("right")))
-    pairs = members.join(leaders, "bucket").select(F.col("id").alias("left"), "right")
-    return (
-        pairs.where(F.col("left") != F.col("right"))
-        .distinct()
-        .join(items.alias("a"), F.col("left") == F.col("a.id"))
-        .join(items.alias("b"), F.col("right") == F.col("b.id"))
-        .where(promising)
-        .select("left", "right")
-    )
-
-
-def _open_pairs(
-    items: DataFrame, members: DataFrame, index: HammingIndex, promising: Column, labels: DataFrame
-) -> DataFrame:
-    """The promising pairs whose items are not yet in one group, each once."""
-    labelled = relabel(members.withColumn("component", F.col("id")), "component", labels)
-    mixed = store(
-        labelled.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(*map(F.expr, ("sum(`count`) AS size", "max(`count`) AS settled", "max_by(component, `count`) AS main")))
-        .where("settled < size")
-        .withColumn("high", F.ceil((F.col("size") - F.col("settled")) / TILE_SIDE))
-        .withColumn("wide", F.ceil(F.col("size") / TILE_SIDE))
-    )
-    entries = labelled.join(items, "id").join(mixed.drop("size", "settled"), "bucket")
-    # A bucket is a grid of tiles, with its strays down the side and all its members along the top.
-    strays = entries.where("component != main").selectExpr(
-        "*", "pmod(xxhash64(id), high) AS down", "explode(sequence(0L, wide - 1)) AS across"
-    )
-    everyone = entries.selectExpr("*", "explode(sequence(0L, high - 1)) AS down", "pmod(xxhash64(id), wide) AS across")
-    # Nested conditions are tested in this order, the cheapest first. Separate ones would be reordered.
-    apart = F.expr("a.component != b.component AND (b.component = b.main OR a.id < b.id)")
-    reported_here = F.col("bucket") == index.first_shared_bucket("a.sketch", "b.sketch")
-    return (
-        strays.alias("a")
-        .join(everyone.alias("b"), ["bucket", "down", "across"])
-        .where(F.when(apart, F.when(promising, reported_here)))
-        .select(F.col("a.id").alias("left"), F.col("b.id").alias("right"))
-    )
+    chosen = members.withColumn("pivot", F.struct("rank", "id"))
+    for hop in range(hops):
+        if hop:
+            chosen = chosen.withColumn("pivot", F.min("pivot").over(Window.partitionBy("id")))
+        chosen = members.join(store(chosen.groupBy("bucket").agg(F.min("pivot").alias("pivot"))), "bucket")
+    return store(chosen.select(F.col("pivot.id").alias("pivot"), "id").distinct())
+
+
+def linked_groups(crowds: DataFrame, test: LinkTest) -> DataFrame:
+    """``(id, component)`` for every item that has a link within one of its crowds."""
+    with_pivot = crowds.where(F.col("id") != F.col("pivot")).select("id", "pivot").toDF("left", "right")
+    labels = connected_components(test.confirm(with_pivot))
+    members = store(test.describe(_in_divided_crowds(crowds, labels)))
+    first, stop = 0, 1
+    while True:
+        grids = store(_grids(members))
+        widest = grids.agg(F.max("wide")).first()[0] or 0
+        if widest <= first:
+            return labels
+        merged = connected_components(test.compare(*_tiles(members.join(grids, "pivot"), first, stop)))
+        labels = store(relabel(labels, "component", merged).unionByName(merged).distinct())
+        if widest <= stop:
+            return labels
+        members = store(relabel(relabel(members, "component", merged), "main", merged))
+        first, stop = stop, stop * ROUND_GROWTH
+
+
+def _in_divided_crowds(crowds: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of crowds that have several groups and untried pairs, with their ``component`` and the ``main``."""
+    labelled = relabel(crowds.withColumn("component", F.col("id")), "component", labels)
+    groups = labelled.where(F.col("id") != F.col("pivot")).groupBy("pivot", "component").count()
+    largest = groups.groupBy("pivot").agg(F.max_by("component", "count").alias("main"), F.count("*").alias("groups"))
+    return labelled.join(store(largest.where("groups > 1").drop("groups")), "pivot")
+
+
+def _grids(members: DataFrame) -> DataFrame:
+    """A crowd is a grid of tiles: ``high`` ones for its strays down the side, ``wide`` for all along the top."""
+    loads = {"wide": F.sum("load"), "high": F.sum(F.when(F.col("component") != F.col("main"), F.col("load")))}
+    sizes = (F.ceil(load / TILE_LOAD).alias(name) for name, load in loads.items())
+    return members.groupBy("pivot").agg(*sizes).where("high > 0")
+
+
+def _tiles(members: DataFrame, first: int, stop: int) -> tuple[DataFrame, DataFrame]:
+    """The strays and the offered members of each tile in the grids' columns from ``first`` to before ``stop``."""
+    members = members.where(f"wide > {first}")
+    columns = f"explode(sequence({first}L, least({stop}L, wide) - 1)) AS across"
+    strays = members.where("component != main").selectExpr("*", "pmod(xxhash64(id), high) AS down", columns)
+    placed = members.selectExpr("*", "pmod(xxhash64(id), wide) AS across")
+    offered = placed.where(f"across >= {first} AND across < {stop}")
+    return strays, offered.selectExpr("*", "explode(sequence(0L, high - 1)) AS down")

@@ -41,12 +41,6 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return [_distinct(hashes[start:stop]) for start, stop in pairwise(bounds_of(counts))]
 
 
-def shared_shingles(a: np.ndarray, b: np.ndarray) -> int:
-    """The size of the intersection of two sorted sets."""
-    merged = np.sort(np.concatenate([a, b]), kind="stable")
-    return int(np.count_nonzero(merged[1:] == merged[:-1]))
-
-
 @dataclass(frozen=True)
 class MultiIndex:
     """Signatures of ``chunks`` times ``symbols`` one-byte MinHash values, indexed for a Hamming join.
@@ -102,12 +96,6 @@ class MultiIndex:
         errors = f"zip_with({a}, {b}, (x, y) -> bit_count({self._differences('x', 'y')}))"
         return F.expr(f"aggregate({errors}, 0, (total, found) -> total + found)") <= self.radius
 
-    def first_shared_bucket(self, a: str, b: str) -> Column:
-        differences = self._differences("chunk", f"{b}[number]")
-        bucket = self._bucket("chunk", "number", f"greatest(shiftright({differences}, {SYMBOL_BITS}), 1L)")
-        shared = f"transform({a}, (chunk, number) -> if(bit_count({differences}) <= 1, {bucket}, NULL))"
-        return F.expr(f"get(array_compact({shared}), 0)")
-
     @property
     def _units(self) -> list[int]:
         """The lowest bit of each symbol in a chunk."""

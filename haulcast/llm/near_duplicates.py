@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -15,14 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.functions.values import as_column
-from haulcast.llm.frames import document_key, join_few, rows_of, store
-from haulcast.llm.linking import linked_groups, shared_buckets
-from haulcast.llm.minhash import MultiIndex, shared_shingles, shingle_sets
+from haulcast.llm.frames import document_key, join_few, rows_of, store, store_result
+from haulcast.llm.jaccard import JaccardTest
+from haulcast.llm.linking import crowds_of, linked_groups, shared_buckets
+from haulcast.llm.minhash import MultiIndex, shingle_sets
 from haulcast.llm.texts import as_lists, map_texts, rows_as_lists
-from haulcast.runtime import shuffle_partitions
-
-# How many shingles, of 8 bytes each, a task holds while it confirms pairs.
-SHINGLES_PER_LANE = 2_000_000
+from haulcast.operators.dedupe import keep_first
 
 
 @dataclass(frozen=True)
@@ -47,7 +43,7 @@ class NearDuplicates:
     def groups(self, docs: DataFrame) -> DataFrame:
         """For each row its id, ``n_shingles``, the smallest id in its group as ``component_id``, and ``kept``."""
         first = F.col("first.id")
-        return self._grouped(docs).select(
+        return store_result(docs.sparkSession, lambda: self._grouped(docs)).select(
             F.col("doc.id").alias(self.id_col),
             "n_shingles",
             first.alias("component_id"),
@@ -56,8 +52,8 @@ class NearDuplicates:
 
     def keep_one(self, docs: DataFrame) -> DataFrame:
         """The one row with the smallest id of each group, with all its columns."""
-        kept = self._grouped(docs).where("doc = first").select("doc").distinct()
-        return rows_of(docs, document_key(self.id_col, self.text_col), kept).select("row.*")
+        kept = store_result(docs.sparkSession, lambda: self._grouped(docs).where("doc = first").select("doc"))
+        return rows_of(docs, document_key(self.id_col, self.text_col), kept.distinct()).select("row.*")
 
     def _grouped(self, docs: DataFrame) -> DataFrame:
         """``(doc, n_shingles, first)``, where ``first`` is the key of the group's first document."""
@@ -70,10 +66,10 @@ class NearDuplicates:
         earliest = F.min_by("doc", F.struct(F.isnull("doc.id"), "doc"))
         distinct = signed.where("n_shingles > 0").groupBy("digest", "sketch", "n_shingles").agg(earliest.alias("doc"))
         items = store(distinct.withColumn("id", F.monotonically_increasing_id()))
-        members = shared_buckets(items.select("id", "sketch"), index, compare_sketches=False)
+        members = shared_buckets(items.select("id", "sketch"), index.entries)
 
         candidates = store(items.join(members.select("id").distinct(), "id"))
-        read_again = join_few(texts, candidates.select("doc", "id"), "doc")
+        read_again = keep_first(join_few(texts, candidates.select("doc", "id"), "doc"), ["doc"], ["id"])
         sets = store(map_texts(read_again, "text", ["id"], self._full_sets, "shingles array<long>"))
         linked = candidates.join(self._linked(candidates, members, sets, index), "id")
 
@@ -86,23 +82,19 @@ class NearDuplicates:
     def _linked(self, candidates: DataFrame, members: DataFrame, sets: DataFrame, index: MultiIndex) -> DataFrame:
         """``(id, component)`` for the linked candidates.
 
-        A common passage, or a text in many versions, crowds documents into the same buckets. But no pair can share
-        more shingles than either has in ``common`` with any other candidate. That rules out most such documents
-        and pairs before they are compared, and shows which member of a bucket is likeliest to link with the rest.
+        A common passage crowds documents into the same buckets. But a document cannot share the shingles that are
+        its ``own`` among all candidates. That rules out most such documents before they are compared, and shows
+        which member of a bucket is likeliest to link with the rest.
         """
-        needed, whole = self._ratio
+        similarity = Fraction(self.similarity).limit_denominator()
         by_shingle = sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
         holders = by_shingle.agg(F.min("id").alias("id"), F.max("id").alias("last_id"))
         own = holders.where("id = last_id").groupBy("id").agg(F.count("*").alias("own"))
-        measured = candidates.join(own, "id", "left").withColumn("common", F.expr("n_shingles - coalesce(own, 0)"))
-        linkable = measured.where(f"common * {whole} >= n_shingles * {needed}")
-        items = store(linkable.select("id", "sketch", "n_shingles", "common"))
-        ranked = store(members.join(items.selectExpr("id", "n_shingles / common AS oddness"), "id"))
-        may_link = f"least(a.common, b.common) * {whole + needed} >= (a.n_shingles + b.n_shingles) * {needed}"
-
-        shingles = items.agg(F.sum("n_shingles")).first()[0] or 0
-        lanes = max(math.ceil(shingles / SHINGLES_PER_LANE), shuffle_partitions(sets.sparkSession))
-        return linked_groups(items, ranked, index, partial(self._confirm, sets, lanes), may_link, ["oddness"])
+        measured = candidates.select("id", "sketch", "n_shingles").join(own, "id", "left").fillna(0, "own")
+        linkable = f"(n_shingles - own) * {similarity.denominator} >= n_shingles * {similarity.numerator}"
+        items = store(measured.where(linkable))
+        ranked = store(members.join(items.selectExpr("id", "own / n_shingles AS rank"), "id"))
+        return linked_groups(crowds_of(ranked, hops=2), JaccardTest(items, sets, index, similarity))
 
     def _sign(self, index: MultiIndex, texts: pa.Array) -> tuple:
         sets = shingle_sets(texts, self.shingle_words)
@@ -111,41 +103,3 @@ class NearDuplicates:
     def _full_sets(self, texts: pa.Array) -> tuple:
         sets = shingle_sets(texts, self.shingle_words)
         return (as_lists(np.concatenate(sets).view(np.int64), np.fromiter(map(len, sets), np.int64)),)
-
-    @property
-    def _ratio(self) -> tuple[int, int]:
-        return Fraction(self.similarity).limit_denominator().as_integer_ratio()
-
-    def _confirm(self, sets: DataFrame, lanes: int, pairs: DataFrame) -> DataFrame:
-        """The pairs that are similar enough. A set travels once to each lane that needs it, not once per pair.
-
-        The left sets are dealt into lanes of bounded size. A task holds one lane and streams the right sets past.
-        """
-        requests = "inline(array((`left` AS id, bigint(NULL) AS partner), (`right` AS id, `left` AS partner)))"
-        return (
-            pairs.selectExpr(f"pmod(xxhash64(`left`), {lanes}) AS lane", requests)
-            .groupBy("lane", "id", F.isnotnull("partner").alias("is_streamed"))
-            .agg(F.collect_list("partner").alias("partners"))
-            .join(sets, "id")
-            .repartition("lane")
-            .sortWithinPartitions("lane", "is_streamed")
-            .mapInArrow(self._similar_pairs, "`left` long, `right` long")
-        )
-
-    def _similar_pairs(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        needed, whole = self._ratio
-        held, held_lane = {}, None
-        for batch in batches:
-            links = []
-            keys = (batch[name].to_pylist() for name in ("lane", "id", "partners"))
-            for listed, lane, item, partners in zip(batch["shingles"], *keys):
-                if lane != held_lane:
-                    held, held_lane = {}, lane
-                shingles = listed.values.to_numpy().view(np.uint64)
-                if not partners:
-                    held[item] = shingles
-                for partner in partners:
-                    shared = shared_shingles(shingles, held[partner])
-                    if shared * whole >= needed * (len(shingles) + len(held[partner]) - shared):
-                        links.append((partner, item))
-            yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["left", "right"])

@@ -16,6 +16,33 @@ def as_smallest(labels) -> dict[int, int]:
     return smallest_reachable(dict(pairs), pairs)
 
 
+class CloseAndAllowed:
+    """Links items whose sketches are close and that meet a condition, and counts the pairs that it is given."""
+
+    def __init__(self, items, index, condition="true"):
+        self.items, self.tried = items, 0
+        self.linked = index.are_close("a.sketch", "b.sketch") & F.expr(condition)
+
+    def confirm(self, pairs):
+        self.tried += pairs.count()
+        both = pairs.join(self.items.alias("a"), F.expr("left = a.id"))
+        both = both.join(self.items.alias("b"), F.expr("right = b.id"))
+        return both.where(self.linked).select("left", "right")
+
+    def describe(self, members):
+        return members.join(self.items, "id").withColumn("load", F.lit(linking.TILE_LOAD // 16))
+
+    def compare(self, strays, offered):
+        pairs = strays.alias("a").join(offered.alias("b"), linking.TILE)
+        self.tried += pairs.count()
+        return pairs.where(self.linked).select("a.component", "b.component").toDF("left", "right")
+
+
+def groups_of(items, index, test, hops=1) -> dict[int, int]:
+    members = linking.shared_buckets(items, index.entries, index.are_close("a.sketch", "b.sketch"))
+    return as_smallest(linking.linked_groups(linking.crowds_of(members.withColumn("rank", F.lit(0)), hops), test))
+
+
 def test_components_of_chains_stars_loops_and_repeated_edges(table):
     chance = random.Random(1)
     edges = [*pairwise(range(60)), *((1999, leaf) for leaf in range(1000, 1999)), (-5, -5), (2**62, -(2**62))]
@@ -24,36 +51,28 @@ def test_components_of_chains_stars_loops_and_repeated_edges(table):
     assert found == smallest_reachable({node for edge in edges for node in edge}, edges)
 
 
-@pytest.mark.parametrize("index", [BlockIndex(radius=3, blocks=4), BlockIndex(radius=3, blocks=6)])
-def test_groups_are_those_of_all_links_even_if_leaders_have_none(table, monkeypatch, without_broadcasts, index):
-    monkeypatch.setattr(linking, "TILE_SIDE", 16)
+@pytest.mark.parametrize("blocks, hops", [(4, 1), (6, 2)])
+def test_groups_are_those_of_all_links_even_if_pivots_have_none(table, monkeypatch, without_broadcasts, blocks, hops):
+    monkeypatch.setattr(linking, "ROUND_GROWTH", 4)
     monkeypatch.setattr(linking, "HOT_BUCKET_ITEMS", 40)
     chance = random.Random(2)
     centres = [chance.getrandbits(63) for _ in range(3)]
     sketches = [chance.choice(centres) ^ sum(1 << bit for bit in chance.sample(range(63), n % 4)) for n in range(400)]
     items = table(enumerate(sketches), "id long, sketch long")
-
-    def confirm(pairs):
-        return pairs.where("left % 7 = right % 7 AND least(left, right) > 20")
-
-    members = linking.shared_buckets(items, index, compare_sketches=True)
+    index = BlockIndex(radius=3, blocks=blocks)
+    test = CloseAndAllowed(items, index, "a.id % 7 = b.id % 7 AND least(a.id, b.id) > 20")
     links = [
         (a, b)
         for a, b in combinations(range(21, 400), 2)
         if a % 7 == b % 7 and (sketches[a] ^ sketches[b]).bit_count() <= 3
     ]
     expected = smallest_reachable({node for link in links for node in link}, links)
-    assert as_smallest(linking.linked_groups(items, members, index, confirm)) == expected
+    assert groups_of(items, index, test, hops) == expected
 
 
 def test_a_large_group_is_joined_without_listing_its_pairs(spark):
     items = spark.range(3000).select("id", F.expr("shiftleft(1L, int(id % 60))").alias("sketch"))
-    index, tried = BlockIndex(radius=3, blocks=4), []
-
-    def confirm(pairs):
-        tried.append(pairs.count())
-        return pairs
-
-    labels = linking.linked_groups(items, linking.shared_buckets(items, index, True), index, confirm)
-    assert as_smallest(labels) == dict.fromkeys(range(3000), 0)
-    assert sum(tried) <= 4 * 3000
+    index = BlockIndex(radius=3, blocks=4)
+    test = CloseAndAllowed(items, index)
+    assert groups_of(items, index, test) == dict.fromkeys(range(3000), 0)
+    assert test.tried <= 4 * 3000

@@ -1,6 +1,7 @@
+import random
 import string
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -8,8 +9,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from haulcast.llm import jobs, jobs_sql
-from haulcast.llm.minhash import MultiIndex, shared_shingles, shingle_sets
+from haulcast.llm import jobs, jobs_sql, linking
+from haulcast.llm.jaccard import JaccardTest
+from haulcast.llm.minhash import MultiIndex, shingle_sets
 from haulcast.llm.near_duplicates import NearDuplicates
 from tests.llm.support import DOCS, ascii_words, edited, prose, smallest_reachable, with_clashing_columns
 from tests.support import assert_matches_sql, rows
@@ -24,11 +26,15 @@ def shingles(text: str | None) -> set[tuple]:
 
 def brute_force_groups(texts: dict[int, str | None], percent: int) -> list[tuple]:
     sets, holders = {doc: shingles(text) for doc, text in texts.items()}, defaultdict(list)
-    for doc, own in sets.items():
+    for number, own in enumerate(sets.values()):
         for shingle in own:
-            holders[shingle].append(doc)
-    shared = Counter(pair for docs in holders.values() for pair in combinations(docs, 2))
-    links = [(a, b) for (a, b), n in shared.items() if 100 * n >= percent * (len(sets[a]) + len(sets[b]) - n)]
+            holders[shingle].append(number)
+    shared, ids = np.zeros((len(sets), len(sets)), np.int64), np.array(list(sets))
+    for patterns in batched(Counter(map(tuple, holders.values())).items(), 500):
+        held = np.stack([np.bincount(numbers, minlength=len(sets)) for numbers, _ in patterns]).astype(float)
+        shared += (held.T * [count for _, count in patterns] @ held).astype(np.int64)
+    unions = shared.diagonal() + shared.diagonal()[:, None] - shared
+    links = ids[np.argwhere(np.triu((shared > 0) & (100 * shared >= percent * unions), 1))].tolist()
     return sorted((doc, len(sets[doc]), first, doc == first) for doc, first in smallest_reachable(texts, links).items())
 
 
@@ -37,7 +43,7 @@ def brute_force_groups(texts: dict[int, str | None], percent: int) -> list[tuple
 def test_hashed_shingles_count_and_overlap_like_real_ones(texts):
     hashed = shingle_sets(pa.array(texts), 5)
     assert list(map(len, hashed)) == [len(shingles(text)) for text in texts]
-    assert shared_shingles(*hashed[:2]) == len(shingles(texts[0]) & shingles(texts[1]))
+    assert len(np.intersect1d(*hashed[:2])) == len(shingles(texts[0]) & shingles(texts[1]))
 
 
 def test_signatures_differ_as_often_as_the_miss_rate_assumes():
@@ -50,7 +56,7 @@ def test_signatures_differ_as_often_as_the_miss_rate_assumes():
     assert distances.var() == pytest.approx(0.15 * 0.85 * size, rel=0.15)
 
 
-def test_all_pairs_within_the_radius_meet_in_exactly_one_reporting_bucket(table):
+def test_all_pairs_within_the_radius_meet_in_a_bucket(table):
     index = MultiIndex(chunks=6, symbols=7)
     base = np.random.default_rng(1).integers(255, size=(6, 7))
     variants = [base]
@@ -66,8 +72,7 @@ def test_all_pairs_within_the_radius_meet_in_exactly_one_reporting_bucket(table)
     entries = index.entries(table(enumerate(packed), "id long, sketch array<long>"))
     met = entries.alias("a").join(entries.alias("b"), "bucket").where("a.id = 0")
     close = met.where(index.are_close("a.sketch", "b.sketch"))
-    reported = close.where(close["bucket"] == index.first_shared_bucket("a.sketch", "b.sketch"))
-    assert rows(reported.select("b.id")) == [(number,) for number in range(len(variants) - 1)]
+    assert rows(close.select("b.id").distinct()) == [(number,) for number in range(len(variants) - 1)]
 
 
 def test_groups_agree_with_brute_force_on_odd_rows(table, without_broadcasts):
@@ -86,6 +91,43 @@ def test_groups_agree_with_brute_force_on_odd_rows(table, without_broadcasts):
     assert rows(found) == brute_force_groups(docs, 85)
 
 
+def versions(count: int, edits: tuple[int, ...]) -> dict[int, str]:
+    """Made up for the tests: one text with a few words changed, so that many pairs lie close to 85%."""
+    chance, base = random.Random(count), prose(8, 200)
+    changes = ({at: f"new{n}" for at in chance.sample(range(200), chance.choice(edits))} for n in range(count))
+    return {n: edited(base, own) for n, own in enumerate(changes)}
+
+
+def test_pairs_and_tiles_grow_in_step_with_the_versions_of_a_text(table, monkeypatch):
+    monkeypatch.setattr(linking, "TILE_LOAD", 100_000)
+    pairs, tiled, confirm, compare = Counter(), Counter(), JaccardTest.confirm, JaccardTest.compare
+
+    def counted_confirm(test, tried):
+        pairs[count] += tried.count()
+        return confirm(test, tried)
+
+    def counted_compare(test, strays, offered):
+        links = compare(test, strays, offered)
+        pairs[count] += links.count()
+        tiled[count] += strays.count() + offered.count()
+        return links
+
+    monkeypatch.setattr(JaccardTest, "confirm", counted_confirm)
+    monkeypatch.setattr(JaccardTest, "compare", counted_compare)
+    for count in (250, 2000):
+        docs = versions(count, (1, 2, 3, 4))
+        assert rows(NearDuplicates(similarity=0.85).groups(table(docs.items(), DOCS))) == brute_force_groups(docs, 85)
+        assert pairs[count] <= 2 * count and 0 < tiled[count] <= 2 * count
+
+
+def test_versions_that_are_all_far_from_their_pivot_still_find_each_other(table, monkeypatch):
+    monkeypatch.setattr(linking, "TILE_LOAD", 30_000)
+    docs = versions(600, (2, 3))
+    expected = brute_force_groups(docs, 85)
+    assert 1 < sum(kept for *_, kept in expected) < 600
+    assert rows(NearDuplicates(similarity=0.85).groups(table(docs.items(), DOCS))) == expected
+
+
 def test_one_row_of_each_group_stays_despite_repeated_rows_and_null_ids(table):
     a, b, c = prose(1, 200), prose(2, 200), prose(3, 200)
     data = [(5, a), (5, a), (7, edited(a, {9: "other"})), (None, a), (None, b), (5, c), (8, None), (9, None)]

@@ -41,7 +41,8 @@ def tokenizer() -> Tokenizer:
 
 
 def ids_by_word(table, originals: list[str]) -> list[bytes]:
-    pieces = cut_into_pieces(table(enumerate(originals), DOCS).coalesce(1), tokenizer_file(), 10**6, 2, word_by_word=True)
+    docs = table(enumerate(originals), DOCS).coalesce(1)
+    pieces = cut_into_pieces(docs, tokenizer_file(), 10**6, 2, word_by_word=True)
     return [ids for _, ids in rows(pieces["doc_id", "ids"])]
 
 
