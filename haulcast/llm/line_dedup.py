@@ -4,32 +4,21 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulcast.functions.values import as_column, quoted
-from haulcast.llm.frames import document_key, join_few, store
-from haulcast.llm.gram_bands import BandIndex, BlocksOrBands, gram_sizes, signatures
-from haulcast.llm.linking import linked_groups, shared_buckets
-from haulcast.llm.simhash import BlockIndex, simhash
-
-WORD = r"[\p{L}\p{M}\p{N}]+"
-
-# The characters that it takes to turn the words a into the words b, in one greedy pass that keeps, inserts,
-# deletes or retypes whole words. The edit distance is at most this, so most links need no quadratic comparison.
-_WORD_EDITS = """aggregate(
-    sequence(0, size(a) - 1),
-    (0 AS at, 0 AS cost),
-    (s, i) -> CASE
-        WHEN a[i] = get(b, s.at) THEN (s.at + 1 AS at, s.cost AS cost)
-        WHEN a[i] = get(b, s.at + 1) THEN (s.at + 2 AS at, s.cost + length(get(b, s.at)) + 1 AS cost)
-        WHEN get(a, i + 1) = get(b, s.at) THEN (s.at AS at, s.cost + length(a[i]) + 1 AS cost)
-        ELSE (s.at + 1 AS at, s.cost + greatest(length(a[i]), length(get(b, s.at))) + 1 AS cost)
-    END,
-    s -> aggregate(slice(b, s.at + 1, size(b)), s.cost, (cost, word) -> cost + length(word) + 1)
-)"""
+from haulcast.llm.edit_similarity import EditTest
+from haulcast.llm.frames import document_key, join_few, store, store_grouped, store_result
+from haulcast.llm.line_probes import Probes, words_and_passages
+from haulcast.llm.linking import crowds_of, linked_groups, shared_buckets
+from haulcast.llm.simhash import BlockIndex, simhash, usual_distance
+from haulcast.operators.dedupe import keep_first
+
+# Naming a to z first spares most characters the lookup of their Unicode category.
+WORD = r"[a-z[\p{L}\p{M}\p{N}]]+"
 
 
 @dataclass(frozen=True)
@@ -38,13 +27,13 @@ class FuzzyLineDedup:
 
     Lines end at line feeds. A line is normalised to its lower-cased runs of letters and digits, joined by single
     blanks, so case, punctuation and spacing never matter. Two normalised lines are similar if one minus their
-    edit distance over the longer length is ``similarity`` or more.
+    edit distance over the longer length is ``similarity`` or more. Every link is confirmed by that test.
 
-    The distance is computed for the candidates of two searches. One finds all lines whose SimHashes of distinct
-    words differ in at most ``radius`` of 64 bits. The other reaches the rest through bands of character grams,
-    whose number follows from ``similarity``. It finds 99 in 100 pairs at the threshold whose edits spoil three
-    grams each, and more where whole words change. Single letters changed all along a long line spoil more
-    grams, so such a pair is missed more often near the threshold.
+    A line's SimHash is voted by all its distinct words, each weighing its length. Pigeonhole blocks join all
+    lines whose SimHashes differ in at most ``radius`` of 64 bits. Lines farther apart meet through the probes of
+    ``line_probes``. At any line length, those miss about ``miss_rate`` of the pairs right at the threshold in which
+    words were replaced, added or dropped, or characters replaced, and far fewer of the closer pairs. They often miss
+    a pair in which single characters were added or dropped in most words.
 
     Odd rows: lines without letters or digits always stay, and a null text stays null. Lines of any length count
     in full. Rows that repeat both id and text are one document, and each gets its result. Null ids come first.
@@ -53,6 +42,7 @@ class FuzzyLineDedup:
 
     similarity: float = 0.8
     radius: int = 3
+    miss_rate: float = 0.03
     id_col: str = "doc_id"
     text_col: str = "text"
 
@@ -74,87 +64,69 @@ class FuzzyLineDedup:
 
     def _rewritten(self, docs: DataFrame) -> DataFrame:
         """Each ``row`` with its key ``doc``, its ``lines``, which are ``removed``, and the ``remaining`` text."""
-        key = document_key(self.id_col, self.text_col)
+        key, text = document_key(self.id_col, self.text_col), F.col("row")[self.text_col]
         texts = docs.select(key, as_column(self.text_col).alias("text"))
-        # Counting ids is cheap, and spares a shuffle of all texts where no row can be a repeat.
-        ids_are_unique = texts.groupBy("doc.id").count().where("`count` > 1").isEmpty()
-        repeats = self._repeats(texts if ids_are_unique else texts.distinct())
-        removals = store(repeats.groupBy("doc").agg(F.sort_array(F.collect_list("line_no")).alias("removed")))
-        text = F.col("row")[self.text_col]
-        staying = F.expr("transform(array_except(sequence(0, size(lines) - 1), removed), line_no -> lines[line_no])")
+        firsts = store_result(docs.sparkSession, lambda: self._firsts(texts))
+        numbers = F.sequence(F.lit(0), F.array_size("lines") - 1)
+        later = F.array_except(numbers, F.coalesce("firsts", F.array()))
+        removed = F.coalesce(F.filter(later, lambda line_no: F.get("lines", line_no).rlike(WORD)), F.array())
+        staying = F.transform(F.array_except(numbers, "removed"), lambda line_no: F.get("lines", line_no))
         return (
             docs.select(key, F.struct("*").alias("row"))
-            .join(removals, "doc", "left")
+            .join(firsts, "doc", "left")
             # A generator splits the text once, where a plain column could be inlined into the loop over the lines.
             .select("*", F.explode(F.array(_lines(text))).alias("lines"))
-            .withColumn("remaining", F.when(F.isnull("removed"), text).otherwise(F.array_join(staying, "\n")))
-            .withColumn("removed", F.coalesce("removed", F.array()))
+            .withColumn("removed", removed)
+            .withColumn("remaining", F.when(F.size("removed") == 0, text).otherwise(F.array_join(staying, "\n")))
+        )
+
+    def _firsts(self, texts: DataFrame) -> DataFrame:
+        """For each ``doc``, the numbers of its lines that are the ``firsts`` of their groups."""
+        lines = _distinct_lines(texts)
+        suspects, labels = self._groups(lines)
+        linked = suspects.select("id", F.struct("doc", "line_no").alias("place")).join(labels, "id")
+        keepers = store(linked.groupBy("component").agg(F.min("place").alias("keep")))
+        repeats = linked.join(keepers, "component").where("place != keep").selectExpr("place.*", "true AS is_repeat")
+        firsts = "array_except(collect_list(line_no), collect_list(line_no) FILTER (WHERE is_repeat)) AS firsts"
+        return repeats.union(lines.selectExpr("doc", "line_no", "false")).groupBy("doc").agg(F.expr(firsts))
+
+    def _groups(self, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The lines that share a bucket with another, and ``(id, component)`` for those that are similar to one."""
+        probes = Probes(self.similarity, self.miss_rate)
+        votes = words_and_passages(lines).withColumns({"hash": F.xxhash64("word"), "weight": F.octet_length("word")})
+        figures = simhash("hash", "weight").alias("sketch"), probes.passages().alias("passages")
+        sketches = store(votes.groupBy("digest", "length", "id").agg(*figures).drop("digest", "length"))
+        fingerprints, blocks = sketches.select("id", "sketch"), BlockIndex.for_items(sketches.count(), self.radius)
+        found = (
+            shared_buckets(fingerprints, blocks.entries, blocks.are_close("a.sketch", "b.sketch")),
+            shared_buckets(sketches, probes.file_by_passages),
+            shared_buckets(lines, probes.file_by_letters),
         )
+        # The line that shares the most buckets is the likeliest to be similar to the rest of them.
+        rank = -F.count("*").over(Window.partitionBy("id"))
+        members = store(reduce(DataFrame.union, found).withColumn("rank", rank))
+        suspects = store(join_few(lines, store(fingerprints.join(members, "id", "semi")), "id"))
 
-    def _repeats(self, texts: DataFrame) -> DataFrame:
-        """``(doc, line_no)`` of every line but the first of its group."""
-        lines = texts.select("doc.*", F.posexplode(_lines(F.col("text"))).alias("line_no", "line"))
-        lines = lines.withColumn("words", _words(F.col("line")))
-        lines = lines.withColumn("length", F.length(F.array_join("words", " ")))
-        hashes = F.transform("words", lambda word: F.xxhash64(word))
-        lines = lines.withColumn("hashes", hashes).withColumn("digest", F.xxhash64("hashes"))
-        sketched = simhash(lines, ["id", "content", "line_no", "digest", "length"], F.col("hashes"))
-        place = F.struct(F.struct("id", "content").alias("doc"), "line_no")
-        occurrences = store(sketched.select("digest", "sketch", "length", place.alias("place")))
-
-        # Lines that are equal once normalised take part once for each gram size. Digest and sketch together tell
-        # them apart, and the SimHash search joins the items of one line.
-        figures = F.min("place").alias("first"), F.count("*").alias("copies")
-        distinct = occurrences.groupBy("digest", "sketch", "length").agg(*figures)
-        sized = distinct.withColumn("gram", F.explode(gram_sizes(F.col("length"), self.similarity)))
-        items = store(sized.withColumn("id", F.monotonically_increasing_id()))
-        linked = items.join(self._groups(items, texts), "id")
-
-        group_firsts = store(linked.groupBy("component").agg(F.min("first").alias("keep")))
-        grouped = linked.join(group_firsts, "component").select("digest", "sketch", "keep")
-        copied = items.where("copies > 1").select("digest", "sketch", F.col("first").alias("keep"))
-        keepers = store(grouped.unionByName(copied).groupBy("digest", "sketch").agg(F.min("keep").alias("keep")))
-        return join_few(occurrences, keepers, "digest", "sketch").where("place != keep").select("place.*")
-
-    def _groups(self, items: DataFrame, texts: DataFrame) -> DataFrame:
-        """``(id, component)`` for every item that is similar to another."""
-        count = items.count()
-        blocks, bands = BlockIndex.for_items(count, self.radius), BandIndex.for_similarity(self.similarity)
-        sketch = F.struct(F.col("sketch").alias("simhash"), "gram", "length", "signature").alias("sketch")
-        signed = store(signatures(_normalised_lines(items, texts)))
-        sketches = store(items.join(signed, "id").select("id", sketch))
-
-        found = [shared_buckets(items.select("id", "sketch"), blocks, compare_sketches=True)]
-        found += [shared_buckets(sketches, part, compare_sketches=True) for part in bands.passes(count)]
-        members = store(reduce(DataFrame.union, found).hint("rebalance"))
-        suspects = store(members.select("id").distinct())
-        confirm = partial(self._confirm, store(_normalised_lines(items.join(suspects, "id"), texts).drop("gram")))
-        return linked_groups(store(sketches.join(suspects, "id")), members, BlocksOrBands(blocks, bands), confirm)
-
-    def _confirm(self, lines: DataFrame, pairs: DataFrame) -> DataFrame:
-        """The pairs whose edit distance is small enough, each once."""
-        pairs = pairs.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
-        pairs = pairs.distinct()
-        for side in ("left", "right"):
-            pairs = pairs.join(lines.toDF(side, f"{side}_line"), side)
-        share, whole = (1 - Fraction(self.similarity).limit_denominator()).as_integer_ratio()
-        allowed = f"int(greatest(length(left_line), length(right_line)) * {share}L DIV {whole}L)"
-        similar = f"if({_WORD_EDITS} <= {allowed}, true, levenshtein(left_line, right_line, {allowed}) >= 0)"
-        words = "inline(array((split(left_line, ' ') AS a, split(right_line, ' ') AS b)))"
-        return pairs.selectExpr("*", words).where(similar).select("left", "right")
+        reach = usual_distance(self.similarity, self.miss_rate / 10)
+        compared = suspects.select("id", "line", "length", "sketch")
+        test = EditTest(compared, Fraction(self.similarity).limit_denominator(), reach)
+        return suspects, linked_groups(crowds_of(members), test)
 
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def _words(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(WORD), 0)
-
-
-def _normalised_lines(items: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each item's id, gram size and normalised line, read again from the document in which it first occurs."""
-    wanted = items.groupBy("first.doc").agg(F.collect_list(F.struct("id", "gram", "first.line_no")).alias("wanted"))
-    split = join_few(texts, wanted, "doc").select("wanted", _lines(F.col("text")).alias("lines"))
-    line = F.array_join(_words(F.expr("lines[line_no]")), " ")
-    return split.select("lines", F.inline("wanted")).select("id", "gram", line.alias("line"))
+def _distinct_lines(texts: DataFrame) -> DataFrame:
+    """Each normalised ``line`` once, with an ``id`` and the ``doc`` and ``line_no`` of its first occurrence."""
+    # Matching whole stretches of plainly spaced words takes far fewer matches than matching each word.
+    stretches = F.regexp_extract_all(F.lower("raw"), F.lit(f"{WORD}(?: {WORD})*+"), 0)
+    occurrences = (
+        texts.select("doc", F.posexplode(_lines(F.col("text"))).alias("line_no", "raw"))
+        # Behind a generator, the filter cannot make Spark normalise each line twice.
+        .select("doc", "line_no", F.explode(F.array(F.array_join(stretches, " "))).alias("line"))
+        .where("line != ''")
+        .withColumns({"digest": F.xxhash64("line"), "length": F.length("line")})
+    )
+    firsts = keep_first(occurrences, ["digest", "length"], ["doc", "line_no"])
+    return store_grouped(firsts.withColumn("id", F.monotonically_increasing_id()), ["digest", "length"])

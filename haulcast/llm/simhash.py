@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import accumulate, combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,22 +19,26 @@ def _signed(bits: int) -> str:
     return f"({bits - (1 << BITS) * (bits >> (BITS - 1))}L)"
 
 
-def simhash(df: DataFrame, keys: Sequence[str], feature_hashes: Column) -> DataFrame:
-    """The ``keys``, which must identify a row, and a ``sketch`` of the bits set in most of its distinct hashes.
+def simhash(feature_hash: str, weight: str) -> Column:
+    """Aggregate: the 64 bits that most of a group's weight votes for. Every row votes with the bits of its hash.
 
-    Every distinct hash votes. A row without features is left out.
+    The weights of a group must add up to less than 2^31, as the lengths of a text's words do.
     """
     half = BITS // 2
-    voting = df.select(*keys, F.explode(F.array_distinct(feature_hashes)).alias("hash"))
-    # One sum counts a bit of each half. No array is long enough to overflow such a count.
-    sums = (F.expr(f"sum(shiftright(hash, {bit}) & {1 << half | 1}L) AS ones_{bit}") for bit in range(half))
-    counted = voting.groupBy(*keys).agg(F.count("*").alias("votes"), *sums)
+    # One sum counts a bit of each half.
+    sums = (f"sum((shiftright({feature_hash}, {bit}) & {1 << half | 1}L) * {weight})" for bit in range(half))
     # With the head start, just a majority sets a half's top bit. Flipping the sign keeps the sum from overflowing.
     sign, top_bits = _signed(1 << BITS - 1), _signed(1 << BITS - 1 | 1 << half - 1)
-    head_start = f"(({2 ** (half - 1) - 1} - votes DIV 2) * {1 << half | 1}L | {sign})"
-    tops = (f"(({head_start} + ones_{bit}) ^ {sign}) & {top_bits}" for bit in range(half))
-    sketch = " | ".join(f"shiftrightunsigned({top}, {half - 1 - bit})" for bit, top in enumerate(tops))
-    return counted.selectExpr(*keys, f"{sketch} AS sketch")
+    head_start = f"(({2 ** (half - 1) - 1} - sum({weight}) DIV 2) * {1 << half | 1}L | {sign})"
+    tops = (f"(({head_start} + {ones}) ^ {sign}) & {top_bits}" for ones in sums)
+    return F.expr(" | ".join(f"shiftrightunsigned({top}, {half - 1 - bit})" for bit, top in enumerate(tops)))
+
+
+def usual_distance(cosine: float, miss_rate: float) -> int:
+    """The bits within which all but ``miss_rate`` of the fingerprint pairs at this cosine lie."""
+    flips = math.acos(cosine) / math.pi
+    odds = (math.comb(BITS, bits) * flips**bits * (1 - flips) ** (BITS - bits) for bits in range(BITS + 1))
+    return sum(total < 1 - miss_rate for total in accumulate(odds))
 
 
 @dataclass(frozen=True)
@@ -57,20 +61,12 @@ class BlockIndex:
         return cls(radius, blocks)
 
     def entries(self, items: DataFrame) -> DataFrame:
-        buckets = ", ".join(_bucket("sketch", mask) for mask in self._masks())
+        buckets = ", ".join(f"xxhash64({mask}, sketch & {mask})" for mask in self._masks())
         return items.selectExpr("*", f"explode(array({buckets})) AS bucket")
 
     def are_close(self, a: str, b: str) -> Column:
         return F.expr(f"bit_count({a} ^ {b}) <= {self.radius}")
 
-    def first_shared_bucket(self, a: str, b: str) -> Column:
-        cases = " ".join(f"WHEN (({a} ^ {b}) & {mask}) = 0 THEN {_bucket(a, mask)}" for mask in self._masks())
-        return F.expr(f"CASE {cases} END")
-
     def _masks(self) -> list[str]:
         blocks = [sum(1 << bit for bit in range(first, BITS, self.blocks)) for first in range(self.blocks)]
         return [_signed(sum(chosen)) for chosen in combinations(blocks, self.blocks - self.radius)]
-
-
-def _bucket(sketch: str, mask: str) -> str:
-    return f"xxhash64({mask}, {sketch} & {mask})"

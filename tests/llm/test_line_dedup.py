@@ -1,8 +1,9 @@
+import random
 import re
 from array import array
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import regex
@@ -22,9 +23,10 @@ def normalised(line: str) -> str:
 
 def fingerprint(line: str) -> int:
     """Spark's ``xxhash64`` is XXH64 with the seed 42."""
-    hashes = np.array([xxhash.xxh64_intdigest(word.encode(), 42) for word in set(line.split())], np.uint64)
-    ones = (hashes.view(np.int64)[:, None] >> np.arange(64) & 1).sum(axis=0)
-    return sum(1 << bit for bit in range(64) if 2 * ones[bit] > len(hashes))
+    hashes = np.array([xxhash.xxh64_intdigest(word.encode(), 42) for word in line.split()], np.uint64)
+    weights = np.array([len(word.encode()) for word in line.split()])
+    ones = weights @ (hashes.view(np.int64)[:, None] >> np.arange(64) & 1)
+    return sum(1 << bit for bit in range(64) if 2 * ones[bit] > weights.sum())
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -41,18 +43,28 @@ def edit_distance(a: str, b: str) -> int:
 
 
 def similar_pairs(forms: list[str]) -> list[tuple[str, str]]:
-    """All pairs of edit similarity 0.8 or more. An edit spoils four 4-grams at most, which rules out the rest."""
-    forms, holders, pairs = sorted(forms, key=len), defaultdict(lambda: array("q")), []
+    """All pairs of edit similarity 0.8 or more.
+
+    An edit spoils four 4-grams at most, and the edits must pay for every shift of the others. That rules out the rest.
+    """
+    forms, pairs = sorted(forms, key=len), []
+    lengths, holders = np.array([len(form) for form in forms]), defaultdict(lambda: (array("i"), array("i")))
     for n, form in enumerate(forms):
-        padded, allowed, met = f"^^^{form}$$$", len(form) // 5, array("q")
+        padded, allowed, met, places, counts = f"^^^{form}$$$", len(form) // 5, array("i"), array("i"), []
         shortest = bisect_left(forms, len(form) - allowed, key=len)
-        for gram, count in Counter(padded[at : at + 4] for at in range(len(form) + 3)).items():
-            for repeat in range(count):
-                others = holders[gram, repeat]
-                met += others[bisect_left(others, shortest) :]
-                others.append(n)
-        possible = np.flatnonzero(np.bincount(met) >= len(form) + 3 - 4 * allowed)
+        postings = [holders[padded[at : at + 4]] for at in range(len(form) + 3)]
+        for others, starts in postings:
+            first = bisect_left(others, shortest)
+            met += others[first:]
+            places += starts[first:]
+            counts.append(len(others) - first)
+        met, shifts = np.asarray(met), np.repeat(np.arange(len(counts)), counts) - places
+        near = np.abs(shifts) + np.abs(len(form) - lengths[met] - shifts) <= allowed
+        possible = np.flatnonzero(np.bincount(met[near]) >= len(form) + 3 - 4 * allowed)
         pairs += [(form, forms[other]) for other in possible if edit_distance(form, forms[other]) <= allowed]
+        for at, (others, starts) in enumerate(postings):
+            others.append(n)
+            starts.append(at)
     return pairs
 
 
@@ -73,8 +85,8 @@ def brute_force(texts: dict[int, str | None]) -> list[tuple]:
 
 def test_fingerprints_take_the_majority_of_each_bit(table):
     lines = [prose(seed, words) for seed, words in enumerate([1, 2, 3, 4, 126, 127, 128, 70_000])]
-    hashes = F.expr("transform(split(line, ' '), word -> xxhash64(word))")
-    found = simhash(table(enumerate(lines), "n int, line string"), ["n"], hashes)
+    words = table(enumerate(lines), "n int, line string").select("n", F.explode(F.split("line", " ")).alias("word"))
+    found = words.groupBy("n").agg(simhash("xxhash64(word)", "octet_length(word)"))
     assert [sketch % 2**64 for _, sketch in rows(found)] == list(map(fingerprint, lines))
 
 
@@ -121,6 +133,42 @@ def test_similar_lines_go_however_far_apart_their_fingerprints_are(table):
     assert [text for _, text, *_ in found if text] == [*lines, *shortened[:7], "house"]
 
 
+def test_nine_in_ten_pairs_are_found_at_every_length_and_rate_of_edits(table):
+    # Made up for the test: copies with characters replaced at random places, or with words added, dropped and replaced.
+    chance, cells, texts = random.Random(0), [], []
+
+    def mistyped(line: str, share: float) -> str:
+        places = set(chance.sample(range(len(line)), int(share * len(line))))
+        return "".join(chance.choice("0123456789") if at in places else letter for at, letter in enumerate(line))
+
+    def reworded(line: str, share: float) -> str:
+        words, spent = line.split(), 0
+        for at in chance.sample(range(len(words)), len(words)):
+            new = chance.choice(["", f"{words[at]} {at:05}", f"{at:05}"])
+            spent += edit_distance(f"{words[at]} ", f"{new} ".lstrip())
+            words[at] = new if spent <= share * len(line) / (1 + share) else words[at]
+        return " ".join(filter(None, words))
+
+    for cell in product((12, 40, 120), (0.1, 0.15, 0.19), (mistyped, reworded)):
+        words, share, edit = cell
+        for _ in range(100):
+            texts += [line := prose(len(texts), words), edit(line, share)]
+            cells.append(cell)
+    removed = [n for _, n in rows(FuzzyLineDedup().report(table(enumerate(texts), DOCS))["doc_id", "n_removed"])]
+    found = Counter(cell for cell, gone in zip(cells, removed[1::2]) if gone)
+    assert not any(removed[::2]) and min(found[cell] for cell in cells) >= 90
+
+
+def test_very_long_lines_and_lines_without_blanks_are_compared_in_full(table):
+    long, ideographs = prose(1, 40_000), "".join(map(chr, range(0x4E00, 0x4F00)))
+    unspaced = prose(2, 60, ideographs).replace(" ", "")
+    repeats = [edited(long, dict.fromkeys(range(0, 40_000, 50), "")), re.sub(r"(.{19})\w", r"\g<1>0", long)]
+    repeats += [f"新{unspaced[:150]}文字{unspaced[150:-1]}"]
+    stays = [long, unspaced, prose(3, 800), f"{prose(3, 560)} {prose(4, 240)}"]
+    found = rows(FuzzyLineDedup().report(table(enumerate([*stays, *repeats]), DOCS)))
+    assert [n_removed for *_, n_removed, _ in found] == [0] * len(stays) + [1] * len(repeats)
+
+
 def test_cleaning_keeps_all_columns_and_drops_only_emptied_documents(table):
     data = [(None, "first"), (1, "first\nsecond"), (1, "first\nsecond"), (2, "second\n--"), (3, None), (4, "")]
     docs = with_clashing_columns(table(data, DOCS))

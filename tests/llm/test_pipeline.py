@@ -44,6 +44,15 @@ def test_no_line_occurs_twice_after_line_dedup(outputs):
     assert added_ids(outputs["line_dedup"]) == [-1, -2, -3, -4, -4, -5, -7, -9]
 
 
+@pytest.mark.parametrize("given, expected", [("int(NULL)", [3, 3]), ("'many'", ["many", "many"]), (None, None)])
+def test_line_dedup_counts_characters_only_into_a_numeric_column_that_is_there(spark, table, corpus, given, expected):
+    docs = table([(1, "one"), (2, "one\ntwo")], DOCS)
+    docs = docs.selectExpr("*", f"{given} AS n_chars") if given else docs
+    cleaned = corpus_pipeline.drop_repeated_lines(spark, docs, corpus)
+    assert cleaned.dtypes == docs.dtypes
+    assert not given or [doc.n_chars for doc in cleaned.collect()] == expected
+
+
 def test_one_of_each_group_of_near_duplicates_stays(outputs):
     assert added_ids(outputs["near_dedup"]) == [-1, -2, -4, -5, -7, -9]
 
