@@ -2,6 +2,7 @@
 
 from haulcast.plans import recipes_sql as tables
 from haulcast.plans.timelines_sql import whole_seconds
+from haulcast.plans.trip_joins_sql import WEATHER_UNDER_WAY
 from haulcast.schemas import COLUMN_DESCRIPTIONS, CONTINUOUS_INPUTS, TABLE_COLUMNS
 
 PUBLISH_FEATURE_TABLES = " UNION ALL ".join(
@@ -33,6 +34,18 @@ QUALIFY row_number() OVER (
 ) = 1
 """
 
+_EARLIER_BATCHES = "(FROM schedule_inserts QUALIFY batch_no < max(batch_no) OVER ())"
+MERGED_SCHEDULE = f"""
+SELECT later.*,
+    CASE WHEN earlier.row_index IS NULL THEN 'inserted' WHEN earlier IS DISTINCT FROM later THEN 'updated' ELSE 'none'
+    END AS change
+FROM ({CURRENT_SCHEDULE}) later
+LEFT JOIN ({CURRENT_SCHEDULE.replace("schedule_inserts", _EARLIER_BATCHES)}) earlier
+    ON earlier.row_index = later.row_index
+"""
+
+PERIOD_TRIP_WEATHER = f"FROM ({WEATHER_UNDER_WAY}) WHERE departure_date::DATE BETWEEN '2019-02-09' AND '2019-02-15'"
+
 FEATURE_TABLE_STATS = f"""
 WITH cells AS (
     SELECT unique_id, unnest({list(CONTINUOUS_INPUTS)}) AS column_name, unnest([{", ".join(CONTINUOUS_INPUTS)}]) AS x
