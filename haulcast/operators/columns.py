@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
 from haulcast.functions.values import quoted
 
+Transform = Callable[[DataFrame], DataFrame]
+
 _FLOATING = ("float", "double")
 
 

@@ -12,12 +12,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.functions.values import as_column, measure
-from haulcast.operators.columns import drop_incomplete, nan_to_null
+from haulcast.operators.columns import Transform, drop_incomplete, nan_to_null
 from haulcast.runtime import concurrently
 
 
 def impute_mode(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill null and NaN with the column's most frequent value, the smallest on ties. Text works too."""
+    return fit_modes(df, columns)(df)
+
+
+def repair_negative(df: DataFrame, column: str) -> DataFrame:
+    """Replace negative values by the mean of the others. Missing values stay missing."""
+    return fit_repair(df, column)(df)
+
+
+def fit_modes(df: DataFrame, columns: Sequence[str]) -> Transform:
+    """``impute_mode`` with the values of ``df``, for any table that has its columns."""
 
     def filled(name: str) -> Column:
         counts = drop_incomplete(df, [name]).groupBy(as_column(name).alias("value")).count()
@@ -25,11 +35,12 @@ def impute_mode(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         top = counts.orderBy(F.desc("count"), "value").selectExpr("string(value)").first()
         return F.coalesce(as_column(name), F.lit(top[0] if top else None).cast(df.schema[name].dataType))
 
-    return nan_to_null(df).withColumns(dict(zip(columns, concurrently(df.sparkSession, filled, columns))))
+    fillings = dict(zip(columns, concurrently(df.sparkSession, filled, columns)))
+    return lambda rows: nan_to_null(rows).withColumns(fillings)
 
 
-def repair_negative(df: DataFrame, column: str) -> DataFrame:
-    """Replace negative values by the mean of the others. Missing values stay missing."""
+def fit_repair(df: DataFrame, column: str) -> Transform:
+    """``repair_negative`` with the mean of ``df``, for any table that has the column."""
     value = measure(column)
     mean = df.where(value >= 0).agg(F.avg(value)).collect()[0][0]
-    return df.withColumn(column, F.when(value < 0, mean).otherwise(value))
+    return lambda rows: rows.withColumn(column, F.when(value < 0, mean).otherwise(value))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.functions.values import as_column
-from haulcast.operators.columns import drop_incomplete, nan_to_null
+from haulcast.operators.columns import Transform, drop_incomplete, nan_to_null
 from haulcast.operators.quantiles import estimated_quantiles, exact_quantiles
 
 # How many interquartile ranges the fences stand outside the quartiles (Tukey's rule).
@@ -69,7 +69,13 @@ def remove_outliers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Pass a table as it is stored: the fences then reach the file scan, which they cannot once NaN is replaced.
     """
-    return nan_to_null(apply_fences(df, fit_fences(df, columns)))
+    return fit_outlier_filter(df, columns)(df)
+
+
+def fit_outlier_filter(df: DataFrame, columns: Sequence[str]) -> Transform:
+    """``remove_outliers`` with the fences of ``df``, for any table that has its columns."""
+    fences = fit_fences(df, columns)
+    return lambda rows: nan_to_null(apply_fences(rows, fences))
 
 
 def above_quantile(df: DataFrame, column: str, fraction: float) -> DataFrame:

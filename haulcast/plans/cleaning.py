@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from haulcast.operators.columns import drop_columns, drop_incomplete
 from haulcast.operators.dedupe import flag_duplicates
 from haulcast.operators.numbering import number_rows
 from haulcast.operators.outliers import apply_fences, fence_report, first_failed, fit_fences
+from haulcast.operators.tally import Counts, Tally
 from haulcast.plans import recipes
-from haulcast.runtime import concurrently, output_folder, union_all, use_all_cores
+from haulcast.runtime import concurrently, output_folder, small_table, use_all_cores
 from haulcast.schemas import ROW_ID, SENSOR_MEASURES, WEATHER_CHANCES
 from haulcast.sources.csv_files import export_csv
 from haulcast.sources.tables import read_table, scan_table
@@ -18,18 +18,28 @@ from haulcast.sources.versions import publish_table
 
 
 def clean_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean all seven raw tables, store each under its name, and report how many rows each lost."""
-    folder = output_folder(spark, output_dir)
+    """Clean all seven raw tables, store each under its name, and report its rows and missing values before and after.
 
-    def clean(table: str) -> DataFrame:
-        raw = read_table(spark, data_dir, table)
-        stored = publish_table(recipes.RECIPES[table](raw), f"{folder}/{table}")
-        before = raw.selectExpr(f"'{table}' AS table_name", "1 AS raw", "0 AS kept")
-        return before.union(stored.selectExpr(f"'{table}'", "0", "1"))
+    The counts are taken by the pass that writes a table. Those of each column are stored as ``missing_values``,
+    with a null where the raw or the cleaned table lacks the column.
+    """
+    folder = output_folder(spark, output_dir)
 
-    rows = union_all(concurrently(spark, clean, recipes.RECIPES))
-    figures = "sum(raw) AS rows_in", "sum(kept) AS rows_out", "sum(raw - kept) AS rows_removed"
-    return rows.groupBy("table_name").agg(*map(F.expr, figures))
+    def clean(table: str) -> tuple[Counts, Counts]:
+        before = Tally(read_table(spark, data_dir, table))
+        after = Tally(recipes.RECIPES[table].fit(scan_table(spark, data_dir, table))(before.watched))
+        publish_table(after.watched, f"{folder}/{table}")
+        return before.counts(), after.counts()
+
+    by_table, by_column = [], []
+    for table, (raw, kept) in zip(recipes.RECIPES, concurrently(spark, clean, recipes.RECIPES)):
+        missing = (sum(counts.nulls.values()) for counts in (raw, kept))
+        by_table.append((table, raw.rows, kept.rows, raw.rows - kept.rows, *missing))
+        by_column += [(table, name, raw.nulls.get(name), kept.nulls.get(name)) for name in raw.nulls | kept.nulls]
+    sizes, gaps = "rows_in bigint, rows_out bigint, rows_removed bigint", "missing_in bigint, missing_out bigint"
+    details = small_table(spark, by_column, f"table_name string, column_name string, {gaps}")
+    publish_table(details.coalesce(1), f"{folder}/missing_values")
+    return small_table(spark, by_table, f"table_name string, {sizes}, {gaps}")
 
 
 def clean_city_weather(spark: SparkSession, data_dir: str) -> DataFrame:

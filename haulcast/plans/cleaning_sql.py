@@ -25,8 +25,10 @@ ROUTE_WEATHER_FENCES = " UNION ALL ".join(
     for step, column in enumerate(SENSOR_MEASURES, start=1)
 )
 
+_MISSING = "(SELECT list_sum(list_value(*COLUMNS(*)))::BIGINT FROM (SELECT count(*) - count(COLUMNS(*)) FROM {}))"
 CLEAN_TABLES = " UNION ALL ".join(
-    f"""SELECT '{table}' AS table_name, *, rows_in - rows_out AS rows_removed
+    f"""SELECT '{table}' AS table_name, *, rows_in - rows_out AS rows_removed,
+        {_MISSING.format(tables.raw(table))} AS missing_in, {_MISSING.format(cleaned)} AS missing_out
     FROM (SELECT (SELECT count(*) FROM {table}) AS rows_in, (SELECT count(*) FROM {cleaned}) AS rows_out)"""
     for table, cleaned in tables.TIDY_TABLES.items()
 )

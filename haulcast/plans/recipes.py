@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 from haulcast.functions.timestamps import HOUR, date_plus_hhmm, parse_timestamp
 from haulcast.functions.values import any_flag
 from haulcast.operators.aggregates import grouped
-from haulcast.operators.columns import drop_columns, drop_incomplete, nan_to_null
+from haulcast.operators.columns import Transform, drop_columns, drop_incomplete
 from haulcast.operators.dedupe import distinct_rows, keep_first
-from haulcast.operators.imputation import impute_mode, repair_negative
-from haulcast.operators.outliers import remove_outliers
+from haulcast.operators.imputation import fit_modes, fit_repair
+from haulcast.operators.outliers import fit_outlier_filter
 from haulcast.runtime import concurrently
 from haulcast.schemas import LABEL, NATURAL_KEYS, ROW_ID, SENSOR_MEASURES, WEATHER_CHANCES
 from haulcast.sources.tables import scan_table
@@ -31,40 +32,50 @@ def with_reading_time(readings: DataFrame) -> DataFrame:
     return readings.withColumn("date", time).withColumnRenamed("date", "datetime").drop("hour")
 
 
-def tidy_city_weather(raw: DataFrame) -> DataFrame:
-    """Remove sensor spikes, build the reading time and drop the forecast chances, which nothing uses."""
-    return with_reading_time(drop_columns(remove_outliers(raw, SENSOR_MEASURES), WEATHER_CHANCES))
+class Recipe:
+    """Cleaning steps, each of which learns what it needs from the rows that reach it and gives a transform."""
 
+    def __init__(self, *steps: Callable[[DataFrame], Transform]):
+        self._steps = steps
 
-def tidy_routes_weather(raw: DataFrame) -> DataFrame:
-    """Remove sensor spikes and drop the forecast chances."""
-    return drop_columns(remove_outliers(raw, SENSOR_MEASURES), WEATHER_CHANCES)
+    def fit(self, raw: DataFrame) -> Transform:
+        """Learn all modes, means and fences from ``raw``. Applying the result to a table runs no job."""
+        transforms = []
+        for step in self._steps:
+            transforms.append(step(raw))
+            raw = transforms[-1](raw)
+        return lambda rows: reduce(lambda df, transform: transform(df), transforms, rows)
 
+    def __call__(self, raw: DataFrame) -> DataFrame:
+        return self.fit(raw)(raw)
 
-def tidy_traffic(raw: DataFrame) -> DataFrame:
-    """Fill missing vehicle counts with the commonest count and build the reading time."""
-    return with_reading_time(impute_mode(nan_to_null(raw), ["no_of_vehicles"]))
 
+def _always(transform: Callable[..., DataFrame], **options) -> Callable[[DataFrame], Transform]:
+    """A step that has nothing to learn."""
+    return lambda _: partial(transform, **options)
 
-def tidy_drivers(raw: DataFrame) -> DataFrame:
-    """Fill gender and style, repair negative experience, then drop its outliers and repeated rows."""
-    repaired = repair_negative(impute_mode(nan_to_null(raw), ["gender", "driving_style"]), "experience")
-    return distinct_rows(remove_outliers(repaired, ["experience"]), ROW_ID)
 
+# Both weather tables lose their sensor spikes, and the forecast chances, which nothing uses.
+_WEATHER_STEPS = partial(fit_outlier_filter, columns=SENSOR_MEASURES), _always(drop_columns, columns=WEATHER_CHANCES)
 
-def tidy_routes(raw: DataFrame) -> DataFrame:
-    """Remove outliers in distance and then in travel time."""
-    return remove_outliers(raw, ["distance", "average_hours"])
-
-
-def tidy_vehicles(raw: DataFrame) -> DataFrame:
-    """Drop vehicles without a load or a fuel, then those of an implausible age."""
-    return remove_outliers(drop_incomplete(raw, ["load_capacity_pounds", "fuel_type"]), ["truck_age"])
-
+tidy_city_weather = Recipe(*_WEATHER_STEPS, _always(with_reading_time))
+tidy_routes_weather = Recipe(*_WEATHER_STEPS)
+tidy_traffic = Recipe(partial(fit_modes, columns=["no_of_vehicles"]), _always(with_reading_time))
+tidy_routes = Recipe(partial(fit_outlier_filter, columns=["distance", "average_hours"]))
+tidy_drivers = Recipe(
+    partial(fit_modes, columns=["gender", "driving_style"]),
+    partial(fit_repair, column="experience"),
+    partial(fit_outlier_filter, columns=["experience"]),
+    _always(distinct_rows, id_column=ROW_ID),
+)
+tidy_vehicles = Recipe(
+    _always(drop_incomplete, columns=["load_capacity_pounds", "fuel_type"]),
+    partial(fit_outlier_filter, columns=["truck_age"]),
+)
 
 # Each takes its table with NaN or with null for a missing number, and returns it with null.
 RECIPES = {
-    "truck_schedule": lambda raw: raw,
+    "truck_schedule": Recipe(),
     "trucks": tidy_vehicles,
     "drivers": tidy_drivers,
     "routes": tidy_routes,
