@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
-from itertools import chain, count
+from dataclasses import dataclass
+from decimal import Decimal
+from itertools import chain, count, islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from haulcast.functions.values import as_column, constant, quoted
 from haulcast.operators.columns import numeric_names
 from haulcast.operators.joins import equi_join
 from haulcast.operators.numbering import number_rows
-from haulcast.runtime import checkpoint, collect_bounded
+from haulcast.runtime import collect_bounded, materialize, small_table
+from haulcast.sources import files
 
-# A model holds a weight for every indicator in one process, and the values are kept beside those weights.
+# The most values that are fetched to name a column or a coefficient after each.
 MAX_VALUES = 10_000_000
 # Up to this many values are looked up in literals. More than that stay in a table and are joined.
 MAX_LITERAL_VALUES = 1000
@@ -23,6 +28,10 @@ MAX_LITERAL_VALUES = 1000
 # For each column, its distinct values in order.
 Categories = Mapping[str, Sequence[str]]
 
+_CODES = "pos int, col string, code int"
+_CODE_ORDER = [("pos", "ascending"), ("code", "ascending")]
+_WIDTHS = "_widths.json"
+
 
 def fit_categories(df: DataFrame, columns: Sequence[str], max_values: int = MAX_VALUES) -> Categories:
     """The distinct non-null values of each column as text, found in one pass. Numbers sort by size.
@@ -31,9 +40,8 @@ def fit_categories(df: DataFrame, columns: Sequence[str], max_values: int = MAX_
     """
     if not columns:
         return {}
-    found = _listed(collect_bounded(_distinct_values(df, columns), max_values, "values to one-hot encode"), columns)
-    numeric = numeric_names(df)
-    return {name: sorted(values, key=float) if name in numeric else values for name, values in found.items()}
+    found = collect_bounded(_distinct_values(df, columns), max_values, "values to give a column each")
+    return _listed(found, columns, numeric_names(df))
 
 
 def category_position(column: str, values: Sequence[str]) -> Column:
@@ -70,31 +78,69 @@ def one_hot_columns(
     return df.withColumns(places).selectExpr(*map(quoted, kept), *tests)
 
 
+@dataclass(frozen=True)
 class Vocabulary:
-    """The distinct values that some text columns have in ``df``, however many there are."""
-
-    def __init__(self, df: DataFrame, columns: Sequence[str], max_literal_values: int = MAX_LITERAL_VALUES):
-        self.columns = list(columns)
-        values = _distinct_values(df, columns)
-        head = values.limit(max_literal_values + 1).toArrow()
-        if head.num_rows <= max_literal_values:
-            self._listed, self._table = _listed(head, columns), None
-            self.widths = [len(self._listed[name]) for name in columns]
-        else:
-            ordered = checkpoint(values.orderBy("pos", "col").withColumn("order", F.monotonically_increasing_id()))
-            self._listed, self._table = None, number_rows(ordered, ["order"], "code", within=["pos"])
-            sizes = dict(ordered.groupBy("pos").count().collect())
-            self.widths = [sizes.get(position, 0) for position in range(len(columns))]
-
-    def label_encode(self, df: DataFrame) -> DataFrame:
+    """The distinct non-null values of some columns, however many there are. Numbers sort by size.
+
+    A few values are ``listed`` and looked up in literals. More than that never leave the cluster: they stay a
+    ``table`` of each column's number ``pos``, the value ``col`` and its ``code``, and are joined.
+    """
+
+    columns: Sequence[str]
+    widths: Sequence[int]
+    listed: Categories | None = None
+    table: DataFrame | None = None
+
+    @classmethod
+    def fit(cls, df: DataFrame, columns: Sequence[str]) -> Vocabulary:
+        """Find the values that the columns have in ``df``."""
+        if not columns:
+            return cls([], [], {})
+        values, numeric = _distinct_values(df, columns), numeric_names(df)
+        head = values.limit(MAX_LITERAL_VALUES + 1).toArrow()
+        if head.num_rows <= MAX_LITERAL_VALUES:
+            listed = _listed(head, columns, numeric)
+            return cls(list(columns), [len(listed[name]) for name in columns], listed)
+        number = F.when(F.col("pos").isin([at for at, name in enumerate(columns) if name in numeric]), F.col("col"))
+        # A double sorts any number, and a decimal the whole ones that are too large for it to tell apart.
+        by_value = values.orderBy("pos", number.cast("double"), number.try_cast("decimal(38)"), "col")
+        ordered = materialize(by_value.withColumn("order", F.monotonically_increasing_id()))
+        table = materialize(number_rows(ordered, ["order"], "code", within=["pos"]).to(StructType.fromDDL(_CODES)))
+        sizes = dict(table.groupBy("pos").count().collect())
+        return cls(list(columns), [sizes.get(position, 0) for position in range(len(columns))], table=table)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Vocabulary:
+        """Read what ``save`` has written."""
+        widths = json.loads(files.read_text(spark, f"{path}/{_WIDTHS}"))
+        stored = cls(list(widths), list(widths.values()), table=spark.read.schema(_CODES).parquet(path))
+        return stored if sum(stored.widths) > MAX_LITERAL_VALUES else cls(stored.columns, stored.widths, stored.fetch())
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write all values to a new Parquet folder."""
+        table = self.table
+        if table is None:
+            codes = ((at, value, n) for at, own in enumerate(self.listed.values()) for n, value in enumerate(own))
+            table = small_table(spark, codes, _CODES).coalesce(1)
+        table.write.parquet(path)
+        files.write_text(spark, f"{path}/{_WIDTHS}", json.dumps(dict(zip(self.columns, self.widths))))
+
+    def fetch(self, max_values: int = MAX_VALUES) -> Categories:
+        """Each column's values in order. More than ``max_values`` in a table are an error."""
+        if self.table is None:
+            return self.listed
+        values = iter(collect_bounded(self.table, max_values, "values to list").sort_by(_CODE_ORDER)["col"].to_pylist())
+        return {name: list(islice(values, width)) for name, width in zip(self.columns, self.widths)}
+
+    def label_encode(self, df: DataFrame, suffix: str = "_code") -> DataFrame:
         """Add ``<column>_code``, a value's rank in its column's vocabulary. Null and unseen values give null."""
-        if self._table is None:
-            codes = {f"{name}_code": category_position(name, values) for name, values in self._listed.items()}
-            return df.withColumns(codes)
+        if self.table is None:
+            return df.withColumns({name + suffix: category_position(name, own) for name, own in self.listed.items()})
         encoded = df
         for position, name in enumerate(self.columns):
-            codes = self._table.where(f"pos = {position}").selectExpr("col", f"int(code) AS {quoted(name + '_code')}")
-            encoded = equi_join(encoded, codes, {name: "col"}, "left", skew_probe=df)
+            codes = self.table.where(f"pos = {position}").select("col", F.col("code").alias(name + suffix))
+            rows, probe = (side.withColumn("_value", as_column(name).cast("string")) for side in (encoded, df))
+            encoded = equi_join(rows, codes, {"_value": "col"}, "left", skew_probe=probe).drop("_value")
         return encoded
 
     def one_hot_rows(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -148,8 +194,13 @@ def _distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.selectExpr(_stack(columns)).where("col IS NOT NULL").distinct()
 
 
-def _listed(values: pa.Table, columns: Sequence[str]) -> Categories:
+def _listed(values: pa.Table, columns: Sequence[str], numeric: Sequence[str]) -> Categories:
     categories: dict[str, list[str]] = {name: [] for name in columns}
     for position, value in sorted(zip(values["pos"].to_pylist(), values["col"].to_pylist())):
         categories[columns[position]].append(value)
-    return categories
+    return {name: sorted(own, key=_size) if name in numeric else own for name, own in categories.items()}
+
+
+def _size(number: str) -> tuple[bool, Decimal]:
+    """Sorts numbers that are given as text, with NaN last."""
+    return number == "NaN", Decimal(number)

@@ -4,23 +4,35 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+    MLReadable,
+    MLWritable,
+)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from haulcast.functions.values import constant, quoted
-from haulcast.ml.encoding import fit_categories
-from haulcast.ml.scaling import fit_scales
+from haulcast.functions.values import as_column, constant, quoted
+from haulcast.ml.encoding import Vocabulary
+from haulcast.ml.scaling import Scales, fit_scales
 from haulcast.ml.signature import conform, input_signature
 from haulcast.runtime import together
 
 FEATURES = "features"
 
+_CODE = "__code"
+
 
 class FeatureEncoder(Estimator, DefaultParamsReadable, DefaultParamsWritable):
     """Learns the input types, the scales of the continuous inputs and the values of the text inputs."""
@@ -43,25 +55,37 @@ class FeatureEncoder(Estimator, DefaultParamsReadable, DefaultParamsWritable):
     def _fit(self, dataset: DataFrame) -> FeatureEncoderModel:
         continuous, plain, text = map(self.getOrDefault, (self.continuous, self.plain, self.text))
         signature = input_signature(dataset, [*continuous, *plain, *text])
-        scales, categories = together(
-            dataset.sparkSession, lambda: fit_scales(dataset, continuous), lambda: fit_categories(dataset, text)
+        scales, vocabulary = together(
+            dataset.sparkSession, lambda: fit_scales(dataset, continuous), lambda: Vocabulary.fit(dataset, text)
         )
-        skipped = int(self.getOrDefault(self.drop_first))
-        categories = {name: values[skipped:] for name, values in categories.items()}
-        return FeatureEncoderModel()._set(signature=signature, scales=scales, plain=plain, categories=categories)
+        return self._copyValues(FeatureEncoderModel(vocabulary))._set(signature=signature, scales=scales)
 
 
-class FeatureEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
+class FeatureEncoderModel(Model, MLReadable, MLWritable):
     """Adds ``features``: the standardised inputs, then the plain ones, then the indicators.
 
-    A table that lacks an input or has it in a wrong type is refused. An unseen text value sets no
-    indicator, and a missing number becomes NaN.
+    A table that lacks an input or has it in a wrong type is refused, and a missing number becomes NaN. A null or
+    unseen text value sets no indicator. With ``drop_first`` that would make it pass for the first value, so there
+    it is an error that names the column. ``flag_unseen`` finds such rows beforehand.
+
+    The vocabulary, first values included, is saved as a Parquet table beside the parameters.
     """
 
     signature = Param(Params._dummy(), "signature", "the type of each input")
     scales = Param(Params._dummy(), "scales", "the mean and deviation of each continuous input")
     plain = Param(Params._dummy(), "plain", "numeric inputs to pass on unchanged")
-    categories = Param(Params._dummy(), "categories", "the values of each text input that have an indicator")
+    drop_first = Param(Params._dummy(), "drop_first", "whether each text input's first value gets no indicator")
+
+    def __init__(self, vocabulary: Vocabulary | None = None):
+        super().__init__()
+        self.vocabulary = vocabulary
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _EncoderReader(cls)
+
+    def write(self) -> DefaultParamsWriter:
+        return _EncoderWriter(self)
 
     @property
     def input_types(self) -> dict[str, str]:
@@ -70,35 +94,93 @@ class FeatureEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
 
     @property
     def feature_names(self) -> list[str]:
-        """A name for each place in the vector. Indicators are named ``<column>_<value>``."""
-        scales, plain, categories = map(self.getOrDefault, (self.scales, self.plain, self.categories))
-        return [*scales, *plain, *(f"{name}_{value}" for name, values in categories.items() for value in values)]
+        """A name for each place in the vector, ``<column>_<value>`` for an indicator. Only this fetches all values."""
+        categories = self.vocabulary.fetch().items()
+        return [*self._scales, *(f"{name}_{value}" for name, own in categories for value in own[self._skipped :])]
+
+    def flag_unseen(self, df: DataFrame) -> DataFrame:
+        """Add ``unseen``: the ``column_name`` and ``value`` of each of a row's text inputs that is null or unseen."""
+        coded = self.vocabulary.label_encode(conform(df, self.input_types), _CODE)
+        return coded.select(*map(quoted, df.columns), self._unseen().alias("unseen"))
+
+    @property
+    def _scales(self) -> Scales:
+        return {**self.getOrDefault(self.scales), **dict.fromkeys(self.getOrDefault(self.plain), (0.0, 1.0))}
+
+    @property
+    def _skipped(self) -> int:
+        return int(self.getOrDefault(self.drop_first))
+
+    @property
+    def _starts(self) -> list[int]:
+        """Where the indicators of each text input start in the vector, and where that ends."""
+        widths = (max(width - self._skipped, 0) for width in self.vocabulary.widths)
+        return list(accumulate(widths, initial=len(self._scales)))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        rows = conform(dataset, self.input_types)
+        if self._skipped or self.vocabulary.listed is None:
+            rows = self.vocabulary.label_encode(rows, _CODE)
+        rows = self._assemble_by_code(rows) if self.vocabulary.listed is None else self._assemble_by_value(rows)
+        vector = F.col("_vector")
+        if self._skipped:
+            unseen = self._unseen()
+            named = F.transform(unseen, lambda cell: F.format_string("unseen %s: %s", cell.column_name, cell.value))
+            vector = F.when(F.size(unseen) == 0, vector).otherwise(F.raise_error(F.array_join(named, "; ")))
+        features = _sized(vector, FEATURES, self._starts[-1])
+        return rows.select("*", features).selectExpr(*map(quoted, dataset.columns), FEATURES)
+
+    def _numbers(self) -> Column:
         # Numbers and text are each handled as one array. With an expression for every column, the
         # generated method grows too long for the JVM to compile and runs three times slower.
-        scales, plain, categories = map(self.getOrDefault, (self.scales, self.plain, self.categories))
-        encoded, parts = conform(dataset, self.input_types), []
-
-        if numeric := {**scales, **dict.fromkeys(plain, (0.0, 1.0))}:
-            numbers = F.zip_with(
-                F.expr(f"array({', '.join(f'double({quoted(name)})' for name in numeric)})"),
-                constant(list(numeric.values()), "array<array<double>>"),
-                lambda value, scale: F.coalesce((value - scale[0]) / scale[1], F.lit(math.nan)),
-            )
-            encoded = encoded.select("*", _sized(array_to_vector(numbers), "_numbers", len(numeric)))
-            parts.append("_numbers")
+        values = F.expr(f"CAST(array({', '.join(f'double({quoted(own)})' for own in self._scales)}) AS array<double>)")
+        scales = constant(list(self._scales.values()), "array<array<double>>")
+        return F.zip_with(values, scales, lambda x, scale: F.coalesce((x - scale[0]) / scale[1], F.lit(math.nan)))
 
+    def _assemble_by_value(self, rows: DataFrame) -> DataFrame:
+        """Add ``_vector`` without a join, given a listed vocabulary."""
+        numbers, listed = array_to_vector(self._numbers()), self.vocabulary.listed
         # A value is tagged with its column's number, so that one vocabulary serves all text inputs.
-        if vocabulary := [f"{tag}:{value}" for tag, values in enumerate(categories.values()) for value in values]:
-            tagged = ", ".join(f"concat('{tag}:', string({quoted(name)}))" for tag, name in enumerate(categories))
-            indicators = CountVectorizerModel.from_vocabulary(vocabulary, "_tagged", "_indicators")
-            encoded = indicators.transform(encoded.selectExpr("*", f"array({tagged}) AS _tagged"))
-            parts.append("_indicators")
-
-        assembled = VectorAssembler(inputCols=parts, outputCol="_vector", handleInvalid="keep").transform(encoded)
-        features = _sized(F.col("_vector"), FEATURES, len(self.feature_names))
-        return assembled.select("*", features).selectExpr(*map(quoted, dataset.columns), FEATURES)
+        tagged_values = [f"{tag}:{value}" for tag, own in enumerate(listed.values()) for value in own[self._skipped :]]
+        if not tagged_values:
+            return rows.withColumn("_vector", numbers)
+        tagged = ", ".join(f"concat('{tag}:', string({quoted(name)}))" for tag, name in enumerate(listed))
+        rows = rows.select("*", _sized(numbers, "_numbers", len(self._scales)), F.expr(f"array({tagged}) AS _tagged"))
+        rows = CountVectorizerModel.from_vocabulary(tagged_values, "_tagged", "_indicators").transform(rows)
+        parts = ["_numbers", "_indicators"] if self._scales else ["_indicators"]
+        return VectorAssembler(inputCols=parts, outputCol="_vector", handleInvalid="keep").transform(rows)
+
+    def _assemble_by_code(self, coded: DataFrame) -> DataFrame:
+        """Add a sparse ``_vector``. Spark ML's own stages would name every place of it in the schema."""
+        codes = (as_column(name + _CODE) - self._skipped for name in self.vocabulary.columns)
+        places = F.array_compact(F.array(*(F.when(code >= 0, at + code) for code, at in zip(codes, self._starts))))
+        fields = F.struct(
+            F.lit(0).alias("type"),
+            F.lit(self._starts[-1]).alias("size"),
+            F.concat(constant(list(range(len(self._scales))), "array<int>"), places).alias("indices"),
+            F.concat(self._numbers(), F.array_repeat(F.lit(1.0), F.size(places))).alias("values"),
+        )
+        # No function or cast makes a sparse vector of its fields, but the JSON reader does, and loses no digit.
+        parsed = F.from_json(F.to_json(F.array(fields)), ArrayType(VectorUDT()))
+        return coded.withColumn("_vector", parsed[0])
+
+    def _unseen(self) -> Column:
+        values = {name: as_column(name).cast("string").alias("value") for name in self.vocabulary.columns}
+        cells = (F.when(F.isnull(as_column(name + _CODE)), F.struct(F.lit(name), own)) for name, own in values.items())
+        return F.array_compact(F.array(*cells).cast("array<struct<column_name: string, value: string>>"))
+
+
+class _EncoderWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.vocabulary.save(self.sparkSession, f"{path}/vocabulary")
+
+
+class _EncoderReader(DefaultParamsReader):
+    def load(self, path: str) -> FeatureEncoderModel:
+        model = super().load(path)
+        model.vocabulary = Vocabulary.load(self.sparkSession, f"{path}/vocabulary")
+        return model
 
 
 def _sized(vector: Column, name: str, length: int) -> Column:

@@ -17,7 +17,6 @@ from statistics import mean
 
 from pyspark.ml import Model
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from haulcast.ml.classifiers import Setting, TrainingSet
 from haulcast.ml.ledger import Entry, FitLedger

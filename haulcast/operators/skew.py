@@ -20,8 +20,8 @@ _MIN_BYTES_PER_ROW = 8
 
 
 def may_overload(df: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> bool:
-    """Whether a table is large enough to be worth checking for hot keys."""
-    return input_bytes(df) >= rows_per_task * _MIN_BYTES_PER_ROW
+    """Whether a table is large enough to be worth checking for hot keys. A stream cannot be checked."""
+    return not df.isStreaming and input_bytes(df) >= rows_per_task * _MIN_BYTES_PER_ROW
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame | None:

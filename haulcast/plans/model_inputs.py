@@ -18,7 +18,7 @@ from haulcast.ml.features import FEATURES, FeatureEncoder, FeatureEncoderModel
 from haulcast.ml.ledger import FitLedger, fingerprint
 from haulcast.ml.oversampling import NEIGHBOURS, oversample, synthetic_points
 from haulcast.ml.scaling import fit_scales, standardize
-from haulcast.ml.scoring import load_model, save_model
+from haulcast.ml.scoring import encoder_of, load_model, save_model
 from haulcast.ml.splits import SPLIT, TRAIN
 from haulcast.ml.tuning import CrossValidation
 from haulcast.operators.columns import drop_incomplete
@@ -28,11 +28,24 @@ from haulcast.plans.trip_features import build_trip_features
 from haulcast.runtime import output_folder, together
 from haulcast.schemas import CONTINUOUS_INPUTS, INPUT_TYPES, LABEL, PLAIN_INPUTS, TEXT_INPUTS, TRIP_ID
 from haulcast.sources.tables import scan_table, table_path
+from haulcast.sources.versions import publish_table
 
 # The last arrival that belongs to the train split, and to the validation split.
 Cutoffs = tuple[datetime, datetime]
 CUTOFFS = (datetime(2019, 1, 30), datetime(2019, 2, 7))
 LATE_COUNTS_DOUBLE = {0: 1.0, 1: 2.0}
+# The inputs that a strict encoder takes for categories, in the order of their indicators.
+CATEGORY_INPUTS = (
+    "route_description",
+    "origin_description",
+    "dest_description",
+    "accident",
+    "fuel_type",
+    "gender",
+    "driving_style",
+    "ratings",
+    "is_midnight",
+)
 
 
 def labelled_trips(trips: DataFrame, cutoffs: Cutoffs = CUTOFFS) -> DataFrame:
@@ -107,13 +120,13 @@ def category_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each text input by its rank among the column's sorted values."""
     trips = _trips(spark, data_dir).select(TRIP_ID, *TEXT_INPUTS)
-    return encoding.Vocabulary(trips, TEXT_INPUTS).label_encode(trips).drop(*TEXT_INPUTS)
+    return encoding.Vocabulary.fit(trips, TEXT_INPUTS).label_encode(trips).drop(*TEXT_INPUTS)
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each trip and text input, the indicator that is 1, or nulls if train never saw the value."""
     trips = labelled_trips(_trips(spark, data_dir))
-    return encoding.Vocabulary(train_part(trips), TEXT_INPUTS).one_hot_rows(trips, [TRIP_ID, SPLIT])
+    return encoding.Vocabulary.fit(train_part(trips), TEXT_INPUTS).one_hot_rows(trips, [TRIP_ID, SPLIT])
 
 
 def text_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,6 +146,36 @@ def category_contrasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.one_hot_columns(trips, encoding.fit_categories(trips, categories), drop_first=True)
 
 
+def strict_encode_trips(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Encode every trip's nine categories with a saved drop-first encoder, and set aside those it cannot encode.
+
+    The encoder is the one saved in ``model_dir``. Without one, it is first fitted on train and saved.
+    """
+    trips, folder = _trips(spark, data_dir), output_folder(spark, output_dir)
+    if model_dir is None:
+        encoder = FeatureEncoder(text=CATEGORY_INPUTS, drop_first=True).fit(train_part(labelled_trips(trips)))
+        save_model(spark, PipelineModel([encoder]), model_dir := f"{folder}/strict_encoder")
+    return encode_or_refuse(trips, model_dir, f"{folder}/refused_trips")
+
+
+def encode_or_refuse(trips: DataFrame, model_dir: str, quarantine_dir: str) -> DataFrame:
+    """Each trip's 0/1 ``indicators`` by a saved encoder of categories, or else its ``unseen_columns``.
+
+    A trip is ``accepted`` only if the encoder has seen all its values, which it never has for a null. Nothing is
+    fitted. The quarantine gets the id, ``column_name`` and ``value`` of every value that was refused.
+    """
+    encoder = encoder_of(load_model(trips.sparkSession, model_dir))
+    checked = encoder.flag_unseen(trips).withColumn("accepted", F.size("unseen") == 0)
+    refused = checked.where("NOT accepted")
+    publish_table(refused.select(TRIP_ID, F.inline("unseen")), quarantine_dir)
+    verdict = TRIP_ID, "accepted", F.array_join("unseen.column_name", ",").alias("unseen_columns")
+    indicators = vector_to_array(F.col(FEATURES)).cast("array<int>").alias("indicators")
+    encoded = encoder.transform(checked.where("accepted")).select(*verdict, indicators)
+    return encoded.unionByName(refused.select(*verdict), allowMissingColumns=True)
+
+
 def standardized_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The continuous inputs of all splits, standardised by the mean and deviation that they have in train."""
     trips = labelled_trips(_trips(spark, data_dir)).selectExpr(TRIP_ID, SPLIT, *CONTINUOUS_INPUTS)
@@ -186,7 +229,8 @@ def encoded_trip_features(spark: SparkSession, data_dir: str, output_dir: str |
     """The carrier's own trip features as numbers, for analysis, with the encoder saved.
 
     Unlike the models' encoder, this one is fitted on all trips. It also gives ratings and flags
-    indicators, and leaves out each category's first value.
+    indicators, and leaves out each category's first value. The saved copy therefore fails on a value that it has
+    not seen.
     """
     trips = build_trip_features(cleaned_tables(spark, data_dir))
     encoder = FeatureEncoder(CONTINUOUS_INPUTS, text=(*TEXT_INPUTS, *PLAIN_INPUTS), drop_first=True).fit(trips)

@@ -1,6 +1,7 @@
 """DuckDB SQL for the results of the jobs in ``model_inputs`` that have fixed columns and one exact answer."""
 
 from haulcast.plans import recipes_sql as tables
+from haulcast.plans.model_inputs import CATEGORY_INPUTS
 from haulcast.schemas import CONTINUOUS_INPUTS, INPUT_TYPES, PLAIN_INPUTS, TEXT_INPUTS
 
 _TEXT_CELLS = f"unnest({list(TEXT_INPUTS)}) AS column_name, unnest([{', '.join(TEXT_INPUTS)}]) AS value"
@@ -106,3 +107,14 @@ SCORABLE_INPUTS = f"""
 SELECT unique_id, {", ".join(INPUT_TYPES)}
 FROM training_trips JOIN ({SCORING_INPUT_CHECK}) USING (unique_id) WHERE can_score
 """
+
+_TRAIN_VALUES = ", ".join(f"list(DISTINCT {name} ORDER BY {name}) AS known_{name}" for name in CATEGORY_INPUTS)
+_UNSEEN_NAMES = ", ".join(f"if(list_contains(known_{name}, {name}), NULL, '{name}')" for name in CATEGORY_INPUTS)
+_CONTRASTS = ", ".join(f"[(known = {name})::INTEGER FOR known IN known_{name}[2:]]" for name in CATEGORY_INPUTS)
+STRICT_ENCODE_TRIPS = f"""
+SELECT unique_id, unseen_columns = '' AS accepted, unseen_columns, if(accepted, indicators, NULL) AS indicators
+FROM (
+    SELECT unique_id, concat_ws(',', {_UNSEEN_NAMES}) AS unseen_columns, flatten([{_CONTRASTS}]) AS indicators
+    FROM training_trips, (SELECT {_TRAIN_VALUES} FROM {tables.LABELLED_TRIPS} WHERE split = 'train')
+)
+"""

@@ -76,6 +76,18 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(collected: DataFrame) -> int:
+    """How many rows went through shuffles when a DataFrame was collected."""
+    total, nodes = 0, [collected._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        below = [node.children().apply(at) for at in range(node.children().size())]
+        nodes += [node.plan()] if node.nodeName().endswith("QueryStage") else below
+    return total
+
+
 def _sort_key(row: tuple) -> list:
     return [(0, 0) if value is None else (1, round(value, 5) if isinstance(value, float) else value) for value in row]
 
