@@ -176,10 +176,9 @@ class Boosting(_Trees):
         if model.getNumTrees == self.trees:
             return model
         # Only Spark's JVM interface offers the public constructor from trees and weights.
-        jvm, whole = SparkSession.active()._jvm, model._java_obj
-        trees, weights = (jvm.java.util.Arrays.copyOf(own, self.trees) for own in (whole.trees(), whole.treeWeights()))
-        assemble = jvm.org.apache.spark.ml.classification.GBTClassificationModel
-        return GBTClassificationModel(assemble(model.uid, trees, weights))
+        assemble = SparkSession.active()._jvm.org.apache.spark.ml.classification.GBTClassificationModel
+        trees, weights = model._java_obj.trees(), model._java_obj.treeWeights()
+        return GBTClassificationModel(assemble(model.uid, trees[: self.trees], weights[: self.trees]))
 
     def _fit(self, rows: DataFrame, total_weight: float) -> Model:
         return GBTClassifier(
