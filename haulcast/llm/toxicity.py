@@ -138,6 +138,9 @@ def fit_toxicity_model(
 
     Thresholds and weights are calibrated on a quarter of the sample, with dictionaries that have not seen it.
     The final dictionaries learn from all of the sample. Its texts stay on the executors.
+
+    Odd rows: a null id or label teaches nothing, and copies of a labelled text count once. A text that is labelled
+    both ways is one example of each kind, so it cannot by itself make any of its words toxic.
     """
     marks = labels.select(as_column(id_col).alias("id"), (as_column(label_col).cast("int") == 1).alias("label"))
     keyed = docs.select(as_column(id_col).alias("id"), *text_keys(text_col))

@@ -1,5 +1,7 @@
+import re
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +46,51 @@ def test_the_l1_penalty_makes_the_weights_sparse():
     assert (features(texts).dot(sparse).argmax(axis=1) == classes).all()
 
 
+def dense(sparse) -> np.ndarray:
+    matrix = np.zeros((len(sparse.bounds) - 1, FEATURES))
+    matrix[np.repeat(np.arange(len(matrix)), np.diff(sparse.bounds)), sparse.features] = sparse.values
+    return matrix
+
+
+def test_sparse_updates_give_the_weights_of_a_dense_follow_the_regularised_leader():
+    texts = pa.array([prose(n, 6, letters) for n in range(8) for letters in LETTERS.values()])
+    targets, features = np.eye(3)[np.arange(len(texts)) % 3], NgramFeatures(3, np.ones(FEATURES, np.float32))
+    ftrl, x = Ftrl(l1=0.1, epochs=6, batch_rows=len(texts)), dense(features(texts))
+    weights, gradients, anchors, squares = np.zeros((4, 3, FEATURES))
+    for _ in range(ftrl.epochs):
+        gradient = (softmax(x @ weights.T) - targets).T @ x
+        anchors += (np.sqrt(squares + gradient**2) - np.sqrt(squares)) / ftrl.rate * weights
+        gradients, squares = gradients + gradient, squares + gradient**2
+        # The minimum of all linearised losses so far, the pulls toward earlier weights, and the two penalties.
+        slope, curvature = gradients - anchors, (ftrl.damping + np.sqrt(squares)) / ftrl.rate + ftrl.l2
+        weights = np.where(np.abs(slope) > ftrl.l1, (np.sign(slope) * ftrl.l1 - slope) / curvature, 0)
+    assert 0 < np.count_nonzero(weights) < 3 * np.count_nonzero(x.any(axis=0))
+    np.testing.assert_allclose(ftrl.fit(texts, targets, features), weights, atol=1e-4)
+
+
+def test_predictions_are_those_of_a_plain_loop_over_ngrams(table, model):
+    def feature(gram: str) -> int:
+        state = 0
+        for letter in gram:
+            state = ((state ^ state >> 15) + ord(letter)) * 0x9E3779B1 % 2**32
+        return state * FEATURES >> 32
+
+    texts, expected = ["cde", "Dec, 12 ced!", "где cd", prose(99, 3, "bcdef")], []
+    for number, text in enumerate(texts):
+        folded = re.sub(r"[\W\d]+", " ", f" {text.lower()} ")
+        counts = Counter(feature(folded[at : at + n]) for n in (1, 2, 3, 4) for at in range(len(folded) - n + 1))
+        values = (1 + np.log(list(counts.values()))) * model.features.idf[list(counts)]
+        logits = model.weights[:, list(counts)] @ values / np.linalg.norm(values)
+        odds = np.exp(logits / model.temperature + model.log_priors)
+        expected.append((number, model.languages[odds.argmax()], pytest.approx(odds.max() / odds.sum(), abs=1e-5)))
+    assert rows(model.predict(table(enumerate(texts), DOCS))) == expected
+
+
+def test_a_tie_goes_to_the_first_language(table, model):
+    twins = replace(model, weights=model.weights[[0, 2, 2]], log_priors=np.zeros(3))
+    assert rows(twins.predict(table([(1, prose(1, 20, LETTERS["ру"]))], DOCS))) == [(1, "bb", pytest.approx(0.5, 0.01))]
+
+
 def test_calibration_finds_the_temperature_that_made_the_labels():
     chance = np.random.default_rng(0)
     logits = 6 * chance.normal(size=(5000, 4))

@@ -1,9 +1,11 @@
 import random
 from collections import Counter
 from fractions import Fraction
+from itertools import accumulate
 
 import numpy as np
 import pytest
+import xxhash
 
 from haulcast.llm import jobs, jobs_sql
 from haulcast.llm.mixing import capped_targets, mix_sources
@@ -45,6 +47,39 @@ def test_the_schedule_is_the_fair_queue(docs):
     assert (first_half["size"].sum() - first_half["target"].max() / 2).between(-40, 0).all()
 
 
+def chained_hash(*parts: bytes) -> int:
+    """Spark's ``xxhash64`` of several values, read as unsigned."""
+    state = 42
+    for part in parts:
+        state = xxhash.xxh64_intdigest(part, state)
+    return state
+
+
+def test_the_mix_is_that_of_a_plain_queue(docs):
+    def turn(doc, epoch: int) -> tuple:
+        content = chained_hash(*(value.encode() for value in (doc.text, doc.source) if value is not None))
+        fields = (5, 4), (epoch, 4), (doc.doc_id, 8), (content, 8)
+        return epoch, chained_hash(*(value.to_bytes(size, "little") for value, size in fields))
+
+    listed, events = docs.collect(), []
+    queues = [[doc for doc in listed if doc.source == source] for source in WEIGHTS]
+    budget, *totals = (sum(len(doc.text.split()) for doc in some) for some in (listed, *queues))
+    for queue, target in zip(queues, capped_targets(Fraction(budget), WEIGHTS.values(), [3 * n for n in totals])):
+        uses = sorted((turn(doc, epoch), doc.doc_id, len(doc.text.split())) for doc in queue for epoch in range(3))
+        served = accumulate(size for *_, size in uses)
+        place = queue[0].source is None, queue[0].source
+        events += [((words / float(target), place), doc, size) for words, (_, doc, size) in zip(served, uses)]
+    events.sort()
+    expected = [doc for (_, doc, _), words in zip(events, accumulate(size for *_, size in events)) if words <= budget]
+    assert [row.doc_id for row in mix_sources(docs, WEIGHTS, seed=5).documents().collect()] == expected
+
+
+def test_sources_that_finish_together_take_turns_in_sorted_order(table):
+    tied = table([(n, "two words", source) for n, source in enumerate([None, "b", "a"] * 4)], SOURCED)
+    mixed = mix_sources(tied, lambda sources: dict.fromkeys(sources, 1)).documents()
+    assert [row.source for row in mixed.collect()] == ["a", "b", None] * 4
+
+
 def test_only_the_seed_changes_the_mix(docs):
     def order(df, seed):
         return [row.doc_id for row in mix_sources(df, WEIGHTS, budget_share=0.3, seed=seed).documents().collect()]

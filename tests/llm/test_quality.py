@@ -1,9 +1,13 @@
+import math
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
 
-from haulcast.llm import jobs
+from haulcast.llm import jobs, quality
+from haulcast.llm.linear import FEATURES
 from haulcast.llm.quality import ABSTAIN, BAD, GOOD, PROSE_LABELLERS, LabelModel, cast_votes, fit_quality_model
 from tests.llm.support import DOCS, fetch, with_clashing_columns
 from tests.support import rows
@@ -40,6 +44,36 @@ def test_em_recovers_accuracies_and_beats_the_majority_vote():
     assert (model.posterior(votes).argmax(axis=1) == truth).mean() > (majority == truth).mean() + 0.04
 
 
+def test_em_over_counted_patterns_equals_a_plain_em_over_documents():
+    chance = np.random.default_rng(1)
+    truth = chance.integers(2, size=(150, 1))
+    votes = np.where(chance.random((150, 4)) < [0.9, 0.8, 0.8, 0.6], truth, chance.integers(3, size=(150, 4))).tolist()
+    imagined = {BAD: (2.0, 1.0, 1.0), GOOD: (0.1, 2.9, 1.0)}
+    beliefs = [{GOOD: 0.5 ** own.count(BAD), BAD: 1 - 0.5 ** own.count(BAD)} for own in votes]
+    for _ in range(200):
+        sizes, tallies = Counter(), Counter()
+        for own, belief in zip(votes, beliefs):
+            sizes.update(belief)
+            tallies.update({(kind, *cast): belief[kind] for kind in belief for cast in enumerate(own)})
+        for own, belief in zip(votes, beliefs):
+            for kind, size in sizes.items():
+                chances = ((tallies[kind, n, vote] + imagined[kind][vote]) / (size + 4) for n, vote in enumerate(own))
+                belief[kind] = (size + 1) * math.prod(chances)
+            belief.update({kind: odds / sum(belief.values()) for kind, odds in belief.items()})
+    model = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
+    assert model.posterior(np.array(votes))[:, GOOD] == pytest.approx([belief[GOOD] for belief in beliefs], abs=2e-3)
+
+
+def test_scores_are_those_of_a_plain_linear_scorer_of_each_text_alone(table):
+    weights, texts, expected = np.random.default_rng(2).normal(size=(2, FEATURES)), [PASSAGE, "a", "a a", *SPOILT], []
+    for number, text in enumerate(texts):
+        _, features, values = quality.hashed_features(pa.array([text]))
+        margin = sum(value * (weights[GOOD, own] - weights[BAD, own]) for own, value in zip(features, values))
+        assert math.hypot(*values) == pytest.approx(1)
+        expected.append((number, pytest.approx(1 / (1 + math.exp(-margin))), margin >= 0))
+    assert rows(quality.QualityModel((), None, weights).score(table(enumerate(texts), DOCS).coalesce(1))) == expected
+
+
 def test_odd_rows_and_unseen_texts_get_fitting_scores(table, documents):
     odd = [(None, None), (1, ""), (2, " \n"), (3, "🚚"), (3, "🚚")]
     model = fit_quality_model(with_clashing_columns(table([*documents["text"].items(), *odd], DOCS)))
