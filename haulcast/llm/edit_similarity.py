@@ -1,7 +1,7 @@
-"""The exact test of an edit similarity between normalised lines, as DataFrame code.
+"""The test of an edit similarity between normalised lines, as DataFrame code.
 
-The edit distance takes time quadratic in a line's length. Two upper bounds that take linear time come first, and
-accept nearly all links.
+The edit distance takes time quadratic in a line's length. Sketches first turn away lines that merely share a phrase,
+and two upper bounds that take linear time then accept most links.
 """
 
 from __future__ import annotations
@@ -9,15 +9,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.llm.line_probes import SHORT_LINE
 from haulcast.llm.linking import TILE
+from haulcast.runtime import shuffle_partitions
 
 # What a member weighs beside its characters. It holds a tile's side to 256 lines.
 _MEMBER_LOAD = 4096
 _PIECE = 128
+_BITMAP_WORDS = 8
+_LONGER = "greatest(a.length, b.length)"
 
 # The characters that it takes to turn the words x into the words y, in one greedy pass that keeps, inserts,
 # deletes or retypes whole words.
@@ -36,45 +39,97 @@ _WORD_EDITS = """aggregate(
 _PIECE_EDITS = "aggregate(zip_with(x, y, (p, q) -> levenshtein(nvl(p, ''), nvl(q, ''))), 0, (sum, own) -> sum + own)"
 
 
+@dataclass(frozen=True)
+class EditSimilarity:
+    """SQL conditions on two lines ``a`` and ``b``, which are similar from ``least`` up.
+
+    Their SimHashes are expected within ``reach`` bits, unless they are short or equally long. Edits in such lines
+    may touch most words.
+    """
+
+    least: Fraction
+    reach: int
+
+    def lengths_fit(self) -> str:
+        return f"abs(a.length - b.length) <= {self._allowed_edits()}"
+
+    def sketches_are_close(self) -> str:
+        return f"bit_count(a.sketch ^ b.sketch) <= {self.reach}"
+
+    def most_words_are_shared(self) -> str:
+        """Whether each line has ``least`` of its distinct ``words`` in the other. Their ``bits`` give a quick no."""
+        needed, whole = self.least.as_integer_ratio()
+        differing = " + ".join(f"bit_count(a.bits[{n}] ^ b.bits[{n}])" for n in range(_BITMAP_WORDS))
+        bar = f"greatest(size(a.words), size(b.words)) * {needed}L"
+        possible = f"(size(a.words) + size(b.words) - ({differing})) * {whole}L >= 2 * {bar}"
+        return f"if({possible}, size(array_intersect(a.words, b.words)) * {whole}L >= {bar}, false)"
+
+    def promising(self, *evidence: str) -> str:
+        """Whether the lengths fit and all ``evidence`` is there. A conditional keeps these tests in their order."""
+        return f"""CASE
+            WHEN NOT {self.lengths_fit()} THEN false
+            WHEN a.length = b.length OR {_LONGER} < {SHORT_LINE} THEN true
+            {" ".join(f"WHEN NOT ({condition}) THEN false" for condition in evidence)}
+            ELSE true
+        END"""
+
+    def holds(self, *evidence: str) -> str:
+        """Whether the pair is promising and its two values of ``line`` are similar."""
+        allowed, pieces = self._allowed_edits(), f"regexp_extract_all(%s, '.{{1,{_PIECE}}}', 0)"
+        return f"""CASE
+            WHEN NOT {self.promising(*evidence)} THEN false
+            WHEN {_LONGER} >= {SHORT_LINE} AND {_on_parts(_WORD_EDITS, "split(%s, ' ')")} <= {allowed} THEN true
+            WHEN {_LONGER} > {8 * _PIECE} AND {_on_parts(_PIECE_EDITS, pieces)} <= {allowed} THEN true
+            ELSE levenshtein(a.line, b.line, {allowed}) >= 0
+        END"""
+
+    def _allowed_edits(self) -> str:
+        share, whole = (1 - self.least).as_integer_ratio()
+        return f"int({_LONGER} * {share}L DIV {whole}L)"
+
+
 @dataclass(frozen=True)
 class EditTest:
     """A ``LinkTest`` for ``(id, line, length, sketch)`` rows.
 
-    Lines that merely share a phrase are turned away by their SimHashes, which must lie within ``reach`` bits.
-    Short lines and those of equal length are spared that, since their edits may touch most words.
+    A line is tested against its pivot if their sketches are close. Thousands of lines that quote one passage all
+    have close sketches, so two other members of a crowd must also share most of their words.
     """
 
     lines: DataFrame
-    similarity: Fraction
-    reach: int
+    similarity: EditSimilarity
 
     def confirm(self, pairs: DataFrame) -> DataFrame:
         with_left = pairs.join(self.lines.alias("a"), F.col("left") == F.col("a.id"))
         with_both = with_left.join(self.lines.alias("b"), F.col("right") == F.col("b.id"))
-        return with_both.where(self._are_linked()).select("left", "right")
+        return with_both.where(self.similarity.holds(self.similarity.sketches_are_close())).select("left", "right")
 
     def describe(self, members: DataFrame) -> DataFrame:
-        return members.join(self.lines, "id").withColumn("load", F.col("length").cast("long") + _MEMBER_LOAD)
+        # A shift counts modulo 64, so a hash's lowest six bits choose its bit and the next ones its long.
+        own = f"filter(words, word -> pmod(shiftright(word, 6), {_BITMAP_WORDS}) = n)"
+        bits = f"aggregate({own}, 0L, (set, word) -> set | shiftleft(1L, word))"
+        return (
+            members.join(self.lines, "id")
+            .withColumn("words", F.expr("array_distinct(transform(split(line, ' '), word -> hash(word)))"))
+            .withColumn("bits", F.expr(f"transform(sequence(0, {_BITMAP_WORDS - 1}), n -> {bits})"))
+            .withColumn("load", F.col("length").cast("long") + _MEMBER_LOAD)
+        )
 
     def compare(self, strays: DataFrame, offered: DataFrame) -> DataFrame:
-        # Spark sizes both sides as if each member were in one tile, and might broadcast far too much.
-        tiles = strays.alias("a").join(offered.alias("b").hint("merge"), TILE)
-        links = tiles.where(F.when(F.col("a.component") != F.col("b.component"), self._are_linked()))
-        return links.select("a.component", "b.component").toDF("left", "right").distinct()
-
-    def _are_linked(self) -> Column:
-        """The test of two rows ``a`` and ``b``. One conditional keeps its steps in order, the cheapest first."""
-        share, whole = (1 - self.similarity).as_integer_ratio()
-        longer, pieces = "greatest(a.length, b.length)", f"regexp_extract_all(%s, '.{{1,{_PIECE}}}', 0)"
-        allowed = f"int({longer} * {share}L DIV {whole}L)"
-        return F.expr(f"""CASE
-            WHEN abs(a.length - b.length) > {allowed} THEN false
-            WHEN bit_count(a.sketch ^ b.sketch) > {self.reach} AND a.length != b.length AND {longer} >= {SHORT_LINE}
-                THEN false
-            WHEN {longer} >= {SHORT_LINE} AND {_on_parts(_WORD_EDITS, "split(%s, ' ')")} <= {allowed} THEN true
-            WHEN {longer} > {8 * _PIECE} AND {_on_parts(_PIECE_EDITS, pieces)} <= {allowed} THEN true
-            ELSE levenshtein(a.line, b.line, {allowed}) >= 0
-        END""")
+        """A stray walks along its tile, the main group first, and tests nobody once it has reached that group."""
+        fields = "component", "main", "length", "sketch", "bits", "words", "line"
+        member = F.struct((F.col("component") != F.col("main")).alias("is_stray"), *fields)
+        # Few bytes mean much work here, so Spark must not merge these tasks by their size.
+        strays, offered = (side.repartition(shuffle_partitions(side.sparkSession), *TILE) for side in (strays, offered))
+        tiles = offered.groupBy(TILE).agg(F.sort_array(F.collect_list(member)).alias("others"))
+        linked = self.similarity.holds(self.similarity.sketches_are_close(), self.similarity.most_words_are_shared())
+        reached = f"""aggregate(others, array(a.component), (found, b) -> CASE
+            WHEN array_contains(found, a.main) OR array_contains(found, b.component) THEN found
+            WHEN {linked} THEN array_append(found, b.component)
+            ELSE found
+        END)"""
+        walks = strays.select(*TILE, member.alias("a")).join(tiles.hint("merge"), TILE)
+        return walks.selectExpr("a.component AS left", f"explode({reached}) AS right").where("left != right")
 
 
 def _on_parts(bound: str, cut: str) -> str:

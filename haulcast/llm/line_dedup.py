@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulcast.functions.values import as_column, quoted
-from haulcast.llm.edit_similarity import EditTest
+from haulcast.llm.edit_similarity import EditSimilarity, EditTest
 from haulcast.llm.frames import document_key, join_few, store, store_grouped, store_result
 from haulcast.llm.line_probes import Probes, words_and_passages
 from haulcast.llm.linking import crowds_of, linked_groups, shared_buckets
@@ -33,7 +33,8 @@ class FuzzyLineDedup:
     lines whose SimHashes differ in at most ``radius`` of 64 bits. Lines farther apart meet through the probes of
     ``line_probes``. At any line length, those miss about ``miss_rate`` of the pairs right at the threshold in which
     words were replaced, added or dropped, or characters replaced, and far fewer of the closer pairs. They often miss
-    a pair in which single characters were added or dropped in most words.
+    a pair in which single characters were added or dropped in most words, as one edit does in a line of one or two.
+    ``EditTest`` says which of the lines that meet are tested.
 
     Odd rows: lines without letters or digits always stay, and a null text stays null. Lines of any length count
     in full. Rows that repeat both id and text are one document, and each gets its result. Null ids come first.
@@ -95,21 +96,20 @@ class FuzzyLineDedup:
         probes = Probes(self.similarity, self.miss_rate)
         votes = words_and_passages(lines).withColumns({"hash": F.xxhash64("word"), "weight": F.octet_length("word")})
         figures = simhash("hash", "weight").alias("sketch"), probes.passages().alias("passages")
-        sketches = store(votes.groupBy("digest", "length", "id").agg(*figures).drop("digest", "length"))
+        sketches = store(votes.groupBy("digest", "length", "id").agg(*figures).drop("digest"))
         fingerprints, blocks = sketches.select("id", "sketch"), BlockIndex.for_items(sketches.count(), self.radius)
+        reach = usual_distance(self.similarity, self.miss_rate / 10)
+        similar = EditSimilarity(Fraction(self.similarity).limit_denominator(), reach)
         found = (
             shared_buckets(fingerprints, blocks.entries, blocks.are_close("a.sketch", "b.sketch")),
-            shared_buckets(sketches, probes.file_by_passages),
+            shared_buckets(sketches, probes.file_by_passages, F.expr(similar.promising(similar.sketches_are_close()))),
             shared_buckets(lines, probes.file_by_letters),
         )
         # The line that shares the most buckets is the likeliest to be similar to the rest of them.
         rank = -F.count("*").over(Window.partitionBy("id"))
         members = store(reduce(DataFrame.union, found).withColumn("rank", rank))
         suspects = store(join_few(lines, store(fingerprints.join(members, "id", "semi")), "id"))
-
-        reach = usual_distance(self.similarity, self.miss_rate / 10)
-        compared = suspects.select("id", "line", "length", "sketch")
-        test = EditTest(compared, Fraction(self.similarity).limit_denominator(), reach)
+        test = EditTest(suspects.select("id", "line", "length", "sketch"), similar)
         return suspects, linked_groups(crowds_of(members), test)
 
 

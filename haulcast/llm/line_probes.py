@@ -67,8 +67,8 @@ class Probes:
         return F.array(*(F.expr(f"min(if(pmod(passage, {bins}) = {own}, passage, NULL))") for own in range(bins)))
 
     def file_by_passages(self, sketches: DataFrame) -> DataFrame:
-        """The ``(id, bucket)`` entries of lines with their ``passages``."""
-        return sketches.select("id", F.explode("passages").alias("bucket")).where("bucket IS NOT NULL")
+        """Each row once for every ``bucket`` among its ``passages``."""
+        return sketches.withColumn("bucket", F.explode("passages")).drop("passages").where("bucket IS NOT NULL")
 
     def file_by_letters(self, lines: DataFrame) -> DataFrame:
         """The ``(id, bucket)`` entries of the letter probes and the ends of each ``line``."""

@@ -26,12 +26,9 @@ def simhash(feature_hash: str, weight: str) -> Column:
     """
     half = BITS // 2
     # One sum counts a bit of each half.
-    sums = (f"sum((shiftright({feature_hash}, {bit}) & {1 << half | 1}L) * {weight})" for bit in range(half))
-    # With the head start, just a majority sets a half's top bit. Flipping the sign keeps the sum from overflowing.
-    sign, top_bits = _signed(1 << BITS - 1), _signed(1 << BITS - 1 | 1 << half - 1)
-    head_start = f"(({2 ** (half - 1) - 1} - sum({weight}) DIV 2) * {1 << half | 1}L | {sign})"
-    tops = (f"(({head_start} + {ones}) ^ {sign}) & {top_bits}" for ones in sums)
-    return F.expr(" | ".join(f"shiftrightunsigned({top}, {half - 1 - bit})" for bit, top in enumerate(tops)))
+    sums = (f"sum((shiftright({feature_hash}, {bit}) & {1 << half | 1}L) * {weight})" for bit in reversed(range(half)))
+    low, high = (f"bigint(2 * ({ones}) > sum({weight}))" for ones in (f"two & {2**half - 1}L", f"two >> {half}"))
+    return F.expr(f"aggregate(array({', '.join(sums)}), 0L, (bits, two) -> (bits << 1) | {low} | ({high} << {half}))")
 
 
 def usual_distance(cosine: float, miss_rate: float) -> int:
