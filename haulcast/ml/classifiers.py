@@ -23,6 +23,8 @@ MAX_DEPTH = 30
 
 _MOST_ROWS_PER_TASK = 250_000
 _TASKS_BEFORE_THEY_GROW = 64
+# A pass of a linear model does so little for each row that smaller tasks cost more than they save.
+_LINEAR_ROWS_PER_TASK = 100_000
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -105,6 +107,10 @@ class Logistic(Setting):
         _require(self.c > 0, "c must be positive")
         _require(self.penalty in ("l1", "l2"), "penalty must be 'l1' or 'l2'")
 
+    def fit(self, train: TrainingSet) -> Model:
+        tasks = max(1, math.ceil(len(train) / _LINEAR_ROWS_PER_TASK))
+        return super().fit(replace(train, rows=train.rows.coalesce(tasks)))
+
     def _fit(self, rows: DataFrame, total_weight: float) -> Model:
         # Spark averages the loss, so its penalty strength is 1 / c spread over the total weight.
         solver = LogisticRegression(
