@@ -133,7 +133,7 @@ def delay_factor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     factors = equi_join(classed, listed, {"route_description": "description"}, "left").selectExpr(
         *measures, "if(avg_no_of_vehicles IS NULL, NULL, band) AS traffic_class", "category AS weather_category"
     )
-    numbers = Vocabulary(factors, coded).label_encode(factors).drop(*coded).toDF(*factors.columns)
+    numbers = Vocabulary.fit(factors, coded).label_encode(factors).drop(*coded).toDF(*factors.columns)
     return correlations(numbers, numbers.columns).toDF("column_a", "column_b", "n", "correlation")
 
 

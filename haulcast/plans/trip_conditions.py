@@ -98,7 +98,7 @@ def build_trip_conditions(tables: Mapping[str, DataFrame]) -> DataFrame:
     routed = materialize(equi_join(decided, routes, ["route_id"], skew_probe=readings))
     genders = tables["drivers"].select("vehicle_no", "gender").distinct()
     rows = equi_join(standardize(routed, fit_scales(routed, ["distance"])), genders, {"truck_id": "vehicle_no"})
-    coded = Vocabulary(rows, ["traffic_class", "weather_category"]).label_encode(rows)
+    coded = Vocabulary.fit(rows, ["traffic_class", "weather_category"]).label_encode(rows)
     return coded.drop("route_id", "accident", "average_hours").distinct()
 
 
