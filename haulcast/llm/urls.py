@@ -68,8 +68,13 @@ class RuleMiner:
 
     A rule needs ``min_support`` of the labelled URLs and at least ``min_count`` of them, and must be right for
     ``min_confidence`` of those that it fits. All tokens of every URL count. A frequent URL with n tokens has 2^n
-    frequent combinations, so tokens that occur in just the same labelled URLs are mined as one bundle, which
-    changes no support and no confidence.
+    frequent combinations, and two steps that change no support and no confidence keep most of them unlisted:
+
+    - Tokens that occur in just the same labelled URLs are mined as one bundle.
+    - A token is settled if it is a rule by itself and has too few URLs of the other verdict to support one. No
+      longer combination can then change its verdict, so it is never combined with a second settled token.
+
+    What can still be many are the combinations of tokens that are frequent under both verdicts.
     """
 
     min_support: float = 0.002
@@ -90,29 +95,33 @@ class RuleMiner:
         occurrences = examples.select("url", "verdict", F.explode(tokens_of(F.col("url"))).alias("token"))
         # 128 bits that stand for the set of examples in which a token occurs.
         seen_in = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "url", "verdict")) for half in range(2)))
-        counted = occurrences.groupBy("token").agg(F.count("*").alias("urls"), seen_in.alias("seen_in"))
+        majority = F.greatest(*(F.count_if(F.col("verdict") == verdict) for verdict in (ALLOW, BLOCK)))
+        is_rule = (majority >= needed) & (majority / F.count("*") >= self.min_confidence)
+        settled = (is_rule & (F.count("*") - majority < needed)).alias("settled")
+        counted = occurrences.groupBy("token").agg(F.count("*").alias("urls"), seen_in.alias("seen_in"), settled)
         frequent = store(counted.where(F.col("urls") >= needed))
         together = F.min("token").alias("token"), F.collect_list("token").alias("bundle")
-        bundles = store(frequent.groupBy("urls", "seen_in").agg(*together).select("token", "bundle"))
-        baskets = occurrences.join(bundles, "token").groupBy("url", "verdict").agg(F.collect_list("token").alias("own"))
-        items = F.array_append("own", F.col("verdict"))
-        rules = self._confident_rules(store(baskets.select(items.alias("items"))), needed)
+        bundles = store(frequent.groupBy("urls", "seen_in", "settled").agg(*together).drop("urls", "seen_in"))
+        rules = self._confident_rules(store(_baskets(occurrences.join(bundles, "token"))), needed)
         return store(_with_anchors(_unbundled(_without_redundant(rules), bundles), frequent))
 
     def _confident_rules(self, baskets: DataFrame, needed: int) -> DataFrame:
-        size = max(baskets.count(), 1)
-        growth = FPGrowth(
-            minSupport=min(1.0, (needed - 0.5) / size),
-            minConfidence=self.min_confidence,
-            numPartitions=shuffle_partitions(baskets.sparkSession),
+        """Set each frequent combination beside the same one with a verdict. No other consequent is looked at."""
+        least_share = min(1.0, (needed - 0.5) / max(baskets.count(), 1))
+        growth = FPGrowth(minSupport=least_share, numPartitions=shuffle_partitions(baskets.sparkSession))
+        names = "array_remove(array_distinct(flatten(transform(items, item -> split(item, ' ')))), '') AS names"
+        verdicts = f"array('{ALLOW}', '{BLOCK}')"
+        return store(
+            growth.fit(baskets)
+            .freqItemsets.selectExpr(names, "freq")
+            .selectExpr(f"sort_array(array_except(names, {verdicts})) AS tokens", "*")
+            .withColumn("verdict", F.expr(f"get(array_intersect(names, {verdicts}), 0)"))
+            .groupBy("tokens")
+            .agg(F.max("freq").alias("urls"), F.collect_set(F.struct("verdict", "freq")).alias("counts"))
+            .selectExpr("tokens", "urls", "inline(counts)")
+            .selectExpr("tokens", "verdict", "freq AS support", "freq / urls AS confidence")
+            .where(F.isnotnull("verdict") & (F.size("tokens") > 0) & (F.col("confidence") >= self.min_confidence))
         )
-        rules = growth.fit(baskets).associationRules.select(
-            F.sort_array("antecedent").alias("tokens"),
-            F.col("consequent")[0].alias("verdict"),
-            F.round(F.col("support") * size).cast("long").alias("support"),
-            "confidence",
-        )
-        return store(rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("support") >= needed)))
 
 
 def judge_urls(
@@ -147,6 +156,18 @@ def judge_urls(
     )
 
 
+def _baskets(occurrences: DataFrame) -> DataFrame:
+    """A URL's verdict and unsettled tokens as ``items``: once alone, and once with each of its settled tokens.
+
+    Every item starts with its basket's settled token and a blank. One run of FP-growth therefore mines the URLs of
+    each settled token apart from all others.
+    """
+    lists = (F.collect_list(F.when(F.col("settled") == settled, F.col("token"))) for settled in (True, False))
+    urls = occurrences.groupBy("url", "verdict").agg(*lists).toDF("url", "verdict", "settled", "open")
+    items = "transform(array_remove(concat(open, array(verdict, tag)), ''), name -> concat(tag, ' ', name)) AS items"
+    return urls.selectExpr("*", "explode(array_append(settled, '')) AS tag").selectExpr(items)
+
+
 def _without_redundant(rules: DataFrame) -> DataFrame:
     """Drop a rule if rules with one token fewer exist and all give its verdict.
 

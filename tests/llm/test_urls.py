@@ -91,6 +91,16 @@ def test_a_frequent_url_with_many_tokens_does_not_explode(table):
     assert judge_urls(table([(1, f"http://c.test/{path}")], PAGES), {}, rules).first().verdict == BLOCK
 
 
+def test_thirty_tokens_that_nearly_always_occur_together_do_not_explode(table):
+    # Made up for the test: each URL lacks another of the tokens, and a few carry the other verdict.
+    paths = ["/".join(f"part{part}" for part in range(30) if part != n) for n in range(40)]
+    labelled = [(f"http://a.test/{path}/{n}", BLOCK if n % 10 else ALLOW) for n, path in enumerate(paths)]
+    labelled += [(f"http://b.test/{n}", ALLOW) for n in range(100)]
+    blocking = [rule.tokens for rule in RuleMiner().mine(table(labelled, LABELLED)).collect() if rule.verdict == BLOCK]
+    settled = ["host:a", *(f"path:part{part}" for part in range(30))]
+    assert sorted(blocking) == sorted(sorted([token, *shared]) for token in settled for shared in ([], ["host:test"]))
+
+
 @pytest.mark.parametrize("min_confidence", [0.7, 0.4])
 def test_long_urls_give_the_rules_and_verdicts_of_a_count_over_all_their_tokens(table, min_confidence):
     # Made up for the test: URLs with up to eleven frequent tokens, some of which always occur together.
