@@ -11,11 +11,12 @@ from typing import NamedTuple
 
 import numpy as np
 
+from haulcast.llm.texts import owners, places
 from haulcast.llm.vectors import LONG, BestHits, exact_products
 
 
 class Windows(NamedTuple):
-    """Ranges of scores from ``low`` through ``high``. Each belongs to the anchor in row ``anchor``."""
+    """Ranges of scores from ``low`` through ``high``, in the order of the row of the ``anchor`` that they belong to."""
 
     anchor: np.ndarray
     low: np.ndarray
@@ -42,21 +43,22 @@ class SortedLists:
         is_open, depth = windows.low <= windows.high, 0
         while is_open.any() and depth < len(self.ids):
             waiting = np.flatnonzero(is_open)
-            active, column = np.unique(windows.anchor[waiting], return_inverse=True)
+            active, firsts, counts = np.unique(windows.anchor[waiting], return_index=True, return_counts=True)
             start, depth = depth, min(2 * depth + 1, len(self.ids))
 
             fresh = self._sorted_access(reads[:, active], start, depth) & unseen[:, active]
             unseen[:, active] ^= fresh
             rows = np.flatnonzero(fresh.any(axis=1))
-            fresh, scores = fresh[rows].T, exact_products(anchors[active], self.vectors[rows])
-            for some in np.array_split(np.arange(len(waiting)), -(-len(waiting) // len(active))):
-                own, offered = waiting[some], scores[column[some]]
-                inside = (best.scores[own, -1:] <= offered) & (offered <= windows.high[own, None])
-                window, row = np.nonzero(inside & fresh[column[some]])
-                best.offer(own[window], offered[window, row], self.ids[rows[row]])
+            scores = exact_products(self.vectors[rows], anchors[active])
+            # Only the few scores that reach the lowest of an anchor's bars are held against each of its windows.
+            row, column = np.nonzero(fresh[rows] & (scores >= np.minimum.reduceat(best.scores[waiting, -1], firsts)))
+            pair = owners(counts[column])
+            window, offered = waiting[firsts[column[pair]] + places(counts[column])], scores[row, column][pair]
+            inside = offered <= windows.high[window]
+            best.offer(window[inside], offered[inside], self.ids[rows[row[pair[inside]]]])
 
             thresholds = np.where(unseen[:, active].any(axis=0), self._thresholds(anchors[active], depth), LONG.min)
-            is_open[waiting] = thresholds[column] >= best.scores[waiting, -1]
+            is_open[waiting] = np.repeat(thresholds, counts) >= best.scores[waiting, -1]
         return best, (allowed & ~unseen).sum(axis=0)
 
     def _sorted_access(self, reads: np.ndarray, start: int, stop: int) -> np.ndarray:
