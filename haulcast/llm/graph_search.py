@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.llm.frames import store
-from haulcast.llm.proximity_graph import BATCH, ProximityGraph
+from haulcast.llm.proximity_graph import ProximityGraph
 from haulcast.llm.texts import as_lists, owners, rows_as_lists
-from haulcast.llm.vectors import as_matrix, best_per_query, first_per_query, search_tiles, usable_vectors
+from haulcast.llm.vectors import as_matrix, best_per_query, first_per_query, usable_vectors
+from haulcast.operators.shards import Answer, stream_past_shards
 from haulcast.runtime import collect_bounded, shuffle_partitions
 
 MAX_DIMENSIONALITIES = 10_000
@@ -22,11 +23,15 @@ MAX_DIMENSIONALITIES = 10_000
 LARGEST_COMPONENT = 1e150
 
 _NODES = "dim int, shard long, node long, ids array<long>, vector array<double>, edges array<int>"
+_HITS = "query_id long, vec_id long, score double"
 
 
 @dataclass(frozen=True)
 class GraphSearch:
-    """Builds and searches an index of graphs with about ``shard_rows`` vectors each.
+    """Builds and searches an index of graphs that each hold about ``shard_rows`` vectors, or fewer if these are long.
+
+    Every query visits every shard, so shards should be as large as recall allows, up to the ``shard_bytes`` of
+    vectors and edges that a task can hold a few copies of.
 
     A node keeps ``degree`` edges out of what a search with ``build_beam`` proposes. With ``alpha`` above 1,
     pruning spares longer edges, which shortens paths. A wider ``search_beam`` raises recall and costs time.
@@ -40,15 +45,18 @@ class GraphSearch:
     degree: int = 32
     alpha: float = 1.2
     build_beam: int = 48
-    search_beam: int = 96
-    shard_rows: int = 8192
+    search_beam: int = 256
+    shard_rows: int = 32_768
+    shard_bytes: int = 64 << 20
     id_col: str = "vec_id"
     vector_col: str = "embedding"
 
     def build(self, vectors: DataFrame) -> DataFrame:
         """The index, as an ordinary table: per node its shard, the ``ids`` that have its ``vector``, and ``edges``."""
         rows = store(self._usable(vectors))
-        sizes = _by_dimensionality(rows.groupBy("dim").agg(F.ceil(F.count("*") / self.shard_rows).alias("shards")))
+        node_bytes = 8 * F.col("dim").cast("long") + 6 * self.degree
+        shards = F.ceil(F.count("*") / F.least(F.lit(self.shard_rows), self.shard_bytes / node_bytes))
+        sizes = _by_dimensionality(rows.groupBy("dim").agg(shards.alias("shards")))
         dealt = rows.join(sizes, "dim").withColumn("shard", F.pmod(F.xxhash64("id", "vector"), "shards"))
         # Few bytes mean much work here, so Spark must not merge these tasks by their size.
         tasks = 4 * min(sizes.agg(F.sum("shards")).first()[0] or 1, shuffle_partitions(rows.sparkSession))
@@ -58,12 +66,13 @@ class GraphSearch:
     def search(self, index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         """``(query_id, rank, vec_id, score)`` for the ``k`` nearest rows found with another id than the query's.
 
-        The score is the exact distance in double precision.
+        The score is the exact distance in double precision. The index is shuffled once: a task loads a shard, and
+        the queries stream past it.
         """
-        asked = store(self._usable(queries))
+        asked = self._usable(queries)
         sizes = _by_dimensionality(index.groupBy("dim").agg(F.max("shard").alias("last")))
         sent = asked.join(sizes, "dim").selectExpr("id", "vector", "dim", "explode(sequence(0L, last)) AS shard")
-        hits = search_tiles(index, sent, asked.count(), partial(self._search_shard, k), "double")
+        hits = stream_past_shards(index, sent, ["dim", "shard"], partial(self._open_shard, k), _HITS)
         return best_per_query(hits, k, F.asc("score"))
 
     def _usable(self, df: DataFrame) -> DataFrame:
@@ -92,22 +101,25 @@ class GraphSearch:
             }
         )
 
-    def _search_shard(self, k: int, queries: pa.Table, nodes: pa.Table) -> list[np.ndarray]:
+    def _open_shard(self, k: int, nodes: pa.Table) -> Answer:
         nodes = nodes.sort_by("node")
-        points, vectors, query_ids = as_matrix(nodes["vector"]), as_matrix(queries["vector"]), queries["id"].to_numpy()
+        points = as_matrix(nodes["vector"])
         graph = ProximityGraph(points - points[0], as_matrix(nodes["edges"]))
         # A node's ids are sorted, and one of them may be the query's own.
-        first_ids, hits = pc.list_slice(nodes["ids"].combine_chunks(), 0, k + 1), []
-        for start in range(0, len(vectors), BATCH):
-            found, _ = graph.search(vectors[start : start + BATCH] - points[0], max(self.search_beam, k + 1))
-            query, node = start + np.nonzero(found != graph.none)[0], found[found != graph.none]
+        first_ids = pc.list_slice(nodes["ids"].combine_chunks(), 0, k + 1)
+
+        def answer(queries: pa.Table) -> tuple[np.ndarray, ...]:
+            vectors, query_ids = as_matrix(queries["vector"]), queries["id"].to_numpy()
+            found, _ = graph.search(vectors - points[0], max(self.search_beam, k + 1))
+            query, node = np.nonzero(found != graph.none)[0], found[found != graph.none]
             distances, listed = np.linalg.norm(points[node] - vectors[query], axis=1), first_ids.take(node)
             hit, ids = owners(pc.list_value_length(listed).to_numpy()), listed.flatten().to_numpy()
             other = ids != query_ids[query[hit]]
             hit, ids = hit[other], ids[other]
             best = first_per_query(query[hit], distances[hit], ids, k)
-            hits.append((query_ids[query[hit[best]]], ids[best], distances[hit[best]]))
-        return [np.concatenate(column) for column in zip(*hits)]
+            return query_ids[query[hit[best]]], ids[best], distances[hit[best]]
+
+        return answer
 
 
 def _by_dimensionality(figures: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from haulcast.llm import inner_product, jobs, jobs_sql, vectors
 from haulcast.llm.graph_search import GraphSearch
 from haulcast.llm.inner_product import InnerProductSearch, quantize
 from haulcast.llm.proximity_graph import ProximityGraph
+from haulcast.operators import shards
 from tests.llm.support import with_clashing_columns
-from tests.support import assert_matches_sql, data_dir, rows
+from tests.support import assert_matches_sql, data_dir, rows, shuffled_rows
 
 FLOATS = "vec_id long, embedding array<float>"
 INTEGERS = "vec_id long, embedding array<long>"
@@ -45,7 +46,7 @@ def test_relaxed_pruning_keeps_more_edges_and_search_visits_few_points():
 
 
 def test_recall_holds_over_shards_and_blocks_with_copies_and_tight_clusters(table, monkeypatch):
-    monkeypatch.setattr(vectors, "QUERIES_PER_BLOCK", 40)
+    monkeypatch.setattr(shards, "QUERIES_AT_ONCE", 40)
     chance = np.random.default_rng(1)
     points = chance.normal(size=(4500, 32))
     points[::3] = points[0]
@@ -58,6 +59,16 @@ def test_recall_holds_over_shards_and_blocks_with_copies_and_tight_clusters(tabl
     assert len(found) == 960 and recall(found, points, 10) >= 0.95
 
 
+def test_the_index_is_shuffled_once_however_many_queries_there_are(spark):
+    points = spark.range(9000).selectExpr("id AS vec_id", "array(rand(1), rand(2), rand(3), rand(4)) AS embedding")
+    graphs = GraphSearch(degree=8, search_beam=8, shard_bytes=80 * 500)
+    index = graphs.build(points.where("vec_id < 1000"))
+    for queries in (10, 9000):
+        found = graphs.search(index, points.where(f"vec_id < {queries}"), 1)
+        # A query goes to both shards, and gets a hit from each.
+        assert len(found.collect()) == queries and shuffled_rows(found) == 1000 + 4 * queries
+
+
 def test_odd_vectors_and_ties_in_the_graph_search(table):
     data = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (4, [1.0, 2.0]), (3, [1.0, -2.0]), (2, [1.0, 0.0]), (5, [3e38, 0.0])]
     data += [(6, [0.0, -0.0]), (7, []), (8, [1.0]), (9, [4.0])]
