@@ -98,6 +98,8 @@ class CrossValidation:
             for fold in self.folds
             for sharing in _sharing_fits([own for own in settings if not self.ledger.find(own, fold.number)])
         ]
+        # Grids tend to end with their slowest settings. Starting those first keeps them from running on alone.
+        trials.sort(key=lambda trial: -settings.index(trial[1][0]))
         concurrently(self.spark, lambda trial: self._fit_and_record(*trial), trials, self._fits_at_once())
         # Exact fractions, so that equal accuracies tie whatever the order of summing.
         means = [mean(Fraction(e.figures["right"], e.figures["rows"]) for e in self._entries(own)) for own in settings]
