@@ -130,49 +130,57 @@ class Logistic(Setting):
 
 @dataclass(frozen=True, kw_only=True)
 class _Trees(Setting):
+    """Rows are drawn for each tree, and features for each split: a share, or else the square root of their number."""
+
     trees: int
     depth: int
     min_leaf_rows: int = 1
+    row_share: float = 1.0
+    feature_share: float | None = None
 
     def __post_init__(self) -> None:
         _require(self.trees > 0, "trees must be positive")
         _require(0 < self.depth <= MAX_DEPTH, f"depth must lie from 1 through {MAX_DEPTH}")
         _require(self.min_leaf_rows > 0, "min_leaf_rows must be positive")
+        _require(0 < self.row_share <= 1, "row_share must lie in (0, 1]")
+        _require(self.feature_share is None or 0 < self.feature_share <= 1, "feature_share must lie in (0, 1]")
+
+    def _tree_parameters(self) -> dict:
+        # Spark reads "1" as one feature, not as all of them.
+        features = {None: "sqrt", 1: "all"}.get(self.feature_share, str(self.feature_share))
+        return {
+            "weightCol": "weight",
+            "maxDepth": self.depth,
+            "minInstancesPerNode": self.min_leaf_rows,
+            "subsamplingRate": self.row_share,
+            "featureSubsetStrategy": features,
+            "seed": self.seed,
+        }
 
 
 @dataclass(frozen=True, kw_only=True)
 class Forest(_Trees):
-    """A random forest whose splits choose among the square root of the number of features."""
+    """A random forest, whose trees draw their rows with replacement."""
 
     trees: int = 100
     depth: int = 15
 
     def _fit(self, rows: DataFrame, total_weight: float) -> Model:
-        return RandomForestClassifier(
-            weightCol="weight",
-            numTrees=self.trees,
-            maxDepth=self.depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            featureSubsetStrategy="sqrt",
-            cacheNodeIds=True,
-            seed=self.seed,
-        ).fit(rows)
+        return RandomForestClassifier(numTrees=self.trees, cacheNodeIds=True, **self._tree_parameters()).fit(rows)
 
 
 @dataclass(frozen=True, kw_only=True)
 class Boosting(_Trees):
-    """Gradient-boosted trees with log loss. Rows are drawn for each tree and features for each split."""
+    """Gradient-boosted trees with log loss."""
 
     trees: int = 100
     depth: int = 3
     rate: float = 0.1
-    row_share: float = 1.0
-    feature_share: float = 1.0
+    feature_share: float | None = 1.0
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        for name in ("rate", "row_share", "feature_share"):
-            _require(0 < getattr(self, name) <= 1, f"{name} must be above 0 and at most 1")
+        _require(0 < self.rate <= 1, "rate must lie in (0, 1]")
 
     def contains(self, other: Setting) -> bool:
         """A tree and its random draws depend only on the trees before it, so a longer fit starts with a shorter."""
@@ -187,16 +195,7 @@ class Boosting(_Trees):
         return GBTClassificationModel(assemble(model.uid, trees[: self.trees], weights[: self.trees]))
 
     def _fit(self, rows: DataFrame, total_weight: float) -> Model:
-        return GBTClassifier(
-            weightCol="weight",
-            maxIter=self.trees,
-            maxDepth=self.depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            stepSize=self.rate,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy="all" if self.feature_share == 1 else str(self.feature_share),
-            seed=self.seed,
-        ).fit(rows)
+        return GBTClassifier(maxIter=self.trees, stepSize=self.rate, **self._tree_parameters()).fit(rows)
 
 
 def _require(condition: bool, message: str) -> None:

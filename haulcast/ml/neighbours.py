@@ -75,16 +75,14 @@ class _PivotJoin:
         self._draw = F.xxhash64(F.lit(seed), "site")
         # Cells of half a block on average, so that most of them are a single block.
         wanted = min(math.ceil(2 * sites.count() / block_rows), MAX_PIVOTS)
-        pivots = Points(_matrix(sites.orderBy(self._draw, "site").limit(wanted).toArrow()))
-        shared_pivots = context.broadcast(pivots)
+        self._pivots = context.broadcast(_matrix(sites.orderBy(self._draw, "site").limit(wanted).toArrow()))
         schema = f"{sites.schema.toNullable().toDDL()}, cell int, radius double"
-        placed = materialize(sites.mapInArrow(partial(_assign_cells, pivots=shared_pivots), schema))
+        placed = materialize(sites.mapInArrow(partial(_assign_cells, pivots=self._pivots), schema))
 
         counted = placed.groupBy("cell").agg(F.ceil(F.count("*") / block_rows), F.max("radius"))
         cell, *figures = (column.to_numpy() for column in collect_bounded(counted, wanted, "cells").columns)
-        self._blocks, radii = np.zeros(wanted, np.int64), np.zeros(wanted)
-        self._blocks[cell], radii[cell] = figures
-        self._cells = context.broadcast(Cells(pivots, radii))
+        self._blocks, self._radii = np.zeros(wanted, np.int64), np.zeros(wanted)
+        self._blocks[cell], self._radii[cell] = figures
 
         own_block = F.expr("first_block + pmod(xxhash64(site), blocks)")
         self._members = self._with_blocks(placed).withColumn("block", own_block).drop("first_block", "blocks")
@@ -114,7 +112,7 @@ class _PivotJoin:
         """The hits of these sites outside their own blocks."""
         asked = sites.selectExpr("site", "vector", "bound", "block AS own_block", "cell AS home")
         schema = f"{asked.schema.toNullable().toDDL()}, stops array<struct<cell: int, visits: int>>"
-        routed = asked.mapInArrow(partial(_route, cells=self._cells, most=cells), schema)
+        routed = asked.mapInArrow(partial(_route, pivots=self._pivots, radii=self._radii, most=cells), schema)
         sent = (
             self._with_blocks(routed.selectExpr("*", "inline(stops)"))
             .selectExpr("*", "explode(sequence(first_block, first_block + blocks - 1)) AS block")
@@ -167,25 +165,29 @@ def _open_block(block: pa.Table, places: int) -> Answer:
 
 
 def _assign_cells(batches: Iterable[pa.RecordBatch], pivots: Broadcast) -> Iterator[pa.RecordBatch]:
+    centres = Points(pivots.value)
     for batch in batches:
-        for some in slices(len(batch), len(pivots.value.vectors)):
+        for some in slices(len(batch), len(pivots.value)):
             vectors = _matrix(batch[some])
-            row, cell, radius = pivots.value.closest(vectors, 1, np.full(len(vectors), np.inf))
+            row, cell, radius = centres.closest(vectors, 1, np.full(len(vectors), np.inf))
             nearest = np.lexsort((radius, row))[np.searchsorted(row, np.arange(len(vectors)))]
             placed = batch[some].append_column("cell", pa.array(cell[nearest], pa.int32()))
             yield placed.append_column("radius", pa.array(radius[nearest]))
 
 
-def _route(batches: Iterable[pa.RecordBatch], cells: Broadcast, most: int) -> Iterator[pa.RecordBatch]:
+def _route(
+    batches: Iterable[pa.RecordBatch], pivots: Broadcast, radii: np.ndarray, most: int
+) -> Iterator[pa.RecordBatch]:
     """Add each site's ``stops``: its home, and the cells in reach among the ``most`` nearest.
 
     A stop's ``visits`` is the least power of two that ``most`` must be to include it. A site whose own block was too
     small to bound its neighbours goes everywhere.
     """
+    cells = Cells(Points(pivots.value), radii)
     for batch in batches:
-        for some in slices(len(batch), len(cells.value.radii)):
+        for some in slices(len(batch), len(radii)):
             homes, bounds = batch["home"][some].to_numpy(), batch["bound"][some].to_numpy()
-            row, cell, place = cells.value.in_reach(_matrix(batch[some]), homes, bounds)
+            row, cell, place = cells.in_reach(_matrix(batch[some]), homes, bounds)
             visits = np.where(bounds[row] < np.inf, 2 ** np.ceil(np.log2(place + 1)), 0)
             row, cell, visits = (part[visits <= most] for part in (row, cell, visits))
             starts = np.searchsorted(row, np.arange(len(homes) + 1))

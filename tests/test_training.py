@@ -229,6 +229,12 @@ def test_unsupported_parameters_are_refused():
         Logistic(penalty="elastic")
 
 
+def test_a_forest_takes_shares_of_rows_and_features(inputs):
+    usual, drawn = Forest(trees=2, depth=1), Forest(trees=2, depth=1, row_share=0.5, feature_share=0.25)
+    models = [setting.fit(inputs.train) for setting in (usual, drawn)]
+    assert [(m.getSubsamplingRate(), m.getFeatureSubsetStrategy()) for m in models] == [(1, "sqrt"), (0.5, "0.25")]
+
+
 def test_a_table_stored_as_a_folder_is_streamed_once(spark, saved_forest, tmp_path):
     trips = scan_table(spark, data_dir("sf0.001"), "training_trips")
     trips.repartition(3).write.parquet(f"{tmp_path}/tables/training_trips.parquet")
