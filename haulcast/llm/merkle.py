@@ -8,20 +8,24 @@ shuffled once for the run.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulcast.functions.values import as_column, constant
 from haulcast.llm.frames import store
 from haulcast.runtime import collect_bounded
+from haulcast.sources import files
+from haulcast.sources.versions import VersionedFolder
 
 RUNS_PER_WINDOW = 8
 MAX_SORTED_PARTS = 1_000_000
 
+_TIERS = ("below", "above")
 _NO_STEPS = "CAST(array() AS array<struct<before: string, after: string>>)"
 # ``monotonically_increasing_id`` counts the rows of a partition in its lowest bits.
 _ROW_BITS = 33
@@ -118,6 +122,27 @@ class Manifest:
     below: Sequence[DataFrame]
     above: Sequence[DataFrame]
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Manifest:
+        """The manifest that was last saved to a folder."""
+        path = VersionedFolder(spark, folder).latest()
+        head = json.loads(files.read_text(spark, f"{path}/manifest.json"))
+        below, above = (
+            [spark.read.parquet(f"{path}/{tier}/{height}") for height in range(head[tier])] for tier in _TIERS
+        )
+        return cls(MerkleScheme(**head["scheme"]), head["root"], spark.read.parquet(f"{path}/trees"), below, above)
+
+    def save(self, folder: str) -> None:
+        """Make this the folder's current manifest, so that a copy of the data can be verified at any later time."""
+        spark, head = self.trees.sparkSession, {"scheme": asdict(self.scheme), "root": self.root}
+        with VersionedFolder(spark, folder).new_version() as path:
+            self.trees.write.parquet(f"{path}/trees")
+            for tier, levels in zip(_TIERS, (self.below, self.above)):
+                head[tier] = len(levels)
+                for height, level in enumerate(levels):
+                    level.write.parquet(f"{path}/{tier}/{height}")
+            files.write_text(spark, f"{path}/manifest.json", json.dumps(head, indent=2))
+
     def subroots(self) -> DataFrame:
         """Each group with its ``n_rows`` and ``subroot``. Comparing two of these shows which groups have changed."""
         tops = self.trees.join(self.below[-1].select("tree", "digest"), "tree")

@@ -4,7 +4,7 @@ from hashlib import sha256
 
 import pytest
 
-from haulcast.llm.merkle import MerkleScheme, fold_proof, proof_digest
+from haulcast.llm.merkle import Manifest, MerkleScheme, fold_proof, proof_digest
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import physical_plan, rows
 
@@ -76,11 +76,12 @@ def test_a_stored_proof_is_all_that_a_row_needs(spark, manifest, tmp_path):
     assert rows(roots) == [(manifest.root,)]
 
 
-def test_altered_missing_and_added_rows_are_found(table, manifest, data):
+def test_a_saved_manifest_finds_altered_missing_and_added_rows(spark, table, manifest, data, tmp_path):
+    manifest.save(str(tmp_path))
     changed = {data[0]: (*data[0][:4], "other text"), data[1]: (*data[1][:2], "moved", *data[1][3:])}
     changed[602, "a", "en", 1, "second"] = (602, "a", "en", 1, "third")
     received = [changed.get(row, row) for row in data if row != data[2]] + [(999, "web", "en", 3, "new")]
-    checked = manifest.verify(with_clashing_columns(table(received, COLUMNS))).collect()
+    checked = Manifest.load(spark, str(tmp_path)).verify(with_clashing_columns(table(received, COLUMNS))).collect()
     failed = sorted((row.doc_id, bool(row.leaf), bool(row.folded_root)) for row in checked if not row.verified)
     altered = [(row[0], True, True) for row in changed]
     assert failed == sorted([*altered, (data[2][0], True, False), (999, False, False)])
