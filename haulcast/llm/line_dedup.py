@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.functions.values import as_column, quoted
@@ -84,33 +84,33 @@ class FuzzyLineDedup:
     def _firsts(self, texts: DataFrame) -> DataFrame:
         """For each ``doc``, the numbers of its lines that are the ``firsts`` of their groups."""
         lines = _distinct_lines(texts)
-        suspects, labels = self._groups(lines)
+        reach = usual_distance(self.similarity, self.miss_rate / 10)
+        similar = EditSimilarity(Fraction(self.similarity).limit_denominator(), reach)
+        suspects = store_result(texts.sparkSession, lambda: self._suspects(lines, similar))
+        # The line that shares the most buckets is the likeliest to be similar to the rest of them.
+        members = store(suspects.selectExpr("id", "-size(buckets) AS rank", "explode(buckets) AS bucket"))
+        labels = linked_groups(crowds_of(members), EditTest(suspects.select("id", "line", "length", "sketch"), similar))
+
         linked = suspects.select("id", F.struct("doc", "line_no").alias("place")).join(labels, "id")
         keepers = store(linked.groupBy("component").agg(F.min("place").alias("keep")))
         repeats = linked.join(keepers, "component").where("place != keep").selectExpr("place.*", "true AS is_repeat")
         firsts = "array_except(collect_list(line_no), collect_list(line_no) FILTER (WHERE is_repeat)) AS firsts"
         return repeats.union(lines.selectExpr("doc", "line_no", "false")).groupBy("doc").agg(F.expr(firsts))
 
-    def _groups(self, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The lines that share a bucket with another, and ``(id, component)`` for those that are similar to one."""
+    def _suspects(self, lines: DataFrame, similar: EditSimilarity) -> DataFrame:
+        """The lines that share ``buckets`` with others, each with its ``sketch``."""
         probes = Probes(self.similarity, self.miss_rate)
         votes = words_and_passages(lines).withColumns({"hash": F.xxhash64("word"), "weight": F.octet_length("word")})
         figures = simhash("hash", "weight").alias("sketch"), probes.passages().alias("passages")
         sketches = store(votes.groupBy("digest", "length", "id").agg(*figures).drop("digest"))
         fingerprints, blocks = sketches.select("id", "sketch"), BlockIndex.for_items(sketches.count(), self.radius)
-        reach = usual_distance(self.similarity, self.miss_rate / 10)
-        similar = EditSimilarity(Fraction(self.similarity).limit_denominator(), reach)
         found = (
             shared_buckets(fingerprints, blocks.entries, blocks.are_close("a.sketch", "b.sketch")),
             shared_buckets(sketches, probes.file_by_passages, F.expr(similar.promising(similar.sketches_are_close()))),
             shared_buckets(lines, probes.file_by_letters),
         )
-        # The line that shares the most buckets is the likeliest to be similar to the rest of them.
-        rank = -F.count("*").over(Window.partitionBy("id"))
-        members = store(reduce(DataFrame.union, found).withColumn("rank", rank))
-        suspects = store(join_few(lines, store(fingerprints.join(members, "id", "semi")), "id"))
-        test = EditTest(suspects.select("id", "line", "length", "sketch"), similar)
-        return suspects, linked_groups(crowds_of(members), test)
+        shared = reduce(DataFrame.union, found).groupBy("id").agg(F.collect_list("bucket").alias("buckets"))
+        return join_few(lines, store(fingerprints.join(shared, "id")), "id")
 
 
 def _lines(text: Column) -> Column:
