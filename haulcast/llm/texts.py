@@ -67,6 +67,24 @@ def map_texts(
     return inputs.mapInArrow(task, StructType(inputs.schema.fields[:-1] + added.fields))
 
 
+def filter_texts(
+    df: DataFrame, text: str, accept: Callable[[pa.Array], np.ndarray], chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
+    """The rows, with all their columns, whose text is accepted. ``accept`` gets its texts as in ``map_texts``."""
+    # Only a text that cannot be used as it is travels a second time.
+    mended = F.when(~F.coalesce(F.is_valid_utf8(as_column(text)), F.lit(False)), text_or_empty(text))
+    inputs = df.select(F.struct("*").alias("row"), mended.alias("mended"))
+
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch["row"].field(text)
+            for rows in chunks(texts, chunk_bytes):
+                yield batch[rows].select(["row"]).filter(accept(pc.coalesce(batch["mended"][rows], texts[rows])))
+            pa.default_memory_pool().release_unused()
+
+    return inputs.mapInArrow(task, inputs.select("row").schema).select("row.*")
+
+
 def text_or_empty(name: str) -> Column:
     """A text column in which null has become the empty text, and bytes that are no UTF-8 have become U+FFFD."""
     return F.make_valid_utf8(F.coalesce(as_column(name).cast("string"), F.lit("")))

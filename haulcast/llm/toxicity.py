@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import product
@@ -18,13 +18,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.functions.values import as_column
-from haulcast.llm.frames import document_key, store
+from haulcast.llm.frames import store
 from haulcast.llm.sampling import SampleBound, text_keys
-from haulcast.llm.texts import WORD_CHUNK_BYTES, WordCache, Words, as_lists, map_texts, owners, rows_as_lists
+from haulcast.llm.texts import (
+    WORD_CHUNK_BYTES,
+    WordCache,
+    Words,
+    as_lists,
+    filter_texts,
+    map_texts,
+    owners,
+    rows_as_lists,
+)
 
 STEM_LETTERS = (5, 7)
 # A document is as toxic as its worst passage of this many words, so length neither hides nor adds evidence.
@@ -106,23 +115,23 @@ class ToxicityModel:
         Odd rows: a null text or one without words scores 0. A model that saw no toxic text finds nothing toxic.
         Repeated rows and null ids are scored like any others, and an empty table gives an empty result.
         """
-        return self._scored(docs, [id_col], text_col)
+        schema = "score double, toxic_words long"
+        return map_texts(docs, text_col, [id_col], self._scorer(docs.sparkSession), schema, WORD_CHUNK_BYTES)
 
-    def keep_clean(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-        """The rows, with all their columns, that score under one half."""
-        key = document_key(id_col, text_col)
-        rejected = store(self._scored(docs, [key], text_col).where("score >= 0.5").select("doc"))
-        return docs.select(key, F.struct("*").alias("row")).join(rejected, "doc", "anti").select("row.*")
+    def keep_clean(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
+        """The rows, with all their columns, that score under one half. This too is one pass without a shuffle."""
+        score = self._scorer(docs.sparkSession)
+        return filter_texts(docs, text_col, lambda texts: score(texts)[0] < 0.5, WORD_CHUNK_BYTES)
 
-    def _scored(self, docs: DataFrame, keep: Sequence, text_col: str) -> DataFrame:
-        is_toxic = WordCache(docs.sparkSession, lambda words: pa.array(self.contrast.hits(words, [self.threshold])[0]))
+    def _scorer(self, spark: SparkSession) -> Callable[[pa.Array], tuple]:
+        is_toxic = WordCache(spark, lambda words: pa.array(self.contrast.hits(words, [self.threshold])[0]))
 
         def compute(texts: pa.Array) -> tuple:
             words = _plain_words(texts)
             worst = _worst_passages(is_toxic(words.vocabulary).to_numpy(zero_copy_only=False), words)
             return _sigmoid(_evidence(worst, words.counts) @ self.weights) * (words.counts > 0), worst
 
-        return map_texts(docs, text_col, keep, compute, "score double, toxic_words long", WORD_CHUNK_BYTES)
+        return compute
 
 
 def fit_toxicity_model(
