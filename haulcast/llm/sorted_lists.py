@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from haulcast.llm.texts import owners, places
+from haulcast.llm.texts import bounds_of, owners, places
 from haulcast.llm.vectors import LONG, BestHits, exact_products
 
 
@@ -42,23 +42,25 @@ class SortedLists:
         best, unseen = BestHits(windows.low, k), allowed.copy()
         is_open, depth = windows.low <= windows.high, 0
         while is_open.any() and depth < len(self.ids):
-            waiting = np.flatnonzero(is_open)
-            active, firsts, counts = np.unique(windows.anchor[waiting], return_index=True, return_counts=True)
+            waiting, lowest_bars = np.flatnonzero(is_open), np.full(len(anchors), LONG.max)
+            counts = np.bincount(windows.anchor[waiting], minlength=len(anchors))
+            np.minimum.at(lowest_bars, windows.anchor[waiting], best.scores[waiting, -1])
             start, depth = depth, min(2 * depth + 1, len(self.ids))
 
-            fresh = self._sorted_access(reads[:, active], start, depth) & unseen[:, active]
-            unseen[:, active] ^= fresh
+            fresh = self._sorted_access(reads, start, depth) & unseen & (counts > 0)
+            unseen ^= fresh
             rows = np.flatnonzero(fresh.any(axis=1))
-            scores = exact_products(self.vectors[rows], anchors[active])
+            scores = exact_products(self.vectors[rows], anchors)
             # Only the few scores that reach the lowest of an anchor's bars are held against each of its windows.
-            row, column = np.nonzero(fresh[rows] & (scores >= np.minimum.reduceat(best.scores[waiting, -1], firsts)))
-            pair = owners(counts[column])
-            window, offered = waiting[firsts[column[pair]] + places(counts[column])], scores[row, column][pair]
+            row, anchor = np.nonzero(fresh[rows] & (scores >= lowest_bars))
+            pair = owners(counts[anchor])
+            window = waiting[bounds_of(counts)[anchor[pair]] + places(counts[anchor])]
+            offered, ids = scores[row, anchor][pair], self.ids[rows[row[pair]]]
             inside = offered <= windows.high[window]
-            best.offer(window[inside], offered[inside], self.ids[rows[row[pair[inside]]]])
+            best.offer(window[inside], offered[inside], ids[inside])
 
-            thresholds = np.where(unseen[:, active].any(axis=0), self._thresholds(anchors[active], depth), LONG.min)
-            is_open[waiting] = np.repeat(thresholds, counts) >= best.scores[waiting, -1]
+            thresholds = np.where(unseen.any(axis=0), self._thresholds(anchors, depth), LONG.min)
+            is_open[waiting] = thresholds[windows.anchor[waiting]] >= best.scores[waiting, -1]
         return best, (allowed & ~unseen).sum(axis=0)
 
     def _sorted_access(self, reads: np.ndarray, start: int, stop: int) -> np.ndarray:
