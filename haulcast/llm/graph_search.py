@@ -58,10 +58,11 @@ class GraphSearch:
         shards = F.ceil(F.count("*") / F.least(F.lit(self.shard_rows), self.shard_bytes / node_bytes))
         sizes = _by_dimensionality(rows.groupBy("dim").agg(shards.alias("shards")))
         dealt = rows.join(sizes, "dim").withColumn("shard", F.pmod(F.xxhash64("id", "vector"), "shards"))
-        # Few bytes mean much work here, so Spark must not merge these tasks by their size.
-        tasks = 4 * min(sizes.agg(F.sum("shards")).first()[0] or 1, shuffle_partitions(rows.sparkSession))
-        shards = dealt.repartition(tasks, "dim", "shard").groupBy("dim", "shard")
-        return store(shards.applyInArrow(lambda shard: self._build_shard(shard), _NODES))
+        # Few bytes mean much work here, so the shards are dealt evenly over a set number of tasks.
+        tasks = min(sizes.agg(F.sum("shards")).first()[0] or 1, 4 * shuffle_partitions(rows.sparkSession))
+        dealt = dealt.withColumn("task", ((F.col("dim") + F.col("shard")) % tasks).cast("int"))
+        grouped = dealt.repartitionById(tasks, "task").groupBy("task", "dim", "shard")
+        return store(grouped.applyInArrow(lambda shard: self._build_shard(shard), _NODES))
 
     def search(self, index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         """``(query_id, rank, vec_id, score)`` for the ``k`` nearest rows found with another id than the query's.
