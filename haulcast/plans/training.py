@@ -24,7 +24,6 @@ from haulcast.plans.model_inputs import ModelInputs, labelled_trips, model_input
 from haulcast.plans.trip_features import single_trip_features
 from haulcast.runtime import concurrently, materialize, output_folder, small_table, together, union_all, use_all_cores
 from haulcast.schemas import LABEL, TRIP_ID, ddl
-from haulcast.sources import files
 from haulcast.sources.tables import scan_table, table_path
 from haulcast.sources.versions import VersionedFolder, publish_table
 from haulcast.streaming.scoring import score_trips, stored_predictions
@@ -135,7 +134,7 @@ def tree_count_search(
         validation = inputs.cross_validation(folds, f"{folder}/ledger", oversampling_seed, keep_predictions=True)
         ordered = sorted(grid, key=lambda setting: (setting.depth, setting.trees))
         search = validation.search([replace(setting, seed=seed) for setting in ordered])
-        _store_search(inputs, search, _saved_refit(inputs, validation, search, f"{folder}/{name}"), f"{folder}/{name}")
+        _refit_and_save(inputs, validation, search, f"{folder}/{name}")
         return union_all(
             validation.held_out_predictions(setting).selectExpr(
                 f"'{name}' AS model_name",
@@ -169,8 +168,7 @@ def select_model(inputs: ModelInputs, grids: Mapping[str, Sequence[Setting]], fo
     def tune(name: str) -> tuple[Run, PipelineModel, DataFrame]:
         started = now_millis()
         search = validation.search([replace(setting, seed=seed) for setting in grids[name]])
-        model = _saved_refit(inputs, validation, search, f"{folder}/{name}")
-        predictions, report = _store_search(inputs, search, model, f"{folder}/{name}")
+        model, predictions, report = _refit_and_save(inputs, validation, search, f"{folder}/{name}")
         return Run(session_id, name, asdict(search.best), report.collect(), started), model, predictions
 
     runs, models, predictions = zip(*concurrently(spark, tune, grids))
@@ -285,19 +283,26 @@ def _search_and_refit(
     return search, *_store_search(inputs, search, inputs.with_encoder(search.best.fit(validation.train)), folder)
 
 
-def _saved_refit(inputs: ModelInputs, validation: CrossValidation, search: Search, folder: str) -> PipelineModel:
-    """The best setting's fit on all train rows, as the current ``model`` under ``folder``. It is fitted only once."""
-    spark, models, entry = validation.spark, f"{folder}/model", validation.ledger.find(search.best, None)
-    if entry and files.exists(spark, entry.figures["model"]):
-        model = PipelineModel.load(entry.figures["model"])
-        if entry.figures["model"] not in list(VersionedFolder(spark, models).versions().values())[-1:]:
-            save_model(spark, model, models)
-        return model
-    model = inputs.with_encoder(search.best.fit(validation.train))
-    save_model(spark, model, models)
-    with validation.ledger.record(search.best, None) as entry:
-        entry.figures["model"] = VersionedFolder(spark, models).latest()
-    return model
+def _refit_and_save(
+    inputs: ModelInputs, validation: CrossValidation, search: Search, folder: str
+) -> tuple[PipelineModel, DataFrame, DataFrame]:
+    """Make the best setting's fit on all train rows the current ``model``, and store its predictions and report.
+
+    The ledger remembers where that fit was saved, so a resumed search does not make it again.
+    """
+    spark, models = validation.spark, VersionedFolder(validation.spark, f"{folder}/model")
+    entry, paths = validation.ledger.find(search.best, None), list(models.versions().values())
+    saved = entry and entry.figures["model"]
+    model = PipelineModel.load(saved) if saved in paths else inputs.with_encoder(search.best.fit(validation.train))
+
+    def save() -> None:
+        if [saved] != paths[-1:]:
+            save_model(spark, model, models.root)
+            with validation.ledger.record(search.best, None) as record:
+                record.figures["model"] = models.latest()
+
+    stored, _ = together(spark, lambda: _store_search(inputs, search, model, folder), save)
+    return model, *stored
 
 
 def _store_search(
