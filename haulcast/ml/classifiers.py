@@ -11,12 +11,13 @@ from dataclasses import dataclass, fields, replace
 from typing import Literal, Self
 
 from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulcast.ml.assembly import first_boosted_trees, forest_of
 from haulcast.ml.splits import balanced_weights, class_weight
-from haulcast.runtime import checkpoint
+from haulcast.runtime import CONCURRENT_ACTIONS, checkpoint, concurrently
 
 # Spark numbers the nodes of a tree with 32-bit integers.
 MAX_DEPTH = 30
@@ -49,6 +50,11 @@ class TrainingSet:
         ordered = self.rows.repartition(parts, "id").sortWithinPartitions("id")
         return replace(self, rows=checkpoint(ordered))
 
+    def fits_at_once(self) -> int:
+        """Enough fits to keep the cores busy and no more, since each caches its own copy of the rows."""
+        cores, tasks_per_fit = self.rows.sparkSession.sparkContext.defaultParallelism, self.rows.rdd.getNumPartitions()
+        return min(CONCURRENT_ACTIONS, math.ceil(2 * cores / max(1, tasks_per_fit)))
+
 
 @dataclass(frozen=True, kw_only=True)
 class Setting(ABC):
@@ -69,14 +75,12 @@ class Setting(ABC):
         """Fit a Spark ML classifier, best on a set that is ``laid_out``."""
         if not len(train):
             raise ValueError("there are no rows to train on")
-        weights = balanced_weights(train.class_sizes) if self.class_weight == "balanced" else self.class_weight or {}
-        total_weight = sum(size * weights.get(label, 1.0) for label, size in train.class_sizes.items())
         rows = train.rows.select(
             "features",
             F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES),
-            class_weight("label", weights).alias("weight"),
+            class_weight("label", self._weights(train)).alias("weight"),
         )
-        return self._fit(rows, total_weight)
+        return self._fit(rows, train)
 
     def contains(self, other: Setting) -> bool:
         """Whether the model of ``other`` can be cut from this setting's."""
@@ -86,9 +90,12 @@ class Setting(ABC):
         """This setting's model, given that of a setting which contains it."""
         return model
 
+    def _weights(self, train: TrainingSet) -> Mapping[int, float]:
+        return balanced_weights(train.class_sizes) if self.class_weight == "balanced" else self.class_weight or {}
+
     @abstractmethod
-    def _fit(self, rows: DataFrame, total_weight: float) -> Model:
-        """Fit on ``features``, ``label`` and a ``weight`` that sums to ``total_weight``."""
+    def _fit(self, rows: DataFrame, train: TrainingSet) -> Model:
+        """Fit on the ``features``, ``label`` and ``weight`` of the training set's rows."""
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -107,11 +114,9 @@ class Logistic(Setting):
         _require(self.c > 0, "c must be positive")
         _require(self.penalty in ("l1", "l2"), "penalty must be 'l1' or 'l2'")
 
-    def fit(self, train: TrainingSet) -> Model:
-        tasks = max(1, math.ceil(len(train) / _LINEAR_ROWS_PER_TASK))
-        return super().fit(replace(train, rows=train.rows.coalesce(tasks)))
-
-    def _fit(self, rows: DataFrame, total_weight: float) -> Model:
+    def _fit(self, rows: DataFrame, train: TrainingSet) -> Model:
+        rows, weights = rows.coalesce(math.ceil(len(train) / _LINEAR_ROWS_PER_TASK)), self._weights(train)
+        total_weight = sum(size * weights.get(label, 1.0) for label, size in train.class_sizes.items())
         # Spark averages the loss, so its penalty strength is 1 / c spread over the total weight.
         solver = LogisticRegression(
             weightCol="weight",
@@ -145,6 +150,9 @@ class _Trees(Setting):
         _require(0 < self.row_share <= 1, "row_share must lie in (0, 1]")
         _require(self.feature_share is None or 0 < self.feature_share <= 1, "feature_share must lie in (0, 1]")
 
+    def _only_has_more_trees(self, other: Setting) -> bool:
+        return isinstance(other, _Trees) and other.trees < self.trees and other == replace(self, trees=other.trees)
+
     def _tree_parameters(self) -> dict:
         # Spark reads "1" as one feature, not as all of them.
         features = {None: "sqrt", 1: "all"}.get(self.feature_share, str(self.feature_share))
@@ -160,13 +168,34 @@ class _Trees(Setting):
 
 @dataclass(frozen=True, kw_only=True)
 class Forest(_Trees):
-    """A random forest, whose trees draw their rows with replacement."""
+    """A random forest, whose trees draw their rows with replacement.
+
+    It grows in groves of ``grove_trees``, each with its own seed. A fit caches two numbers for every row and tree,
+    so the groves bound that cache however large the forest is.
+    """
 
     trees: int = 100
     depth: int = 15
+    grove_trees: int = 50
 
-    def _fit(self, rows: DataFrame, total_weight: float) -> Model:
-        return RandomForestClassifier(numTrees=self.trees, cacheNodeIds=True, **self._tree_parameters()).fit(rows)
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        _require(self.grove_trees > 0, "grove_trees must be positive")
+
+    def contains(self, other: Setting) -> bool:
+        """The draws of a grove depend on its size but on no other grove, so a forest can be cut between two."""
+        return other == self or (self._only_has_more_trees(other) and other.trees % self.grove_trees == 0)
+
+    def cut_from(self, model: Model) -> Model:
+        return forest_of([model], self.trees)
+
+    def _fit(self, rows: DataFrame, train: TrainingSet) -> Model:
+        def grow(first_tree: int) -> Model:
+            own = {"numTrees": min(self.grove_trees, self.trees - first_tree), "seed": self.seed ^ (first_tree << 32)}
+            return RandomForestClassifier(cacheNodeIds=True, **(self._tree_parameters() | own)).fit(rows)
+
+        groves = concurrently(rows.sparkSession, grow, range(0, self.trees, self.grove_trees), train.fits_at_once())
+        return forest_of(groves, self.trees)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -184,17 +213,12 @@ class Boosting(_Trees):
 
     def contains(self, other: Setting) -> bool:
         """A tree and its random draws depend only on the trees before it, so a longer fit starts with a shorter."""
-        return isinstance(other, Boosting) and other == replace(self, trees=min(other.trees, self.trees))
+        return other == self or self._only_has_more_trees(other)
 
-    def cut_from(self, model: GBTClassificationModel) -> Model:
-        if model.getNumTrees == self.trees:
-            return model
-        # Only Spark's JVM interface offers the public constructor from trees and weights.
-        assemble = SparkSession.active()._jvm.org.apache.spark.ml.classification.GBTClassificationModel
-        trees, weights = model._java_obj.trees(), model._java_obj.treeWeights()
-        return GBTClassificationModel(assemble(model.uid, trees[: self.trees], weights[: self.trees]))
+    def cut_from(self, model: Model) -> Model:
+        return first_boosted_trees(model, self.trees)
 
-    def _fit(self, rows: DataFrame, total_weight: float) -> Model:
+    def _fit(self, rows: DataFrame, train: TrainingSet) -> Model:
         return GBTClassifier(maxIter=self.trees, stepSize=self.rate, **self._tree_parameters()).fit(rows)
 
 

@@ -2,13 +2,12 @@
 
 Spark's ``CrossValidator`` works through the folds one after another, hands every fold the same parameters, and
 keeps its scores in memory. Here a logistic penalty depends on the fold's size, an oversampled fold is built once
-for all settings and model families, and all fits may run side by side. Boosting settings that differ only in their
-number of trees share one fit, and every result is stored as soon as its fit ends.
+for all settings and model families, and all fits may run side by side. Settings that differ only in their number of
+trees share one fit, and every result is stored as soon as its fit ends.
 """
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -22,7 +21,7 @@ from haulcast.ml.classifiers import Setting, TrainingSet
 from haulcast.ml.ledger import Entry, FitLedger
 from haulcast.ml.scoring import THRESHOLD, probability_of_one
 from haulcast.ml.splits import rank_in_class, stratified_fold
-from haulcast.runtime import CONCURRENT_ACTIONS, concurrently, output_folder
+from haulcast.runtime import concurrently, output_folder
 from haulcast.sources.versions import read_parts
 
 # Fold fits run side by side, so each can do with fewer and larger tasks than a fit that runs alone.
@@ -100,7 +99,7 @@ class CrossValidation:
         ]
         # Grids tend to end with their slowest settings. Starting those first keeps them from running on alone.
         trials.sort(key=lambda trial: -settings.index(trial[1][0]))
-        concurrently(self.spark, lambda trial: self._fit_and_record(*trial), trials, self._fits_at_once())
+        concurrently(self.spark, lambda trial: self._fit_and_record(*trial), trials, self.folds[0].train.fits_at_once())
         # Exact fractions, so that equal accuracies tie whatever the order of summing.
         means = [mean(Fraction(e.figures["right"], e.figures["rows"]) for e in self._entries(own)) for own in settings]
         return Search(settings, [float(accuracy) for accuracy in means], settings[means.index(max(means))])
@@ -128,11 +127,6 @@ class CrossValidation:
                 counts = predictions.selectExpr("count_if(prediction = label) AS `right`", "count(*) AS rows")
                 entry.figures.update(counts.collect()[0].asDict())
 
-    def _fits_at_once(self) -> int:
-        """Enough fits to keep the cores busy and no more, since each caches its own copy of its rows."""
-        tasks_per_fit = max(1, self.folds[0].train.rows.rdd.getNumPartitions())
-        return min(CONCURRENT_ACTIONS, math.ceil(2 * self.spark.sparkContext.defaultParallelism / tasks_per_fit))
-
 
 def _sharing_fits(settings: Sequence[Setting]) -> list[list[Setting]]:
     """The distinct settings in groups, each led by the one whose fit contains the models of the others."""

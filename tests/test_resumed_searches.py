@@ -4,10 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from haulcast.ml import tuning
-from haulcast.ml.classifiers import Boosting, Forest, Logistic, Setting
+from haulcast.ml.classifiers import Boosting, Forest, Logistic, Setting, TrainingSet
 from haulcast.ml.ledger import FitLedger, fingerprint
-from haulcast.ml.scoring import load_model, score
+from haulcast.ml.scoring import load_model, save_model, score
 from haulcast.plans import training
 from haulcast.plans.model_inputs import ModelInputs, model_inputs, stratified_folds
 from haulcast.sources.tables import scan_table
@@ -16,6 +15,7 @@ from tests import brute_force
 from tests.support import data_dir, rows
 
 DRAWN_BOOSTING = Boosting(depth=2, rate=0.3, row_share=0.7, feature_share=0.5, seed=3)
+SMALL_GROVES = Forest(depth=3, grove_trees=3, seed=3)
 STUMPS = Forest(depth=1).grid(trees=(1, 2, 3))
 
 
@@ -38,8 +38,9 @@ def fits(monkeypatch) -> list[Setting]:
     return finished
 
 
-def test_tree_counts_share_one_fit_for_each_fold_and_score_like_separate_fits(inputs, fits, tmp_path):
-    short, long = DRAWN_BOOSTING.grid(trees=(3, 7))
+@pytest.mark.parametrize("family", [DRAWN_BOOSTING, SMALL_GROVES])
+def test_tree_counts_share_one_fit_for_each_fold_and_score_like_separate_fits(inputs, fits, tmp_path, family):
+    short, long = family.grid(trees=(3, 7))
     staged, alone = (inputs.cross_validation(3, f"{tmp_path}/{name}", keep_predictions=True) for name in "ab")
     accuracies = staged.search([short, long]).accuracies
     assert fits == [long] * 3
@@ -53,15 +54,36 @@ def test_only_boosting_settings_that_differ_in_nothing_but_their_trees_share_a_f
     long = Boosting(trees=20)
     assert long.contains(Boosting(trees=10)) and not Boosting(trees=10).contains(long)
     assert not any(map(long.contains, [Boosting(trees=10, rate=0.2), Boosting(trees=10, seed=1), Forest(trees=10)]))
+
+
+def test_a_forest_is_cut_only_between_its_groves():
+    large = Forest(trees=120)
+    assert [trees for trees in range(1, 200) if large.contains(Forest(trees=trees))] == [50, 100, 120]
+    assert not any(map(large.contains, [Forest(trees=50, depth=3), Forest(trees=50, grove_trees=25), Logistic()]))
     assert not Forest(trees=20).contains(Forest(trees=10))
 
 
+def test_a_forest_of_groves_is_the_mean_of_different_trees_and_can_be_saved(spark, inputs, tmp_path):
+    train = inputs.train.laid_out()
+    forest = replace(SMALL_GROVES, trees=7).fit(train)
+    points = [row["features"] for row in train.rows.take(12)]
+    votes = np.array([[tree.predictProbability(point)[1] for point in points] for tree in forest.trees])
+    assert len(np.unique(votes, axis=0)) == 7
+    assert np.allclose([forest.predictProbability(point)[1] for point in points], votes.mean(axis=0))
+
+    save_model(spark, model := inputs.with_encoder(forest), str(tmp_path))
+    loaded = load_model(spark, str(tmp_path))
+    assert (loaded.stages[-1].getNumTrees, loaded.stages[-1].getMaxDepth()) == (7, 3)
+    before, after = (rows(score(own, inputs.trips)["unique_id", "probability"]) for own in (model, loaded))
+    assert before == after
+
+
 def test_a_stopped_search_repeats_no_finished_fit_and_picks_the_same_winner(inputs, fits, tmp_path, monkeypatch):
     whole = inputs.cross_validation(2, f"{tmp_path}/whole").search(STUMPS)
     del fits[:]
     with monkeypatch.context() as failing:
         fit = Setting.fit
-        failing.setattr(tuning, "CONCURRENT_ACTIONS", 1)
+        failing.setattr(TrainingSet, "fits_at_once", lambda train: 1)
         failing.setattr(Setting, "fit", lambda setting, train: fit(setting, train) if len(fits) < 4 else 1 / 0)
         with pytest.raises(ZeroDivisionError):
             inputs.cross_validation(2, f"{tmp_path}/stopped").search(STUMPS)
