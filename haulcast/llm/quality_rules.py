@@ -180,24 +180,38 @@ class QualityRules:
 
 
 def _repeated_words(words: Column, width: int) -> Column:
-    """How many words lie in a window that occurs more than once. Only texts that have such a window are sorted."""
+    """How many words lie in a window that occurs more than once.
 
-    def covered(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        starts = _once(F.sort_array(placed), _starts_of_repeats)
-        has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeats, _once(starts, lambda found: _span_of(found, width))).otherwise(0)
+    Equal windows agree on a hash of every other word. Only the few that do are spelt out and compared in full.
+    """
+
+    def probe(start: Column) -> Column:
+        return F.xxhash64(*(words[start + ahead] for ahead in range(0, width, 2)))
+
+    def spelt(start: Column) -> Column:
+        return F.array_join(F.slice(words, start + 1, width), " ")
+
+    suspects = _repeating(F.sequence(F.lit(0), F.size(words) - width), probe)
+    starts = _once(suspects, lambda found: _repeating(found, spelt))
+    return F.when(F.size(words) > width, _once(starts, lambda found: _span_of(found, width))).otherwise(0)
+
+
+def _repeating(starts: Column, key: Callable[[Column], Column]) -> Column:
+    """Those ``starts``, ascending, whose ``key`` another one has too. They are sorted only if there are any."""
+
+    def among(keys: Column) -> Column:
+        placed = F.zip_with(keys, starts, lambda own, start: F.struct(own.alias("key"), start.alias("start")))
+        all_differ = F.size(F.array_distinct(keys)) == F.size(keys)
+        return F.when(all_differ, F.array()).otherwise(_once(F.sort_array(placed), _starts_of_twins))
 
-    firsts = F.sequence(F.lit(1), F.size(words) - width + 1)
-    windows = F.transform(firsts, lambda first: F.concat_ws(" ", F.slice(words, first, width)))
-    return F.when(F.size(words) > width, _once(windows, covered)).otherwise(0)
+    return _once(F.transform(starts, key), among)
 
 
-def _starts_of_repeats(ordered: Column) -> Column:
-    """The ascending starts of those sorted windows that equal a neighbour."""
+def _starts_of_twins(ordered: Column) -> Column:
+    """The ascending starts of those sorted keys that equal a neighbour."""
 
     def has_twin(own: Column, at: Column) -> Column:
-        return own["window"].isin(F.get(ordered, at - 1)["window"], F.get(ordered, at + 1)["window"])
+        return own["key"].isin(F.get(ordered, at - 1)["key"], F.get(ordered, at + 1)["key"])
 
     return F.sort_array(F.filter(ordered, has_twin)["start"])
 

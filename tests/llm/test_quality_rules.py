@@ -49,6 +49,22 @@ def test_counts_agree_with_plain_ones_on_odd_rows(table):
     assert Counter(rows(report.select("doc_id", *COUNTS))) == Counter((n, *plain_counts(text)) for n, text in data)
 
 
+def test_windows_that_differ_in_any_one_word_are_no_repeats(table):
+    window = "a b c d e f g h"
+    texts = [f"{window} {window.replace(word, 'other')}" for word in window.split()] + [f"{window} {window}"]
+    report = QualityRules().report(table(enumerate(texts), DOCS))
+    assert [count for _, count in rows(report["doc_id", "n_repeat_words"])] == [0] * 8 + [16]
+
+
+def test_a_stream_is_filtered_like_a_table(spark, table, tmp_path):
+    docs = table(enumerate([sentences(1, 100), sentences(2, 5), None, sentences(3, 30) * 3]), DOCS)
+    docs.write.parquet(f"{tmp_path}/arrived")
+    kept = QualityRules().keep_good(spark.readStream.schema(docs.schema).parquet(f"{tmp_path}/arrived"))
+    writer = kept.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/progress")
+    writer.start(f"{tmp_path}/kept").awaitTermination()
+    assert rows(spark.read.parquet(f"{tmp_path}/kept")) == [(0, sentences(1, 100))]
+
+
 def test_each_rule_rejects_its_kind_of_text(table):
     # Made up for the test: one text that breaks each rule alone.
     good, lines = sentences(1, 100), [sentences(seed, 10) for seed in range(10)]
