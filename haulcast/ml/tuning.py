@@ -12,6 +12,7 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from statistics import mean
 
 from pyspark.ml import Model
@@ -21,7 +22,7 @@ from haulcast.ml.classifiers import Setting, TrainingSet
 from haulcast.ml.ledger import Entry, FitLedger
 from haulcast.ml.scoring import THRESHOLD, probability_of_one
 from haulcast.ml.splits import rank_in_class, stratified_fold
-from haulcast.runtime import concurrently, output_folder
+from haulcast.runtime import concurrently, on_demand, output_folder, together
 from haulcast.sources.versions import read_parts
 
 # Fold fits run side by side, so each can do with fewer and larger tasks than a fit that runs alone.
@@ -31,12 +32,17 @@ _PREDICTIONS = "id bigint, fold int, label int, probability double, prediction i
 
 @dataclass(frozen=True)
 class Fold:
-    """The rows to fit on, and the held-out rows to score."""
+    """The held-out rows to score, and a way to ``prepare`` all others."""
 
     number: int
-    train: TrainingSet
+    prepare: Callable[[], TrainingSet]
     held_out: DataFrame
 
+    @property
+    def train(self) -> TrainingSet:
+        """The rows to fit on."""
+        return self.prepare()
+
 
 @dataclass(frozen=True)
 class Search:
@@ -52,10 +58,10 @@ class CrossValidation:
 
     ``resample`` is applied to the rows of each fit separately. Synthetic points are therefore never
     made from held-out rows, and never scored. Without it, all folds read one stored copy of the rows.
-    ``train`` holds all rows, prepared in the same way, for refitting the best setting.
 
     Fits that the ``ledger`` already has are not made again, so its context must stand for the rows and for
-    ``resample``. With ``keep_predictions``, it also keeps what each fit says about every held-out row.
+    ``resample``. With ``keep_predictions``, it also keeps what each fit says about every held-out row. Rows are
+    resampled only when a fit needs them, so a resumed search does not do that again for a finished fold.
     """
 
     def __init__(
@@ -85,9 +91,14 @@ class CrossValidation:
             rest = TrainingSet(assigned.where(f"fold != {held_out}"), sizes)
             return resample(rest).laid_out(_FOLD_ROWS_PER_TASK) if resample else rest
 
-        self.train, *parts = concurrently(self.spark, without, [None, *occupied])
+        self._whole, *parts = (on_demand(partial(without, held_out)) for held_out in [None, *occupied])
         self.folds = [Fold(fold, part, assigned.where(f"fold = {fold}")) for fold, part in zip(occupied, parts)]
 
+    @property
+    def train(self) -> TrainingSet:
+        """All rows, prepared like those of the folds, for refitting the best setting."""
+        return self._whole()
+
     def search(self, settings: Sequence[Setting]) -> Search:
         """Score every setting by mean fold accuracy, making only the fits that are missing. The earliest wins ties."""
         if not settings:
@@ -99,7 +110,10 @@ class CrossValidation:
         ]
         # Grids tend to end with their slowest settings. Starting those first keeps them from running on alone.
         trials.sort(key=lambda trial: -settings.index(trial[1][0]))
-        concurrently(self.spark, lambda trial: self._fit_and_record(*trial), trials, self.folds[0].train.fits_at_once())
+        if trials:
+            # A refit follows, so its rows are prepared alongside.
+            first, *_ = together(self.spark, *dict.fromkeys(fold.prepare for fold, _ in trials), self._whole)
+            concurrently(self.spark, lambda trial: self._fit_and_record(*trial), trials, first.fits_at_once())
         # Exact fractions, so that equal accuracies tie whatever the order of summing.
         means = [mean(Fraction(e.figures["right"], e.figures["rows"]) for e in self._entries(own)) for own in settings]
         return Search(settings, [float(accuracy) for accuracy in means], settings[means.index(max(means))])

@@ -1,7 +1,8 @@
 """Jobs that train, tune, compare and apply the delay models.
 
 Every search keeps its finished fits in a ``ledger`` under the output folder. Run again with the same folder, it makes
-only the fits that are missing, whether it was stopped or its grid has grown.
+only the fits that are missing, whether it was stopped or its grid has grown. The three single-model grid searches
+save no model, so they refit their winner each time.
 """
 
 from __future__ import annotations

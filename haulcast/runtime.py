@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import sys
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import cache, reduce
 from typing import TypeVar
 
 import pyarrow as pa
@@ -86,6 +87,17 @@ def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     return concurrently(spark, lambda action: action(), actions)
 
 
+def on_demand(compute: Callable[[], Result]) -> Callable[[], Result]:
+    """Compute a result when it is first asked for. Threads that ask meanwhile wait for it and share it."""
+    lock, cached = threading.Lock(), cache(compute)
+
+    def result() -> Result:
+        with lock:
+            return cached()
+
+    return result
+
+
 def collect_bounded(df: DataFrame, limit: int, what: str) -> pa.Table:
     """Fetch a result that must be small. A larger one is an error and is never cut short."""
     table = df.limit(limit + 1).toArrow()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from haulcast.ml.classifiers import Boosting, Forest, Logistic, Setting, TrainingSet
 from haulcast.ml.ledger import FitLedger, fingerprint
 from haulcast.ml.scoring import load_model, save_model, score
+from haulcast.ml.tuning import CrossValidation
 from haulcast.plans import training
 from haulcast.plans.model_inputs import ModelInputs, model_inputs, stratified_folds
 from haulcast.sources.tables import scan_table
@@ -92,6 +93,27 @@ def test_a_stopped_search_repeats_no_finished_fit_and_picks_the_same_winner(inpu
     assert len(fits) == 6
 
 
+def test_rows_are_resampled_once_for_all_searches_and_not_for_finished_folds(spark, inputs, tmp_path):
+    ledger, resampled = FitLedger(spark, str(tmp_path)), []
+
+    def noted(train: TrainingSet) -> TrainingSet:
+        resampled.append(len(train))
+        return train
+
+    validation = CrossValidation(inputs.train, 2, noted, ledger)
+    validation.search(STUMPS[:1])
+    search = validation.search(STUMPS[:2])
+    assert len(resampled) == 3
+
+    del resampled[:]
+    resumed = CrossValidation(inputs.train, 2, noted, ledger)
+    assert resumed.search(STUMPS[:2]) == search and not resampled
+    with resumed.ledger.record(STUMPS[2], 0) as entry:
+        entry.figures.update(right=1, rows=2)
+    resumed.search(STUMPS)
+    assert sorted(resampled) == [resumed.folds[0].held_out.count(), len(inputs.train)]
+
+
 def test_no_fit_is_reused_for_other_data_seeds_or_folds(spark, inputs, fits, tmp_path):
     trips = scan_table(spark, data_dir("sf0.001"), "training_trips")
     first = inputs.train.rows.agg(F.min("id")).first()[0]

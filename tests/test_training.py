@@ -130,6 +130,7 @@ def test_each_fit_resamples_only_its_own_rows(inputs):
         return train
 
     validation = CrossValidation(inputs.train, 3, note_rows)
+    validation.search([Forest(trees=1, depth=1)])
     everything = max(seen, key=len)
     held_out = [{trip for (trip,) in fold.held_out.select("id").collect()} for fold in validation.folds]
     assert len(everything) == len(inputs.train) == sum(map(len, held_out))
