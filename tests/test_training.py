@@ -10,6 +10,7 @@ from haulcast.ml.features import FeatureEncoder
 from haulcast.ml.scoring import load_model, save_model, score
 from haulcast.ml.tracking import RunLog, best_runs, compare_runs
 from haulcast.ml.tuning import CrossValidation
+from haulcast.operators.tally import Tally
 from haulcast.plans import training
 from haulcast.plans.model_inputs import ModelInputs, model_inputs
 from haulcast.sources.tables import scan_table
@@ -275,3 +276,10 @@ def test_a_logistic_model_takes_over_ten_thousand_text_values(spark):
 def test_a_logistic_fit_that_stops_early_says_so(inputs):
     with pytest.warns(UserWarning, match="not converged"):
         Logistic(max_iterations=2).fit(inputs.train)
+
+
+@pytest.mark.parametrize("setting", [Logistic(c=0.01), Forest(trees=2, depth=1)])
+def test_a_model_scores_in_a_session_that_has_observed_metrics(spark, inputs, setting):
+    assert Tally(spark.range(3)).watched.count() == 3
+    train = inputs.train.laid_out()
+    assert len(setting.fit(train).transform(train.rows).select("prediction").collect()) == len(train)
