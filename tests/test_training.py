@@ -283,3 +283,10 @@ def test_a_model_scores_in_a_session_that_has_observed_metrics(spark, inputs, se
     assert Tally(spark.range(3)).watched.count() == 3
     train = inputs.train.laid_out()
     assert len(setting.fit(train).transform(train.rows).select("prediction").collect()) == len(train)
+
+
+def test_millions_of_rows_are_fitted_in_few_tasks_of_bounded_size(inputs):
+    def parts(size: int) -> int:
+        return replace(inputs.train, class_sizes={0: size}).laid_out().rows.rdd.getNumPartitions()
+
+    assert (parts(2_000_000), parts(5_000_000)) == (12, 20)
