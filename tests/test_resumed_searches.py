@@ -172,3 +172,9 @@ def test_the_tree_count_search_forecasts_every_train_trip_saves_its_winners_and_
 
     del fits[:]
     assert rows(training.tree_count_search(spark, folder, output, *grids)) == rows(result) and not fits
+
+
+def test_fold_fits_fill_the_cores_by_running_side_by_side_in_few_tasks(spark, inputs, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
+    fold = CrossValidation(replace(inputs.train, class_sizes={0: 140_000, 1: 50_000}), 5).folds[0].train
+    assert (fold.rows.rdd.getNumPartitions(), fold.fits_at_once()) == (2, 12)
