@@ -1,3 +1,4 @@
+import time
 from dataclasses import replace
 
 import numpy as np
@@ -10,6 +11,7 @@ from haulcast.ml.scoring import load_model, save_model, score
 from haulcast.ml.tuning import CrossValidation
 from haulcast.plans import training
 from haulcast.plans.model_inputs import ModelInputs, model_inputs, stratified_folds
+from haulcast.runtime import concurrently
 from haulcast.sources.tables import scan_table
 from haulcast.sources.versions import read_published
 from tests import brute_force
@@ -178,3 +180,20 @@ def test_fold_fits_fill_the_cores_by_running_side_by_side_in_few_tasks(spark, in
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
     fold = CrossValidation(replace(inputs.train, class_sizes={0: 140_000, 1: 50_000}), 5).folds[0].train
     assert (fold.rows.rdd.getNumPartitions(), fold.fits_at_once()) == (2, 12)
+
+
+def test_searches_side_by_side_share_the_limit_on_fits(spark, inputs, monkeypatch):
+    validation, running, seen = CrossValidation(inputs.train, 2), [], []
+    model = STUMPS[0].fit(validation.train)
+
+    def slow_fit(setting, train):
+        running.append(setting)
+        time.sleep(0.5)
+        seen.append(len(running))
+        running.remove(setting)
+        return model
+
+    monkeypatch.setattr(TrainingSet, "fits_at_once", lambda train: 1)
+    monkeypatch.setattr(Setting, "fit", slow_fit)
+    concurrently(spark, lambda setting: validation.search([setting]), STUMPS[0].grid(seed=(1, 2, 3)))
+    assert seen == [1] * 6
