@@ -158,3 +158,11 @@ def test_the_neighbours_of_late_trips_are_those_of_a_full_scan(spark, rough_data
     trips, ranks, others, lengths = map(np.array, zip(*rows(found)))
     assert np.array_equal(trips, np.repeat(late.index, 5)) and np.array_equal(ranks, np.tile(range(1, 6), len(late)))
     assert np.array_equal(others, late.index[nearest.ravel()]) and np.allclose(lengths, apart.ravel(), atol=0)
+
+
+def test_indicators_travel_as_bits_and_no_value_changes():
+    chance = np.random.default_rng(4)
+    vectors = np.hstack([chance.normal(size=(50, 27)), chance.random((50, 140)) < 0.05])
+    vectors[0], vectors[1] = 0, 1
+    packed = neighbour_join._pack(vectors)
+    assert packed.nbytes < vectors.nbytes / 5 and np.array_equal(neighbour_join._unpack(packed, 167), vectors)
