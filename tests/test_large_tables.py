@@ -1,10 +1,14 @@
 """How often large tables are shuffled, and into how many tasks."""
 
 import math
+from functools import partial
 
 from haulcast import runtime
 from haulcast.operators.dedupe import distinct_rows
-from tests.support import physical_plan, rows
+from haulcast.plans.feature_tables import publish_cleaned
+from haulcast.sources import keyed_table
+from haulcast.sources.tables import scan_table
+from tests.support import data_dir, physical_plan, rows
 
 
 def test_distinct_rows_are_grouped_in_as_many_tasks_as_their_size_needs(table, monkeypatch):
@@ -14,3 +18,14 @@ def test_distinct_rows_are_grouped_in_as_many_tasks_as_their_size_needs(table, m
     distinct = distinct_rows(readings, "id")
     assert physical_plan(distinct).count("Exchange") == 1 and distinct.rdd.getNumPartitions() > 30
     assert distinct.columns == readings.columns and rows(distinct.select("id")) == [(0,), (2,), (4,), (6,), (8,)]
+
+
+def test_a_cleaned_table_is_shuffled_once_to_number_it_and_once_to_publish_it(
+    spark, stored_plans, monkeypatch, tmp_path
+):
+    monkeypatch.setattr(keyed_table, "shuffle_partitions", lambda _: 200)
+    monkeypatch.setattr(keyed_table, "_FEWEST_BUCKETS", 3)
+    raw = partial(scan_table, spark, data_dir("sf0.001"))
+    published = publish_cleaned(spark, raw, str(tmp_path), ["traffic"])["traffic"].read()
+    assert stored_plans[-1].count("Exchange hashpartitioning") == 2
+    assert rows(published.select("row_index")) == [(index,) for index in range(raw("traffic").count())]
