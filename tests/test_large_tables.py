@@ -1,11 +1,14 @@
 """How often large tables are shuffled, and into how many tasks."""
 
 import math
+import re
 from functools import partial
 
 from haulcast import runtime
 from haulcast.operators.dedupe import distinct_rows
 from haulcast.plans.feature_tables import publish_cleaned
+from haulcast.plans.recipes import cleaned_tables
+from haulcast.plans.trip_features import PER_TRIP, summarize_route_traffic
 from haulcast.sources import keyed_table
 from haulcast.sources.tables import scan_table
 from tests.support import data_dir, physical_plan, rows
@@ -29,3 +32,9 @@ def test_a_cleaned_table_is_shuffled_once_to_number_it_and_once_to_publish_it(
     published = publish_cleaned(spark, raw, str(tmp_path), ["traffic"])["traffic"].read()
     assert stored_plans[-1].count("Exchange hashpartitioning") == 2
     assert rows(published.select("row_index")) == [(index,) for index in range(raw("traffic").count())]
+
+
+def test_traffic_is_made_distinct_pooled_and_joined_in_one_shuffle(spark, without_broadcasts):
+    trips, traffic = cleaned_tables(spark, data_dir("sf0.001"), ["truck_schedule", "traffic"]).values()
+    plan = physical_plan(summarize_route_traffic(trips, traffic, PER_TRIP))
+    assert len(re.findall(r"Exchange hashpartitioning.*(datetime|_key_1)#", plan)) == 1
