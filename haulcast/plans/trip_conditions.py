@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulcast.functions.timestamps import DAY
+from haulcast.functions.timestamps import DAY, HOUR, floor_time
 from haulcast.ml.encoding import Vocabulary
 from haulcast.ml.scaling import fit_scales, standardize
 from haulcast.operators.aggregates import mean_then_mode, totals_so_far
@@ -20,7 +20,7 @@ from haulcast.operators.imputation import impute_mode
 from haulcast.operators.joins import equi_join
 from haulcast.operators.time_joins import interval_join
 from haulcast.plans.recipes import TRIP_SPAN, cleaned_tables
-from haulcast.runtime import materialize
+from haulcast.runtime import in_bounded_tasks, materialize
 from haulcast.schemas import LABEL, RAW_COLUMNS, ROW_ID
 from haulcast.sources.tables import read_table
 
@@ -29,6 +29,7 @@ TRAFFIC_CLASSES = ("Low", "Medium", "High")
 WEATHER_WORST_FIRST = ("Bad", "Average", "Good")
 
 _TRIP = tuple(RAW_COLUMNS["truck_schedule"])
+_ROUTE_SHIFT = ("route_id", "_shift")
 
 
 def traffic_sightings(traffic: DataFrame) -> DataFrame:
@@ -43,7 +44,8 @@ def traffic_sightings(traffic: DataFrame) -> DataFrame:
 
 def moments_under_way(trips: DataFrame, moments: DataFrame) -> DataFrame:
     """Repeat trips for each distinct row of ``moments`` on their route with a ``datetime`` strictly under way."""
-    return interval_join(trips, moments.distinct(), ["route_id"], TRIP_SPAN, "datetime", closed=False)
+    distinct = in_bounded_tasks(_with_shift(moments), *_ROUTE_SHIFT).distinct()
+    return interval_join(trips, distinct, ["route_id"], TRIP_SPAN, "datetime", closed=False).drop("_shift")
 
 
 def mean_distinct_traffic(trips: DataFrame, traffic: DataFrame) -> DataFrame:
@@ -53,13 +55,12 @@ def mean_distinct_traffic(trips: DataFrame, traffic: DataFrame) -> DataFrame:
     running total, up to its departure, of the readings ordered by their previous time.
     """
     moment = ["route_id", "accident", "datetime"]
-    news = materialize(
-        traffic_sightings(traffic.where("accident IS NOT NULL"))
-        .groupBy(*moment, F.col("previous").alias("departure_date"))
-        .agg(F.expr("sum(no_of_vehicles) AS total"), F.expr("count(*) AS n"))
-    )
+    readings = drop_incomplete(traffic.select(*moment, "no_of_vehicles"))
+    amounts = "no_of_vehicles AS total", "1L AS n"
+    news = traffic_sightings(readings).selectExpr(*moment, "previous AS departure_date", *amounts)
+    met = moments_under_way(trips, readings.select(*moment))
     return (
-        totals_so_far(moments_under_way(trips, news.select(*moment)), news, moment, "departure_date")
+        totals_so_far(_with_shift(met), _with_shift(news), [*moment, "_shift"], "departure_date", _ROUTE_SHIFT)
         .where("n IS NOT NULL")
         .groupBy(*trips.columns, "accident")
         .agg(F.expr("sum(total) / sum(n) AS no_of_vehicles"))
@@ -120,6 +121,11 @@ def decisive_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return _decisive_weather(met.drop("date").distinct()).distinct()
 
 
+def _with_shift(rows: DataFrame) -> DataFrame:
+    """Rows shuffled by route and ``_shift`` stay beside their like, so they compress well and add up early."""
+    return rows.withColumn("_shift", floor_time("datetime", 12 * HOUR))
+
+
 def _decisive_weather(rows: DataFrame) -> DataFrame:
     order = ["truck_id", "route_id", LABEL, "weather_category"]
     return priority_category(rows, TRIP_SPAN, "weather_category", LABEL, WEATHER_WORST_FIRST, order)

@@ -8,6 +8,7 @@ from haulcast import runtime
 from haulcast.operators.dedupe import distinct_rows
 from haulcast.plans.feature_tables import publish_cleaned
 from haulcast.plans.recipes import cleaned_tables
+from haulcast.plans.trip_conditions import mean_distinct_traffic
 from haulcast.plans.trip_features import PER_TRIP, summarize_route_traffic
 from haulcast.sources import keyed_table
 from haulcast.sources.tables import scan_table
@@ -38,3 +39,9 @@ def test_traffic_is_made_distinct_pooled_and_joined_in_one_shuffle(spark, withou
     trips, traffic = cleaned_tables(spark, data_dir("sf0.001"), ["truck_schedule", "traffic"]).values()
     plan = physical_plan(summarize_route_traffic(trips, traffic, PER_TRIP))
     assert len(re.findall(r"Exchange hashpartitioning.*(datetime|_key_1)#", plan)) == 1
+
+
+def test_running_totals_take_the_sightings_without_grouping_or_storing_them(spark, stored_plans, without_broadcasts):
+    trips, traffic = cleaned_tables(spark, data_dir("sf0.001"), ["truck_schedule", "traffic"]).values()
+    plan = physical_plan(mean_distinct_traffic(trips, traffic))
+    assert not stored_plans and not re.search(r"Exchange hashpartitioning.*previous#", plan)
