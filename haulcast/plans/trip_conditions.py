@@ -30,6 +30,7 @@ WEATHER_WORST_FIRST = ("Bad", "Average", "Good")
 
 _TRIP = tuple(RAW_COLUMNS["truck_schedule"])
 _ROUTE_SHIFT = ("route_id", "_shift")
+_PARTS_PER_ROUTE = 64
 
 
 def traffic_sightings(traffic: DataFrame) -> DataFrame:
@@ -38,8 +39,15 @@ def traffic_sightings(traffic: DataFrame) -> DataFrame:
     Such a reading is new to a trip exactly if that previous time is not after the departure.
     """
     readings = traffic.select("route_id", "accident", "no_of_vehicles", "datetime")
-    previous = "lag(datetime) OVER (PARTITION BY route_id, accident, no_of_vehicles ORDER BY datetime) AS previous"
-    return drop_incomplete(readings, ["route_id", "no_of_vehicles", "datetime"]).distinct().selectExpr("*", previous)
+    timed = drop_incomplete(readings, ["route_id", "no_of_vehicles", "datetime"])
+    # A few parts for each route spread a busy one, and still leave a task runs of similar rows, which compress well.
+    parted = timed.withColumn("_part", F.pmod(F.hash("no_of_vehicles"), _PARTS_PER_ROUTE))
+    same_values = "PARTITION BY route_id, _part, accident, no_of_vehicles ORDER BY datetime"
+    return (
+        in_bounded_tasks(parted, "route_id", "_part")
+        .selectExpr(*readings.columns, f"lag(datetime) OVER ({same_values}) AS previous")
+        .where("previous IS DISTINCT FROM datetime")
+    )
 
 
 def moments_under_way(trips: DataFrame, moments: DataFrame) -> DataFrame:

@@ -8,11 +8,11 @@ from haulcast import runtime
 from haulcast.operators.dedupe import distinct_rows
 from haulcast.plans.feature_tables import publish_cleaned
 from haulcast.plans.recipes import cleaned_tables
-from haulcast.plans.trip_conditions import mean_distinct_traffic
+from haulcast.plans.trip_conditions import mean_distinct_traffic, traffic_sightings
 from haulcast.plans.trip_features import PER_TRIP, summarize_route_traffic
 from haulcast.sources import keyed_table
 from haulcast.sources.tables import scan_table
-from tests.support import data_dir, physical_plan, rows
+from tests.support import at, data_dir, physical_plan, rows
 
 
 def test_distinct_rows_are_grouped_in_as_many_tasks_as_their_size_needs(table, monkeypatch):
@@ -45,3 +45,12 @@ def test_running_totals_take_the_sightings_without_grouping_or_storing_them(spar
     trips, traffic = cleaned_tables(spark, data_dir("sf0.001"), ["truck_schedule", "traffic"]).values()
     plan = physical_plan(mean_distinct_traffic(trips, traffic))
     assert not stored_plans and not re.search(r"Exchange hashpartitioning.*previous#", plan)
+
+
+def test_repeated_sightings_go_in_the_shuffle_that_finds_their_previous_times(table):
+    readings = [("r", 0, 7.0, at(time)) for time in ("01:00", "01:00", "02:00", "02:00", "02:00")]
+    found = traffic_sightings(
+        table(readings, "route_id string, accident int, no_of_vehicles double, datetime timestamp_ntz")
+    )
+    assert physical_plan(found).count("Exchange") == 1
+    assert rows(found.select("datetime", "previous")) == [(at("01:00"), None), (at("02:00"), at("01:00"))]
