@@ -1,13 +1,17 @@
 """Fits in blocks, on small made-up sets that are treated as large."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark import RDD
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 
 from haulcast.ml import classifiers
-from haulcast.ml.classifiers import Logistic, TrainingSet
+from haulcast.ml.bins import Bins
+from haulcast.ml.block_forest import Grower
+from haulcast.ml.classifiers import Forest, Logistic, TrainingSet
 from haulcast.ml.scoring import probability_of_one
 from haulcast.ml.tuning import CrossValidation
 from haulcast.plans.training import LOGISTIC_GRID
@@ -85,3 +89,50 @@ def test_a_logistic_model_in_blocks_is_saved_and_scores_like_that_of_spark_ml(tr
 def test_a_logistic_fit_in_blocks_that_stops_early_says_so(train, in_blocks):
     with pytest.warns(UserWarning, match="not converged"):
         Logistic(max_iterations=2).fit(train)
+
+
+def test_every_split_in_blocks_has_the_highest_gini_gain_that_its_leaf_size_allows(train, points):
+    labels, features = points
+    grower = Grower(Bins.of(train.rows, SIZE, 0), np.array([1.0, 2.0]), features.shape[1], [1, 60], 1.0, 0)
+    [(levels, _)] = grower.grow(train.rows, [0], 5).values()
+    bins, draws = grower.bins.place(features), grower._block([0], np.arange(SIZE), labels, features)[-1][0].astype(int)
+    assert (draws.mean(), draws.var()) == pytest.approx((1, 1), abs=0.1)
+
+    def impurity(times: np.ndarray) -> float:
+        zeros, ones = times @ (1 - labels), 2 * times @ labels
+        return zeros * ones / (zeros + ones)
+
+    def check(variant: int, level: int, place: int, times: np.ndarray) -> None:
+        node = levels[level][variant, place]
+        assert node["share"] == pytest.approx(2 * times @ labels / (times @ (1 + labels)))
+        if level == 5:
+            return
+        lefts = {(at, cut): times * (own <= cut) for at, own in enumerate(bins.T) for cut in range(own.max())}
+        sides = {split: (left, times - left) for split, left in lefts.items()}
+        allowed = {split: own for split, own in sides.items() if np.sum(own, 1).min() >= grower.min_leaf_rows[variant]}
+        lowest = min([impurity(times), *(sum(map(impurity, own)) for own in allowed.values())])
+        chosen = allowed[node["feature"], node["cut"]] if node["left"] >= 0 else ()
+        assert sum(map(impurity, chosen or [times])) == pytest.approx(lowest)
+        for child, own in enumerate(chosen, node["left"]):
+            check(variant, level + 1, child, own)
+
+    for variant in (0, 1):
+        check(variant, 0, 0, draws)
+
+
+def test_forests_that_share_passes_equal_separate_fits_on_another_layout(train, in_blocks):
+    first, *others = grid = Forest(trees=3, depth=5, row_share=0.8).grid(min_leaf_rows=(1, 2, 40))
+    found = [rows(model.trees) for model in first.fit_with(others, train)]
+    shuffled = replace(train, rows=train.rows.repartition(3))
+    assert found[0] != found[1] != found[2] and found == [rows(setting.fit(shuffled).trees) for setting in grid]
+
+
+def test_a_forest_grid_takes_one_pass_for_a_level_and_scores_like_spark_ml(train, monkeypatch):
+    grid = Forest(trees=50, depth=5, class_weight="balanced").grid(min_leaf_rows=(1, 2))
+    expected = probabilities(grid[0].fit(train), train)
+    monkeypatch.setattr(classifiers, "BLOCK_FIT_ROWS", 1)
+    assert np.abs(probabilities(grid[0].fit(train), train) - expected).mean() < 0.04
+    passes = counted_calls(monkeypatch, RDD, "partitionBy")
+    single_fits = counted_calls(monkeypatch, RandomForestClassifier, "fit")
+    assert min(CrossValidation(train, 2).search(grid).accuracies) > 0.7
+    assert not single_fits and len(passes) == 2 * 5
