@@ -5,13 +5,14 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark import RDD
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, RandomForestClassifier
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, LogisticRegressionModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 
 from haulcast.ml import classifiers
 from haulcast.ml.bins import Bins
 from haulcast.ml.block_forest import Grower
-from haulcast.ml.classifiers import Forest, Logistic, TrainingSet
+from haulcast.ml.classifiers import Boosting, Forest, Logistic, TrainingSet
 from haulcast.ml.scoring import probability_of_one
 from haulcast.ml.tuning import CrossValidation
 from haulcast.plans.training import LOGISTIC_GRID
@@ -136,3 +137,23 @@ def test_a_forest_grid_takes_one_pass_for_a_level_and_scores_like_spark_ml(train
     single_fits = counted_calls(monkeypatch, RandomForestClassifier, "fit")
     assert min(CrossValidation(train, 2).search(grid).accuracies) > 0.7
     assert not single_fits and len(passes) == 2 * 5
+
+
+def test_boosting_in_blocks_equals_spark_ml_where_nothing_is_drawn(table, points, monkeypatch, tmp_path):
+    coarse = training_set(table, points[0], np.round(2 * points[1]))
+    setting = Boosting(trees=12, depth=2, rate=0.3, min_leaf_rows=5, class_weight="balanced")
+    shorter, expected = replace(setting, trees=4), setting.fit(coarse)
+    monkeypatch.setattr(classifiers, "BLOCK_FIT_ROWS", 1)
+    PipelineModel(replace(setting, rate=0.1).fit_with([setting], coarse)[1:]).save(f"{tmp_path}/model")
+    [found] = PipelineModel.load(f"{tmp_path}/model").stages
+    for own in (setting, shorter):
+        scores = [probabilities(own.cut_from(model), coarse) for model in (found, expected)]
+        assert np.allclose(*scores, rtol=0, atol=1e-9)
+
+
+def test_boosting_rates_share_one_pass_for_a_level(train, in_blocks, monkeypatch):
+    grid = Boosting(trees=3, depth=2, row_share=0.8, feature_share=0.8).grid(rate=(0.05, 0.1))
+    passes = counted_calls(monkeypatch, RDD, "treeReduce")
+    single_fits = counted_calls(monkeypatch, GBTClassifier, "fit")
+    assert min(CrossValidation(train, 2).search(grid).accuracies) > 0.7
+    assert not single_fits and len(passes) == 2 * 3 * 2
