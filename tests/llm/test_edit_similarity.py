@@ -1,9 +1,13 @@
+import random
 from fractions import Fraction
 
 from pyspark.sql import functions as F
 
 from haulcast.llm import linking
 from haulcast.llm.edit_similarity import EditSimilarity, EditTest
+from tests.llm.support import prose
+from tests.llm.test_line_dedup import edit_distance
+from tests.support import rows
 
 
 def test_a_crowd_keeps_together_only_the_lines_that_are_worth_testing(table, monkeypatch):
@@ -18,3 +22,38 @@ def test_a_crowd_keeps_together_only_the_lines_that_are_worth_testing(table, mon
     described = EditTest(lines, EditSimilarity(Fraction(4, 5), reach=20)).describe(members)
     crowds = described.groupBy("pivot").agg(F.sort_array(F.collect_list("id"))).collect()
     assert sorted(ids for _, ids in crowds) == [[0, 3, 30, 34], [7, 31], [32, 33]]
+
+
+def garbled(line: str, share: float, seed: int) -> str:
+    """Made up for the tests: a copy in which characters were added and dropped at random places."""
+    chance = random.Random(seed)
+    letters = (chance.choice(["", f"{letter}é"]) if chance.random() < share else letter for letter in line)
+    return " ".join("".join(letters).split())
+
+
+def verdicts(table, pairs: list[tuple[str, str]], condition: str) -> list[bool]:
+    data = [(n, *((line, len(line), 0) for line in pair)) for n, pair in enumerate(pairs)]
+    line = "struct<line: string, length: int, sketch: long>"
+    return [verdict for _, verdict in rows(table(data, f"n int, a {line}, b {line}").selectExpr("n", condition))]
+
+
+def test_long_lines_with_shifting_edits_are_linked_without_their_whole_distance(table):
+    lines = [prose(words, words) for words in (100, 300, 5000)]
+    pairs = [(line, f"{prose(1, 5)} {garbled(line, 0.07, 0)}") for line in lines]
+    condition = EditSimilarity(Fraction(4, 5), reach=20).holds()
+    for whole in ("levenshtein(a.line", "levenshtein(reverse(a.line)"):
+        condition = condition.replace(whole, "levenshtein(string(raise_error('compared in full'))")
+    assert verdicts(table, pairs, condition) == [True] * 3
+
+
+def test_the_verdict_is_that_of_the_edit_distance_on_both_sides_of_the_threshold(table):
+    pairs = []
+    for seed in range(150):
+        line, share = prose(seed, 30 + 2 * seed), 0.1 + seed % 25 / 100
+        words, other = line.split(), prose(seed + 999, int(1.3 * share * line.count(" "))).split()
+        new_ends = other + words[len(other) :], words[: -len(other)] + other
+        copies = garbled(line, share, seed), *map(" ".join, new_ends)
+        pairs += [(line, copy) if seed % 2 else (copy, line) for copy in copies]
+    expected = [5 * edit_distance(a, b) <= max(len(a), len(b)) for a, b in pairs]
+    assert 100 < sum(expected) < len(pairs) - 100
+    assert verdicts(table, pairs, EditSimilarity(Fraction(4, 5), reach=20).holds()) == expected
