@@ -57,3 +57,39 @@ def test_the_verdict_is_that_of_the_edit_distance_on_both_sides_of_the_threshold
     expected = [5 * edit_distance(a, b) <= max(len(a), len(b)) for a, b in pairs]
     assert 100 < sum(expected) < len(pairs) - 100
     assert verdicts(table, pairs, EditSimilarity(Fraction(4, 5), reach=20).holds()) == expected
+
+
+def test_lines_that_only_share_a_passage_are_rejected_without_their_whole_distance(table):
+    passage = prose(0, 8)
+    pairs = [[f"{passage} {prose(size + n, size)}"[:size] for n in range(2)] for size in (400, 1500, 6000)]
+    condition = EditSimilarity(Fraction(4, 5), reach=20).holds()
+    for whole in ("levenshtein(a.line", "levenshtein(reverse(a.line)"):
+        condition = condition.replace(whole, "levenshtein(string(raise_error('compared in full'))")
+    assert verdicts(table, pairs, condition) == [False] * 3
+
+
+def test_missing_runs_never_reject_a_similar_pair(table):
+    # Made up for the test: copies with exactly the allowed edits, spread out or shifting the line as far as they can.
+    pairs = []
+    for first in (0x100, 0x4E00, 0x20000):
+        for size in range(20, 140):
+            line, edits = "".join(map(chr, range(first, first + size))), size // 5
+            spread = ["".join(new if at % 5 == 4 else old for at, old in enumerate(line)) for new in ("", "x")]
+            dense = "".join("x" if at % 2 and at < 2 * edits else old for at, old in enumerate(line))
+            copies = *spread, dense, line[edits:], line[:-edits], line[edits // 2 :] + "x" * (edits // 2)
+            pairs += [pair for copy in copies for pair in ((line, copy), (copy, line))]
+    assert all(5 * edit_distance(a, b) <= max(len(a), len(b)) for a, b in pairs)
+    assert set(verdicts(table, pairs, EditSimilarity(Fraction(4, 5), reach=20).too_many_runs_are_missing())) == {False}
+
+
+def test_lines_with_long_shared_ends_are_judged_by_what_lies_between(table):
+    # Made up for the test: with two letters, no bound can tell how far apart the middles are.
+    pairs = []
+    for size in range(100, 700, 10):
+        head, tail, *middles = (prose(size + n, size, "aé").replace(" ", "")[:size] for n in range(4))
+        for start, end in ((head, ""), ("", tail), (head, tail[:40])):
+            pairs.append([f"{start}{middle[:100]}{middle[::-1][:300]}{end}" for middle in middles])
+    pairs += [("a" * 400, "a" * size) for size in (499, 500, 501)]
+    expected = [5 * edit_distance(a, b) <= max(len(a), len(b)) for a, b in pairs]
+    assert 5 < sum(expected) < len(pairs) - 5
+    assert verdicts(table, pairs, EditSimilarity(Fraction(4, 5), reach=20).holds()) == expected

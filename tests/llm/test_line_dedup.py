@@ -11,7 +11,8 @@ import xxhash
 from pyspark.sql import functions as F
 
 from haulcast.llm import jobs
-from haulcast.llm.line_dedup import FuzzyLineDedup
+from haulcast.llm.line_dedup import FuzzyLineDedup, _sketches
+from haulcast.llm.line_probes import Probes
 from haulcast.llm.simhash import BlockIndex, simhash
 from tests.llm.support import DOCS, edited, prose, smallest_reachable, with_clashing_columns
 from tests.support import physical_plan, rows
@@ -90,6 +91,23 @@ def test_fingerprints_take_the_majority_of_each_bit(table):
     assert [sketch % 2**64 for _, sketch in rows(found)] == list(map(fingerprint, lines))
 
 
+def test_narrow_counters_give_the_same_fingerprints_up_to_their_limit(table):
+    lines = [prose(seed, words) for seed, words in enumerate([1, 2, 3, 4, 2000])]
+    lines += ["x" * (2**15 - 1), f"{'x' * 2**14} {'y' * (2**14 - 1)}", f"{'x' * 16_383} {'y' * 16_383}"]
+    words = table(enumerate(lines), "n int, line string").select("n", F.explode(F.split("line", " ")).alias("word"))
+    found = words.groupBy("n").agg(simhash("xxhash64(word)", "octet_length(word)", counter_bits=16))
+    assert [sketch % 2**64 for _, sketch in rows(found)] == list(map(fingerprint, lines))
+
+
+def test_lines_too_heavy_for_narrow_counters_keep_their_fingerprints(table):
+    unspaced = prose(1, 9000).replace(" ", "")
+    lines = [unspaced[:size] for size in (100, 8191, 8192, 30_000)]
+    data = [(n, len(line), n, line) for n, line in enumerate(lines)]
+    found = _sketches(table(data, "digest long, length int, id long, line string"), Probes(0.8, 0.03))
+    grams = (" ".join({line[at : at + 4] for at in range(len(line) - 3)}) for line in lines)
+    assert [sketch % 2**64 for _, sketch in rows(found["id", "sketch"])] == list(map(fingerprint, grams))
+
+
 def test_larger_corpora_get_more_blocks():
     assert [BlockIndex.for_items(count, 3).blocks for count in (0, 10**6, 10**9, 10**11)] == [4, 4, 5, 6]
 
